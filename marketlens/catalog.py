@@ -2,6 +2,7 @@
 
 import inspect
 from collections.abc import Callable
+from functools import cache
 from importlib import import_module
 from pathlib import Path
 
@@ -30,21 +31,25 @@ def all_jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def sql_statements() -> dict[str, str]:
-    """For each job with an exact result, one DuckDB statement over the input tables that gives it.
-
-    The statements favour the obvious over the fast. A file whose name starts with an underscore
-    defines named subqueries, which all statements may use.
-    """
+@cache
+def _sql_files() -> dict[str, str]:
     folders = [_ROOT.joinpath(*name.split("."), "sql") for name in ("sources", *_JOB_PACKAGES)]
-    texts = {
+    return {
         path.stem: path.read_text(encoding="utf-8").strip()
         for folder in folders
         for path in sorted(folder.glob("*.sql"))
     }
-    shared = ",\n".join(text for name, text in texts.items() if name[0] == "_")
-    return {
-        name: f"WITH\n{shared}\nSELECT * FROM (\n{text}\n)"
-        for name, text in texts.items()
-        if name[0] != "_"
-    }
+
+
+def with_shared_sql(statement: str) -> str:
+    """Let a statement use the subqueries defined in the files whose names start with ``_``."""
+    shared = ",\n".join(text for name, text in _sql_files().items() if name[0] == "_")
+    return f"WITH\n{shared}\nSELECT * FROM (\n{statement}\n)"
+
+
+def sql_statements() -> dict[str, str]:
+    """For each job with an exact result, one DuckDB statement over the input tables that gives it.
+
+    The statements favour the obvious over the fast, and share no code with the jobs.
+    """
+    return {name: with_shared_sql(text) for name, text in _sql_files().items() if name[0] != "_"}

@@ -46,6 +46,7 @@ def click_rates(impressions: DataFrame, cohort: DataFrame, cutoff: date) -> Data
         .join_to(cells, _CONTEXT)
         .withColumn("rate", _corrected_rate(["title_id"], _TITLE_PRIOR))
         .withColumn("rate", _corrected_rate(["title_id", "in_cohort"], _TITLE_IN_COHORT_PRIOR))
+        .where(F.col("test_rows") > 0)
         .select("title_id", *_CONTEXT, "test_rows", "test_clicks", rate.alias("predicted_rate"))
     )
 

@@ -30,14 +30,17 @@ class Macros:
 
         Nothing is expanded, and the count stops growing at the limit, so it cannot overflow.
         """
-        beyond_limit = F.lit(self.phrase_limit + 1).cast("bigint")
+        slots = self._slot_options(template)
         count = F.aggregate(
-            self._slot_options(template),
+            slots,
             F.lit(1).cast("bigint"),
-            lambda count, options: F.least(count, beyond_limit) * F.array_size(options),
+            lambda count, slot: F.least(count * F.array_size(slot), F.lit(self.phrase_limit + 1)),
+        )
+        return (
+            F.when(F.exists(slots, lambda slot: slot.isNull()), UNKNOWN_MACRO)
+            .when(count > self.phrase_limit, TOO_LARGE)
+            .when(template.isNotNull(), OK)
         )
-        verdict = F.when(count.isNull(), UNKNOWN_MACRO).when(count > self.phrase_limit, TOO_LARGE)
-        return F.when(template.isNotNull(), verdict.otherwise(OK))
 
     def phrases(self, template: Column) -> Column:
         """All phrases of an ``ok`` template. Slots vary independently, the rightmost fastest."""

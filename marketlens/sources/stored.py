@@ -80,7 +80,7 @@ class _Versions:
         return [folder for folder in folders if folder.rpartition("/")[0] in wanted]
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
-        reader = self.spark.read.option("basePath", self.path)
+        reader = self.spark.read.option("basePath", self.path) if folders else self.spark.read
         if self.schema:
             return reader.schema(self.schema).parquet(*folders).select(*self.schema.names)
         if not folders:

@@ -1,9 +1,12 @@
 """Helpers for building small tables and comparing results."""
 
+import io
 import math
 from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -14,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from marketlens.operators.joins import BROADCAST_SETTING, SALTING_SETTING
 from marketlens.sources.schemas import SCHEMAS
+from marketlens.sources.stored import StoredLog, StoredTable
 
 # Makes small tables take the paths that large ones take: nothing is broadcast, hot keys are salted.
 AS_IF_LARGE = {
@@ -39,6 +43,32 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(name, value)
 
 
+class Stopped(Exception):
+    """Stands for whatever ends a job in the middle of its work."""
+
+
+@contextmanager
+def stop_before_write(number: int) -> Iterator[None]:
+    """Raise ``Stopped`` in place of the block's n-th write to a stored table."""
+    writes, write = count(1), StoredTable.write
+
+    def write_or_stop(*arguments) -> None:
+        if next(writes) == number:
+            raise Stopped
+        write(*arguments)
+
+    with patch.object(StoredTable, "write", write_or_stop):
+        with patch.object(StoredLog, "write", write_or_stop):
+            yield
+
+
+def plan_of(result: DataFrame) -> str:
+    """A result's formatted physical plan."""
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
 def frame(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
     """A DataFrame from tuples and a schema in DDL form."""
     columns = StructType.fromDDL(schema)
