@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions.numbers import or_zero
-from marketlens.operators.joins import skew_join
+from marketlens.operators.joins import shuffle_partitions, skew_join
 from marketlens.sources.workspace import materialize
 
 BLOCK_SIZE = 512
@@ -86,7 +86,7 @@ def _block_pairs(wide: DataFrame, scope: list[str]) -> DataFrame:
     )
     cell = [*key, "_lower", "_upper"]
     # A stated partition count stops Spark from merging cells that are small only until expanded.
-    tasks = int(wide.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_partitions(wide)
     pairs = (
         lower.repartition(tasks, *cell)
         .join(upper.repartition(tasks, *cell), cell)

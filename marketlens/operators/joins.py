@@ -27,7 +27,8 @@ def _setting(rows: DataFrame, name: str) -> int:
     return int(rows.sparkSession.conf.get(name, str(_DEFAULTS[name])))
 
 
-def _shuffle_partitions(rows: DataFrame) -> int:
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of partitions into which the session of ``rows`` shuffles."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
@@ -37,6 +38,12 @@ def _input_bytes(rows: DataFrame) -> int:
     return sum(int(tables.apply(i).stats().sizeInBytes()) for i in range(tables.size()))
 
 
+def _will_be_broadcast(lookup: DataFrame) -> bool:
+    """Whether Spark's own estimate of a table is within its threshold for broadcasting."""
+    estimate = lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(estimate) <= lookup.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def hot_keys(rows: DataFrame, on: Sequence[str]) -> list[int]:
     """Hashes of the keys that would each fill over a quarter of a shuffle partition.
 
@@ -50,7 +57,7 @@ def hot_keys(rows: DataFrame, on: Sequence[str]) -> list[int]:
     sample = rows.select(*on).sample(fraction, seed=0).select(F.xxhash64(*on).alias("key"))
     commonest = sample.rollup("key").count().orderBy(F.desc("count")).take(_MOST_HOT_KEYS + 1)
     counts = {row["key"]: row["count"] for row in commonest}
-    threshold = counts.pop(None, 0) / (4 * _shuffle_partitions(rows))
+    threshold = counts.pop(None, 0) / (4 * shuffle_partitions(rows))
     return [key for key, count in counts.items() if count > threshold]
 
 
@@ -68,7 +75,7 @@ def salted_join(
         return rows.join(lookup, list(on), how)
     if rows.select(*on).dtypes != lookup.select(*on).dtypes:
         raise TypeError(f"Both sides of a salted join need the same types in {list(on)}")
-    salts = F.when(F.xxhash64(*on).isin(*hot), _shuffle_partitions(rows)).otherwise(1)
+    salts = F.when(F.xxhash64(*on).isin(*hot), shuffle_partitions(rows)).otherwise(1)
     spread = rows.withColumn(_SALT, F.spark_partition_id() % salts)
     copied = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
     return spread.join(copied, [*on, _SALT], how).drop(_SALT)
@@ -86,7 +93,8 @@ def skew_join(
     When ``rows`` is costly to compute, pass the plain table that it derives from as ``keys_from``;
     finding the hot keys then only scans that table's key columns.
     """
-    hot = hot_keys(rows if keys_from is None else keys_from, on)
+    sampled = rows if keys_from is None else keys_from
+    hot = [] if _will_be_broadcast(lookup) else hot_keys(sampled, on)
     return salted_join(rows, lookup, on, how, hot)
 
 
@@ -100,6 +108,7 @@ class Dictionary:
     def __init__(self, entries: DataFrame) -> None:
         self.entries = materialize(entries, "dictionary")
         size = self.entries.select(total(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
+        self.is_empty = size == 0
         self.is_small = size <= _setting(entries, BROADCAST_SETTING)
 
     def join_to(self, rows: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:

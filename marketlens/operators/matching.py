@@ -18,31 +18,31 @@ def padded(tokens: Column | str) -> Column:
     return F.concat(F.lit(" "), tokens, F.lit(" "))
 
 
-def term_tokens(word_groups: Column | str) -> Column:
-    """Groups of terms as their distinct token texts. A term without tokens gives empty text."""
+def padded_terms(groups: Column | str) -> Column:
+    """Groups of token texts with every term ``padded``."""
+    return F.transform(groups, lambda group: F.transform(group, padded))
+
+
+def _term_tokens(word_groups: Column | str) -> Column:
     return F.transform(
         word_groups, lambda group: F.array_distinct(F.array_compact(F.transform(group, token_text)))
     )
 
 
-def are_complete(groups: Column | str) -> Column:
-    """Whether there is at least one group, and none is null or empty."""
-    return (F.array_size(groups) > 0) & F.forall(groups, lambda group: F.array_size(group) > 0)
+def findable_terms(word_groups: Column | str) -> Column:
+    """Groups of terms as their distinct token texts, without the terms that have no tokens."""
+    return F.transform(_term_tokens(word_groups), lambda group: F.array_remove(group, ""))
 
 
 def match_in_any_order(rows: DataFrame, tokens: str, rules: DataFrame) -> DataFrame:
     """Pair each row with the rules that have a term from every group somewhere in its text.
 
-    ``rules`` has a unique ``rule_id`` and ``word_groups``; its other columns are passed on. A pair
-    can appear more than once.
+    ``rules`` has a unique ``rule_id`` and ``word_groups``; its other columns are passed on. A rule
+    without groups, or with a null or empty one, matches nothing. A pair can appear more than once.
     """
-    groups = F.transform(term_tokens("word_groups"), lambda group: F.array_remove(group, ""))
-    usable = rules.withColumn("word_groups", groups).where(are_complete("word_groups"))
-    searched = F.transform("word_groups", lambda group: F.transform(group, padded))
-    candidates = _candidates(rows, tokens, usable, F.col("word_groups"), searched)
-    hits_all = F.forall(
-        "_searched", lambda group: F.exists(group, lambda term: F.col("_text").contains(term))
-    )
+    rules = rules.withColumn("word_groups", findable_terms("word_groups"))
+    candidates = _candidates(rows, tokens, rules, F.col("word_groups"), padded_terms("word_groups"))
+    hits_all = F.forall("_searched", lambda group: F.exists(group, _is_in_text))
     return candidates.where(hits_all).drop("_text", "_searched")
 
 
@@ -52,8 +52,7 @@ def match_as_phrase(rows: DataFrame, tokens: str, rules: DataFrame) -> DataFrame
     A rule's phrases are never listed, as their number grows exponentially with its groups. The
     test extends, group by group, only those beginnings that the text does contain.
     """
-    usable = rules.withColumn("word_groups", term_tokens("word_groups"))
-    usable = usable.where(are_complete("word_groups"))
+    rules = rules.withColumn("word_groups", _term_tokens("word_groups"))
     # A term without tokens makes its group optional. If all are, any real term may be the match.
     required = F.filter("word_groups", lambda group: ~F.array_contains(group, ""))
     any_term = F.array(F.array_remove(F.flatten("word_groups"), ""))
@@ -63,14 +62,18 @@ def match_as_phrase(rows: DataFrame, tokens: str, rules: DataFrame) -> DataFrame
     )
 
     def extend(beginnings: Column, group: Column) -> Column:
-        longer = append_each(beginnings, group)
-        return F.array_distinct(F.filter(longer, lambda text: F.col("_text").contains(text)))
+        longer = append_each(beginnings, F.filter(group, _is_in_text))
+        return F.array_distinct(F.filter(longer, _is_in_text))
 
     phrases = F.aggregate("_searched", F.array(F.lit(" ")).cast("array<string>"), extend)
-    candidates = _candidates(rows, tokens, usable, required, searched)
+    candidates = _candidates(rows, tokens, rules, required, searched)
     return candidates.where(F.exists(phrases, lambda text: text != " ")).drop("_text", "_searched")
 
 
+def _is_in_text(part: Column) -> Column:
+    return F.col("_text").contains(part)
+
+
 def _candidates(
     rows: DataFrame, tokens: str, rules: DataFrame, required: Column, searched: Column
 ) -> DataFrame:
@@ -80,7 +83,8 @@ def _candidates(
     The group shared with the fewest other rules is chosen, as it yields the fewest candidates.
     """
     last_tokens = F.transform("_group", lambda term: F.substring_index(term, " ", -1))
-    anchors = rules.select("rule_id", F.posexplode(required).alias("_place", "_group")).select(
+    groups = rules.select("rule_id", F.posexplode_outer(required).alias("_place", "_group"))
+    anchors = groups.select(
         "rule_id", "_place", F.explode(F.array_distinct(last_tokens)).alias("_anchor")
     )
     uses = anchors.groupBy("_anchor").agg(F.count("*").alias("_uses"))

@@ -11,7 +11,7 @@ from marketlens.functions.numbers import rounded_ratio, total
 from marketlens.functions.text import is_filled
 from marketlens.operators.history import value_in_force
 from marketlens.operators.joins import skew_join
-from marketlens.operators.reports import stack, top_per_group, top_rows
+from marketlens.operators.reports import stack, sum_by, top_per_group, top_rows
 from marketlens.plans.engagement.cohort import CohortCriteria, flag_members
 
 # The traffic groups that aren't job seekers: staff and crawlers.
@@ -109,10 +109,14 @@ def top_titles_by_degree(
     recent = seeker_traffic(impressions).where(
         (F.col("event_date") >= since) & F.col("title_id").isNotNull()
     )
+    # Summing first keeps a robot with many degrees from multiplying its raw impressions.
+    per_viewer = recent.groupBy("account_id", "title_id").agg(
+        F.count("*").alias("cohort_impressions"), total("clicked").alias("cohort_clicks")
+    )
     per_degree = (
-        skew_join(recent, holders, ["account_id"])
-        .groupBy("degree", "title_id")
-        .agg(F.count("*").alias("cohort_impressions"), total("clicked").alias("cohort_clicks"))
+        skew_join(per_viewer, holders, ["account_id"], keys_from=impressions)
+        .drop("account_id")
+        .transform(sum_by("degree", "title_id"))
         .where(F.col("cohort_clicks") > 0)
     )
     order = [F.desc("cohort_clicks"), F.asc("title_id")]

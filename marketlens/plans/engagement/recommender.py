@@ -5,12 +5,12 @@ cluster that it hasn't clicked itself. No account is scored against all titles:
 in the number of impressions.
 """
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, HashingTF
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.operators.joins import skew_join
+from marketlens.operators.clustering import fit_k_means
+from marketlens.operators.joins import Dictionary, skew_join
 from marketlens.operators.reports import rank_by_count, top_per_group
 from marketlens.plans.engagement.clicks import is_click, seeker_traffic
 from marketlens.sources.workspace import materialize
@@ -19,7 +19,7 @@ _FEATURES = 1 << 14
 _EVERYONE = -1
 
 
-def recommend_titles(impressions: DataFrame, length: int = 10, tastes: int = 24) -> DataFrame:
+def recommend_titles(impressions: DataFrame, length: int = 10, tastes: int = 32) -> DataFrame:
     """For every account with a click, ``length`` titles clicked by others only, best first.
 
     Where its cluster's titles run out, the titles most clicked by everyone follow. An account gets
@@ -34,26 +34,30 @@ def recommend_titles(impressions: DataFrame, length: int = 10, tastes: int = 24)
     )
     accounts = _taste_clusters(views, tastes)
     clicks = views.where("is_click").drop("is_click")
-    both_charts = F.explode(F.array("taste", F.lit(_EVERYONE)))
-    clickers = (
+    clickers = materialize(
         skew_join(clicks, accounts, ["account_id"])
-        .withColumn("chart", both_charts)
+        .withColumn("chart", F.explode(F.array("taste", F.lit(_EVERYONE))))
         .groupBy("chart", "title_id")
-        .count()
+        .count(),
+        "title-clickers",
     )
-    charts = rank_by_count(materialize(clickers, "charts"), "chart", "count", "title_id", "place")
+    charts = Dictionary(rank_by_count(clickers, "chart", "count", "title_id", "place"))
+    lengths = Dictionary(clickers.groupBy("chart").count().toDF("taste", "chart_length"))
 
     # Each click can rule out one title, so that many more places are certain to be enough.
-    places = accounts.withColumn("chart", both_charts).select(
-        "account_id",
-        "chart",
-        F.explode(F.sequence(F.lit(1), F.col("clicked_titles") + length)).alias("place"),
+    needed, taste = F.col("clicked_titles") + length, F.col("taste")
+    used = F.when(needed > F.col("chart_length"), F.array(taste, F.lit(_EVERYONE)))
+    places = (
+        lengths.join_to(accounts, ["taste"])
+        .withColumn("chart", F.explode(used.otherwise(F.array(taste))))
+        .withColumn("place", F.explode(F.sequence(F.lit(1), needed)))
     )
+    preference = F.col("place") + F.when(F.col("chart") == taste, 0).otherwise(needed)
     offers = (
-        skew_join(places, charts, ["chart", "place"])
+        charts.join_to(places, ["chart", "place"])
         .join(clicks, ["account_id", "title_id"], "left_anti")
         .groupBy("account_id", "title_id")
-        .agg(F.min(F.struct(F.col("chart") == _EVERYONE, "place")).alias("preference"))
+        .agg(F.min(preference).alias("preference"))
     )
     best = top_per_group(offers, ["account_id"], [F.asc("preference")], length, "title_rank")
     return best.select("account_id", "title_rank", "title_id")
@@ -62,8 +66,8 @@ def recommend_titles(impressions: DataFrame, length: int = 10, tastes: int = 24)
 def _taste_clusters(views: DataFrame, tastes: int) -> DataFrame:
     """Each clicking account's number of ``clicked_titles`` and its ``taste``.
 
-    Tastes come from k-means on TF-IDF vectors of hashed titles. Hashing comes before collecting,
-    so even a robot's vector has a bounded size.
+    Tastes come from k-means on the sets of titles seen. Titles are hashed before they are
+    collected, so even a robot's vector has a bounded size.
     """
     accounts = materialize(
         views.groupBy("account_id")
@@ -76,11 +80,10 @@ def _taste_clusters(views: DataFrame, tastes: int) -> DataFrame:
     )
     if len(accounts.select("account_id").take(tastes + 1)) <= tastes:
         return accounts.select("account_id", "clicked_titles", F.lit(0).alias("taste"))
-    hashed = HashingTF(numFeatures=_FEATURES, binary=True, inputCol="titles", outputCol="seen")
-    seen = hashed.transform(accounts)
-    # One account that saw nothing keeps every weight positive, which the cosine distance needs.
-    nobody = hashed.transform(accounts.limit(1).withColumn("titles", F.slice("titles", 1, 0)))
-    weighted = IDF(inputCol="seen", outputCol="features").fit(seen.union(nobody)).transform(seen)
-    k_means = KMeans(k=tastes, distanceMeasure="cosine", maxIter=8, seed=0, predictionCol="taste")
-    clustered = k_means.fit(weighted).transform(weighted)
+    hashing = HashingTF(numFeatures=_FEATURES, binary=True, inputCol="titles", outputCol="features")
+    points = hashing.transform(accounts)
+    model = fit_k_means(
+        points, "account_id", k=tastes, distanceMeasure="cosine", initMode="random", maxIter=8
+    )
+    clustered = model.transform(points).withColumnRenamed("prediction", "taste")
     return materialize(clustered.select("account_id", "clicked_titles", "taste"), "tastes")

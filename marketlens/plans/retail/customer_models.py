@@ -3,18 +3,21 @@
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions.numbers import money_total
+from marketlens.operators.clustering import fit_k_means
 from marketlens.plans.retail.marts import completed_sales
 from marketlens.plans.retail.staging import COMPLETED, has_status
 from marketlens.sources.workspace import materialize
 
 _PROFILE = ("recency_days", "completed_orders", "lifetime_revenue")
 
+# The side, in standard deviations, of the grid cells in which customers are pooled for clustering.
+_CELL = 0.1
+
 
 def purchase_profiles(orders: DataFrame, items: DataFrame) -> DataFrame:
     """Recency, frequency and revenue of every buyer. Recency runs to the shop's latest sale."""
@@ -31,20 +34,25 @@ def purchase_profiles(orders: DataFrame, items: DataFrame) -> DataFrame:
     return buyers.withColumn("recency_days", recency).select("customer_id", *_PROFILE)
 
 
-def cluster_profiles(profiles: DataFrame, clusters: int = 4, attempts: int = 3) -> DataFrame:
+def cluster_profiles(profiles: DataFrame, clusters: int = 4, attempts: int = 2) -> DataFrame:
     """Add a ``cluster_id`` to ``purchase_profiles``, by k-means on their standardised logarithms.
 
-    The best of ``attempts`` starts is kept. Clusters are numbered by rising revenue, so a number
-    keeps its meaning from one run to the next.
+    The centres are fitted to grid cells weighted by their customers, so that the iterations don't
+    grow with the shop; every customer then goes to the nearest centre. Clusters are numbered by
+    rising revenue, so a number keeps its meaning from one run to the next.
     """
     logs = [F.log1p(F.greatest(F.col(name).cast("double"), F.lit(0.0))) for name in _PROFILE]
     moments = profiles.select(*(F.array(F.avg(x), F.stddev_pop(x)) for x in logs)).first()
     if not any(spread for _, spread in moments):
         return profiles.withColumn("cluster_id", F.lit(0))
     scores = [(x - mean) / (spread or 1.0) for x, (mean, spread) in zip(logs, moments)]
+    cells = profiles.groupBy(F.array(*(F.floor(x / _CELL) for x in scores)).alias("cell")).agg(
+        array_to_vector(F.array(*map(F.avg, scores))).alias("features"), F.count("*").alias("size")
+    )
+    best = fit_k_means(
+        materialize(cells, "cells"), "cell", attempts, k=clusters, weightCol="size", tol=0.01
+    )
     points = profiles.withColumn("features", array_to_vector(F.array(*scores)))
-    models = [KMeans(k=clusters, seed=seed, maxIter=50, tol=5e-3) for seed in range(attempts)]
-    best = min((model.fit(points) for model in models), key=lambda m: m.summary.trainingCost)
     centres = [tuple(centre[::-1]) for centre in best.clusterCenters()]
     numbers = F.array(*(F.lit(sorted(centres).index(centre)) for centre in centres))
     return best.transform(points).select(

@@ -77,9 +77,9 @@ def status_counts(orders: DataFrame, *also_by: Column) -> DataFrame:
     )
 
 
-def orders_by_status() -> list[Column]:
-    """Aggregates that count, over ``status_counts`` rows, the orders having each status."""
-    return [F.count_if(F.col(status) > 0).alias(f"{status}_orders") for status in STATUSES]
+def orders_by_status(orders: Column | int = 1) -> list[Column]:
+    """Aggregates over ``status_counts`` rows, each standing for so many orders, for every status."""
+    return [total(F.when(F.col(status) > 0, orders)).alias(f"{status}_orders") for status in STATUSES]
 
 
 def completed_sales(orders: DataFrame, items: DataFrame) -> DataFrame:

@@ -7,8 +7,9 @@ from marketlens.functions.dates import month_start
 from marketlens.functions.numbers import money_total, or_zero
 from marketlens.operators.cooccurrence import co_occurrences
 from marketlens.operators.joins import skew_join
+from marketlens.operators.labels import totals_by_label
 from marketlens.plans.retail.marts import item_totals, orders_by_status, status_counts
-from marketlens.plans.retail.staging import COMPLETED, has_status
+from marketlens.plans.retail.staging import COMPLETED, STATUSES, has_status
 from marketlens.sources.workspace import materialize
 
 
@@ -17,16 +18,17 @@ def category_monthly(products: DataFrame, orders: DataFrame, items: DataFrame) -
 
     A line counts under every category of its product; an unknown product's category is null.
     """
-    categories = products.select("product_id", "category").distinct()
-    per_category = item_totals(skew_join(items, categories, ["product_id"], "left"), "category")
     per_month = status_counts(
         orders.where(F.col("order_date").isNotNull()),
         month_start("order_date").alias("month_start"),
     )
+    lines = skew_join(item_totals(items, "product_id"), per_month, ["order_id"], keys_from=items)
+    lines = lines.withColumn("amount", F.col("amount") * F.col(COMPLETED))
+    categories = products.select("product_id", F.col("category").alias("label")).distinct()
     figures = (
-        skew_join(per_category, per_month, ["order_id"], keys_from=items)
-        .groupBy("month_start", "category")
-        .agg(*orders_by_status(), money_total(F.col("amount") * F.col(COMPLETED)).alias("revenue"))
+        totals_by_label(lines, categories, "order_id", "product_id", ["month_start", *STATUSES])
+        .groupBy("month_start", F.col("label").alias("category"))
+        .agg(*orders_by_status(F.col("groups")), money_total("amount").alias("revenue"))
     )
     paid_for = F.col("completed_orders") + F.col("refunded_orders")
     return figures.withColumn("refund_rate", F.try_divide("refunded_orders", paid_for))

@@ -14,7 +14,27 @@ from marketlens.plans.site import HOSTED_FEED
 DAILY_SEGMENT = ("snapshot_day", "country", "occupation")
 
 # The countries that the dashboard covers.
-DASHBOARD_COUNTRIES = tuple("US CA DE FR GB NL AU MX ES BR IT IE BE CH SE PL SG IN JP".split())
+DASHBOARD_COUNTRIES = (
+    "US",
+    "CA",
+    "DE",
+    "FR",
+    "GB",
+    "NL",
+    "AU",
+    "MX",
+    "ES",
+    "BR",
+    "IT",
+    "IE",
+    "BE",
+    "CH",
+    "SE",
+    "PL",
+    "SG",
+    "IN",
+    "JP",
+)
 
 
 @dataclass(frozen=True)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from marketlens.functions.numbers import MONEY, or_zero
 from marketlens.operators.cooccurrence import co_occurrences
 from marketlens.operators.joins import skew_join
+from marketlens.operators.labels import totals_by_label
 from marketlens.plans.retail.staging import COMPLETED, has_status
 from marketlens.sources.workspace import materialize
 
@@ -25,15 +26,19 @@ def _collection_tags(catalog: DataFrame) -> DataFrame:
     return listed.select("collection", "product_id", "tag").dropna().distinct()
 
 
-def _facet_and_value() -> tuple[Column, Column]:
-    parts = F.split("tag", "_", 2)
+def _facet_and_value(tag: str) -> tuple[Column, Column]:
+    parts = F.split(tag, "_", 2)
     return parts[0].alias("facet"), parts[1].alias("facet_value")
 
 
 def collection_facets(catalog: DataFrame) -> DataFrame:
     """The number of distinct products under each facet value of each collection."""
-    counts = _collection_tags(catalog).groupBy("collection", "tag").count()
-    return counts.select("collection", *_facet_and_value(), F.col("count").alias("product_count"))
+    return (
+        _collection_tags(catalog)
+        .groupBy("collection", "tag")
+        .agg(F.count("*").alias("product_count"))
+        .select("collection", *_facet_and_value("tag"), "product_count")
+    )
 
 
 def drilldown_counts(catalog: DataFrame) -> DataFrame:
@@ -54,24 +59,19 @@ def facet_sales(catalog: DataFrame, orders: DataFrame, items: DataFrame) -> Data
 
     A sale counts in full under every distinct tag of its product.
     """
-    tags = _facet_tags(catalog).select("product_id", "tag").distinct()
+    tags = _facet_tags(catalog).select("product_id", F.col("tag").alias("label"))
+    tags = materialize(tags.distinct(), "product-tags")
     completed = (
         orders.where(has_status(COMPLETED)).groupBy("order_id").agg(F.count("*").alias("copies"))
     )
-    sales = (
-        skew_join(items, completed, ["order_id"])
-        .groupBy("order_id", "product_id")
-        .agg(F.sum(F.col("gross_item_revenue") * F.col("copies")).alias("amount"))
-    )
-    sold = (
-        skew_join(sales, tags, ["product_id"], keys_from=items)
-        .groupBy("tag")
-        .agg(F.count_distinct("order_id").alias("orders"), F.sum("amount").alias("amount"))
+    sales = skew_join(items, completed, ["order_id"]).withColumn(
+        "amount", F.col("gross_item_revenue") * F.col("copies")
     )
-    offered = tags.groupBy("tag").agg(F.count("*").alias("product_count"))
-    return offered.join(sold, "tag", "left").select(
-        *_facet_and_value(),
+    offered = tags.groupBy("label").agg(F.count("*").alias("product_count"))
+    sold = totals_by_label(sales, tags, "order_id", "product_id")
+    return offered.join(sold, "label", "left").select(
+        *_facet_and_value("label"),
         "product_count",
-        or_zero("orders").alias("completed_orders"),
+        or_zero("groups").alias("completed_orders"),
         or_zero("amount").cast(MONEY).alias("revenue"),
     )

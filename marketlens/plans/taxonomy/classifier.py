@@ -14,12 +14,15 @@ from marketlens.sources.workspace import materialize
 
 
 def _features(titles: DataFrame) -> DataFrame:
-    """One row per title and distinct ``feature``: a stem, or two neighbouring stems."""
+    """One row per title and distinct ``feature``: a stem, or two neighbouring stems.
+
+    Both travel as 64-bit hashes, which shuffle far faster than the texts.
+    """
     stemmed = titles.withColumn("stems", pieces(stem_text(token_text("title"))))
     following = F.slice("stems", 2, F.array_size("stems"))
     neighbours = F.zip_with("stems", following, lambda one, two: F.concat(one, F.lit(" "), two))
-    listed = stemmed.select("title", F.explode(F.array_union("stems", neighbours)).alias("feature"))
-    return listed.where(is_filled("feature"))
+    listed = stemmed.select("title_key", F.explode(F.array_union("stems", neighbours)).alias("text"))
+    return listed.where(is_filled("text")).select("title_key", F.xxhash64("text").alias("feature"))
 
 
 def _best_label(score: str) -> Column:
@@ -37,11 +40,12 @@ def propose_occupations(snapshots: DataFrame, is_held_out: Column) -> DataFrame:
     label = F.when(is_filled(only) & ~is_held_out, only).alias("label")
     titled = snapshots.where(F.col("title").isNotNull())
     jobs = materialize(titled.select("job_id", "title", label).distinct(), "titled-jobs")
-    features = materialize(_features(jobs.select("title").distinct()), "title-features")
+    jobs = jobs.withColumn("title_key", F.xxhash64("title"))
+    features = materialize(_features(jobs.select("title_key", "title").distinct()), "features")
 
-    examples = jobs.dropna().groupBy("title", "label").agg(F.count("*").alias("examples"))
+    examples = jobs.dropna().groupBy("title_key", "label").agg(F.count("*").alias("examples"))
     votes = (
-        examples.join(features, "title")
+        examples.join(features, "title_key")
         .groupBy("feature", "label")
         .agg(F.sum("examples").alias("examples"))
         .groupBy("feature")
@@ -53,14 +57,14 @@ def propose_occupations(snapshots: DataFrame, is_held_out: Column) -> DataFrame:
     # Summed as decimals, the weights give the same winner in whatever order they arrive.
     predictions = (
         skew_join(features, votes, ["feature"])
-        .groupBy("title", "label")
+        .groupBy("title_key", "label")
         .agg(F.sum(F.col("weight").cast("decimal(8,7)")).alias("score"))
-        .groupBy("title")
+        .groupBy("title_key")
         .agg(_best_label("score").alias("label"))
     )
     sizes = examples.groupBy("label").agg(F.sum("examples").alias("examples"))
     commonest = sizes.select(_best_label("examples")).scalar()
-    wanted = jobs.select("job_id", "title").distinct()
-    return skew_join(wanted, predictions, ["title"], "left", keys_from=jobs).select(
+    wanted = jobs.drop("label").distinct()
+    return skew_join(wanted, predictions, ["title_key"], "left", keys_from=jobs).select(
         "job_id", "title", F.coalesce("label", commonest).alias("predicted_occupation")
     )

@@ -42,7 +42,7 @@ def definition_problems(rules: DataFrame, macros: Macros) -> DataFrame:
     return rules.select("rule_id", F.explode(names_that_apply(problems)).alias("problem"))
 
 
-def job_labels(snapshots: DataFrame) -> DataFrame:
+def _job_labels(snapshots: DataFrame) -> DataFrame:
     """Each job with every occupation that any of its snapshots carries."""
     labels = snapshots.select("job_id", F.explode("occupations").alias("occupation"))
     return labels.dropna().distinct()
@@ -59,7 +59,7 @@ def _claimed_jobs(snapshots: DataFrame, rules: DataFrame) -> DataFrame:
 
 def precision_and_recall(snapshots: DataFrame, rules: DataFrame) -> DataFrame:
     """How the jobs that each keyword rule matches agree with the jobs that carry its occupation."""
-    labels = job_labels(snapshots)
+    labels = _job_labels(snapshots)
     matched = (
         _claimed_jobs(snapshots, rules)
         .join(labels.withColumn("agrees", F.lit(True)), ["job_id", "occupation"], "left")

@@ -9,24 +9,24 @@ turn up in both. Each such word is then tried out on all jobs as if it had been
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.functions.numbers import or_zero
-from marketlens.functions.text import pieces, stem_text
-from marketlens.operators.joins import Dictionary, skew_join
+from marketlens.functions.numbers import or_zero, total
+from marketlens.functions.text import has_tokens, pieces, stem_text, token_text
+from marketlens.operators.joins import Dictionary
 from marketlens.operators.matching import (
-    are_complete,
     find_phrases,
+    findable_terms,
     match_in_any_order,
     padded,
-    term_tokens,
+    padded_terms,
 )
-from marketlens.plans.taxonomy.rule_audit import job_labels
-from marketlens.plans.taxonomy.tagging import description_tokens, job_titles
+from marketlens.plans.taxonomy.rule_text import are_complete
+from marketlens.plans.taxonomy.tagging import description_tokens
 from marketlens.sources.workspace import materialize
 
 _SUGGESTION = ("rule_id", "group_index", "suggested_term")
 _FULL_MATCH = -1
 
-# A word must be this many times commoner among near misses than among full matches.
+# A synonym is at least this many times commoner among near misses than among full matches.
 _MIN_CONTRAST = 8.0
 
 
@@ -37,20 +37,18 @@ def suggest_keywords(
 
     ``kind`` is ``variant`` for another accent, elision or plural of a listed term, ``misspelling``
     for a word one or two letters from one, and otherwise ``synonym``, which includes translations.
-    ``gained_jobs`` would newly match through the word, and ``precision_rate`` of those carry the
-    rule's occupation. ``description_jobs`` use the word beside a term of a neighbouring group in
-    their description. A synonym needs ``min_jobs`` of the two kinds together.
+    ``gained_jobs`` would newly match through the word, a job counting once per title, and
+    ``precision_rate`` of those carry the rule's occupation. ``description_jobs`` use the word beside
+    a term of a neighbouring group. A synonym needs ``min_jobs`` of the two kinds together.
     """
-    titles = materialize(job_titles(snapshots).drop("first_epoch").distinct(), "job-titles")
-    labels = materialize(job_labels(snapshots), "job-labels")
-    groups = F.transform(term_tokens("word_groups"), lambda group: F.array_remove(group, ""))
-    keyword_rules = rules.select("rule_id", "occupation", groups.alias("groups"))
-    keyword_rules = Dictionary(keyword_rules.dropna().where(are_complete("groups")))
-
-    stand_ins = _stand_ins(skew_join(titles, labels, ["job_id"]), keyword_rules)
-    candidates = materialize(_with_kind(keyword_rules.join_to(stand_ins, ["rule_id"])), "candidates")
+    titles = materialize(_title_counts(snapshots), "title-counts")
+    usable = rules.select("rule_id", "occupation", findable_terms("word_groups").alias("groups"))
+    usable = usable.dropna().where(are_complete("groups"))
+    keyword_rules = Dictionary(usable.withColumn("padded", padded_terms("groups")))
+    words = _with_kind(_near_miss_words(titles, keyword_rules), keyword_rules.entries)
+    candidates = materialize(keyword_rules.join_to(words, ["rule_id"]), "candidates")
     evidence = (
-        candidates.join(_trial(candidates, titles, labels), list(_SUGGESTION))
+        candidates.join(_trial(candidates, titles), list(_SUGGESTION))
         .join(_description_jobs(candidates, snapshots), list(_SUGGESTION), "left")
         .fillna({"description_jobs": 0})
     )
@@ -60,79 +58,113 @@ def suggest_keywords(
     ).select(*_SUGGESTION, "kind", "gained_jobs", "precision_rate", "description_jobs")
 
 
-def _hits(group: Column) -> Column:
-    return F.exists(group, lambda term: padded("title_text").contains(padded(term)))
+def _title_counts(snapshots: DataFrame) -> DataFrame:
+    """Each title's jobs under each occupation, and all of its jobs under the null occupation."""
+    titled = snapshots.where(has_tokens(F.col("title"))).select("job_id", "title", "occupations")
+    everything = F.array(F.lit(None).cast("string"))
+    return (
+        titled.distinct()
+        .withColumn("title_text", token_text("title"))
+        .withColumn("occupation", F.explode(F.concat(everything, F.nvl("occupations", everything))))
+        .groupBy("title_text", "occupation")
+        .agg(F.count_distinct("job_id").alias("jobs"))
+        .withColumn("padded_title", padded("title_text"))
+    )
+
+
+def _hits(padded_group: Column) -> Column:
+    return F.exists(padded_group, lambda term: F.col("padded_title").contains(term))
+
+
+def _all_jobs(titles: DataFrame) -> DataFrame:
+    return titles.where(F.col("occupation").isNull()).drop("occupation")
+
 
+def _word_counts(titles: DataFrame, rules: Dictionary) -> DataFrame:
+    """The jobs with each unlisted word, among each group's near misses and a rule's full matches.
 
-def _stand_ins(labelled_titles: DataFrame, rules: Dictionary) -> DataFrame:
-    """The unlisted words of each group's near misses, with their ``contrast`` to full matches."""
-    titles = labelled_titles.groupBy("occupation", "title_text").agg(F.count("*").alias("jobs"))
-    missed = F.array_compact(F.transform("groups", lambda group, i: F.when(~_hits(group), i)))
-    # The empty word stands for "any title", so that totals are counted along with the words.
+    The empty word stands for any title, so that the totals are counted in the same pass.
+    """
+    missed = F.array_compact(F.transform("padded", lambda group, i: F.when(~_hits(group), i)))
     words = F.array_union(F.array_except(pieces("title_text"), F.flatten("groups")), F.lit([""]))
-    counts = materialize(
+    return (
         rules.join_to(titles, ["occupation"])
         .withColumn("missed", missed)
         .where(F.array_size("missed") <= 1)
         .withColumn("group_index", F.coalesce(F.get("missed", 0), F.lit(_FULL_MATCH)))
         .withColumn("suggested_term", F.explode(words))
         .groupBy(*_SUGGESTION)
-        .agg(F.sum("jobs").alias("jobs")),
-        "word-counts",
+        .agg(F.sum("jobs").alias("jobs"))
     )
+
+
+def _near_miss_words(titles: DataFrame, rules: Dictionary) -> DataFrame:
+    """The unlisted words of each group's near misses, and whether each ``stands_out`` there."""
+    counts = materialize(_word_counts(titles, rules), "word-counts")
     is_total, is_full = F.col("suggested_term") == "", F.col("group_index") == _FULL_MATCH
     jobs = F.col("jobs")
     missing = counts.where(is_total & ~is_full).select("rule_id", "group_index", jobs.alias("near"))
     matching = counts.where(is_total & is_full).select("rule_id", jobs.alias("full"))
     beside = counts.where(is_full).select("rule_id", "suggested_term", jobs.alias("beside"))
+    overall = (
+        _all_jobs(titles)
+        .withColumn("suggested_term", F.explode(F.array_distinct(pieces("title_text"))))
+        .groupBy("suggested_term")
+        .agg((F.sum(jobs) / _all_jobs(titles).select(F.sum(jobs)).scalar()).alias("in_all"))
+    )
+    in_near_misses = jobs / (F.col("near") + 1)
     in_full_matches = (or_zero("beside") + 0.5) / (or_zero("full") + 5)
+    # Wrongly labelled jobs are near misses too, but their words are rarer here than elsewhere.
+    is_at_home = jobs / (F.col("near") + or_zero("full")) >= F.col("in_all")
+    stands_out = is_at_home & (in_near_misses >= _MIN_CONTRAST * in_full_matches)
     return (
         counts.where(~is_total & ~is_full)
         .join(missing, ["rule_id", "group_index"])
         .join(matching, "rule_id", "left")
         .join(beside, ["rule_id", "suggested_term"], "left")
-        .select(*_SUGGESTION, (jobs / (F.col("near") + 1) / in_full_matches).alias("contrast"))
+        .join(overall, "suggested_term")
+        .select(*_SUGGESTION, stands_out.alias("stands_out"))
     )
 
 
-def _with_kind(stand_ins: DataFrame) -> DataFrame:
-    """Classify the words. One that resembles a listed term needs no contrast to stay."""
-    terms = F.get("groups", "group_index")
-    stemmed = stand_ins.withColumns(
-        {
-            "stem": stem_text("suggested_term"),
-            "listed": pieces(stem_text(F.array_join(terms, " "))),
-        }
-    )
-    distance = F.array_min(F.transform("listed", lambda stem: F.levenshtein(stem, "stem")))
-    tolerance = F.when(F.length("stem") >= 8, 2).when(F.length("stem") >= 4, 1).otherwise(0)
-    kind = F.when(distance == 0, "variant").when(distance <= tolerance, "misspelling")
-    return (
-        stemmed.withColumn("kind", kind.otherwise("synonym"))
-        .where((F.col("kind") != "synonym") | (F.col("contrast") >= _MIN_CONTRAST))
-        .select(*_SUGGESTION, "kind", "occupation", "groups")
+def _with_kind(words: DataFrame, rules: DataFrame) -> DataFrame:
+    """Classify the words. One that resembles a listed term stays even if it doesn't stand out."""
+    groups = rules.select("rule_id", F.posexplode("groups").alias("group_index", "terms"))
+    single_words = F.array_join(F.filter("terms", lambda term: ~term.contains(" ")), " ")
+    stems = F.array_distinct(pieces(stem_text(single_words))).alias("stems")
+    listed = Dictionary(groups.select("rule_id", "group_index", stems))
+    distance = F.array_min(F.transform("stems", lambda stem: F.levenshtein(stem, "stem")))
+    tolerance = F.when(F.length("stem") >= 8, 2).when(F.length("stem") >= 4, 1)
+    kind = (
+        F.when(F.array_contains("stems", F.col("stem")), "variant")
+        .when(distance <= tolerance, "misspelling")
+        .when(F.col("stands_out"), "synonym")
     )
+    stemmed = words.withColumn("stem", stem_text("suggested_term"))
+    compared = listed.join_to(stemmed, ["rule_id", "group_index"])
+    return compared.select(*_SUGGESTION, kind.alias("kind")).dropna()
 
 
-def _trial(candidates: DataFrame, titles: DataFrame, labels: DataFrame) -> DataFrame:
+def _trial(candidates: DataFrame, titles: DataFrame) -> DataFrame:
     """Run each rule with the word in place of its group, on the titles that the group misses."""
     word, place = F.array("suggested_term"), F.col("group_index")
+    groups = F.transform("groups", lambda group, i: F.when(i == place, word).otherwise(group))
     amended = candidates.select(
         F.struct(*_SUGGESTION).alias("rule_id"),
         "occupation",
-        F.get("groups", place).alias("listed"),
-        F.transform("groups", lambda g, i: F.when(i == place, word).otherwise(g)).alias("word_groups"),
+        F.get("padded", place).alias("listed"),
+        groups.alias("word_groups"),
     )
     return (
-        match_in_any_order(titles, "title_text", amended)
+        match_in_any_order(_all_jobs(titles), "title_text", amended)
         .where(~_hits(F.col("listed")))
-        .select("rule_id.*", "occupation", "job_id")
+        .select("rule_id.*", "occupation", "title_text", "jobs")
         .distinct()
-        .join(labels.withColumn("agrees", F.lit(True)), ["job_id", "occupation"], "left")
+        .join(titles.withColumnRenamed("jobs", "agreeing"), ["title_text", "occupation"], "left")
         .groupBy(*_SUGGESTION)
         .agg(
-            F.count("*").alias("gained_jobs"),
-            (F.count("agrees") / F.count("*")).alias("precision_rate"),
+            F.sum("jobs").alias("gained_jobs"),
+            (total("agreeing") / F.sum("jobs")).alias("precision_rate"),
         )
     )
 

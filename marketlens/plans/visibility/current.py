@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from marketlens.functions.dates import Period
 from marketlens.functions.typed_text import parse_id
 from marketlens.operators.history import newest_rows
-from marketlens.operators.joins import Dictionary
+from marketlens.operators.joins import skew_join
 from marketlens.plans.visibility.rules import live_hiding_rules, non_risk_rules
 from marketlens.plans.visibility.scope import VisibilityScope
 
@@ -47,7 +47,7 @@ def _causes(newest: DataFrame) -> DataFrame:
 def hidden_by_rules(updates: DataFrame, config: DataFrame, scope: VisibilityScope) -> DataFrame:
     """The jobs now hidden by at least one live non-risk rule, with those rules."""
     rule_ids = non_risk_rules(config, scope).select("rule_id").distinct()
-    causes = Dictionary(rule_ids).join_to(_causes(latest_updates(updates, scope)), ["rule_id"])
+    causes = skew_join(_causes(latest_updates(updates, scope)), rule_ids, ["rule_id"], "left_semi")
     return causes.groupBy("job_id").agg(
         F.max("epoch").alias("hidden_epoch"),
         F.sort_array(F.collect_set("rule_id")).alias("hiding_rule_ids"),

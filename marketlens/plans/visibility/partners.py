@@ -53,7 +53,7 @@ def hidden_jobs_report(
     )
     feeds = labelled_feeds(config, scope).select("feed_id")
     hidden = hidden_by_rules(updates, config, scope).select("job_id")
-    partner_fed = Dictionary(feeds).join_to(indexed, ["feed_id"], "left_semi")
+    partner_fed = skew_join(indexed, feeds, ["feed_id"], "left_semi")
     jobs = skew_join(partner_fed, hidden, ["job_id"], "left_semi", keys_from=indexed)
     country = F.col("country")
     country_group = F.when(country.isin(*NAMED_COUNTRIES), country).otherwise(OTHER_COUNTRIES)

@@ -8,8 +8,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from marketlens.sources.workspace import temporary_copy
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_ON_DISK_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State that is kept for good belongs on disk, and is checkpointed as changes rather than in full.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 class StreamJob(ABC):
@@ -88,11 +94,12 @@ class DistinctRowsJob(StreamJob):
             self.apply_new(rows, load)
 
     def start(self, *streams: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Start or resume. The query copies the session's settings, so they can be reset at once."""
-        if self.spark.conf.get(_STATE_STORE_SETTING, None):
-            return super().start(*streams, interval=interval)
-        self.spark.conf.set(_STATE_STORE_SETTING, _ON_DISK_STATE)
+        """Start or resume. The query copies the session's settings, so they are reset at once."""
+        unchosen = [name for name in _STATE_SETTINGS if self.spark.conf.get(name, None) is None]
+        for name in unchosen:
+            self.spark.conf.set(name, _STATE_SETTINGS[name])
         try:
             return super().start(*streams, interval=interval)
         finally:
-            self.spark.conf.unset(_STATE_STORE_SETTING)
+            for name in unchosen:
+                self.spark.conf.unset(name)

@@ -1,7 +1,7 @@
 """The general operators against brute-force versions of them."""
 
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 from itertools import combinations, groupby
 
 import pytest
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from marketlens.operators import history, joins, matching, quality, reports, respelling
 from marketlens.operators.components import connected_components
 from marketlens.operators.cooccurrence import co_occurrences
+from marketlens.operators.labels import totals_by_label
 from tests.support import AS_IF_LARGE, assert_rows, frame, plan_of, settings, tuples
 
 
@@ -139,6 +140,35 @@ class TestCoOccurrences:
         assert_rows(co_occurrences(members, "g", "item", min_groups=2), [(5, 6, 2)])
 
 
+class TestTotalsByLabel:
+    @pytest.mark.usefixtures("either_size")
+    @pytest.mark.parametrize("many_labels", [2, 99])
+    def test_equals_copying_every_line_to_every_label(self, spark, many_labels):
+        dice = random.Random(11)
+        labels = {item: dice.sample([None, *"abcdef"], dice.randint(0, 5)) for item in range(12)}
+        lines = [(n % 2, dice.randrange(25), dice.choice([None, *labels]), n) for n in range(150)]
+        reached = defaultdict(list)
+        for month, group, item, amount in lines:
+            for label in labels.get(item) or [None]:
+                reached[month, label].append((group, amount))
+        found = totals_by_label(
+            frame(spark, "month int, g int, item int, amount int", lines),
+            frame(spark, "item int, label string", [(i, x) for i in labels for x in labels[i]]),
+            "g",
+            "item",
+            ["month"],
+            many_labels,
+        )
+        expected = [(*key, len(dict(rows)), sum(n for _, n in rows)) for key, rows in reached.items()]
+        assert_rows(found, expected)
+
+    def test_a_bestseller_with_many_labels_is_not_multiplied(self, spark):
+        many = spark.range(100_000).withColumn("item", F.lit(1))
+        lines, labels = many.withColumn("amount", F.lit(2)), many.withColumnRenamed("id", "label")
+        found = totals_by_label(lines, labels, "id", "item").groupBy("groups", "amount").count()
+        assert_rows(found, [(100_000, 200_000, 100_000)])
+
+
 @pytest.mark.usefixtures("either_size")
 class TestMatching:
     RULES = [
