@@ -42,7 +42,7 @@ _OPTION_FORMS = {
 
 def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
     command.add_argument("data_dir", help="the folder of the input tables")
-    command.add_argument("--output-dir", help="store results here instead of only showing some rows")
+    command.add_argument("--output-dir", help="where to store the results")
     for parameter in list(inspect.signature(job).parameters.values())[2:]:
         flag = "--" + parameter.name.replace("_", "-")
         if parameter.annotation is bool:

@@ -20,7 +20,7 @@ def totals_by_label(
     by: Sequence[str] = (),
     many_labels: int = MANY_LABELS,
 ) -> DataFrame:
-    """For each ``label``, the distinct ``groups`` with an item that carries it, and their ``amount``.
+    """For each ``label``, its total ``amount`` and the distinct ``groups`` in which it occurs.
 
     ``lines`` has a non-null group and ``by`` columns, an item and an ``amount``. ``labels`` has
     distinct rows of an item and a ``label``; an item without any counts under the null label.

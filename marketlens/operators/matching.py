@@ -41,9 +41,9 @@ def match_in_any_order(rows: DataFrame, tokens: str, rules: DataFrame) -> DataFr
     without groups, or with a null or empty one, matches nothing. A pair can appear more than once.
     """
     rules = rules.withColumn("word_groups", findable_terms("word_groups"))
-    candidates = _candidates(rows, tokens, rules, F.col("word_groups"), padded_terms("word_groups"))
-    hits_all = F.forall("_searched", lambda group: F.exists(group, _is_in_text))
-    return candidates.where(hits_all).drop("_text", "_searched")
+    searched = padded_terms("word_groups")
+    matches = _hit_every_group(rows, tokens, rules, F.col("word_groups"), searched)
+    return matches.drop("_text", "_searched")
 
 
 def match_as_phrase(rows: DataFrame, tokens: str, rules: DataFrame) -> DataFrame:
@@ -66,7 +66,7 @@ def match_as_phrase(rows: DataFrame, tokens: str, rules: DataFrame) -> DataFrame
         return F.array_distinct(F.filter(longer, _is_in_text))
 
     phrases = F.aggregate("_searched", F.array(F.lit(" ")).cast("array<string>"), extend)
-    candidates = _candidates(rows, tokens, rules, required, searched)
+    candidates = _hit_every_group(rows, tokens, rules, required, searched)
     return candidates.where(F.exists(phrases, lambda text: text != " ")).drop("_text", "_searched")
 
 
@@ -74,10 +74,10 @@ def _is_in_text(part: Column) -> Column:
     return F.col("_text").contains(part)
 
 
-def _candidates(
+def _hit_every_group(
     rows: DataFrame, tokens: str, rules: DataFrame, required: Column, searched: Column
 ) -> DataFrame:
-    """Join rows to every rule that they might match, which brings its ``_searched`` terms along.
+    """Join rows to the rules that have a term of each ``searched`` group in their padded text.
 
     A match needs a term from each ``required`` group, so indexing one such group loses nothing.
     The group shared with the fewest other rules is chosen, as it yields the fewest candidates.
@@ -104,7 +104,8 @@ def _candidates(
     by_token = rows.withColumn("_text", padded(tokens)).withColumn(
         "_anchor", F.explode(F.array_distinct(pieces(tokens)))
     )
-    return Dictionary(index).join_to(by_token, ["_anchor"]).drop("_anchor")
+    candidates = Dictionary(index).join_to(by_token, ["_anchor"]).drop("_anchor")
+    return candidates.where(F.forall("_searched", lambda group: F.exists(group, _is_in_text)))
 
 
 def find_phrases(rows: DataFrame, tokens: str, phrases: DataFrame) -> DataFrame:

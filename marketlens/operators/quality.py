@@ -1,12 +1,14 @@
 """Data tests: the rows or values that violate a rule, and a report over many declared tests."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.functions.numbers import total
+from marketlens.functions.numbers import or_zero
 from marketlens.operators.joins import skew_join
 from marketlens.operators.reports import stack
 
@@ -62,35 +64,68 @@ class ColumnChecks:
     accepted: Sequence[str] | None = None
     parent: str | None = None
 
+    def __post_init__(self) -> None:
+        if not self.tests:
+            raise ValueError(f"No test is declared for {self.model}.{self.column}")
 
-def quality_report(models: Mapping[str, DataFrame], checks: Iterable[ColumnChecks]) -> DataFrame:
+    @property
+    def tests(self) -> list[str]:
+        """The names of the declared tests."""
+        declared = {
+            "unique": self.unique,
+            "not_null": self.not_null,
+            "accepted_values": self.accepted is not None,
+            "relationships": self.parent is not None,
+        }
+        return [test for test, is_declared in declared.items() if is_declared]
+
+
+def quality_report(models: Mapping[str, DataFrame], checks: Sequence[ColumnChecks]) -> DataFrame:
     """One row per declared test, with its number of ``failures`` and whether it ``passed``.
 
     ``unique`` and ``accepted_values`` count offending values, while ``not_null`` and
-    ``relationships`` count offending rows. All tests of a column share one count of its values.
+    ``relationships`` count offending rows. The tested columns of one type are stacked with their
+    parents' keys, so that a single count of values answers all their tests without a join.
     """
-    report = stack(_column_report(models, declared) for declared in checks)
-    return report.withColumn("passed", F.col("failures") == 0)
-
-
-def _column_report(models: Mapping[str, DataFrame], checks: ColumnChecks) -> DataFrame:
-    counts = _value_counts(models[checks.model], checks.column)
-    is_present, row_count = F.col(checks.column).isNotNull(), F.col("row_count")
-    failures = {}
-    if checks.unique:
-        failures["unique"] = F.count_if(is_present & (row_count > 1))
-    if checks.not_null:
-        failures["not_null"] = total(F.when(~is_present, row_count))
-    if checks.accepted is not None:
-        failures["accepted_values"] = F.count_if(_is_unaccepted(checks.column, checks.accepted))
-    if checks.parent:
-        keys = models[checks.parent].select(checks.column).distinct()
-        counts = counts.join(keys.withColumn("has_parent", F.lit(True)), checks.column, "left")
-        is_orphan = is_present & F.col("has_parent").isNull()
-        failures["relationships"] = total(F.when(is_orphan, row_count))
-    if not failures:
-        raise ValueError(f"No test is declared for {checks.model}.{checks.column}")
-    summary = counts.agg(*(count.alias(test) for test, count in failures.items()))
-    return summary.unpivot([], list(failures), "test_name", "failures").select(
-        F.lit(checks.model).alias("model_name"), F.lit(checks.column).alias("column_name"), "*"
+    by_type = defaultdict(list)
+    for number, check in enumerate(checks):
+        cells = _cells(models, check).withColumn("check", F.lit(number))
+        by_type[cells.schema["value"].dataType].append(cells)
+    failures = stack(_failures(stack(cells)) for cells in by_type.values())
+    declared = [
+        {"check": number, "model_name": check.model, "column_name": check.column, "test_name": test}
+        for number, check in enumerate(checks)
+        for test in check.tests
+    ]
+    return (
+        failures.sparkSession.createDataFrame(pa.Table.from_pylist(declared))
+        .join(failures, ["check", "test_name"], "left")
+        .select("model_name", "column_name", "test_name", or_zero("failures").alias("failures"))
+        .withColumn("passed", F.col("failures") == 0)
+    )
+
+
+def _cells(models: Mapping[str, DataFrame], check: ColumnChecks) -> DataFrame:
+    """The values of a tested column, and below them its parent's keys."""
+    value, no, yes = F.col(check.column), F.lit(False), F.lit(True)
+    is_unaccepted = no if check.accepted is None else _is_unaccepted(check.column, check.accepted)
+    cells = models[check.model].select(value, is_unaccepted, no)
+    if check.parent:
+        cells = cells.union(models[check.parent].select(value, no, yes))
+    return cells.toDF("value", "is_unaccepted", "is_parent")
+
+
+def _failures(cells: DataFrame) -> DataFrame:
+    values = cells.groupBy("check", "value").agg(
+        F.count_if(~F.col("is_parent")).alias("row_count"),
+        F.max("is_unaccepted").alias("is_unaccepted"),
+        F.max("is_parent").alias("has_parent"),
+    )
+    is_present, row_count = F.col("value").isNotNull(), F.col("row_count")
+    counts = values.groupBy("check").agg(
+        F.count_if(is_present & (row_count > 1)).alias("unique"),
+        F.sum(F.when(~is_present, row_count)).alias("not_null"),
+        F.count_if("is_unaccepted").alias("accepted_values"),
+        F.sum(F.when(is_present & ~F.col("has_parent"), row_count)).alias("relationships"),
     )
+    return counts.unpivot("check", None, "test_name", "failures")

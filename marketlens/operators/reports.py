@@ -75,4 +75,5 @@ def rank_by_count(rows: DataFrame, group: str, count: str, key: str, rank: str)
         .select(*shard, (F.sum("_size").over(best_first) - F.col("_size")).alias("_ahead"))
     )
     within = F.row_number().over(Window.partitionBy(*shard).orderBy(key))
-    return sharded.join(offsets, shard).select(*rows.columns, (F.col("_ahead") + within).alias(rank))
+    number = (F.col("_ahead") + within).alias(rank)
+    return sharded.join(offsets, shard).select(*rows.columns, number)

@@ -19,7 +19,7 @@ Spellings = Mapping[str, str] | DataFrame
 
 
 def replace_words(rows: DataFrame, text: str, spellings: Spellings, output: str) -> DataFrame:
-    """Add the respelled text as ``output``, and the number of words changed as ``changed_count``."""
+    """Add the respelled text as ``output``, and how many words changed as ``changed_count``."""
     if isinstance(spellings, DataFrame):
         with_changes = _with_own_changes(rows, text, spellings)
     else:
@@ -45,7 +45,8 @@ def changed_words(rows: DataFrame, text: str, spellings: Spellings) -> DataFrame
     kept = [name for name in rows.columns if name != text]
     words = rows.select(*kept, F.posexplode(pieces(text)).alias("word_index", "word"))
     if isinstance(spellings, DataFrame):
-        return _as_dictionary(spellings).join_to(words, ["word"]).select(*words.columns, "replacement")
+        replaced = _as_dictionary(spellings).join_to(words, ["word"])
+        return replaced.select(*words.columns, "replacement")
     replaced = words.withColumn("replacement", F.try_element_at(_as_map(spellings), "word"))
     return replaced.where(F.col("replacement").isNotNull())
 

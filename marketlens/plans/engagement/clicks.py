@@ -77,17 +77,23 @@ def clicks_by_audience(
     versions = profiles.groupBy("account_id", F.col("profile_date").alias("event_date")).agg(
         F.max(criteria.are_met().eqNullSafe(True)).alias("qualifies")
     )
-    viewer_days = (
-        seeker_traffic(impressions, criteria.country)
-        .groupBy("account_id", "event_date", "device")
-        .agg(F.count("*").alias("impressions"), F.sum("clicked").alias("clicks"))
+    accounts = versions.groupBy("account_id").agg(
+        F.min("event_date").alias("first_saved"), F.max("qualifies").alias("ever_qualifies")
     )
-    audience = (
+    unless_qualified = (
         F.when(F.col("account_id").isNull(), "anonymous")
-        .when(F.col("qualifies").isNull(), "no_profile")
-        .when(F.col("qualifies"), "qualified")
-        .otherwise("other")
+        .when(F.col("event_date") >= F.col("first_saved"), "other")
+        .otherwise("no_profile")
+    )
+    # Only accounts that ever qualify need their history, so the rest are summed without their id.
+    tracked = F.when(F.col("ever_qualifies"), F.col("account_id"))
+    viewer_days = (
+        skew_join(seeker_traffic(impressions, criteria.country), accounts, ["account_id"], "left")
+        .withColumns({"audience": unless_qualified, "account_id": tracked})
+        .groupBy("account_id", "event_date", "device", "audience")
+        .agg(F.count("*").alias("impressions"), F.sum("clicked").alias("clicks"))
     )
+    audience = F.when(F.col("qualifies"), "qualified").otherwise(F.col("audience"))
     return (
         value_in_force(viewer_days, versions, "account_id", "event_date", "qualifies")
         .withColumns({"month_start": month_start("event_date"), "audience": audience})

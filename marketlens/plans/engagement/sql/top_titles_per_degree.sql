@@ -8,12 +8,12 @@ cohorts AS (
     SELECT degree, title_id, count(*) AS cohort_impressions,
            CAST(sum(clicks) AS BIGINT) AS cohort_clicks, avg(clicks) AS cohort_ctr, all_ctr
     FROM recent
-    JOIN (SELECT DISTINCT account_id, degree FROM profiles WHERE searchable = 'yes' AND degree <> '')
+    JOIN (SELECT DISTINCT account_id, degree FROM profiles WHERE searchable = 'yes' AND degree > '')
         USING (account_id)
     GROUP BY ALL
 )
 SELECT degree,
-       CAST(row_number() OVER (PARTITION BY degree ORDER BY cohort_clicks DESC, title_id) AS INTEGER)
+       CAST(row_number() OVER (PARTITION BY degree ORDER BY cohort_clicks DESC, title_id) AS INT)
            AS title_rank,
        * EXCLUDE (degree), cohort_ctr / nullif(all_ctr, 0) AS lift
 FROM cohorts

@@ -61,7 +61,7 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 4, attempts: int = 2)
 
 
 def purchase_histories(orders: DataFrame, cutoff: date, months: int = 6) -> DataFrame:
-    """Each customer's completed orders before ``cutoff``, and whether one followed in ``months``."""
+    """Each customer's completed orders before ``cutoff``, and whether one followed in time."""
     day, start = F.col("order_date"), F.lit(cutoff)
     completed = orders.where(has_status(COMPLETED)).dropna(
         subset=["order_id", "customer_id", "order_date"]

@@ -19,7 +19,7 @@ from marketlens.plans.retail.marts import ValueTiers
 from marketlens.plans.retail.value_ledger import CustomerValueLedger
 from marketlens.sources.loads import split_days
 from marketlens.sources.tables import publish_view, read_table
-from marketlens.sources.workspace import output_folder
+from marketlens.sources.workspace import materialize, output_folder
 
 
 def _raw(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
@@ -205,10 +205,11 @@ def customer_value_merge(
 ) -> DataFrame:
     """Merge the orders into the stored customer value in successive loads, undated ones last."""
     ledger = CustomerValueLedger(spark, output_folder(spark, output_dir, "customer-value"), tiers)
-    orders, items = _orders(spark, data_dir), _items(spark, data_dir)
-    orders = orders.withColumn("load_day", F.coalesce("order_date", F.lit(date.max)))
+    totals = materialize(marts.item_totals(_items(spark, data_dir)), "item-totals")
+    load_day = F.coalesce("order_date", F.lit(date.max))
+    orders = _orders(spark, data_dir).withColumn("load_day", load_day)
     for days in split_days(orders, "load_day", loads):
-        ledger.apply(orders.where(days.holds("load_day")), items)
+        ledger.apply(orders.where(days.holds("load_day")), totals)
     return ledger.result()
 
 

@@ -78,8 +78,10 @@ def status_counts(orders: DataFrame, *also_by: Column) -> DataFrame:
 
 
 def orders_by_status(orders: Column | int = 1) -> list[Column]:
-    """Aggregates over ``status_counts`` rows, each standing for so many orders, for every status."""
-    return [total(F.when(F.col(status) > 0, orders)).alias(f"{status}_orders") for status in STATUSES]
+    """Aggregates that count the orders of each status; a ``status_counts`` row has ``orders``."""
+    return [
+        total(F.when(F.col(status) > 0, orders)).alias(f"{status}_orders") for status in STATUSES
+    ]
 
 
 def completed_sales(orders: DataFrame, items: DataFrame) -> DataFrame:

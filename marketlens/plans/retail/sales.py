@@ -35,7 +35,7 @@ def category_monthly(products: DataFrame, orders: DataFrame, items: DataFrame) -
 
 
 def pair_affinity(orders: DataFrame, items: DataFrame, min_orders: int = 2) -> DataFrame:
-    """The product pairs in at least ``min_orders`` completed orders, with their lift over chance."""
+    """The product pairs in at least ``min_orders`` completed orders, and their lift over chance."""
     completed = orders.where(has_status(COMPLETED)).select("order_id").distinct()
     lines = items.select("order_id", "product_id").dropna()
     baskets = materialize(skew_join(lines, completed, ["order_id"]).distinct(), "baskets")

@@ -1,6 +1,7 @@
 WITH standing AS (
     SELECT order_id, customer_id,
-           bool_or(status = 'completed') AND NOT bool_or(status IN ('refunded', 'cancelled')) AS stands
+           bool_or(status = 'completed') AND NOT bool_or(status IN ('refunded', 'cancelled'))
+               AS stands
     FROM shop_orders
     WHERE order_id IS NOT NULL AND customer_id IS NOT NULL
     GROUP BY order_id, customer_id

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.numbers import MONEY, money_total
 from marketlens.operators.joins import skew_join
-from marketlens.plans.retail.marts import ValueTiers, customer_value, item_totals
+from marketlens.plans.retail.marts import ValueTiers, customer_value
 from marketlens.plans.retail.staging import CANCELLED, COMPLETED, REFUNDED
 from marketlens.sources.stored import StoredTable
 
@@ -39,11 +39,11 @@ class CustomerValueLedger:
             ["bucket"],
         )
 
-    def apply(self, orders: DataFrame, items: DataFrame) -> None:
-        """Merge one load of staged orders; ``items`` holds all staged lines of those orders."""
+    def apply(self, orders: DataFrame, totals: DataFrame) -> None:
+        """Merge one load of staged orders, given the ``item_totals`` of all their lines."""
         known = orders.dropna(subset=["order_id", "customer_id"])
         status = F.coalesce("status", F.lit(""))
-        facts = skew_join(known, item_totals(items), ["order_id"], "left").select(
+        facts = skew_join(known, totals, ["order_id"], "left").select(
             F.pmod(F.xxhash64("customer_id"), self._buckets).alias("bucket"),
             "customer_id",
             "order_id",

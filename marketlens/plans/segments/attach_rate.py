@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions.dates import Period
@@ -83,12 +83,16 @@ def segment_rows(snapshots: DataFrame, scope: NewJobScope) -> DataFrame:
     return listed.where(underscore_count("occupation") <= 1)
 
 
+def _job_rate() -> Column:
+    return F.round(F.sum("rate"), 4).alias("attach_rate")
+
+
 def job_rates(rows: DataFrame, segment: Sequence[str] = DAILY_SEGMENT) -> DataFrame:
     """Each job's ``attach_rate`` in each segment: its rows' rates summed, to four decimals.
 
     The dashboard defines it as a sum, so a job seen in several hours can exceed 1.
     """
-    return rows.groupBy(*segment, "job_id").agg(F.round(F.sum("rate"), 4).alias("attach_rate"))
+    return rows.groupBy(*segment, "job_id").agg(_job_rate())
 
 
 def segment_means(rates: DataFrame, segment: Sequence[str] = DAILY_SEGMENT) -> DataFrame:
@@ -114,13 +118,14 @@ def attribute_counts(rows: DataFrame) -> DataFrame:
     """The attribute classes that each daily segment's jobs fill, from ``segment_rows``.
 
     A job counts once, as its last snapshot of the day shows it, so that being indexed more often
-    doesn't add attributes. The segments and job counts are those of the attach rate.
+    doesn't add attributes. The dashboard's job volume and attach rate stand beside the counts.
     """
     last = F.max(F.struct("snapshot_hour", "classes_attached", "classes_defined"))
-    jobs = rows.groupBy(*DAILY_SEGMENT, "job_id").agg(last.alias("last"))
+    jobs = rows.groupBy(*DAILY_SEGMENT, "job_id").agg(last.alias("last"), _job_rate())
     return jobs.groupBy(*DAILY_SEGMENT).agg(
         F.count("*").alias("job_count"),
         F.sum("last.classes_attached").alias("attribute_count"),
         F.avg("last.classes_attached").alias("avg_attribute_count"),
         F.sum("last.classes_defined").alias("defined_attribute_count"),
+        F.avg("attach_rate").alias("avg_attach_rate"),
     )

@@ -60,7 +60,7 @@ def weekly_per_job(dated: DataFrame, **more_measures: Column) -> DataFrame:
 def _ancestry(code: Column) -> Column:
     """An occupation code and the codes above it: ``a_b_c`` gives ``a``, ``a_b`` and ``a_b_c``."""
     depths = F.sequence(F.lit(1), underscore_count(code) + 1)
-    return F.transform(depths, lambda depth: F.call_function("substring_index", code, F.lit("_"), depth))
+    return F.transform(depths, lambda n: F.call_function("substring_index", code, F.lit("_"), n))
 
 
 def tree_rollup(dated: DataFrame) -> DataFrame:

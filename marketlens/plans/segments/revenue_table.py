@@ -7,7 +7,7 @@ from marketlens.functions.typed_text import parse_date
 from marketlens.plans.segments.revenue import dated_charges, weekly_per_job
 from marketlens.sources.loads import LoadDays
 from marketlens.sources.schemas import SCHEMAS
-from marketlens.sources.stored import StoredLog, StoredTable
+from marketlens.sources.stored import StoredTable
 
 
 class RevenuePerJobTable:
@@ -18,10 +18,10 @@ class RevenuePerJobTable:
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._quarantine = StoredLog(
+        self._quarantine = StoredTable(
             spark, f"{folder}/undated_charges", SCHEMAS["job_revenue_daily"]
         )
-        self._job_totals = StoredLog(
+        self._job_totals = StoredTable(
             spark,
             f"{folder}/job_totals",
             "week_start date, country string, job_key string, occupations array<string>, "
@@ -39,7 +39,7 @@ class RevenuePerJobTable:
     def apply(self, charges: DataFrame, days: LoadDays) -> None:
         """Apply the charges that arrived on ``days``, except on days that were applied before."""
         undated = _unseen(charges, days, self._quarantine).where(parse_date("revenue_day").isNull())
-        self._quarantine.write(undated, days.name)
+        self._quarantine.append(undated, days.name)
         totals = (
             dated_charges(_unseen(charges, days, self._job_totals))
             .groupBy("week_start", "country", "job_key", "occupations")
@@ -47,7 +47,7 @@ class RevenuePerJobTable:
                 F.sum("revenue_cents").alias("revenue_cents"), F.max("load_date").alias("load_date")
             )
         )
-        self._job_totals.write(totals, days.name)
+        self._job_totals.append(totals, days.name)
         self._weeks.follow(
             self._job_totals, lambda rows: weekly_per_job(rows, last_load_date=F.max("load_date"))
         )
@@ -61,7 +61,7 @@ class RevenuePerJobTable:
         return self._quarantine.read()
 
 
-def _unseen(charges: DataFrame, days: LoadDays, log: StoredLog) -> DataFrame:
+def _unseen(charges: DataFrame, days: LoadDays, log: StoredTable) -> DataFrame:
     rows = charges.where(days.holds("load_date"))
     for earlier in map(LoadDays.from_name, log.loads()):
         if earlier.overlaps(days):

@@ -8,5 +8,6 @@ SELECT ifnull(i.week_start, b.week_start) AS week_start, ifnull(i.country, b.cou
        count(*) FILTER (i.job_id = b.job_id) AS shared_jobs, shared_jobs / count(*) AS match_rate
 FROM indexed i
 FULL JOIN billed b
-    ON i.week_start = b.week_start AND i.job_id = b.job_id AND i.country IS NOT DISTINCT FROM b.country
+    ON i.week_start = b.week_start AND i.job_id = b.job_id
+   AND i.country IS NOT DISTINCT FROM b.country
 GROUP BY 1, 2

@@ -21,7 +21,7 @@ def _features(titles: DataFrame) -> DataFrame:
     stemmed = titles.withColumn("stems", pieces(stem_text(token_text("title"))))
     following = F.slice("stems", 2, F.array_size("stems"))
     neighbours = F.zip_with("stems", following, lambda one, two: F.concat(one, F.lit(" "), two))
-    listed = stemmed.select("title_key", F.explode(F.array_union("stems", neighbours)).alias("text"))
+    listed = stemmed.withColumn("text", F.explode(F.array_union("stems", neighbours)))
     return listed.where(is_filled("text")).select("title_key", F.xxhash64("text").alias("feature"))
 
 

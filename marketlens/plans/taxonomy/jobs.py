@@ -68,6 +68,14 @@ def title_group_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return tagging.title_matches(snapshots, rules, match_in_any_order)
 
 
+def title_template_matches(
+    spark: SparkSession, data_dir: str, macros: Macros = FRENCH_MACROS
+) -> DataFrame:
+    """Tag every job with the stem templates that have a variant in its title."""
+    snapshots, rules = _snapshots(spark, data_dir), _rules(spark, data_dir)
+    return tagging.title_template_matches(snapshots, rules, macros)
+
+
 def description_template_matches(
     spark: SparkSession, data_dir: str, macros: Macros = FRENCH_MACROS
 ) -> DataFrame:
@@ -85,6 +93,11 @@ def rule_conflict_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return rule_audit.conflicts(_snapshots(spark, data_dir), _rules(spark, data_dir))
 
 
+def unused_rule_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the keyword terms that no job title uses, and flag those that block their rule."""
+    return rule_audit.unused_terms(_snapshots(spark, data_dir), _rules(spark, data_dir))
+
+
 def unmatched_title_ranking(spark: SparkSession, data_dir: str, length: int = 50) -> DataFrame:
     """Rank, per country, the commonest titles that no keyword rule covers yet."""
     return rule_audit.unmatched_titles(_snapshots(spark, data_dir), _rules(spark, data_dir), length)

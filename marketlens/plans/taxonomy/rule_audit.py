@@ -2,13 +2,13 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.numbers import or_zero
 from marketlens.functions.text import has_tokens, is_filled, token_text
 from marketlens.operators.cooccurrence import co_occurrences
-from marketlens.operators.matching import match_in_any_order
+from marketlens.operators.matching import find_phrases, match_in_any_order
 from marketlens.operators.quality import names_that_apply
 from marketlens.operators.reports import top_per_group
 from marketlens.plans.taxonomy.tagging import job_titles
@@ -97,6 +97,26 @@ def conflicts(snapshots: DataFrame, rules: DataFrame) -> DataFrame:
     )
 
 
+def unused_terms(snapshots: DataFrame, rules: DataFrame) -> DataFrame:
+    """The keyword terms that occur in no title, each with its rule and the number of its group.
+
+    Such a term is mistyped or obsolete. If its whole group is unused the rule can never match,
+    and ``blocks_rule`` is true.
+    """
+    groups = rules.select("rule_id", F.posexplode("word_groups").alias("group_index", "terms"))
+    terms = groups.select("rule_id", "group_index", F.explode("terms").alias("term"))
+    terms = terms.dropna().distinct().withColumn("phrase", token_text("term"))
+    titles = snapshots.select("title").distinct().select(token_text("title").alias("title_text"))
+    found = find_phrases(titles, "title_text", terms.select("phrase").distinct()).distinct()
+    judged = terms.join(found.withColumn("is_used", F.lit(True)), "phrase", "left")
+    used_in_group = F.count("is_used").over(Window.partitionBy("rule_id", "group_index"))
+    return (
+        judged.withColumn("blocks_rule", used_in_group == 0)
+        .where(F.col("is_used").isNull())
+        .select("rule_id", "group_index", "term", "blocks_rule")
+    )
+
+
 def unmatched_titles(snapshots: DataFrame, rules: DataFrame, length: int = 50) -> DataFrame:
     """Each country's commonest titles that no keyword rule matches, compared by their tokens."""
     titles = materialize(

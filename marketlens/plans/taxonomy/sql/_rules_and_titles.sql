@@ -52,6 +52,18 @@ titled_snapshots AS (
     ) USING (title)
     WHERE len(tokens) > 0
 ),
+title_runs AS (
+    SELECT title_text, unnest(flatten([
+               [tokens[i:j] FOR j IN range(i, len(tokens) + 1)] FOR i IN range(1, len(tokens) + 1)
+           ])) AS run
+    FROM (SELECT DISTINCT title_text, tokens FROM titled_snapshots)
+),
+template_runs AS (
+    SELECT rule_id, [
+        lower(t) FOR t IN regexp_extract_all(phrase, '[\pL\pM\pN]+(?:[''‘’][\pL\pM\pN]+)*')
+    ] AS run
+    FROM (SELECT rule_id, unnest(phrases) AS phrase FROM template_phrases)
+),
 rule_terms AS (
     SELECT rule_id, place, group_count,
            lower(array_to_string(

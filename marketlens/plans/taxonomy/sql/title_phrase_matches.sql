@@ -1,16 +1,9 @@
 WITH wanted AS (
-    SELECT rule_id, lower(array_to_string(
-        regexp_extract_all(phrase, '[\pL\pM\pN]+(?:[''‘’][\pL\pM\pN]+)*'), ' '
-    )) AS run
+    SELECT rule_id, [
+        lower(t) FOR t IN regexp_extract_all(phrase, '[\pL\pM\pN]+(?:[''‘’][\pL\pM\pN]+)*')
+    ] AS run
     FROM (SELECT rule_id, unnest(phrases) AS phrase FROM keyword_phrases)
-),
-runs AS (
-    SELECT title_text, unnest(flatten([
-               [array_to_string(tokens[i:j], ' ') FOR j IN range(i, len(tokens) + 1)]
-               FOR i IN range(1, len(tokens) + 1)
-           ])) AS run
-    FROM (SELECT DISTINCT title_text, tokens FROM titled_snapshots)
 )
 SELECT job_id, rule_id, min(epoch) AS first_epoch
-FROM runs JOIN wanted USING (run) JOIN titled_snapshots USING (title_text)
+FROM title_runs JOIN wanted USING (run) JOIN titled_snapshots USING (title_text)
 GROUP BY ALL

@@ -3,7 +3,8 @@ WITH dictionary AS (
     FROM (
         SELECT rule_id, place, terms[1] AS standard, unnest(terms) AS word
         FROM (
-            SELECT rule_id, unnest(word_groups) AS terms, generate_subscripts(word_groups, 1) AS place
+            SELECT rule_id, unnest(word_groups) AS terms,
+                   generate_subscripts(word_groups, 1) AS place
             FROM title_rules
         )
     )

@@ -38,7 +38,7 @@ def suggest_keywords(
     ``kind`` is ``variant`` for another accent, elision or plural of a listed term, ``misspelling``
     for a word one or two letters from one, and otherwise ``synonym``, which includes translations.
     ``gained_jobs`` would newly match through the word, a job counting once per title, and
-    ``precision_rate`` of those carry the rule's occupation. ``description_jobs`` use the word beside
+    ``precision_rate`` of those carry the rule's occupation. ``description_jobs`` use it beside
     a term of a neighbouring group. A synonym needs ``min_jobs`` of the two kinds together.
     """
     titles = materialize(_title_counts(snapshots), "title-counts")

@@ -31,19 +31,30 @@ def description_tokens(snapshots: DataFrame) -> DataFrame:
     return described.select("job_id", token_text("description").alias("description_text"))
 
 
+def _earliest(matches: DataFrame) -> DataFrame:
+    return matches.groupBy("job_id", "rule_id").agg(F.min("first_epoch").alias("first_epoch"))
+
+
 def title_matches(snapshots: DataFrame, rules: DataFrame, match: Matcher) -> DataFrame:
     """The jobs and the keyword rules that one of their titles matches, and since when."""
-    return (
-        match(job_titles(snapshots), "title_text", rules.select("rule_id", "word_groups"))
-        .groupBy("job_id", "rule_id")
-        .agg(F.min("first_epoch").alias("first_epoch"))
-    )
+    keyword_rules = rules.select("rule_id", "word_groups")
+    return _earliest(match(job_titles(snapshots), "title_text", keyword_rules))
+
+
+def _template_phrases(rules: DataFrame, macros: Macros) -> DataFrame:
+    variants = expand(rules, macros).select("rule_id", F.explode_outer("phrases").alias("phrase"))
+    return variants.withColumn("phrase", token_text("phrase")).distinct()
+
+
+def title_template_matches(snapshots: DataFrame, rules: DataFrame, macros: Macros) -> DataFrame:
+    """The jobs and the template rules with a phrase in one of their titles, and since when."""
+    phrases = _template_phrases(rules, macros)
+    return _earliest(find_phrases(job_titles(snapshots), "title_text", phrases))
 
 
 def description_matches(snapshots: DataFrame, rules: DataFrame, macros: Macros) -> DataFrame:
     """The jobs and the template rules found in their descriptions, with the phrases found."""
-    variants = expand(rules, macros).select("rule_id", F.explode_outer("phrases").alias("phrase"))
-    phrases = variants.withColumn("phrase", token_text("phrase")).distinct()
+    phrases = _template_phrases(rules, macros)
     return (
         find_phrases(description_tokens(snapshots), "description_text", phrases)
         .groupBy("job_id", "rule_id")

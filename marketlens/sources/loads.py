@@ -33,7 +33,7 @@ class LoadDays:
 
 
 def split_days(rows: DataFrame, day: str, loads: int) -> list[LoadDays]:
-    """Cut the days that occur in a date column into ``loads`` runs, fewer if there are fewer days."""
+    """Cut the days that occur in a date column into ``loads`` runs, or as many as they allow."""
     if loads < 1:
         raise ValueError("A table is applied as at least one load")
     distinct = rows.where(F.col(day).isNotNull()).select(day).distinct()

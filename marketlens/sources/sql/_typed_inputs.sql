@@ -52,7 +52,7 @@ snapshots AS (
 updates AS (
     SELECT *, CAST(make_timestamp(epoch * 1000000) AS DATE) AS day,
            state IS NOT DISTINCT FROM 0 AS hides,
-           [CAST(id AS BIGINT) FOR id IN rule_ids IF regexp_full_match(id, ' *[0-9]{1,18} *')] AS ids
+           [CAST(t AS BIGINT) FOR t IN rule_ids IF regexp_full_match(t, ' *[0-9]{1,18} *')] AS ids
     FROM visibility_updates
 ),
 exports AS (SELECT *, make_timestamp(epoch * 1000000) AS exported_at FROM config_snapshots)

@@ -1,13 +1,17 @@
 """Parquet outputs that a stopped or repeated job can neither damage nor double.
 
-Every write goes to a new folder, ``<table>/version=<number>_<load>``, and counts once Spark has put
-its ``_SUCCESS`` marker there. Readers therefore see all of a write or none of it, a job can read
-the table that it is updating, and a load whose name is already present is not written again.
-Nothing is overwritten or removed. A table has one writer at a time.
+Spark's overwrite mode deletes the old rows before the new ones exist, and its append mode repeats
+rows on a retry. So every write goes to a new folder, ``<table>/version=<number>_<mode>_<load>``,
+and counts once Spark has put its ``_SUCCESS`` marker there. Readers see all of a write or none of
+it, a job can read the table that it is updating, and a load whose name is already present is not
+written again. Nothing is ever removed. A table has one writer at a time.
 """
 
 import re
+from collections import defaultdict
 from collections.abc import Callable, Collection, Sequence
+from posixpath import dirname
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +21,7 @@ from marketlens.sources.filesystem import glob
 
 Reduction = Callable[[DataFrame], DataFrame]
 
+_FULL, _PARTITIONS, _APPEND = "full", "partitions", "append"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -24,11 +29,23 @@ def _folder_value(folder: str) -> str:
     return folder.rpartition("=")[2]
 
 
-class _Versions:
+class _Version(NamedTuple):
+    folder: str
+    number: int
+    mode: str
+    load: str
+
+    @classmethod
+    def at(cls, folder: str) -> "_Version":
+        number, mode, load = _folder_value(folder).split("_", 2)
+        return cls(folder, int(number), mode, load)
+
+
+class StoredTable:
     """The complete writes below one folder.
 
-    The first of ``partition_by`` holds dates or whole numbers. A table needs a ``schema`` to be
-    readable while it has no rows.
+    Reading needs only the path, and a ``schema`` if the table may have no rows. The first of
+    ``partition_by`` holds dates or whole numbers; partitions are named by those values as text.
     """
 
     def __init__(
@@ -43,60 +60,41 @@ class _Versions:
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.partition_by = list(partition_by)
 
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """The current rows, of all partitions or of the named ones."""
+        folders = self._current_folders(self._data_folders())
+        if partitions is not None:
+            folders = [folder for folder in folders if _folder_value(folder) in partitions]
+        return self._scan(folders)
+
+    def read_loads(self, loads: Collection[str]) -> DataFrame:
+        """The rows that the named loads wrote."""
+        return self._scan(self._folders_of(loads))
+
     def loads(self) -> list[str]:
         """The names of the loads written so far, oldest first."""
-        return list(self._folders_by_load())
+        return [version.load for version in self._versions()]
 
     def partitions_of(self, load: str) -> set[str]:
-        """The values, as text, of the first partition column among a load's rows."""
-        folders = self._partition_folders([self._folders_by_load()[load]])
-        return {_folder_value(folder) for folder in folders}
+        """The partitions that a load wrote to."""
+        return {_folder_value(folder) for folder in self._folders_of([load])}
 
-    def write(self, rows: DataFrame, load: str | None = None) -> None:
-        """Add a version with these rows, unless one was already written for ``load``."""
-        if load is not None and not re.fullmatch(r"[\w.-]+", load, re.ASCII):
-            raise ValueError(f"A load's name may hold letters, digits, '_', '.' and '-': {load!r}")
-        if load in self.loads():
-            return
-        begun = glob(self.spark, f"{self.path}/version=*")
-        number = 1 + max((int(_folder_value(path).partition("_")[0]) for path in begun), default=0)
-        if self.schema:
-            rows = rows.select(*self.schema.names)
-        if self.partition_by:
-            # Gives each folder few files, yet spreads a large one over several tasks.
-            rows = rows.hint("rebalance", *self.partition_by)
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        folder = f"{self.path}/version={number:09d}_{load or f'write{number}'}"
-        writer.parquet(folder, partitionBy=self.partition_by)
-
-    def _folders_by_load(self) -> dict[str, str]:
-        markers = glob(self.spark, f"{self.path}/version=*/_SUCCESS")
-        folders = [marker.rpartition("/")[0] for marker in markers]
-        return {_folder_value(folder).partition("_")[2]: folder for folder in folders}
-
-    def _partition_folders(self, versions: Collection[str]) -> list[str]:
-        wanted = set(versions)
-        folders = glob(self.spark, f"{self.path}/version=*/{self.partition_by[0]}=*")
-        return [folder for folder in folders if folder.rpartition("/")[0] in wanted]
-
-    def _scan(self, folders: Sequence[str]) -> DataFrame:
-        reader = self.spark.read.option("basePath", self.path) if folders else self.spark.read
-        if self.schema:
-            return reader.schema(self.schema).parquet(*folders).select(*self.schema.names)
-        if not folders:
-            raise FileNotFoundError(f"No rows are stored in {self.path}")
-        return reader.parquet(*folders).drop("version")
+    def superseded_folders(self) -> list[str]:
+        """The folders that no new reader needs, for a retention job to clear."""
+        written = self._data_folders()
+        return sorted(set().union(*written.values()).difference(self._current_folders(written)))
 
+    def replace(self, rows: DataFrame, load: str | None = None) -> None:
+        """Store the rows in place of everything that the table held."""
+        self._write(rows, _FULL, load)
 
-class StoredTable(_Versions):
-    """A table in which a write replaces the partitions it holds, or all of an unpartitioned one."""
+    def replace_partitions(self, rows: DataFrame, load: str | None = None) -> None:
+        """Replace the partitions that the rows fall in, and leave the others alone."""
+        self._write(rows, _PARTITIONS if self.partition_by else _FULL, load)
 
-    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The current rows, of all partitions or of the named ones."""
-        folders = self._current(self._data_folders())
-        if partitions is not None:
-            folders = [folder for folder in folders if _folder_value(folder) in partitions]
-        return self._scan(folders)
+    def append(self, rows: DataFrame, load: str | None = None) -> None:
+        """Add the rows to those that the table holds."""
+        self._write(rows, _APPEND, load)
 
     def merge(self, changes: DataFrame, combine: Reduction, load: str | None = None) -> None:
         """Fold a load into the partitions that it touches, leaving the others unread.
@@ -110,9 +108,9 @@ class StoredTable(_Versions):
         if applied:
             stored = self.read(self._touched_by(changes) if self.partition_by else None)
             changes = stored.unionByName(changes)
-        self.write(combine(changes), load)
+        self.replace_partitions(combine(changes), load)
 
-    def follow(self, source: "StoredTable | StoredLog", summarize: Reduction) -> None:
+    def follow(self, source: "StoredTable", summarize: Reduction) -> None:
         """Restate the partitions that changed in ``source`` since this summary last followed it.
 
         Both tables share their first partition column. If a job stops between writing the source
@@ -121,45 +119,65 @@ class StoredTable(_Versions):
         followed = set(self.loads())
         for load in source.loads():
             if load not in followed:
-                self.write(summarize(source.read(source.partitions_of(load))), load)
+                self.replace_partitions(summarize(source.read(source.partitions_of(load))), load)
 
-    def superseded_folders(self) -> list[str]:
-        """The folders that no reader needs any more, for a retention job to clear."""
-        folders = self._data_folders()
-        return sorted(set(folders) - set(self._current(folders)))
+    def _write(self, rows: DataFrame, mode: str, load: str | None) -> None:
+        if load is not None and not re.fullmatch(r"[\w.-]+", load, re.ASCII):
+            raise ValueError(f"A load's name may hold letters, digits, '_', '.' and '-': {load!r}")
+        if load in self.loads():
+            return
+        begun = glob(self.spark, f"{self.path}/version=*")
+        number = 1 + max((_Version.at(folder).number for folder in begun), default=0)
+        if self.schema:
+            rows = rows.select(*self.schema.names)
+        if self.partition_by:
+            # Gives each folder few files, yet spreads a large one over several tasks.
+            rows = rows.hint("rebalance", *self.partition_by)
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        folder = f"{self.path}/version={number:09d}_{mode}_{load or f'write{number}'}"
+        writer.parquet(folder, partitionBy=self.partition_by)
 
     def _touched_by(self, rows: DataFrame) -> set[str]:
         value = F.coalesce(F.col(self.partition_by[0]).cast("string"), F.lit(_NULL_PARTITION))
         return {row[0] for row in rows.select(value).distinct().collect()}
 
-    def _data_folders(self) -> list[str]:
-        versions = list(self._folders_by_load().values())
-        return self._partition_folders(versions) if self.partition_by else versions
-
-    def _current(self, folders: list[str]) -> list[str]:
-        if not self.partition_by:
-            return folders[-1:]
-        return list({_folder_value(folder): folder for folder in folders}.values())
-
-
-class StoredLog(_Versions):
-    """A table to which every write adds rows."""
-
-    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The rows of all loads, in all partitions or in the named ones."""
-        folders = list(self._folders_by_load().values())
-        if partitions is not None:
-            folders = self._partition_folders(folders)
-            folders = [folder for folder in folders if _folder_value(folder) in partitions]
-        return self._scan(folders)
+    def _versions(self) -> list[_Version]:
+        markers = glob(self.spark, f"{self.path}/version=*/_SUCCESS")
+        return [_Version.at(dirname(marker)) for marker in markers]
+
+    def _data_folders(self) -> dict[_Version, list[str]]:
+        """The complete writes, oldest first, each with its partition folders or else its own."""
+        versions, partitions = self._versions(), defaultdict(list)
+        for folder in glob(self.spark, f"{self.path}/version=*/*=*"):
+            partitions[dirname(folder)].append(folder)
+        return {version: partitions[version.folder] or [version.folder] for version in versions}
+
+    def _folders_of(self, loads: Collection[str]) -> list[str]:
+        written = self._data_folders()
+        return [path for version in written if version.load in loads for path in written[version]]
+
+    @staticmethod
+    def _current_folders(written: dict[_Version, list[str]]) -> list[str]:
+        current, replaced = [], set()
+        for version, folders in reversed(written.items()):
+            current += [folder for folder in folders if _folder_value(folder) not in replaced]
+            if version.mode == _FULL:
+                break
+            if version.mode == _PARTITIONS:
+                replaced.update(map(_folder_value, folders))
+        return current
 
-    def read_loads(self, loads: Collection[str]) -> DataFrame:
-        """The rows that the named loads added."""
-        folders = self._folders_by_load()
-        return self._scan([folders[load] for load in loads])
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
+        reader = self.spark.read.option("basePath", self.path) if folders else self.spark.read
+        if self.schema:
+            return reader.schema(self.schema).parquet(*folders).select(*self.schema.names)
+        if not folders:
+            raise FileNotFoundError(f"No rows are stored in {self.path}")
+        return reader.parquet(*folders).drop("version")
 
 
 def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Store ``rows`` in place of everything that the table held, and return the stored rows."""
-    StoredTable(rows.sparkSession, path, partition_by=partition_by).write(rows)
-    return StoredTable(rows.sparkSession, path, rows.schema).read()
+    table = StoredTable(rows.sparkSession, path, rows.schema, partition_by)
+    table.replace(rows)
+    return table.read()

@@ -42,7 +42,7 @@ class StreamJob(ABC):
         """The stored result as of the last finished batch."""
 
     def start(self, *streams: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Start or resume: for good with an ``interval`` such as "1 minute", else until caught up."""
+        """Start or resume: for good with an ``interval`` like "1 minute", else until caught up."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
             self.prepare(*streams)

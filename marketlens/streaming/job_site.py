@@ -13,7 +13,7 @@ from marketlens.plans.engagement.cohort import flag_members
 from marketlens.plans.segments import attach_rate, revenue
 from marketlens.plans.segments.attach_rate import DAILY_SEGMENT, NewJobScope
 from marketlens.plans.visibility.current import is_hidden
-from marketlens.sources.stored import StoredLog, StoredTable
+from marketlens.sources.stored import StoredTable
 from marketlens.sources.workspace import materialize
 from marketlens.streaming.base import DistinctRowsJob, StreamJob
 
@@ -54,11 +54,8 @@ class HiddenJobsPerFeed(StreamJob):
 
     def apply(self, batch: DataFrame, load: str) -> None:
         self._jobs.merge(batch, self._one_row_per_job, load)
-        feeds = self._jobs.read().groupBy("feed_id")
-        self._feeds.write(
-            feeds.agg(F.count("*").alias("job_count"), F.count_if("is_hidden").alias("hidden_jobs")),
-            load,
-        )
+        counts = F.count("*").alias("job_count"), F.count_if("is_hidden").alias("hidden_jobs")
+        self._feeds.replace(self._jobs.read().groupBy("feed_id").agg(*counts), load)
 
     def result(self) -> DataFrame:
         return self._feeds.read()
@@ -160,7 +157,8 @@ class DailyRevenue(DistinctRowsJob):
         return charges.drop("load_date")
 
     def apply_new(self, rows: DataFrame, load: str) -> None:
-        dated = revenue.dated_charges(rows.withColumn("occupations", F.array_distinct("occupations")))
+        charges = rows.withColumn("occupations", F.array_distinct("occupations"))
+        dated = revenue.dated_charges(charges)
         day = ("week_start", "revenue_day", "occupation", "country")
         amounts = revenue.by_segment(dated).select(
             *day, F.lit(1).alias("charge_count"), or_zero("revenue_cents").alias("revenue_cents")
@@ -177,7 +175,7 @@ class TitleTagging(DistinctRowsJob):
     def __init__(self, spark: SparkSession, folder: str, rules: DataFrame) -> None:
         super().__init__(spark, folder)
         self._rules = rules.select("rule_id", "occupation", "word_groups").dropna()
-        self._assignments = StoredLog(
+        self._assignments = StoredTable(
             spark, f"{folder}/job_occupations", "job_id bigint, occupation string"
         )
 
@@ -186,7 +184,7 @@ class TitleTagging(DistinctRowsJob):
         return match_in_any_order(titles, "title_text", self._rules).select("job_id", "occupation")
 
     def apply_new(self, rows: DataFrame, load: str) -> None:
-        self._assignments.write(rows, load)
+        self._assignments.append(rows, load)
 
     def result(self) -> DataFrame:
         return self._assignments.read()

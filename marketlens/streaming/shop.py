@@ -12,7 +12,7 @@ from marketlens.operators.reports import sum_by
 from marketlens.plans.retail import staging
 from marketlens.plans.retail.staging import COMPLETED, STATUSES, has_status
 from marketlens.sources.schemas import SCHEMAS
-from marketlens.sources.stored import StoredLog, StoredTable
+from marketlens.sources.stored import StoredTable
 from marketlens.sources.workspace import materialize, temporary_copy
 from marketlens.streaming.base import StreamJob
 
@@ -29,12 +29,12 @@ class OrderRevenue(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self._headers = StoredLog(
+        self._headers = StoredTable(
             spark,
             f"{folder}/order_headers",
             "order_id bigint, order_date date, status string, copies bigint",
         )
-        self._lines = StoredLog(
+        self._lines = StoredTable(
             spark,
             f"{folder}/order_lines",
             f"order_id bigint, lines bigint, units bigint, amount {MONEY}",
@@ -61,8 +61,8 @@ class OrderRevenue(StreamJob):
         is_header = F.col("copies").isNotNull()
         new_headers = batch.where(is_header).select(*self._headers.schema.names)
         new_lines = batch.where(~is_header).select(*self._lines.schema.names)
-        self._headers.write(sum_by(*_HEADER)(new_headers), load)
-        self._lines.write(sum_by("order_id")(new_lines), load)
+        self._headers.append(sum_by(*_HEADER)(new_headers), load)
+        self._lines.append(sum_by("order_id")(new_lines), load)
 
         earlier_headers = self._headers.read_loads(set(self._headers.loads()) - {load})
         additions = _paired(self._headers.read_loads([load]), self._lines.read()).unionByName(
@@ -96,8 +96,8 @@ class OrderValidation(StreamJob):
         self._customers = materialize(known, "customer-ids")
         order = SCHEMAS["raw_orders"]
         with_problems = StructType([*order, *StructType.fromDDL("problems array<string>")])
-        self.accepted = StoredLog(spark, f"{folder}/accepted_orders", order)
-        self.quarantined = StoredLog(spark, f"{folder}/quarantined_orders", with_problems)
+        self.accepted = StoredTable(spark, f"{folder}/accepted_orders", order)
+        self.quarantined = StoredTable(spark, f"{folder}/quarantined_orders", with_problems)
 
     def prepare(self, raw_orders: DataFrame) -> DataFrame:
         return raw_orders
@@ -114,8 +114,8 @@ class OrderValidation(StreamJob):
         judged = judged.withColumn("problems", names_that_apply(problems))
         with temporary_copy(self.spark, judged, "judged-orders") as orders:
             is_sound = F.array_size("problems") == 0
-            self.accepted.write(orders.where(is_sound), load)
-            self.quarantined.write(orders.where(~is_sound), load)
+            self.accepted.append(orders.where(is_sound), load)
+            self.quarantined.append(orders.where(~is_sound), load)
 
     def result(self) -> DataFrame:
         """Both outputs together, with ``accepted`` telling them apart."""

@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from marketlens.operators.joins import BROADCAST_SETTING, SALTING_SETTING
 from marketlens.sources.schemas import SCHEMAS
-from marketlens.sources.stored import StoredLog, StoredTable
+from marketlens.sources.stored import StoredTable
 
 # Makes small tables take the paths that large ones take: nothing is broadcast, hot keys are salted.
 AS_IF_LARGE = {
@@ -50,16 +50,15 @@ class Stopped(Exception):
 @contextmanager
 def stop_before_write(number: int) -> Iterator[None]:
     """Raise ``Stopped`` in place of the block's n-th write to a stored table."""
-    writes, write = count(1), StoredTable.write
+    writes, write = count(1), StoredTable._write
 
     def write_or_stop(*arguments) -> None:
         if next(writes) == number:
             raise Stopped
         write(*arguments)
 
-    with patch.object(StoredTable, "write", write_or_stop):
-        with patch.object(StoredLog, "write", write_or_stop):
-            yield
+    with patch.object(StoredTable, "_write", write_or_stop):
+        yield
 
 
 def plan_of(result: DataFrame) -> str:

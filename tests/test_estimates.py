@@ -86,4 +86,5 @@ def test_most_clicked_titles_misses_none_and_admits_no_rare_one(spark, data_dir)
     assert found.keys() >= {row[:2] for row in counts if row[2] >= 0.01 * row[3]}
     for country, title, rows, country_rows in counts:
         if (country, title) in found:
-            assert found[country, title] == (country_rows, pytest.approx(rows, abs=0.002 * country_rows))
+            estimate = pytest.approx(rows, abs=0.002 * country_rows)
+            assert found[country, title] == (country_rows, estimate)

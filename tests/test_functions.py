@@ -18,7 +18,8 @@ def assert_maps(spark, expression, cases: dict, kind: str = "string") -> None:
 
 def test_dates(spark):
     valid = {" 2024-02-29 ": date(2024, 2, 29), "0001-01-01": date.min, "9999-12-31": date.max}
-    invalid = ["2023-02-29", "0000-01-01", "2024-1-01", "2024", "2024-01-01\n", "2024-01-01 x", None]
+    invalid = ["2023-02-29", "0000-01-01", "2024-1-01", "2024", None]
+    invalid += ["2024-01-01\n", "2024-01-01 x"]
     assert_maps(spark, typed_text.parse_date, valid | dict.fromkeys(invalid))
 
 
@@ -27,7 +28,9 @@ def test_hours_are_utc_even_in_a_local_clock_change(spark):
     invalid = ["2024-03-10 24:00:00", "2024-03-10T02:00:00", "2024-03-10 02:00:60", "2024-03-10"]
     with settings(spark, {"spark.sql.session.timeZone": "America/Los_Angeles"}):
         assert_maps(
-            spark, lambda t: dates.utc_epoch(typed_text.parse_hour(t)), valid | dict.fromkeys(invalid)
+            spark,
+            lambda hour: dates.utc_epoch(typed_text.parse_hour(hour)),
+            valid | dict.fromkeys(invalid),
         )
 
 

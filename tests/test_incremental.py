@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from marketlens.catalog import sql_statements
 from marketlens.functions.dates import Period
 from marketlens.plans.retail import staging
+from marketlens.plans.retail.marts import item_totals
 from marketlens.plans.retail.value_ledger import CustomerValueLedger
 from marketlens.plans.segments.landing import SnapshotLanding
 from marketlens.plans.segments.revenue_table import RevenuePerJobTable
@@ -27,7 +28,8 @@ class TestRevenuePerJob:
                 weeks.apply(charges, LoadDays(day, day))
         for _ in range(2):
             weeks.apply(charges, LoadDays("2025-04-01", "2025-05-31"))
-        assert_same_table(weeks.result(), query(odd_dir, sql_statements()["revenue_per_job_refresh"]))
+        expected = query(odd_dir, sql_statements()["revenue_per_job_refresh"])
+        assert_same_table(weeks.result(), expected)
         valid = F.col("revenue_day").rlike(r"\A *202[35]-\d\d-\d\d *\z")
         assert weeks.quarantined_rows().count() == charges.where(~valid.eqNullSafe(True)).count()
 
@@ -63,7 +65,7 @@ def test_visibility_loads_in_reverse_and_twice(spark, odd_dir, tmp_path):
 
 def test_a_later_refund_takes_revenue_back_for_good(spark, tmp_path):
     lines = [{"order_id": 1, "unit_price": "150"}, {"order_id": 2, "unit_price": "60"}]
-    items = staging.order_items(table(spark, "raw_order_items", lines, quantity="1"))
+    items = item_totals(staging.order_items(table(spark, "raw_order_items", lines, quantity="1")))
 
     def load(*orders: tuple[int, str]):
         rows = [{"order_id": order, "status": status} for order, status in orders]
@@ -98,7 +100,8 @@ class TestSnapshotLanding:
         reasons = [(2, "hour_differs_from_epoch"), (3, "missing_hour"), (4, "invalid_hour")]
         assert_rows(landing.quarantined_rows().select("job_id", "reason"), reasons)
         landing.land(self.snapshots(spark, (4, "2024-01-02 10:00:00", "2024-01-02 10:00:00")))
-        assert_rows(landing.daily_counts(), [(date(2024, 1, 1), 1, 2, 1), (date(2024, 1, 2), 1, 0, 1)])
+        days = [(date(2024, 1, 1), 1, 2, 1), (date(2024, 1, 2), 1, 0, 1)]
+        assert_rows(landing.daily_counts(), days)
         first_day = landing.good_rows(Period.of_days(date(2024, 1, 1)))
         assert_rows(first_day.select("snapshot_hour"), [(" 2024-01-01 09:00:00",)])
 

@@ -99,7 +99,7 @@ class TestRecommendations:
         known = set().union(*clicked.values())
         titles = sets_by_key((account, title) for account, _, title in offers)
         lengths = {account: min(10, len(known) - len(own)) for account, own in clicked.items()}
-        ranks = [(account, rank + 1) for account, length in lengths.items() for rank in range(length)]
+        ranks = [(account, n + 1) for account, length in lengths.items() for n in range(length)]
         assert sorted(offer[:2] for offer in offers) == sorted(ranks)
         for account, own in clicked.items():
             assert len(titles[account]) == lengths[account]
@@ -149,7 +149,8 @@ class TestForecast:
                )
                SELECT * FROM (
                    SELECT top_label, country,
-                          unnest([make_date(2025, n, 1) FOR n IN [2, 3, 4]]) AS m, max_by(engaged, m)
+                          unnest([make_date(2025, n, 1) FOR n IN [2, 3, 4]]) AS m,
+                          max_by(engaged, series.m)
                    FROM series WHERE series.m < DATE '2025-02-01' GROUP BY 1, 2
                ) LEFT JOIN series USING (top_label, country, m)""",
         )
@@ -196,7 +197,8 @@ class TestCustomerClusters:
 
     @pytest.mark.parametrize("revenues", [[5], [5, 5, 5], [-3, 0, 90, 90]])
     def test_fewer_points_than_clusters(self, spark, revenues):
-        profiles = frame(spark, self.SCHEMA, [(n, 1, 1, Decimal(r)) for n, r in enumerate(revenues)])
+        rows = [(n, 1, 1, Decimal(revenue)) for n, revenue in enumerate(revenues)]
+        profiles = frame(spark, self.SCHEMA, rows)
         clustered = customer_models.cluster_profiles(profiles).orderBy("customer_id")
         assert [row.cluster_id for row in clustered.collect()] == [r == 90 for r in revenues]
 
@@ -246,14 +248,16 @@ class TestOccupationClassifier:
         examples = exact(
             data_dir,
             """SELECT DISTINCT job_id, title, occupations[1] AS code FROM job_snapshots
-               WHERE title IS NOT NULL AND len(occupations) = 1 AND code <> '' AND job_id % 5 = 0""",
+               WHERE title IS NOT NULL AND len(occupations) = 1 AND code <> ''
+                 AND job_id % 5 = 0""",
         )
         proposals = set(tuples(taxonomy.title_occupation_classifier(spark, data_dir)))
         assert len(proposals.intersection(examples)) >= accuracy * len(examples)
 
     @pytest.mark.usefixtures("either_size")
     def test_proposes_one_occupation_per_title(self, spark, odd_dir):
-        titles = exact(odd_dir, "SELECT DISTINCT job_id, title FROM job_snapshots WHERE title >= ''")
+        statement = "SELECT DISTINCT job_id, title FROM job_snapshots WHERE title IS NOT NULL"
+        titles = exact(odd_dir, statement)
         proposals = tuples(taxonomy.title_occupation_classifier(spark, odd_dir))
         assert sorted(row[:2] for row in proposals) == sorted(titles)
         codes = sets_by_key(row[1:] for row in proposals).values()
@@ -310,7 +314,8 @@ class TestKeywordSuggestions:
         taken_out = exact(
             large_sample_dir,
             """SELECT rule_id, 1, word_groups[2][1] AS term
-               FROM title_rules JOIN matched_jobs USING (rule_id) JOIN titled_snapshots USING (job_id)
+               FROM title_rules JOIN matched_jobs USING (rule_id)
+               JOIN titled_snapshots USING (job_id)
                SEMI JOIN (SELECT job_id, unnest(occupations) AS occupation FROM job_snapshots)
                    USING (job_id, occupation)
                WHERE len(word_groups) = 2 AND list_contains(tokens, term)

@@ -22,7 +22,8 @@ class TestJoins:
 
     @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
     def test_salting_changes_no_result(self, spark, rows, how):
-        lookup = frame(spark, "key bigint, name string", [(7, "a"), (7, "b"), (4, "c"), (None, "d")])
+        names = [(7, "a"), (7, "b"), (4, "c"), (None, "d")]
+        lookup = frame(spark, "key bigint, name string", names)
         with settings(spark, AS_IF_LARGE):
             assert len(joins.hot_keys(rows, ["key"])) == 2
             salted = joins.skew_join(rows, lookup, ["key"], how)
@@ -42,7 +43,7 @@ class TestJoins:
             joins.skew_join(rows, frame(spark, "key int", [(7,)]), ["key"])
 
     @pytest.mark.parametrize("limit, is_broadcast", [("2000", True), ("500", False)])
-    def test_a_dictionary_is_broadcast_only_within_the_limit(self, spark, rows, limit, is_broadcast):
+    def test_a_dictionary_is_broadcast_only_if_small(self, spark, rows, limit, is_broadcast):
         entries = frame(spark, "key bigint, name string", [(7, "x" * 1_000)])
         with settings(spark, {joins.BROADCAST_SETTING: limit}):
             joined = joins.Dictionary(entries).join_to(rows, ["key"])
@@ -59,7 +60,8 @@ class TestHistory:
 
     def test_value_in_force(self, spark):
         versions = [(1, 5, "a"), (1, 8, "b"), (None, 0, "x")]
-        expected = [(1, 4, None), (1, 5, "a"), (1, 7, "a"), (1, 9, "b"), (2, 9, None), (None, 9, None)]
+        expected = [(1, 5, "a"), (1, 7, "a"), (1, 9, "b")]
+        expected += [(1, 4, None), (2, 9, None), (None, 9, None)]
         found = history.value_in_force(
             frame(spark, "key int, day int", [row[:2] for row in expected]),
             frame(spark, "key int, day int, value string", versions),
@@ -94,7 +96,8 @@ class TestReports:
 
     def test_rank_by_count_numbers_every_row(self, spark):
         rows = [(n % 2, n, max(1, 50 - n % 300)) for n in range(3_000)]
-        ranked = reports.rank_by_count(frame(spark, "g int, k int, n int", rows), "g", "n", "k", "r")
+        counts = frame(spark, "g int, k int, n int", rows)
+        ranked = reports.rank_by_count(counts, "g", "n", "k", "r")
         ordered = sorted(tuples(ranked), key=lambda row: (row[0], row[3]))
         assert [row[3] for row in ordered] == 2 * list(range(1, 1_501))
         assert [(row[0], -row[2]) for row in ordered] == sorted((g, -n) for g, _, n in rows)
@@ -159,7 +162,7 @@ class TestTotalsByLabel:
             ["month"],
             many_labels,
         )
-        expected = [(*key, len(dict(rows)), sum(n for _, n in rows)) for key, rows in reached.items()]
+        expected = [(*key, len(dict(own)), sum(n for _, n in own)) for key, own in reached.items()]
         assert_rows(found, expected)
 
     def test_a_bestseller_with_many_labels_is_not_multiplied(self, spark):

@@ -48,7 +48,8 @@ def test_descriptions_are_read_only_where_needed(plan, name):
 
 
 @pytest.mark.parametrize(
-    "name", ["stage_order_items", "spelling_replacement", "spelling_change_log", "title_rule_validation"]
+    "name",
+    ["stage_order_items", "spelling_replacement", "spelling_change_log", "title_rule_validation"],
 )
 def test_row_by_row_jobs_do_not_shuffle(plan, name):
     assert "Exchange" not in plan(name)

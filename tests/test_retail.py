@@ -63,7 +63,7 @@ def test_customer_mart(spark, warehouse):
         [
             (1, date(2024, 3, 1), date(2024, 5, 1), 3, 3, 0, 0, 200, 100.0, "high_value"),
             (2, date(2024, 3, 3), date(2024, 3, 3), 2, 1, 1, 0, 100, 100.0, "mid_value"),
-            (3, date(2024, 3, 4), date(2024, 3, 4), 1, 1, 0, 0, Decimal("24.70"), 24.7, "low_value"),
+            (3, date(2024, 3, 4), date(2024, 3, 4), 1, 1, 0, 0, Decimal("24.7"), 24.7, "low_value"),
             (4, None, None, 1, 0, 0, 1, 0, 0.0, "no_purchase"),
             (5, None, None, 0, 0, 0, 0, 0, 0.0, "no_purchase"),
         ],
@@ -88,7 +88,8 @@ def test_a_rebuild_publishes_views_passes_all_tests_and_doubles_nothing(
         inventory = jobs.retail_warehouse_build(spark, exports, warehouse, from_csv=True)
     assert sum(message.endswith("passed") for message in caplog.messages) == 21
     counts = {row[0]: row[3] for row in tuples(inventory)}
-    assert counts["raw_orders"] == counts["order_revenue"] == spark.table("order_revenue").count() == 7
+    assert counts["raw_orders"] == 7
+    assert counts["order_revenue"] == spark.table("order_revenue").count() == 7
     assert counts["customer_value_mart"] == spark.table("customer_order_history").count() == 5
 
 

@@ -12,7 +12,8 @@ from tests.support import assert_rows, table
 @pytest.fixture
 def keyword_sets(spark):
     groups = [[["a", "b"], ["x", None, "y"]], [["a", "", "a"]], [["a"], [None]], [], None]
-    return table(spark, "title_rules", [{"rule_id": n, "word_groups": g} for n, g in enumerate(groups)])
+    rows = [{"rule_id": n, "word_groups": own} for n, own in enumerate(groups)]
+    return table(spark, "title_rules", rows)
 
 
 def template_table(spark, *texts: str | None):

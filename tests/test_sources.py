@@ -15,7 +15,7 @@ from marketlens.sources import workspace
 from marketlens.sources.csv_exports import read_export
 from marketlens.sources.loads import split_days
 from marketlens.sources.schemas import SCHEMAS
-from marketlens.sources.stored import StoredLog, StoredTable, replace_table
+from marketlens.sources.stored import StoredTable, replace_table
 from tests.support import assert_rows, frame
 
 SPARK_ERRORS = (Py4JJavaError, PySparkException)
@@ -58,22 +58,23 @@ class TestStoredTables:
     def test_a_failed_write_leaves_the_old_rows(self, spark, tmp_path):
         replace_table(spark.range(3), str(tmp_path))
         with pytest.raises(SPARK_ERRORS):
-            replace_table(spark.range(99).where(F.assert_true(F.col("id") < 98).isNull()), str(tmp_path))
+            replace_table(spark.range(99).select(F.expr("1 div (98 - id) AS id")), str(tmp_path))
         assert StoredTable(spark, str(tmp_path)).read().count() == 3
         assert replace_table(spark.range(5), str(tmp_path)).count() == 5
 
     def test_files_without_a_marker_are_not_read(self, spark, tmp_path):
-        log = StoredLog(spark, str(tmp_path), COLUMNS, ["part"])
-        log.write(frame(spark, COLUMNS, [(1, 10)]), "first")
+        log = StoredTable(spark, str(tmp_path), COLUMNS, ["part"])
+        log.append(frame(spark, COLUMNS, [(1, 10)]), "first")
         next(tmp_path.glob("*/_SUCCESS")).unlink()
         assert log.read().count() == log.read({"1"}).count() == 0
         for _ in range(2):
-            log.write(frame(spark, COLUMNS, [(1, 10)]), "first")
+            log.append(frame(spark, COLUMNS, [(1, 10)]), "first")
         assert_rows(log.read(), [(1, 10)])
 
     def test_replacing_in_full_drops_partitions_that_are_gone(self, spark, tmp_path):
         replace_table(frame(spark, COLUMNS, [(1, 10), (2, 20)]), str(tmp_path), ["part"])
-        assert_rows(replace_table(frame(spark, COLUMNS, [(2, 5)]), str(tmp_path), ["part"]), [(2, 5)])
+        fewer = frame(spark, COLUMNS, [(2, 5)])
+        assert_rows(replace_table(fewer, str(tmp_path), ["part"]), [(2, 5)])
         assert_rows(replace_table(frame(spark, COLUMNS, []), str(tmp_path), ["part"]), [])
 
     def test_merging_rewrites_only_touched_partitions_and_only_once(self, spark, tmp_path):
@@ -83,19 +84,29 @@ class TestStoredTables:
             stored.merge(frame(spark, COLUMNS, [(2, 5), (None, 5)]), sum_by("part"), "b")
         assert_rows(stored.read(), [(1, 1), (2, 7), (None, 8)])
         assert "1" not in stored.partitions_of("b")
-        assert len(stored.superseded_folders()) == 2
+
+    def test_the_path_alone_tells_what_is_current_and_what_can_go(self, spark, tmp_path):
+        writer = StoredTable(spark, str(tmp_path), COLUMNS, ["part"])
+        writer.append(frame(spark, COLUMNS, [(9, 9)]))
+        writer.replace(frame(spark, COLUMNS, [(1, 1), (2, 2)]))
+        writer.replace_partitions(frame(spark, COLUMNS, [(2, 3)]))
+        writer.replace_partitions(frame(spark, COLUMNS, []))
+        writer.append(frame(spark, COLUMNS, [(2, 4)]))
+        reader = StoredTable(spark, str(tmp_path))
+        assert [Path(folder).name for folder in reader.superseded_folders()] == ["part=9", "part=2"]
+        assert_rows(reader.read().select("part", "amount"), [(1, 1), (2, 3), (2, 4)])
 
     def test_a_summary_catches_up_with_missed_loads(self, spark, tmp_path):
-        log = StoredLog(spark, f"{tmp_path}/log", COLUMNS, ["part"])
+        log = StoredTable(spark, f"{tmp_path}/log", COLUMNS, ["part"])
         totals = StoredTable(spark, f"{tmp_path}/totals", COLUMNS, ["part"])
         for rows in ([(1, 1), (2, 2)], [], [(2, 3)]):
-            log.write(frame(spark, COLUMNS, rows))
+            log.append(frame(spark, COLUMNS, rows))
         totals.follow(log, sum_by("part"))
         assert_rows(totals.read(), [(1, 1), (2, 5)])
 
     def test_a_load_name_cannot_leave_the_table(self, spark, tmp_path):
         with pytest.raises(ValueError, match="name"):
-            StoredLog(spark, str(tmp_path)).write(spark.range(1), "../elsewhere")
+            StoredTable(spark, str(tmp_path)).append(spark.range(1), "../elsewhere")
 
 
 def test_loads_cover_every_day_once(spark):
@@ -108,7 +119,8 @@ def test_loads_cover_every_day_once(spark):
 class TestWorkspace:
     def test_copies_lie_in_the_checkpoint_folder(self, spark):
         shared = spark.conf.get(workspace.CHECKPOINT_SETTING)
-        assert all(shared in path for path in workspace.materialize(spark.range(3), "x").inputFiles())
+        files = workspace.materialize(spark.range(3), "lasting").inputFiles()
+        assert files and all(shared in path for path in files)
         with workspace.temporary_copy(spark, spark.range(3), "short-lived") as copy:
             assert copy.count() == 3
         assert not list(Path(shared).glob("short-lived*"))

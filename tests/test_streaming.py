@@ -57,7 +57,8 @@ def test_a_running_job_moves_a_job_between_feeds(spark, tmp_path):
     source = tmp_path / "visibility_updates.parquet"
     source.mkdir()
     job = HiddenJobsPerFeed(spark, f"{tmp_path}/output", excluded_feed=0)
-    running = job.start(stream_table(spark, str(tmp_path), "visibility_updates"), interval="1 second")
+    updates = stream_table(spark, str(tmp_path), "visibility_updates")
+    running = job.start(updates, interval="1 second")
     steps = [
         ({"epoch": 5, "feed_id": 1, "state": 0}, [(1, 1, 1)]),
         ({"epoch": 9, "feed_id": 2, "state": 1}, [(2, 1, 0)]),
