@@ -25,7 +25,7 @@ def connected_components(memberships: DataFrame, node: str, attribute: str) -> D
     links = skew_join(shared, hubs, [attribute]).select(F.col(node).alias("high"), "low")
     links = materialize(links.where(F.col("high") != F.col("low")).distinct(), "links")
     while not _is_settled(links):
-        links = materialize(_small_star(materialize(_large_star(links), "links")), "links")
+        links = materialize(_small_star(_large_star(links), before=links), "links")
     roots = links.select(F.col("high").alias(node), "low")
     labelled = members.select(node).distinct().join(roots, node, "left")
     return labelled.select(node, F.coalesce("low", node).alias("component"))
@@ -42,9 +42,12 @@ def _large_star(links: DataFrame) -> DataFrame:
     return moved.select("high", F.coalesce("lowest", "low").alias("low"))
 
 
-def _small_star(links: DataFrame) -> DataFrame:
-    """Tie every node and its lower neighbours to the lowest of them."""
-    moved = skew_join(links, _lowest_neighbours(links), ["high"])
+def _small_star(links: DataFrame, before: DataFrame) -> DataFrame:
+    """Tie every node and its lower neighbours to the lowest of them.
+
+    The large star moves only the low ends of links, so the hot high ends are those of ``before``.
+    """
+    moved = skew_join(links, _lowest_neighbours(links), ["high"], keys_from=before)
     member = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
     return moved.select(member.alias("high"), F.col("lowest").alias("low")).distinct()
 

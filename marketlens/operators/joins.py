@@ -22,6 +22,9 @@ _SAMPLE_BYTES = 4 << 20
 _MOST_HOT_KEYS = 1_000
 _SALT = "_salt"
 
+# These joins drop rows with a null key before the shuffle, so there null is never a hot key.
+_MATCHING_JOINS = ("inner", "left_semi")
+
 
 def _setting(rows: DataFrame, name: str) -> int:
     return int(rows.sparkSession.conf.get(name, str(_DEFAULTS[name])))
@@ -45,7 +48,7 @@ def _will_be_broadcast(lookup: DataFrame) -> bool:
 
 
 def hot_keys(rows: DataFrame, on: Sequence[str]) -> list[int]:
-    """Hashes of the keys that would each fill over a quarter of a shuffle partition.
+    """Hashes of the keys that each have more rows than an average shuffle partition.
 
     They come from a sample of the key columns, which only decides where rows are sent and never
     which rows are joined. An input too small to overload one task isn't sampled.
@@ -57,7 +60,7 @@ def hot_keys(rows: DataFrame, on: Sequence[str]) -> list[int]:
     sample = rows.select(*on).sample(fraction, seed=0).select(F.xxhash64(*on).alias("key"))
     commonest = sample.rollup("key").count().orderBy(F.desc("count")).take(_MOST_HOT_KEYS + 1)
     counts = {row["key"]: row["count"] for row in commonest}
-    threshold = counts.pop(None, 0) / (4 * shuffle_partitions(rows))
+    threshold = counts.pop(None, 0) / shuffle_partitions(rows)
     return [key for key, count in counts.items() if count > threshold]
 
 
@@ -69,12 +72,14 @@ def salted_join(
     The salt is the number of the partition that a row comes from. Unlike a random salt it is the
     same when a lost task runs again, and unlike a hash of the row it also separates equal rows.
     """
-    if how not in ("inner", "left", "left_semi", "left_anti"):
+    if how not in (*_MATCHING_JOINS, "left", "left_anti"):
         raise ValueError(f"A salted {how} join would repeat unmatched lookup rows")
     if not hot:
         return rows.join(lookup, list(on), how)
     if rows.select(*on).dtypes != lookup.select(*on).dtypes:
         raise TypeError(f"Both sides of a salted join need the same types in {list(on)}")
+    if how in _MATCHING_JOINS:
+        rows = rows.dropna(subset=list(on))
     salts = F.when(F.xxhash64(*on).isin(*hot), shuffle_partitions(rows)).otherwise(1)
     spread = rows.withColumn(_SALT, F.spark_partition_id() % salts)
     copied = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
@@ -94,6 +99,8 @@ def skew_join(
     finding the hot keys then only scans that table's key columns.
     """
     sampled = rows if keys_from is None else keys_from
+    if how in _MATCHING_JOINS:
+        sampled = sampled.dropna(subset=list(on))
     hot = [] if _will_be_broadcast(lookup) else hot_keys(sampled, on)
     return salted_join(rows, lookup, on, how, hot)
 

@@ -69,8 +69,10 @@ def forecast(monthly: DataFrame, first_month: date, months: int = 3) -> DataFram
     )
     offset, month_of_year = F.col("offset"), F.pmod("offset", 12)
     past = values.where(offset < 0)
+    # Growth is undone over ten years at most, so that a mistyped year cannot overflow it.
+    years_ago = F.least(-offset / 12, F.lit(10))
     past = past.join(_yearly_growth(past), "top_label").withColumns(
-        {"flat": F.col("engaged") * F.pow("growth", -offset / 12), "month_of_year": month_of_year}
+        {"flat": F.col("engaged") * F.pow("growth", years_ago), "month_of_year": month_of_year}
     )
     seasons = _seasons(past)
 

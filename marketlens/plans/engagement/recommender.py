@@ -10,12 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.operators.clustering import fit_k_means
-from marketlens.operators.joins import Dictionary, skew_join
+from marketlens.operators.joins import Dictionary, shuffle_partitions, skew_join
 from marketlens.operators.reports import rank_by_count, top_per_group
 from marketlens.plans.engagement.clicks import is_click, seeker_traffic
 from marketlens.sources.workspace import materialize
 
 _FEATURES = 1 << 14
+_PAGE = 1_000
 _EVERYONE = -1
 
 
@@ -43,26 +44,35 @@ def recommend_titles(impressions: DataFrame, length: int = 10, tastes: int = 32)
     )
     charts = Dictionary(rank_by_count(clickers, "chart", "count", "title_id", "place"))
     lengths = Dictionary(clickers.groupBy("chart").count().toDF("taste", "chart_length"))
-
-    # Each click can rule out one title, so that many more places are certain to be enough.
-    needed, taste = F.col("clicked_titles") + length, F.col("taste")
-    used = F.when(needed > F.col("chart_length"), F.array(taste, F.lit(_EVERYONE)))
-    places = (
-        lengths.join_to(accounts, ["taste"])
-        .withColumn("chart", F.explode(used.otherwise(F.array(taste))))
-        .withColumn("place", F.explode(F.sequence(F.lit(1), needed)))
-    )
-    preference = F.col("place") + F.when(F.col("chart") == taste, 0).otherwise(needed)
+    places = _places_to_offer(lengths.join_to(accounts, ["taste"]), length)
     offers = (
         charts.join_to(places, ["chart", "place"])
         .join(clicks, ["account_id", "title_id"], "left_anti")
         .groupBy("account_id", "title_id")
-        .agg(F.min(preference).alias("preference"))
+        .agg(F.min("preference").alias("preference"))
     )
     best = top_per_group(offers, ["account_id"], [F.asc("preference")], length, "title_rank")
     return best.select("account_id", "title_rank", "title_id")
 
 
+def _places_to_offer(accounts: DataFrame, length: int) -> DataFrame:
+    """The chart places to look at for each account, with their order of ``preference``.
+
+    Each click can rule out one title, so that many more places are certain to be enough. They are
+    listed page by page, which spreads a robot's long list over many tasks.
+    """
+    needed, taste, first = F.col("clicked_titles") + length, F.col("taste"), F.col("first")
+    both_charts = F.when(needed > F.col("chart_length"), F.array(taste, F.lit(_EVERYONE)))
+    preference = F.col("place") + F.when(F.col("chart") == taste, 0).otherwise(needed)
+    return (
+        accounts.withColumn("chart", F.explode(both_charts.otherwise(F.array(taste))))
+        .withColumn("first", F.explode(F.sequence(F.lit(1), needed, F.lit(_PAGE))))
+        .repartition(shuffle_partitions(accounts), "account_id", "first")
+        .withColumn("place", F.explode(F.sequence(first, F.least(first + _PAGE - 1, needed))))
+        .select("account_id", "chart", "place", preference.alias("preference"))
+    )
+
+
 def _taste_clusters(views: DataFrame, tastes: int) -> DataFrame:
     """Each clicking account's number of ``clicked_titles`` and its ``taste``.
 

@@ -1,8 +1,10 @@
 """The retail warehouse: a stored raw layer, views on it, two stored marts and their tests."""
 
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -66,8 +68,16 @@ def mart_models(staged: Relations, intermediate: Relations, tiers: ValueTiers) -
 
 
 def store(relations: Relations, folder: str) -> Relations:
-    """Replace each relation's table below ``folder`` in full, and return the stored rows."""
-    return {name: replace_table(rows, f"{folder}/{name}") for name, rows in relations.items()}
+    """Replace each relation's table below ``folder`` in full, and return the stored rows.
+
+    The writes run side by side, so that a small table doesn't leave the cluster idle.
+    """
+    writes = {}
+    with ThreadPoolExecutor() as pool:
+        for name, rows in relations.items():
+            in_same_group = inheritable_thread_target(rows.sparkSession)
+            writes[name] = pool.submit(in_same_group(replace_table), rows, f"{folder}/{name}")
+    return {name: write.result() for name, write in writes.items()}
 
 
 def load_csv_exports(spark: SparkSession, export_dir: str, folder: str) -> Relations:

@@ -10,7 +10,9 @@ def _record_separator(spark: SparkSession, path: str) -> str:
     Left to detect it, the CSV reader would also rewrite line breaks inside quoted values.
     """
     header = spark.read.text(path, lineSep="\n").first()
-    return "\r\n" if header and header.value.endswith("\r") else "\n"
+    if header is None:
+        raise ValueError(f"The export {path} has no header line")
+    return "\r\n" if header.value.endswith("\r") else "\n"
 
 
 def read_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -18,7 +20,7 @@ def read_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame
 
     An empty field is null. A wrong header, a record with the wrong number of fields or an id that
     isn't a number fails the action that reads it. Values may hold line breaks, so one task reads
-    each file: deliver a large export as many files.
+    each file: deliver a large export as many files. Spark's parser can drop NUL characters.
     """
     return spark.read.csv(
         path,

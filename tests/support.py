@@ -1,9 +1,8 @@
 """Helpers for building small tables and comparing results."""
 
-import io
 import math
 from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager, redirect_stdout
+from contextlib import contextmanager
 from itertools import count
 from pathlib import Path
 from unittest.mock import patch
@@ -63,9 +62,8 @@ def stop_before_write(number: int) -> Iterator[None]:
 
 def plan_of(result: DataFrame) -> str:
     """A result's formatted physical plan."""
-    with redirect_stdout(io.StringIO()) as printed:
-        result.explain("formatted")
-    return printed.getvalue()
+    explain = result.sparkSession._jvm.PythonSQLUtils.explainString
+    return explain(result._jdf.queryExecution(), "formatted")
 
 
 def frame(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:

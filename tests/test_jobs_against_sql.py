@@ -1,14 +1,22 @@
-"""Every job with an exact result against the SQL statement of that result."""
+"""Every job against the SQL statement of its result, on sample, odd and empty tables.
+
+The odd tables run with salted joins, in another time zone and without ANSI mode. A job without a
+statement only has to survive the empty tables here; other modules test its results.
+"""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import SparkSession
 
 from marketlens.catalog import all_jobs, sql_statements
 from tests.support import AS_IF_LARGE, assert_same_table, plan_of, query, settings
 
 JOBS = all_jobs()
 STATEMENTS = sql_statements()
+CASES = [(tables, name) for tables in ("sample", "odd") for name in STATEMENTS]
+CASES += [("empty", name) for name in JOBS]
 
 UNUSUAL_SESSION = {
     **AS_IF_LARGE,
@@ -17,31 +25,37 @@ UNUSUAL_SESSION = {
 }
 
 
-def test_every_statement_belongs_to_a_job():
-    assert set(STATEMENTS) <= set(JOBS)
+def compare(spark: SparkSession, data_dir: str, tables: str, name: str) -> None:
+    with settings(spark, UNUSUAL_SESSION if tables == "odd" else {}):
+        result = JOBS[name](spark, data_dir)
+        assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
+        if name in STATEMENTS:
+            expected = query(data_dir, STATEMENTS[name])
+            assert expected.num_rows > 0 or tables == "empty"
+            assert_same_table(result, expected)
+        else:
+            assert result.collect() == []
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_on_sample_tables(spark, sample_dir, name):
-    expected = query(sample_dir, STATEMENTS[name])
-    assert expected.num_rows > 0
-    result = JOBS[name](spark, sample_dir)
-    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
-    assert_same_table(result, expected)
+@pytest.fixture(scope="module")
+def comparisons(request: pytest.FixtureRequest, spark: SparkSession):
+    """The selected cases, each in its own session. One small job alone leaves most cores idle."""
+    selected = [item for item in request.session.items if "comparisons" in item.fixturenames]
+    pool, running = ThreadPoolExecutor(4), {}
+    for item in selected:
+        case = item.callspec.params
+        data_dir = request.getfixturevalue(f"{case['tables']}_dir")
+        running[case["tables"], case["name"]] = pool.submit(
+            compare, spark.newSession(), data_dir, **case
+        )
+    yield running
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_on_odd_tables_with_salted_joins_in_another_time_zone(spark, odd_dir, name):
-    expected = query(odd_dir, STATEMENTS[name])
-    assert expected.num_rows > 0
-    with settings(spark, UNUSUAL_SESSION):
-        assert_same_table(JOBS[name](spark, odd_dir), expected)
+@pytest.mark.parametrize("tables, name", CASES)
+def test_job_agrees_with_its_statement(comparisons, tables, name):
+    comparisons[tables, name].result()
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_on_empty_tables(spark, empty_dir, name):
-    result = JOBS[name](spark, empty_dir)
-    if name in STATEMENTS:
-        assert_same_table(result, query(empty_dir, STATEMENTS[name]))
-    else:
-        assert result.collect() == []
+def test_every_statement_belongs_to_a_job():
+    assert set(STATEMENTS) <= set(JOBS)

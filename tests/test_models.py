@@ -126,7 +126,8 @@ class TestRecommendations:
 
     @pytest.mark.parametrize("alike", [1, 60])
     def test_offers_what_is_left_to_those_who_clicked_nearly_everything(self, spark, alike):
-        clicked = {-1: set(range(40)), -2: set(range(3, 40))} | {n: {7} for n in range(alike)}
+        clicked = {-1: set(range(2_500)), -2: set(range(3, 2_500))}
+        clicked |= {account: {7} for account in range(alike)}
         rows = [{"account_id": a, "title_id": t} for a, titles in clicked.items() for t in titles]
         log = table(spark, "impressions", rows, clicked=1, traffic_group="regular")
         self.assert_complete(tuples(recommender.recommend_titles(log)), clicked)

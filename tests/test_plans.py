@@ -42,7 +42,10 @@ def test_time_bounds_reach_the_scan(plan, name, pushed):
     assert any(pushed in filters for filters in re.findall("PushedFilters: .*", plan(name)))
 
 
-@pytest.mark.parametrize("name", ["job_attach_rate", "job_volume_parity", "title_phrase_matches"])
+@pytest.mark.usefixtures("either_size")
+@pytest.mark.parametrize(
+    "name", ["job_volume_parity", "partner_hidden_jobs_report", "title_phrase_matches"]
+)
 def test_descriptions_are_read_only_where_needed(plan, name):
     assert "description" not in plan(name)
 

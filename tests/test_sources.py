@@ -53,6 +53,11 @@ class TestCsvExports:
         with pytest.raises(SPARK_ERRORS):
             read_export(spark, str(tmp_path / "orders.csv"), SCHEMAS["raw_orders"]).collect()
 
+    def test_an_empty_file_is_not_an_empty_table(self, spark, tmp_path):
+        (tmp_path / "orders.csv").touch()
+        with pytest.raises(ValueError, match="no header"):
+            read_export(spark, str(tmp_path), SCHEMAS["raw_orders"])
+
 
 class TestStoredTables:
     def test_a_failed_write_leaves_the_old_rows(self, spark, tmp_path):
