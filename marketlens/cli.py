@@ -4,14 +4,12 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import fields, is_dataclass, replace
 from datetime import date
 from decimal import Decimal
 
 from marketlens.catalog import all_jobs
 from marketlens.functions.dates import Period
-from marketlens.plans.retail.marts import ValueTiers
-from marketlens.plans.segments.attach_rate import NewJobScope
-from marketlens.plans.visibility.scope import VisibilityScope
 from marketlens.session import build_session
 from marketlens.sources.stored import replace_table
 
@@ -20,54 +18,75 @@ def _period(text: str) -> Period:
     return Period.of_days(*map(date.fromisoformat, text.split("..")))
 
 
-def _visibility_scope(text: str) -> VisibilityScope:
-    period = _period(text)
-    return VisibilityScope.looking_back(period.end.date(), since=period.start.date())
+def _texts(text: str) -> tuple[str, ...]:
+    return tuple(text.split(","))
 
 
-# How a job's parameter is written on the command line, by its type. Others are for Python callers.
-_OPTION_FORMS = {
+# How a value is read from the command line, by its type. Other types are for Python callers.
+_FORMS = {
     str: (str, "TEXT"),
     int: (int, "N"),
     float: (float, "X"),
+    int | Decimal: (Decimal, "AMOUNT"),
     date: (date.fromisoformat, "YYYY-MM-DD"),
-    Sequence[str]: (lambda text: text.split(","), "A,B"),
     Period: (_period, "FIRST..LAST"),
-    Period | None: (_period, "FIRST..LAST"),
-    NewJobScope: (lambda text: NewJobScope(_period(text)), "FIRST..LAST"),
-    VisibilityScope: (_visibility_scope, "SINCE..DAY"),
-    ValueTiers: (lambda text: ValueTiers(*map(Decimal, text.split(","))), "HIGH,MID"),
+    Sequence[str]: (_texts, "A,B"),
 }
+_FORMS |= {kind | None: form for kind, form in _FORMS.items()}
+
+
+def _parameters(job: Callable) -> list[inspect.Parameter]:
+    """A job's parameters after the session and the data folder."""
+    return list(inspect.signature(job).parameters.values())[2:]
+
+
+def _is_group(parameter: inspect.Parameter) -> bool:
+    """Whether a parameter bundles several settings, each of which gets an option of its own."""
+    return is_dataclass(parameter.default) and parameter.annotation not in _FORMS
 
 
 def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
+    kinds = {"output_dir": str}
+    for parameter in _parameters(job):
+        if _is_group(parameter):
+            kinds |= {field.name: field.type for field in fields(parameter.default)}
+        else:
+            kinds[parameter.name] = parameter.annotation
     command.add_argument("data_dir", help="the folder of the input tables")
-    command.add_argument("--output-dir", help="where to store the results")
-    for parameter in list(inspect.signature(job).parameters.values())[2:]:
-        flag = "--" + parameter.name.replace("_", "-")
-        if parameter.annotation is bool:
+    for name, kind in kinds.items():
+        flag = "--" + name.replace("_", "-")
+        if kind is bool:
             command.add_argument(flag, action="store_true")
-        elif parameter.annotation in _OPTION_FORMS:
-            read, form = _OPTION_FORMS[parameter.annotation]
-            command.add_argument(flag, type=read, metavar=form, default=parameter.default)
+        elif kind in _FORMS:
+            read, form = _FORMS[kind]
+            command.add_argument(flag, type=read, metavar=form, default=argparse.SUPPRESS)
+
+
+def _job_arguments(job: Callable, options: dict) -> dict:
+    arguments = {}
+    for parameter in _parameters(job):
+        if _is_group(parameter):
+            given = options.keys() & {field.name for field in fields(parameter.default)}
+            arguments[parameter.name] = replace(parameter.default, **{n: options[n] for n in given})
+        elif parameter.name in options:
+            arguments[parameter.name] = options[parameter.name]
+    return arguments
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one job, and store or show its result."""
+def main(command_line: Sequence[str] | None = None) -> None:
+    """Run one job and show its first rows. With ``--output-dir``, its result is stored there."""
     jobs = all_jobs()
-    parser = argparse.ArgumentParser(prog="marketlens")
+    parser = argparse.ArgumentParser(prog="marketlens", description=main.__doc__)
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in jobs.items():
         _add_options(commands.add_parser(name, help=job.__doc__, description=job.__doc__), job)
-    options = vars(parser.parse_args(arguments))
-    name, output_dir = options.pop("job"), options["output_dir"]
-    stores_itself = "output_dir" in inspect.signature(jobs[name]).parameters
-    if not stores_itself:
-        del options["output_dir"]
+    options = vars(parser.parse_args(command_line))
+    name = options["job"]
+    arguments = _job_arguments(jobs[name], options)
 
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("marketlens").setLevel(logging.INFO)
-    result = jobs[name](build_session(f"marketlens {name}"), **options)
-    if output_dir and not stores_itself:
-        result = replace_table(result, f"{output_dir}/{name}")
+    result = jobs[name](build_session(f"marketlens {name}"), options["data_dir"], **arguments)
+    if "output_dir" in options and "output_dir" not in arguments:
+        result = replace_table(result, f"{options['output_dir']}/{name}")
     result.show(truncate=60)

@@ -105,18 +105,25 @@ def skew_join(
     return salted_join(rows, lookup, on, how, hot)
 
 
+def _measures_small(stored: DataFrame) -> bool:
+    limit = _setting(stored, BROADCAST_SETTING)
+    as_text = total(F.octet_length(F.to_json(F.struct("*"))))
+    return _input_bytes(stored) <= limit and stored.select(as_text).first()[0] <= limit
+
+
 class Dictionary:
     """A lookup table that is usually small: broadcast if it measures so, salted if not.
 
-    Spark's estimate is no bound for such tables, because a few compressed rules can expand into
-    millions of entries. The entries are therefore computed once and measured as text.
+    Spark's estimate is a poor guide to such tables. It ignores filters, so a small cohort of many
+    profiles looks large, and it ignores that a few compressed rules can expand into millions of
+    entries. The entries are therefore computed once and measured as text. If no row ``expands``
+    into several and the estimate is small already, that settles it without a job.
     """
 
-    def __init__(self, entries: DataFrame) -> None:
-        self.entries = materialize(entries, "dictionary")
-        size = self.entries.select(total(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
-        self.is_empty = size == 0
-        self.is_small = size <= _setting(entries, BROADCAST_SETTING)
+    def __init__(self, entries: DataFrame, expands: bool = True) -> None:
+        is_known_small = not expands and _will_be_broadcast(entries)
+        self.entries = entries if is_known_small else materialize(entries, "dictionary")
+        self.is_small = is_known_small or _measures_small(self.entries)
 
     def join_to(self, rows: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
         """Join ``rows`` on the left to the entries on the right."""

@@ -33,7 +33,7 @@ def totals_by_label(
     sizes = labels.groupBy(item).agg(F.count("*").alias("_labels"))
     wide = Dictionary(sizes.where(F.col("_labels") > many_labels))
     measures = [F.count_distinct(group).alias("groups"), F.sum("amount").alias("amount")]
-    if wide.is_empty:
+    if wide.entries.isEmpty():
         return skew_join(lines, labels, [item], "left").groupBy(*by, "label").agg(*measures)
 
     leads = (

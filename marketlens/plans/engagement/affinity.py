@@ -23,7 +23,7 @@ def title_affinity(
     or of accounts are ever formed.
     """
     clicks = seeker_traffic(impressions).where(is_click()).select("account_id", "title_id").dropna()
-    links = materialize(flag_members(clicks, cohort).distinct(), "click-links")
+    links = materialize(clicks.transform(flag_members(cohort)).distinct(), "click-links")
     hot = {key: hot_keys(links, [key]) for key in ("account_id", "title_id")}
 
     def along_links(shares: DataFrame, sender: str) -> DataFrame:

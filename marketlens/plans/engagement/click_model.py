@@ -27,7 +27,8 @@ def click_rates(impressions: DataFrame, cohort: DataFrame, cutoff: date) -> Data
     """
     is_past = F.col("event_date") < cutoff
     cells = materialize(
-        flag_members(seeker_traffic(impressions), cohort)
+        seeker_traffic(impressions)
+        .transform(flag_members(cohort))
         .groupBy("title_id", *_CONTEXT)
         .agg(
             F.count_if(is_past).alias("past_rows"),
@@ -42,7 +43,7 @@ def click_rates(impressions: DataFrame, cohort: DataFrame, cutoff: date) -> Data
     )
     rate = F.least(F.greatest("rate", F.lit(_RATE_MARGIN)), F.lit(1 - _RATE_MARGIN))
     return (
-        Dictionary(base_rates)
+        Dictionary(base_rates, expands=False)
         .join_to(cells, _CONTEXT)
         .withColumn("rate", _corrected_rate(["title_id"], _TITLE_PRIOR))
         .withColumn("rate", _corrected_rate(["title_id", "in_cohort"], _TITLE_IN_COHORT_PRIOR))

@@ -46,7 +46,7 @@ def compare_cohort(
         F.col("event_date") >= F.add_months(F.lit(run_date), -months)
     )
     titles = (
-        flag_members(recent, cohort)
+        recent.transform(flag_members(cohort))
         .groupBy("title_id")
         .agg(
             F.sum(F.when(F.col("in_cohort"), F.col("clicked")).otherwise(0)).alias("ours"),

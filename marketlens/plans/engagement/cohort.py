@@ -1,12 +1,13 @@
 """Cohorts of job seekers, selected by what their résumés say."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.operators.joins import skew_join
+from marketlens.operators.joins import Dictionary
 
 
 @dataclass(frozen=True)
@@ -55,7 +56,10 @@ def select_cohort(profiles: DataFrame, criteria: CohortCriteria) -> DataFrame:
     )
 
 
-def flag_members(rows: DataFrame, cohort: DataFrame) -> DataFrame:
-    """Add ``in_cohort``, which is false for a null account. ``cohort`` has one row per account."""
-    members = cohort.select("account_id", F.lit(True).alias("in_cohort"))
-    return skew_join(rows, members, ["account_id"], "left").fillna({"in_cohort": False})
+def flag_members(cohort: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A transformation that adds ``in_cohort``, which is false for a null account.
+
+    ``cohort`` has one row per account. The flagged rows aren't shuffled while it is small.
+    """
+    members = Dictionary(cohort.select("account_id", F.lit(True).alias("in_cohort")), expands=False)
+    return lambda rows: members.join_to(rows, ["account_id"], "left").fillna({"in_cohort": False})

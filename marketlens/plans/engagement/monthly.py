@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.dates import month_start, months_apart
@@ -57,8 +57,8 @@ def forecast(monthly: DataFrame, first_month: date, months: int = 3) -> DataFram
     """Forecast engaged job seekers per sector and country from the months before ``first_month``.
 
     A forecast is level times growth times season. Growth and season are pooled over a sector's
-    countries, so short series borrow them from long ones. All three are medians, which a month of
-    lost or repeated rows doesn't move. The actual values are shown beside the forecasts.
+    countries, so short series borrow them from long ones. All three are middle values, which one
+    month of lost or repeated rows doesn't move. The actual values are shown beside the forecasts.
     """
     start = F.lit(first_month.replace(day=1))
     values = materialize(
@@ -85,7 +85,7 @@ def forecast(monthly: DataFrame, first_month: date, months: int = 3) -> DataFram
         .withColumn("age", age)
         .groupBy(*_SERIES, "growth")
         .agg(
-            F.median(F.when(F.col("age") <= 12, F.col("flat") / F.col("season"))).alias("level"),
+            _typical(F.when(F.col("age") <= 12, F.col("flat") / F.col("season"))).alias("level"),
             F.max_by("engaged", "offset").alias("last_engaged"),
         )
     )
@@ -104,12 +104,18 @@ def forecast(monthly: DataFrame, first_month: date, months: int = 3) -> DataFram
     )
 
 
+def _typical(value: Column | str) -> Column:
+    """An aggregate close to the median that needs bounded memory: the mean of two mid quantiles."""
+    middle = F.percentile_approx(value, [0.35, 0.65])
+    return (middle[0] + middle[1]) / 2
+
+
 def _yearly_growth(past: DataFrame) -> DataFrame:
     """Each sector's typical ratio of a month to the same month a year before, within 1/2 and 2."""
     a_year_ago = Window.partitionBy(*_SERIES).orderBy("offset").rangeBetween(-12, -12)
     positive = F.when(F.col("engaged") > 0, F.col("engaged"))
     ratios = past.withColumn("ratio", positive / F.max(positive).over(a_year_ago))
-    typical = F.coalesce(F.median("ratio"), F.lit(1.0))
+    typical = F.coalesce(_typical("ratio"), F.lit(1.0))
     return ratios.groupBy("top_label").agg(
         F.least(F.greatest(typical, F.lit(0.5)), F.lit(2.0)).alias("growth")
     )
@@ -123,5 +129,5 @@ def _seasons(past: DataFrame) -> DataFrame:
         past.where(F.col("flat") > 0)
         .withColumn("ratio", ratio)
         .groupBy("top_label", "month_of_year")
-        .agg(F.median("ratio").alias("season"))
+        .agg(_typical("ratio").alias("season"))
     )

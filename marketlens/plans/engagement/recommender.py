@@ -43,8 +43,8 @@ def recommend_titles(impressions: DataFrame, length: int = 10, tastes: int = 32)
         "title-clickers",
     )
     charts = Dictionary(rank_by_count(clickers, "chart", "count", "title_id", "place"))
-    lengths = Dictionary(clickers.groupBy("chart").count().toDF("taste", "chart_length"))
-    places = _places_to_offer(lengths.join_to(accounts, ["taste"]), length)
+    sizes = clickers.groupBy("chart").count().toDF("taste", "chart_length")
+    places = _places_to_offer(Dictionary(sizes, expands=False).join_to(accounts, ["taste"]), length)
     offers = (
         charts.join_to(places, ["chart", "place"])
         .join(clicks, ["account_id", "title_id"], "left_anti")
@@ -88,12 +88,13 @@ def _taste_clusters(views: DataFrame, tastes: int) -> DataFrame:
         .where(F.col("clicked_titles") > 0),
         "account-titles",
     )
-    if len(accounts.select("account_id").take(tastes + 1)) <= tastes:
-        return accounts.select("account_id", "clicked_titles", F.lit(0).alias("taste"))
     hashing = HashingTF(numFeatures=_FEATURES, binary=True, inputCol="titles", outputCol="features")
-    points = hashing.transform(accounts)
-    model = fit_k_means(
-        points, "account_id", k=tastes, distanceMeasure="cosine", initMode="random", maxIter=8
-    )
-    clustered = model.transform(points).withColumnRenamed("prediction", "taste")
+    if accounts.count() > tastes:
+        points = hashing.transform(accounts)
+        model = fit_k_means(
+            points, "account_id", k=tastes, distanceMeasure="cosine", initMode="random", maxIter=8
+        )
+        clustered = model.transform(points).withColumnRenamed("prediction", "taste")
+    else:
+        clustered = accounts.withColumn("taste", F.lit(0))
     return materialize(clustered.select("account_id", "clicked_titles", "taste"), "tastes")

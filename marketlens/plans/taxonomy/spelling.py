@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions.text import is_filled, pieces, stem_text
+from marketlens.operators.joins import Dictionary
 from marketlens.operators.respelling import Spellings, replace_words
 from marketlens.plans.taxonomy.tagging import job_titles
 from marketlens.sources.workspace import materialize
@@ -40,17 +41,25 @@ def normalize_titles(snapshots: DataFrame, spellings: Spellings) -> DataFrame:
 
 
 def title_variants(snapshots: DataFrame) -> DataFrame:
-    """The stems that titles spell in several ways, with those spellings and their jobs."""
-    titles = job_titles(snapshots).select(
-        "job_id", pieces("title_text").alias("token"), pieces(stem_text("title_text")).alias("stem")
+    """The stems that titles spell in several ways, with those spellings and their jobs.
+
+    Only the vocabulary is stemmed, and jobs are counted only for the stems that turn out to vary.
+    """
+    titles = materialize(job_titles(snapshots).drop("first_epoch"), "job-titles")
+    tokens = titles.select("job_id", F.explode(pieces("title_text")).alias("token"))
+    stems = materialize(
+        tokens.select("token")
+        .distinct()
+        .withColumn("stem", stem_text("token"))
+        .groupBy("stem")
+        .agg(F.sort_array(F.collect_list("token")).alias("variants"))
+        .where((F.array_size("variants") > 1) & (F.col("stem") != "")),
+        "stems",
     )
-    words = titles.select("job_id", F.inline(F.arrays_zip("token", "stem")))
-    return (
-        words.where(F.col("stem") != "")
+    job_counts = (
+        Dictionary(stems.select("stem", F.explode("variants").alias("token")))
+        .join_to(tokens, ["token"])
         .groupBy("stem")
-        .agg(
-            F.sort_array(F.collect_set("token")).alias("variants"),
-            F.count_distinct("job_id").alias("job_count"),
-        )
-        .where(F.array_size("variants") > 1)
+        .agg(F.count_distinct("job_id").alias("job_count"))
     )
+    return stems.join(job_counts, "stem")

@@ -1,5 +1,6 @@
 """What the visibility reports cover."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, datetime, time
 
@@ -17,8 +18,8 @@ class VisibilityScope:
     snapshots: Period
     excluded_feed: int = HOSTED_FEED
     # A rule with one of these tag ids or tags hides jobs for reasons of risk.
-    excluded_tag_ids: tuple[str, ...] = ("997",)
-    excluded_tags: tuple[str, ...] = ("cat_risk",)
+    excluded_tag_ids: Sequence[str] = ("997",)
+    excluded_tags: Sequence[str] = ("cat_risk",)
     partner_label: str = "jobs_platform_partner"
 
     @classmethod

@@ -74,7 +74,7 @@ class CohortClicks(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, cohort: DataFrame, country: str) -> None:
         super().__init__(spark, folder)
-        self._cohort = materialize(cohort, "cohort")
+        self._flag_members = flag_members(materialize(cohort, "cohort"))
         self._country = country
         self._weeks = StoredTable(
             spark,
@@ -91,7 +91,7 @@ class CohortClicks(StreamJob):
 
     def apply(self, batch: DataFrame, load: str) -> None:
         clicks, in_cohort = or_zero("clicked"), F.col("in_cohort").cast("int")
-        counts = flag_members(batch, self._cohort).select(
+        counts = self._flag_members(batch).select(
             "week_start",
             "title_id",
             F.lit(1).alias("all_impressions"),

@@ -24,7 +24,8 @@ def test_stores_a_report_for_the_chosen_period(spark, sample_dir, tmp_path):
 
 
 def test_passes_the_folder_to_a_job_that_stores_itself(spark, sample_dir, tmp_path):
-    main(["customer_value_mart", sample_dir, "--output-dir", str(tmp_path), "--tiers", "0.01,0.01"])
+    options = ["--output-dir", str(tmp_path), "--high", "0.01", "--mid", "0.01"]
+    main(["customer_value_mart", sample_dir, *options])
     mart = StoredTable(spark, f"{tmp_path}/customer_value_mart")
     assert len(mart.loads()) == 1
     assert {row.customer_segment for row in mart.read().collect()} == {"high_value", "no_purchase"}

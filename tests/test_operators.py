@@ -42,9 +42,9 @@ class TestJoins:
         with pytest.raises(TypeError), settings(spark, AS_IF_LARGE):
             joins.skew_join(rows, frame(spark, "key int", [(7,)]), ["key"])
 
-    @pytest.mark.parametrize("limit, is_broadcast", [("2000", True), ("500", False)])
+    @pytest.mark.parametrize("limit, is_broadcast", [("200000", True), ("50000", False)])
     def test_a_dictionary_is_broadcast_only_if_small(self, spark, rows, limit, is_broadcast):
-        entries = frame(spark, "key bigint, name string", [(7, "x" * 1_000)])
+        entries = frame(spark, "key bigint, name string", [(7, "x" * 100_000)])
         with settings(spark, {joins.BROADCAST_SETTING: limit}):
             joined = joins.Dictionary(entries).join_to(rows, ["key"])
         assert ("BroadcastExchange" in plan_of(joined)) == is_broadcast
