@@ -34,10 +34,11 @@ def co_occurrences(
     scope, key = list(within), [*within, "_group"]
     members = memberships.select(*scope, F.col(group).alias("_group"), F.col(item).alias("_item"))
     sizes = members.groupBy(*key).agg(F.ceil(F.count("*") / block_size).alias("_blocks"))
-    wide_groups = materialize(sizes.where(F.col("_blocks") > 1), "wide-groups")
+    wide_groups = sizes.where(F.col("_blocks") > 1)
     if wide_groups.isEmpty():
         pairs = _narrow_pairs(members, scope)
     else:
+        wide_groups = materialize(wide_groups, "wide-groups")
         narrow = _narrow_pairs(skew_join(members, wide_groups, key, "left_anti"), scope)
         wide = materialize(skew_join(members, wide_groups, key), "wide-members")
         if min_groups > 1:

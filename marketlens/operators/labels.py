@@ -29,13 +29,14 @@ def totals_by_label(
     So a group's most labelled item, if it has over ``many_labels``, is the group's lead. Leads are
     summed before they are copied, and other lines count their group only where its lead doesn't.
     """
-    lines = materialize(lines.select(*by, group, item, "amount"), "lines")
     sizes = labels.groupBy(item).agg(F.count("*").alias("_labels"))
-    wide = Dictionary(sizes.where(F.col("_labels") > many_labels))
+    large = sizes.where(F.col("_labels") > many_labels)
     measures = [F.count_distinct(group).alias("groups"), F.sum("amount").alias("amount")]
-    if wide.entries.isEmpty():
+    if large.isEmpty():
         return skew_join(lines, labels, [item], "left").groupBy(*by, "label").agg(*measures)
 
+    lines = materialize(lines.select(*by, group, item, "amount"), "lines")
+    wide = Dictionary(large, expands=False)
     leads = (
         wide.join_to(lines, [item])
         .groupBy(*by, group)
@@ -51,7 +52,7 @@ def totals_by_label(
     lead_labels = wide_labels.select(F.col(item).alias("_lead"), comparable, F.lit(1).alias("_led"))
     others = skew_join(led.where(~is_lead), labels, [item], "left", keys_from=lines)
     of_others = (
-        Dictionary(lead_labels)
+        Dictionary(lead_labels, expands=False)
         .join_to(others.select("*", comparable), ["_lead", "_label"], "left")
         .withColumn(group, F.when(F.col("_led").isNull(), F.col(group)))
         .groupBy(*by, "label")

@@ -1,6 +1,5 @@
 """Data tests: the rows or values that violate a rule, and a report over many declared tests."""
 
-from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -84,14 +83,11 @@ def quality_report(models: Mapping[str, DataFrame], checks: Sequence[ColumnCheck
     """One row per declared test, with its number of ``failures`` and whether it ``passed``.
 
     ``unique`` and ``accepted_values`` count offending values, while ``not_null`` and
-    ``relationships`` count offending rows. The tested columns of one type are stacked with their
-    parents' keys, so that a single count of values answers all their tests without a join.
+    ``relationships`` count offending rows. All tested columns are stacked with their parents'
+    keys, so that a single count of values answers every test.
     """
-    by_type = defaultdict(list)
-    for number, check in enumerate(checks):
-        cells = _cells(models, check).withColumn("check", F.lit(number))
-        by_type[cells.schema["value"].dataType].append(cells)
-    failures = stack(_failures(stack(cells)) for cells in by_type.values())
+    cells = [_cells(models, check, number) for number, check in enumerate(checks)]
+    failures = _failures(stack(cells, pad=True))
     declared = [
         {"check": number, "model_name": check.model, "column_name": check.column, "test_name": test}
         for number, check in enumerate(checks)
@@ -105,27 +101,34 @@ def quality_report(models: Mapping[str, DataFrame], checks: Sequence[ColumnCheck
     )
 
 
-def _cells(models: Mapping[str, DataFrame], check: ColumnChecks) -> DataFrame:
-    """The values of a tested column, and below them its parent's keys."""
-    value, no, yes = F.col(check.column), F.lit(False), F.lit(True)
-    is_unaccepted = no if check.accepted is None else _is_unaccepted(check.column, check.accepted)
-    cells = models[check.model].select(value, is_unaccepted, no)
+def _cells(models: Mapping[str, DataFrame], check: ColumnChecks, number: int) -> DataFrame:
+    """The values of a tested column and its parent's keys, in a column named after their type."""
+    value, no = F.col(check.column), F.lit(False)
+    cells = models[check.model].select(value, no.alias("is_parent"))
     if check.parent:
-        cells = cells.union(models[check.parent].select(value, no, yes))
-    return cells.toDF("value", "is_unaccepted", "is_parent")
+        cells = cells.union(models[check.parent].select(value, F.lit(True)))
+    is_unaccepted = no if check.accepted is None else _is_unaccepted(check.column, check.accepted)
+    return cells.select(
+        F.lit(number).alias("check"),
+        value.alias(cells.schema[check.column].dataType.typeName()),
+        value.isNotNull().alias("is_present"),
+        is_unaccepted.alias("is_unaccepted"),
+        "is_parent",
+    )
 
 
 def _failures(cells: DataFrame) -> DataFrame:
-    values = cells.groupBy("check", "value").agg(
+    """The failures that each check would have under every kind of test."""
+    is_present, row_count = F.col("is_present"), F.col("row_count")
+    flags = ["is_present", "is_unaccepted", "is_parent"]
+    values = cells.groupBy(*cells.drop(*flags).columns).agg(
         F.count_if(~F.col("is_parent")).alias("row_count"),
-        F.max("is_unaccepted").alias("is_unaccepted"),
-        F.max("is_parent").alias("has_parent"),
+        *(F.max(flag).alias(flag) for flag in flags),
     )
-    is_present, row_count = F.col("value").isNotNull(), F.col("row_count")
     counts = values.groupBy("check").agg(
         F.count_if(is_present & (row_count > 1)).alias("unique"),
         F.sum(F.when(~is_present, row_count)).alias("not_null"),
-        F.count_if("is_unaccepted").alias("accepted_values"),
-        F.sum(F.when(is_present & ~F.col("has_parent"), row_count)).alias("relationships"),
+        F.count_if(F.col("is_unaccepted") & (row_count > 0)).alias("accepted_values"),
+        F.sum(F.when(is_present & ~F.col("is_parent"), row_count)).alias("relationships"),
     )
     return counts.unpivot("check", None, "test_name", "failures")

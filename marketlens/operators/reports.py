@@ -11,9 +11,9 @@ SUBTOTAL = "SUBTOTAL"
 _SHARDS_PER_COUNT = 1_024
 
 
-def stack(frames: Iterable[DataFrame]) -> DataFrame:
-    """All rows of several tables with the same columns, repeats included."""
-    return reduce(lambda upper, lower: upper.unionByName(lower), frames)
+def stack(frames: Iterable[DataFrame], pad: bool = False) -> DataFrame:
+    """All rows of several tables, repeats included. With ``pad``, a missing column is null."""
+    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=pad), frames)
 
 
 def sum_by(*keys: str) -> Callable[[DataFrame], DataFrame]:

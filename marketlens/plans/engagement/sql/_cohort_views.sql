@@ -1,5 +1,5 @@
--- Résumés judged by the standard cohort, and job seekers' impressions with their membership.
-judged_profiles AS (
+-- Résumés checked against the standard cohort, and job seekers' impressions with their membership.
+checked_profiles AS (
     SELECT *, ifnull(
         profile_date >= DATE '2011-01-01' AND country = 'us' AND searchable = 'yes'
         AND (contains(degree, 'law') OR contains(degree, 'attorney'))
@@ -9,7 +9,7 @@ judged_profiles AS (
 ),
 seeker_views AS (
     SELECT *, ifnull(
-        account_id IN (SELECT account_id FROM judged_profiles WHERE qualifies), false
+        account_id IN (SELECT account_id FROM checked_profiles WHERE qualifies), false
     ) AS in_cohort
     FROM impressions
     WHERE traffic_group <> 'privileged' AND traffic_group <> 'spider'

@@ -6,7 +6,7 @@ SELECT CAST(date_trunc('month', event_date) AS DATE) AS month_start, device,
 FROM seeker_views v
 ASOF LEFT JOIN (
     SELECT account_id, profile_date, bool_or(qualifies) AS qualifies
-    FROM judged_profiles
+    FROM checked_profiles
     GROUP BY ALL
 ) p ON p.account_id = v.account_id AND event_date >= profile_date
 WHERE country = 'us'

@@ -149,14 +149,17 @@ def product_performance(products: DataFrame, orders: DataFrame, items: DataFrame
     Units and revenue stay null without a completed sale. Lines are first reduced to one row per
     order and product, which turns three distinct counts into plain ones.
     """
-    lines = skew_join(
-        item_totals(items, "product_id"), status_counts(orders), ["order_id"], keys_from=items
-    )
     completed_rows = F.nullif(F.col(COMPLETED), F.lit(0))
-    per_id = lines.groupBy("product_id").agg(
-        *orders_by_status(),
-        F.sum(F.col("units") * completed_rows).alias("units"),
-        F.sum(F.col("amount") * completed_rows).alias("amount"),
+    per_id = (
+        skew_join(items, status_counts(orders), ["order_id"])
+        .groupBy("order_id", "product_id", *STATUSES)
+        .agg(F.sum("quantity").alias("units"), F.sum("gross_item_revenue").alias("amount"))
+        .groupBy("product_id")
+        .agg(
+            *orders_by_status(),
+            F.sum(F.col("units") * completed_rows).alias("units"),
+            F.sum(F.col("amount") * completed_rows).alias("amount"),
+        )
     )
     return (
         skew_join(products, per_id, ["product_id"], "left")

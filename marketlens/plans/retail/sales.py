@@ -22,6 +22,7 @@ def category_monthly(products: DataFrame, orders: DataFrame, items: DataFrame) -
         orders.where(F.col("order_date").isNotNull()),
         month_start("order_date").alias("month_start"),
     )
+    # A reused order id lies in many months, so its lines are summed before they are copied there.
     lines = skew_join(item_totals(items, "product_id"), per_month, ["order_id"], keys_from=items)
     lines = lines.withColumn("amount", F.col("amount") * F.col(COMPLETED))
     categories = products.select("product_id", F.col("category").alias("label")).distinct()

@@ -37,11 +37,11 @@ class SnapshotLanding:
                 "hour_differs_from_epoch",
             )
         )
-        judged = snapshots.withColumn("_hour", parse_hour("snapshot_hour")).withColumns(
+        checked = snapshots.withColumn("_hour", parse_hour("snapshot_hour")).withColumns(
             {"reason": reason, "snapshot_day": utc_day(epoch)}
         )
         outcome = F.when(F.col("reason").isNull(), _GOOD).otherwise(_QUARANTINED)
-        self._days.replace_partitions(judged.withColumn("outcome", outcome))
+        self._days.replace_partitions(checked.withColumn("outcome", outcome))
 
     def good_rows(self, period: Period | None = None) -> DataFrame:
         """The good snapshots of the period's days, or of all. Other days' files aren't read."""

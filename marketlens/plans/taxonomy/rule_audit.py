@@ -108,10 +108,10 @@ def unused_terms(snapshots: DataFrame, rules: DataFrame) -> DataFrame:
     terms = terms.dropna().distinct().withColumn("phrase", token_text("term"))
     titles = snapshots.select("title").distinct().select(token_text("title").alias("title_text"))
     found = find_phrases(titles, "title_text", terms.select("phrase").distinct()).distinct()
-    judged = terms.join(found.withColumn("is_used", F.lit(True)), "phrase", "left")
+    checked = terms.join(found.withColumn("is_used", F.lit(True)), "phrase", "left")
     used_in_group = F.count("is_used").over(Window.partitionBy("rule_id", "group_index"))
     return (
-        judged.withColumn("blocks_rule", used_in_group == 0)
+        checked.withColumn("blocks_rule", used_in_group == 0)
         .where(F.col("is_used").isNull())
         .select("rule_id", "group_index", "term", "blocks_rule")
     )

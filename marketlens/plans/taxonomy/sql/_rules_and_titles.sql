@@ -16,7 +16,7 @@ keyword_phrases AS (
     )
     SELECT rule_id, phrases FROM growing WHERE len(remaining) = 0
 ),
-judged_templates AS (
+checked_templates AS (
     SELECT *, CASE WHEN list_count(slots) < len(slots) THEN 'unknown_macro'
                    WHEN list_sum([ln(len(s)) FOR s IN slots]) > ln(10000.5) THEN 'too_large'
                    ELSE 'ok' END AS status
@@ -33,7 +33,7 @@ judged_templates AS (
 ),
 template_phrases AS (
     WITH RECURSIVE growing (rule_id, slots, literals, phrases) AS (
-        SELECT rule_id, slots, literals[2:], literals[:1] FROM judged_templates WHERE status = 'ok'
+        SELECT rule_id, slots, literals[2:], literals[:1] FROM checked_templates WHERE status = 'ok'
         UNION ALL
         SELECT rule_id, slots[2:], literals[2:],
                flatten([[p || o || literals[1] FOR o IN slots[1]] FOR p IN phrases])

@@ -7,6 +7,6 @@ UNION SELECT rule_id, 'empty_group' FROM alternatives WHERE ifnull(len(terms), 0
 UNION SELECT rule_id, 'repeated_term' FROM alternatives WHERE list_unique(terms) < list_count(terms)
 UNION SELECT rule_id, 'blank_term' FROM entries WHERE ifnull(trim(term, ' '), '') = ''
 UNION SELECT rule_id, 'quote_in_term' FROM entries WHERE contains(term, '"')
-UNION SELECT rule_id, status FROM judged_templates WHERE status <> 'ok'
-UNION SELECT rule_id, 'stray_brace' FROM judged_templates
+UNION SELECT rule_id, status FROM checked_templates WHERE status <> 'ok'
+UNION SELECT rule_id, 'stray_brace' FROM checked_templates
     WHERE regexp_matches(array_to_string(literals, ''), '[{}]')

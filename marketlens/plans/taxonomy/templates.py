@@ -84,8 +84,8 @@ def expand(rules: DataFrame, macros: Macros) -> DataFrame:
         rules.sparkSession.sparkContext.defaultParallelism, "rule_id"
     )
     phrases = F.when(F.col("status") == OK, macros.phrases(template))
-    judged = templates.withColumn("status", macros.status(template))
-    return judged.select("rule_id", "status", phrases.alias("phrases"))
+    checked = templates.withColumn("status", macros.status(template))
+    return checked.select("rule_id", "status", phrases.alias("phrases"))
 
 
 def template_rules(rules: DataFrame, macros: Macros, field: str = "title") -> DataFrame:

@@ -17,15 +17,16 @@ def read_as_written(spark: SparkSession, data_dir: str, table: str) -> DataFrame
 
 
 def stream_table(
-    spark: SparkSession, data_dir: str, table: str, files_per_batch: int = 1_000
+    spark: SparkSession, data_dir: str, table: str, files_per_batch: int = 10_000
 ) -> DataFrame:
     """Read a table as a stream of its present files and of those that arrive later."""
     path = f"{data_dir}/{table}.parquet"
     if is_file(spark, path):
         # A file stream takes a folder or a pattern, so a single file is named by a pattern.
         path = f"{data_dir}/{{{table}.parquet}}"
-    reader = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+    # By default Spark ignores a new file whose time stamp is a week older than the newest one's.
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+    return reader.schema(SCHEMAS[table]).parquet(path)
 
 
 def publish_view(rows: DataFrame, name: str) -> DataFrame:

@@ -22,9 +22,9 @@ _HEADER = ("order_id", "order_date", "status")
 class OrderRevenue(StreamJob):
     """Daily gross and net revenue from the order and order line streams, however far apart.
 
-    Spark's stream-stream join would keep every raw row in memory-sized state and list every pair of
-    a repeated order id. Here each batch logs its rows summed per order, and adds to the result only
-    the new pairs: new headers with all lines, and earlier headers with new lines.
+    Spark's stream-stream join would keep every raw row as state, and list all pairs of a repeated
+    order id in one task. Here each batch logs its rows summed per order, and adds to the result
+    only the new pairs: new headers with all lines, and earlier headers with new lines.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -110,9 +110,9 @@ class OrderValidation(StreamJob):
             "bad_date": F.col("order_date").isNotNull() & parse_date("order_date").isNull(),
             "bad_status": ~F.col("status").isin(*STATUSES),
         }
-        judged = skew_join(batch, self._customers, ["customer_id"], "left")
-        judged = judged.withColumn("problems", names_that_apply(problems))
-        with temporary_copy(self.spark, judged, "judged-orders") as orders:
+        checked = skew_join(batch, self._customers, ["customer_id"], "left")
+        checked = checked.withColumn("problems", names_that_apply(problems))
+        with temporary_copy(self.spark, checked, "checked-orders") as orders:
             is_sound = F.array_size("problems") == 0
             self.accepted.append(orders.where(is_sound), load)
             self.quarantined.append(orders.where(~is_sound), load)

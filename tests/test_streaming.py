@@ -1,6 +1,8 @@
 """The streaming jobs, fed in several batches and stopped in the middle of one."""
 
+import os
 import shutil
+import time
 
 import pyarrow.parquet as pq
 import pytest
@@ -53,7 +55,7 @@ def test_resumes_without_losing_or_doubling_rows(spark, odd_dir, tmp_path, name)
     assert_same_table(run(), query(odd_dir, sql_statements()[name]))
 
 
-def test_a_running_job_moves_a_job_between_feeds(spark, tmp_path):
+def test_a_running_job_follows_files_however_old_they_look(spark, tmp_path):
     source = tmp_path / "visibility_updates.parquet"
     source.mkdir()
     job = HiddenJobsPerFeed(spark, f"{tmp_path}/output", excluded_feed=0)
@@ -67,6 +69,7 @@ def test_a_running_job_moves_a_job_between_feeds(spark, tmp_path):
     try:
         for number, (update, expected) in enumerate(steps):
             pq.write_table(arrow_table("visibility_updates", [update], job_id=1), tmp_path / "next")
+            os.utime(tmp_path / "next", (0, time.time() - number * 30 * 86_400))
             (tmp_path / "next").rename(source / f"{number}.parquet")
             running.processAllAvailable()
             assert_rows(job.result(), expected)
