@@ -3,13 +3,14 @@
 A word is whatever lies between single spaces, compared exactly: ``Labour`` and ``labour,`` are not
 ``labour``. Everything else in a text stays as it is, and replacements aren't looked up again.
 
-A dictionary is a mapping, which becomes part of the plan, or a DataFrame of any size with a unique
-``word`` and its ``replacement``, which is joined.
+A dictionary is a mapping, or a DataFrame of any size with a unique ``word`` and its
+``replacement``. A short mapping becomes part of the plan; any other dictionary is joined.
 """
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.functions.text import pieces
@@ -17,13 +18,16 @@ from marketlens.operators.joins import Dictionary, skew_join
 
 Spellings = Mapping[str, str] | DataFrame
 
+# Spark searches a map entry by entry, so beyond this size a join is faster.
+_LONGEST_INLINE_MAP = 32
+
 
 def replace_words(rows: DataFrame, text: str, spellings: Spellings, output: str) -> DataFrame:
     """Add the respelled text as ``output``, and how many words changed as ``changed_count``."""
-    if isinstance(spellings, DataFrame):
-        with_changes = _with_own_changes(rows, text, spellings)
-    else:
+    if _is_short(spellings):
         with_changes = rows.withColumn("_changes", _as_map(spellings))
+    else:
+        with_changes = _with_own_changes(rows, text, _as_dictionary(rows.sparkSession, spellings))
 
     def replacement(word: Column) -> Column:
         return F.try_element_at("_changes", word)
@@ -44,11 +48,15 @@ def changed_words(rows: DataFrame, text: str, spellings: Spellings) -> DataFrame
     """
     kept = [name for name in rows.columns if name != text]
     words = rows.select(*kept, F.posexplode(pieces(text)).alias("word_index", "word"))
-    if isinstance(spellings, DataFrame):
-        replaced = _as_dictionary(spellings).join_to(words, ["word"])
-        return replaced.select(*words.columns, "replacement")
-    replaced = words.withColumn("replacement", F.try_element_at(_as_map(spellings), "word"))
-    return replaced.where(F.col("replacement").isNotNull())
+    if _is_short(spellings):
+        replaced = words.withColumn("replacement", F.try_element_at(_as_map(spellings), "word"))
+        return replaced.where(F.col("replacement").isNotNull())
+    replaced = _as_dictionary(rows.sparkSession, spellings).join_to(words, ["word"])
+    return replaced.select(*words.columns, "replacement")
+
+
+def _is_short(spellings: Spellings) -> bool:
+    return isinstance(spellings, Mapping) and len(spellings) <= _LONGEST_INLINE_MAP
 
 
 def _as_map(spellings: Mapping[str, str]) -> Column:
@@ -56,12 +64,15 @@ def _as_map(spellings: Mapping[str, str]) -> Column:
     return F.create_map(*texts).cast("map<string,string>")
 
 
-def _as_dictionary(spellings: DataFrame) -> Dictionary:
+def _as_dictionary(spark: SparkSession, spellings: Spellings) -> Dictionary:
+    if isinstance(spellings, Mapping):
+        columns = {"word": list(spellings), "replacement": list(spellings.values())}
+        spellings = spark.createDataFrame(pa.table(columns))
     changing = spellings.where(F.col("word") != F.col("replacement"))
     return Dictionary(changing.select("word", "replacement"))
 
 
-def _with_own_changes(rows: DataFrame, text: str, spellings: DataFrame) -> DataFrame:
+def _with_own_changes(rows: DataFrame, text: str, dictionary: Dictionary) -> DataFrame:
     """Give each row the dictionary entries that its text uses, as the map ``_changes``.
 
     Words travel under a digest of their text, so a long text isn't copied once per word.
@@ -72,8 +83,7 @@ def _with_own_changes(rows: DataFrame, text: str, spellings: DataFrame) -> DataF
     )
     entries = F.collect_set(F.struct("word", "replacement"))
     used = (
-        _as_dictionary(spellings)
-        .join_to(words, ["word"])
+        dictionary.join_to(words, ["word"])
         .groupBy("_digest")
         .agg(F.map_from_entries(entries).alias("_changes"))
     )

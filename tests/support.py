@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
+from marketlens.catalog import with_shared_sql
 from marketlens.operators.joins import BROADCAST_SETTING, SALTING_SETTING
 from marketlens.sources.schemas import SCHEMAS
 from marketlens.sources.stored import StoredTable
@@ -109,6 +110,11 @@ def tuples(result: DataFrame | pa.Table) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in columns)))
 
 
+def exact(data_dir: str, statement: str) -> list[tuple]:
+    """The rows of a statement that may use the library's shared subqueries."""
+    return tuples(query(data_dir, with_shared_sql(statement)))
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = repr([value for value in row if not isinstance(value, float)])
     return exact, [value for value in row if isinstance(value, float)]

@@ -4,11 +4,10 @@ import math
 
 import pytest
 
-from marketlens.catalog import with_shared_sql
 from marketlens.plans.engagement import jobs as engagement
 from marketlens.plans.segments import jobs as segments
 from marketlens.sources.stored import StoredTable
-from tests.support import query, tuples
+from tests.support import exact, tuples
 
 
 @pytest.fixture(params=["large_sample_dir", "odd_dir"])
@@ -16,10 +15,6 @@ def data_dir(request: pytest.FixtureRequest) -> str:
     return request.getfixturevalue(request.param)
 
 
-def exact(data_dir: str, statement: str) -> list[tuple]:
-    return tuples(query(data_dir, with_shared_sql(statement)))
-
-
 def assert_close_counts(estimates: dict, counts: dict) -> None:
     assert estimates.keys() == counts.keys()
     errors = [(abs(estimates[key] - count), count) for key, count in counts.items()]

@@ -8,7 +8,6 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from marketlens.catalog import with_shared_sql
 from marketlens.plans.engagement import click_model, monthly, recommender
 from marketlens.plans.engagement import jobs as engagement
 from marketlens.plans.retail import customer_models
@@ -16,11 +15,7 @@ from marketlens.plans.retail import jobs as retail
 from marketlens.plans.taxonomy import classifier, suggestions
 from marketlens.plans.taxonomy import jobs as taxonomy
 from marketlens.sources.tables import read_table
-from tests.support import assert_rows, frame, query, table, tuples
-
-
-def exact(data_dir: str, statement: str) -> list[tuple]:
-    return tuples(query(data_dir, with_shared_sql(statement)))
+from tests.support import assert_rows, exact, frame, table, tuples
 
 
 def sets_by_key(pairs) -> dict:
@@ -124,6 +119,12 @@ class TestRecommendations:
         offers = tuples(engagement.title_recommendations(spark, odd_dir))
         self.assert_complete(offers, clicked_titles(odd_dir, self.PAST))
 
+    def test_the_order_of_the_log_does_not_matter(self, spark, odd_dir):
+        log = read_table(spark, odd_dir, "impressions")
+        shuffled = log.repartition(5).sortWithinPartitions(F.desc("title_id"))
+        expected = tuples(recommender.recommend_titles(log, tastes=4))
+        assert_rows(recommender.recommend_titles(shuffled, tastes=4), expected)
+
     @pytest.mark.parametrize("alike", [1, 60])
     def test_offers_what_is_left_to_those_who_clicked_nearly_everything(self, spark, alike):
         clicked = {-1: set(range(2_500)), -2: set(range(3, 2_500))}

@@ -208,11 +208,13 @@ class TestMatching:
 class TestRespelling:
     TEXTS = 2 * [(" labour  Labour labour, a b\tc labour",)] + [("",), (None,)]
 
-    @pytest.fixture(params=["mapping", "table"])
+    @pytest.fixture(params=["short mapping", "long mapping", "table"])
     def spellings(self, request, spark):
         words = {"labour": "labor", "a": "labour", "Labour": "Labour"}
+        if request.param == "long mapping":
+            words |= {f"old{n}": f"new{n}" for n in range(2_000)}
         schema = "word string, replacement string"
-        return words if request.param == "mapping" else frame(spark, schema, words.items())
+        return frame(spark, schema, words.items()) if request.param == "table" else words
 
     def test_replaces_whole_words_once(self, spark, spellings):
         texts = frame(spark, "text string", self.TEXTS)

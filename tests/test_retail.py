@@ -9,9 +9,11 @@ import pytest
 
 from marketlens.plans.retail import jobs
 from marketlens.plans.retail.marts import ValueTiers
+from marketlens.plans.retail.staging import stage_all
+from marketlens.plans.retail.warehouse import intermediate_models, mart_models
 from marketlens.sources.schemas import SCHEMAS, without_lists
 from marketlens.sources.stored import StoredTable
-from tests.support import assert_rows, tuples
+from tests.support import assert_rows, table, tuples
 
 EXPORTS = {
     "raw_customers": [
@@ -93,6 +95,63 @@ def test_a_rebuild_publishes_views_passes_all_tests_and_doubles_nothing(
     assert counts["customer_value_mart"] == spark.table("customer_order_history").count() == 5
 
 
+def test_both_marts_agree_on_a_clean_shop(spark):
+    # Each product's price, and each order's customer, status and quantities by product.
+    prices = {101: 49, 102: 149, 103: 29, 104: 39, 105: 79}
+    baskets = [
+        (1, "completed", {101: 1, 103: 1}),
+        (1, "completed", {104: 1}),
+        (1, "completed", {103: 2, 104: 1}),
+        (2, "completed", {102: 1}),
+        (2, "completed", {104: 1}),
+        (3, "refunded", {105: 1}),
+        (3, "completed", {102: 1}),
+        (4, "completed", {101: 2}),
+        (5, "completed", {103: 3}),
+        (6, "cancelled", {102: 1}),
+        (7, "completed", {105: 1}),
+        (8, "completed", {101: 1, 105: 1}),
+    ]
+    headers, lines = [], []
+    for order, (customer, status, basket) in enumerate(baskets):
+        headers.append({"order_id": order, "customer_id": customer, "status": status})
+        lines += [
+            {"order_id": order, "product_id": p, "quantity": str(n), "unit_price": str(prices[p])}
+            for p, n in basket.items()
+        ]
+    raw = {
+        "raw_customers": [{"customer_id": n} for n in range(1, 9)],
+        "raw_products": [{"product_id": product} for product in prices],
+        "raw_orders": headers,
+        "raw_order_items": lines,
+    }
+    staged = stage_all({name: table(spark, name, rows) for name, rows in raw.items()})
+    customers, products = mart_models(staged, intermediate_models(staged), ValueTiers()).values()
+    assert_rows(
+        customers.select("customer_id", "lifetime_revenue", "customer_segment"),
+        [
+            (1, 214, "high_value"),
+            (2, 188, "mid_value"),
+            (3, 149, "mid_value"),
+            (4, 98, "low_value"),
+            (5, 87, "low_value"),
+            (6, 0, "no_purchase"),
+            (7, 79, "low_value"),
+            (8, 128, "mid_value"),
+        ],
+    )
+    assert_rows(
+        products.drop("product_name", "category", "is_active"),
+        [
+            (101, 3, 4, 196, 0, 0),
+            (102, 2, 2, 298, 0, 1),
+            (103, 3, 6, 174, 0, 0),
+            (104, 3, 3, 117, 0, 0),
+            (105, 2, 2, 158, 1, 0),
+        ],
+    )
+
+
 def test_tiers_must_be_ordered():
     with pytest.raises(ValueError, match="mid <= high"):
         ValueTiers(high=10, mid=20)
