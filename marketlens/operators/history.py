@@ -52,8 +52,10 @@ def spells(moments: DataFrame, key: str, epoch: str, value: str) -> DataFrame:
     over one summary row per day links the days.
     """
     in_day = Window.partitionBy(key, "_day").orderBy(epoch)
+    # The join below would infer the filter for one side only. Stated here, both share a shuffle.
     marked = (
         moments.withColumn("_day", day_number(F.col(epoch)))
+        .where(F.col("_day").isNotNull())
         .withColumn("_place", F.row_number().over(in_day))
         .withColumn("_changed", F.col(value) != F.lag(value).over(in_day))
     )

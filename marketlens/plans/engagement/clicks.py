@@ -120,7 +120,7 @@ def top_titles_by_degree(
         F.count("*").alias("cohort_impressions"), total("clicked").alias("cohort_clicks")
     )
     per_degree = (
-        skew_join(per_viewer, holders, ["account_id"], keys_from=impressions)
+        skew_join(per_viewer, holders, ["account_id"], keys_from=recent)
         .drop("account_id")
         .transform(sum_by("degree", "title_id"))
         .where(F.col("cohort_clicks") > 0)

@@ -61,7 +61,7 @@ def tier_changes(
 def cohort_retention(customers: DataFrame, orders: DataFrame) -> DataFrame:
     """The share of each signup month's customers who completed an order so many months later."""
     cohorts = (
-        customers.dropna(subset=["customer_id", "signup_date"])
+        customers.where(F.col("customer_id").isNotNull() & F.col("signup_date").isNotNull())
         .groupBy("customer_id")
         .agg(month_start(F.min("signup_date")).alias("cohort_month"))
     )

@@ -7,7 +7,7 @@ from marketlens.functions.numbers import MONEY, money_total
 from marketlens.operators.joins import skew_join
 from marketlens.plans.retail.marts import ValueTiers, customer_value
 from marketlens.plans.retail.staging import CANCELLED, COMPLETED, REFUNDED
-from marketlens.sources.stored import StoredTable
+from marketlens.sources.stored import DEFAULT_BUCKETS, Buckets, StoredTable
 
 
 class CustomerValueLedger:
@@ -15,52 +15,57 @@ class CustomerValueLedger:
 
     An order stands once it was seen completed, until it is seen refunded or cancelled. Those two
     facts only ever turn true, so loads can be repeated and come in any order. Both tables are
-    spread over ``buckets`` folders by customer, and a load rewrites only the folders it touches;
-    keep that number fixed for the life of the tables.
+    spread over ``buckets`` folders by customer, and a load rewrites only those it touches.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, tiers: ValueTiers = ValueTiers(), buckets: int = 8
+        self,
+        spark: SparkSession,
+        folder: str,
+        tiers: ValueTiers = ValueTiers(),
+        buckets: int = DEFAULT_BUCKETS,
     ) -> None:
         self._tiers = tiers
-        self._buckets = buckets
         self._orders = StoredTable(
             spark,
             f"{folder}/customer_orders",
-            "bucket bigint, customer_id bigint, order_id bigint, "
-            f"was_completed boolean, was_revoked boolean, amount {MONEY}",
-            ["bucket"],
+            "customer_id bigint, order_id bigint, was_completed boolean, was_revoked boolean, "
+            f"amount {MONEY}, load_number int",
+            Buckets("customer_id", buckets),
         )
         self._customers = StoredTable(
             spark,
             f"{folder}/customer_value",
-            "bucket bigint, customer_id bigint, total_orders bigint, standing_orders bigint, "
+            "customer_id bigint, total_orders bigint, standing_orders bigint, "
             f"lifetime_revenue {MONEY}, customer_segment string",
-            ["bucket"],
+            Buckets("customer_id", buckets),
         )
 
     def apply(self, orders: DataFrame, totals: DataFrame) -> None:
-        """Merge one load of staged orders, given the ``item_totals`` of all their lines."""
+        """Merge one load of staged orders, given the ``item_totals`` of all their lines.
+
+        An order that is sent again takes its amount from these totals, so late lines count then.
+        """
         known = orders.dropna(subset=["order_id", "customer_id"])
         status = F.coalesce("status", F.lit(""))
         facts = skew_join(known, totals, ["order_id"], "left").select(
-            F.pmod(F.xxhash64("customer_id"), self._buckets).alias("bucket"),
             "customer_id",
             "order_id",
             (status == COMPLETED).alias("was_completed"),
             status.isin(REFUNDED, CANCELLED).alias("was_revoked"),
             F.col("amount").cast(MONEY),
+            F.lit(len(self._orders.loads())).alias("load_number"),
         )
         self._orders.merge(facts, _one_row_per_order)
         self._customers.follow(self._orders, self._summarize)
 
     def result(self) -> DataFrame:
         """The stored value and tier of every customer with an order."""
-        return self._customers.read().drop("bucket")
+        return self._customers.read()
 
     def _summarize(self, orders: DataFrame) -> DataFrame:
         stands = F.col("was_completed") & ~F.col("was_revoked")
-        totals = orders.groupBy("bucket", "customer_id").agg(
+        totals = orders.groupBy("customer_id").agg(
             F.count("*").alias("total_orders"),
             F.count_if(stands).alias("standing_orders"),
             money_total(F.when(stands, F.col("amount"))).alias("lifetime_revenue"),
@@ -69,6 +74,7 @@ class CustomerValueLedger:
 
 
 def _one_row_per_order(facts: DataFrame) -> DataFrame:
-    return facts.groupBy("bucket", "customer_id", "order_id").agg(
-        *(F.max(fact).alias(fact) for fact in ("was_completed", "was_revoked", "amount"))
+    return facts.groupBy("customer_id", "order_id").agg(
+        *(F.max(fact).alias(fact) for fact in ("was_completed", "was_revoked", "load_number")),
+        F.max_by("amount", "load_number").alias("amount"),
     )

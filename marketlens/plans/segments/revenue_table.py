@@ -37,7 +37,10 @@ class RevenuePerJobTable:
         )
 
     def apply(self, charges: DataFrame, days: LoadDays) -> None:
-        """Apply the charges that arrived on ``days``, except on days that were applied before."""
+        """Apply the charges that arrived on ``days``, except on days that were applied before.
+
+        A load date is applied once, so wait until all of its rows have arrived.
+        """
         undated = _unseen(charges, days, self._quarantine).where(parse_date("revenue_day").isNull())
         self._quarantine.append(undated, days.name)
         totals = (

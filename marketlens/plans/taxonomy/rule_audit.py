@@ -45,7 +45,8 @@ def definition_problems(rules: DataFrame, macros: Macros) -> DataFrame:
 def _job_labels(snapshots: DataFrame) -> DataFrame:
     """Each job with every occupation that any of its snapshots carries."""
     labels = snapshots.select("job_id", F.explode("occupations").alias("occupation"))
-    return labels.dropna().distinct()
+    # Spelled as a join would infer them, these filters let two uses share one scan and shuffle.
+    return labels.where(F.col("job_id").isNotNull() & F.col("occupation").isNotNull()).distinct()
 
 
 def _occupation_rules(rules: DataFrame) -> DataFrame:

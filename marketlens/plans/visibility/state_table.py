@@ -5,30 +5,27 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.typed_text import parse_ids
 from marketlens.operators.history import newest_rows
-from marketlens.sources.stored import StoredTable
+from marketlens.sources.stored import DEFAULT_BUCKETS, Buckets, StoredTable
 
 
 class VisibilityState:
     """One row per job: its greatest epoch, the lowest state then, and all rules named then.
 
     Merging is associative, commutative and idempotent, so loads can be late, repeated and in any
-    order. Jobs are spread over ``buckets`` folders, and a load rewrites only the folders it
-    touches; keep that number fixed for the life of the table.
+    order. Jobs are spread over ``buckets`` folders, and a load rewrites only those it touches.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, buckets: int = 8) -> None:
-        self._buckets = buckets
+    def __init__(self, spark: SparkSession, folder: str, buckets: int = DEFAULT_BUCKETS) -> None:
         self._jobs = StoredTable(
             spark,
             f"{folder}/job_visibility",
-            "bucket bigint, job_id bigint, last_epoch bigint, state int, rule_ids array<bigint>",
-            ["bucket"],
+            "job_id bigint, last_epoch bigint, state int, rule_ids array<bigint>",
+            Buckets("job_id", buckets),
         )
 
     def apply(self, updates: DataFrame, load: str | None = None) -> None:
         """Merge one load of the change log. Naming it lets a repeat be skipped unread."""
         rows = updates.select(
-            F.pmod(F.xxhash64("job_id"), self._buckets).alias("bucket"),
             "job_id",
             F.col("epoch").alias("last_epoch"),
             "state",
@@ -38,14 +35,14 @@ class VisibilityState:
 
     def result(self) -> DataFrame:
         """The stored row of every job."""
-        return self._jobs.read().drop("bucket")
+        return self._jobs.read()
 
 
 def _one_row_per_job(rows: DataFrame) -> DataFrame:
     return (
         newest_rows(rows, ["job_id"], "last_epoch")
         .withColumn("rule_id", F.explode_outer("rule_ids"))
-        .groupBy("bucket", "job_id", "last_epoch")
+        .groupBy("job_id", "last_epoch")
         .agg(
             F.min("state").alias("state"), F.sort_array(F.collect_set("rule_id")).alias("rule_ids")
         )

@@ -10,7 +10,7 @@ written again. Nothing is ever removed. A table has one writer at a time.
 import re
 from collections import defaultdict
 from collections.abc import Callable, Collection, Sequence
-from posixpath import dirname
+from posixpath import basename, dirname
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,10 +21,17 @@ from marketlens.sources.filesystem import glob
 
 Reduction = Callable[[DataFrame], DataFrame]
 
+DEFAULT_BUCKETS = 8
+
 _FULL, _PARTITIONS, _APPEND = "full", "partitions", "append"
+_BUCKET = "bucket_of_"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
+def _folder_column(folder: str) -> str:
+    return basename(folder).partition("=")[0]
+
+
 def _folder_value(folder: str) -> str:
     return folder.rpartition("=")[2]
 
@@ -41,11 +48,19 @@ class _Version(NamedTuple):
         return cls(folder, int(number), mode, load)
 
 
+class Buckets(NamedTuple):
+    """Spreads a table over ``number`` folders by a hash of its ``key`` column."""
+
+    key: str
+    number: int
+
+
 class StoredTable:
     """The complete writes below one folder.
 
-    Reading needs only the path, and a ``schema`` if the table may have no rows. The first of
-    ``partition_by`` holds dates or whole numbers; partitions are named by those values as text.
+    Reading needs only the path, and a ``schema`` if the table may have no rows. ``partition_by``
+    gives ``Buckets``, or columns of which the first holds dates or whole numbers. Partitions are
+    named by those values as text.
     """
 
     def __init__(
@@ -53,12 +68,15 @@ class StoredTable:
         spark: SparkSession,
         path: str,
         schema: StructType | str | None = None,
-        partition_by: Sequence[str] = (),
+        partition_by: Sequence[str] | Buckets = (),
     ) -> None:
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self.partition_by = list(partition_by)
+        self._buckets = partition_by if isinstance(partition_by, Buckets) else None
+        self._partition_columns = (
+            [f"{_BUCKET}{self._buckets.number}"] if self._buckets else list(partition_by)
+        )
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows, of all partitions or of the named ones."""
@@ -90,7 +108,7 @@ class StoredTable:
 
     def replace_partitions(self, rows: DataFrame, load: str | None = None) -> None:
         """Replace the partitions that the rows fall in, and leave the others alone."""
-        self._write(rows, _PARTITIONS if self.partition_by else _FULL, load)
+        self._write(rows, _PARTITIONS if self._partition_columns else _FULL, load)
 
     def append(self, rows: DataFrame, load: str | None = None) -> None:
         """Add the rows to those that the table holds."""
@@ -106,7 +124,7 @@ class StoredTable:
         if load in applied:
             return
         if applied:
-            stored = self.read(self._touched_by(changes) if self.partition_by else None)
+            stored = self.read(self._touched_by(changes) if self._partition_columns else None)
             changes = stored.unionByName(changes)
         self.replace_partitions(combine(changes), load)
 
@@ -126,20 +144,34 @@ class StoredTable:
             raise ValueError(f"A load's name may hold letters, digits, '_', '.' and '-': {load!r}")
         if load in self.loads():
             return
+        if mode != _FULL:
+            self._require_same_layout()
         begun = glob(self.spark, f"{self.path}/version=*")
         number = 1 + max((_Version.at(folder).number for folder in begun), default=0)
         if self.schema:
             rows = rows.select(*self.schema.names)
-        if self.partition_by:
+        if self._partition_columns:
             # Gives each folder few files, yet spreads a large one over several tasks.
-            rows = rows.hint("rebalance", *self.partition_by)
+            rows = self._with_bucket(rows).hint("rebalance", *self._partition_columns)
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         folder = f"{self.path}/version={number:09d}_{mode}_{load or f'write{number}'}"
-        writer.parquet(folder, partitionBy=self.partition_by)
+        writer.parquet(folder, partitionBy=self._partition_columns)
+
+    def _require_same_layout(self) -> None:
+        """A load in other folders than the rows it should replace would silently double them."""
+        found = {_folder_column(folder) for folder in self._current_folders(self._data_folders())}
+        if others := found - {"version", *self._partition_columns[:1]}:
+            raise ValueError(f"{self.path} is already partitioned by {others.pop()}")
+
+    def _with_bucket(self, rows: DataFrame) -> DataFrame:
+        if not self._buckets:
+            return rows
+        bucket = F.pmod(F.xxhash64(self._buckets.key), self._buckets.number)
+        return rows.withColumn(self._partition_columns[0], bucket)
 
     def _touched_by(self, rows: DataFrame) -> set[str]:
-        value = F.coalesce(F.col(self.partition_by[0]).cast("string"), F.lit(_NULL_PARTITION))
-        return {row[0] for row in rows.select(value).distinct().collect()}
+        value = F.coalesce(F.col(self._partition_columns[0]).cast("string"), F.lit(_NULL_PARTITION))
+        return {row[0] for row in self._with_bucket(rows).select(value).distinct().collect()}
 
     def _versions(self) -> list[_Version]:
         markers = glob(self.spark, f"{self.path}/version=*/_SUCCESS")
@@ -173,7 +205,8 @@ class StoredTable:
             return reader.schema(self.schema).parquet(*folders).select(*self.schema.names)
         if not folders:
             raise FileNotFoundError(f"No rows are stored in {self.path}")
-        return reader.parquet(*folders).drop("version")
+        rows = reader.parquet(*folders)
+        return rows.drop("version", *(name for name in rows.columns if name.startswith(_BUCKET)))
 
 
 def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:

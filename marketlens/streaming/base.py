@@ -14,7 +14,6 @@ _STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -23,6 +22,7 @@ class StreamJob(ABC):
 
     Spark's checkpoint replays an unfinished batch under the same number, and the tables skip a
     number that they already hold. A stopped job therefore resumes without losing or doubling rows.
+    The checkpoint and the tables belong together: to start afresh, use a new folder.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -54,7 +54,11 @@ class StreamJob(ABC):
 
     def catch_up(self, *streams: DataFrame) -> DataFrame:
         """Apply everything that has arrived so far, and return the result."""
-        self.start(*streams).awaitTermination()
+        query = self.start(*streams)
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
         return self.result()
 
 

@@ -13,7 +13,7 @@ from marketlens.plans.engagement.cohort import flag_members
 from marketlens.plans.segments import attach_rate, revenue
 from marketlens.plans.segments.attach_rate import DAILY_SEGMENT, NewJobScope
 from marketlens.plans.visibility.current import is_hidden
-from marketlens.sources.stored import StoredTable
+from marketlens.sources.stored import DEFAULT_BUCKETS, Buckets, StoredTable
 from marketlens.sources.workspace import materialize
 from marketlens.streaming.base import DistinctRowsJob, StreamJob
 
@@ -22,20 +22,19 @@ class HiddenJobsPerFeed(StreamJob):
     """Each feed's jobs and currently hidden jobs, from the visibility change log.
 
     A job belongs to the lowest feed among its newest rows, and is hidden if any of them hides it.
-    Keep ``buckets``, the number of folders that hold the jobs, fixed for the life of the job.
+    Jobs are spread over ``buckets`` folders, and a batch rewrites only those it touches.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, excluded_feed: int, buckets: int = 8
+        self, spark: SparkSession, folder: str, excluded_feed: int, buckets: int = DEFAULT_BUCKETS
     ) -> None:
         super().__init__(spark, folder)
         self._excluded_feed = excluded_feed
-        self._buckets = buckets
         self._jobs = StoredTable(
             spark,
             f"{folder}/job_feeds",
-            "bucket bigint, job_id bigint, epoch bigint, feed_id bigint, is_hidden boolean",
-            ["bucket"],
+            "job_id bigint, epoch bigint, feed_id bigint, is_hidden boolean",
+            Buckets("job_id", buckets),
         )
         self._feeds = StoredTable(
             spark,
@@ -45,11 +44,7 @@ class HiddenJobsPerFeed(StreamJob):
 
     def prepare(self, updates: DataFrame) -> DataFrame:
         return updates.where(F.col("feed_id") != self._excluded_feed).select(
-            F.pmod(F.xxhash64("job_id"), self._buckets).alias("bucket"),
-            "job_id",
-            "epoch",
-            "feed_id",
-            is_hidden().alias("is_hidden"),
+            "job_id", "epoch", "feed_id", is_hidden().alias("is_hidden")
         )
 
     def apply(self, batch: DataFrame, load: str) -> None:
@@ -62,7 +57,7 @@ class HiddenJobsPerFeed(StreamJob):
 
     @staticmethod
     def _one_row_per_job(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("bucket", "job_id").agg(
+        return rows.groupBy("job_id").agg(
             F.max("epoch").alias("epoch"),
             F.min(F.struct(-F.col("epoch"), "feed_id"))["feed_id"].alias("feed_id"),
             F.max(F.struct("epoch", "is_hidden"))["is_hidden"].alias("is_hidden"),

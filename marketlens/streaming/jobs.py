@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from marketlens.plans.engagement.cohort import ATTORNEYS, CohortCriteria, select_cohort
 from marketlens.plans.segments.attach_rate import NewJobScope
 from marketlens.plans.site import HOSTED_FEED
+from marketlens.sources.stored import DEFAULT_BUCKETS
 from marketlens.sources.tables import read_table, stream_table
 from marketlens.sources.workspace import output_folder
 from marketlens.streaming import job_site, shop
@@ -19,10 +20,11 @@ def stream_hidden_jobs_per_feed(
     data_dir: str,
     output_dir: str | None = None,
     excluded_feed: int = HOSTED_FEED,
+    buckets: int = DEFAULT_BUCKETS,
 ) -> DataFrame:
     """Follow the visibility change log and keep each feed's count of hidden jobs."""
     folder = output_folder(spark, output_dir, "hidden-jobs-stream")
-    job = job_site.HiddenJobsPerFeed(spark, folder, excluded_feed)
+    job = job_site.HiddenJobsPerFeed(spark, folder, excluded_feed, buckets)
     return job.catch_up(stream_table(spark, data_dir, "visibility_updates"))
 
 

@@ -78,6 +78,8 @@ def test_a_later_refund_takes_revenue_back_for_good(spark, tmp_path):
         ledger.apply(load((1, "refunded")), items)
     ledger.apply(load((1, "completed")), items)
     assert_rows(ledger.result(), [(7, 2, 1, 60, "low_value")])
+    ledger.apply(load((2, "completed")), items.withColumn("amount", F.col("amount") - 10))
+    assert_rows(ledger.result(), [(7, 2, 1, 50, "low_value")])
 
 
 class TestSnapshotLanding:

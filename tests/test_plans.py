@@ -5,6 +5,8 @@ import re
 import pytest
 
 from marketlens.catalog import all_jobs
+from marketlens.plans.visibility.timeline import visibility_spells
+from marketlens.sources.tables import read_table
 from tests.support import plan_of
 
 
@@ -58,6 +60,13 @@ def test_row_by_row_jobs_do_not_shuffle(plan, name):
     assert "Exchange" not in plan(name)
 
 
+def test_spells_read_and_shuffle_the_log_once(spark, sample_dir):
+    history = visibility_spells(read_table(spark, sample_dir, "visibility_updates"))
+    history.collect()
+    executed = plan_of(history).partition("== Initial Plan ==")[0]
+    assert executed.count("Scan parquet") == 1
+
+
 def test_top_lists_are_trimmed_before_the_shuffle(plan):
     assert "TakeOrderedAndProject" in plan("cohort_title_engagement")
     assert re.search(r"row_number\(\), 10, Partial", plan("top_titles_per_degree"))

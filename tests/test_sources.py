@@ -15,7 +15,7 @@ from marketlens.sources import workspace
 from marketlens.sources.csv_exports import read_export
 from marketlens.sources.loads import split_days
 from marketlens.sources.schemas import SCHEMAS
-from marketlens.sources.stored import StoredTable, replace_table
+from marketlens.sources.stored import Buckets, StoredTable, replace_table
 from tests.support import assert_rows, frame
 
 SPARK_ERRORS = (Py4JJavaError, PySparkException)
@@ -101,6 +101,19 @@ class TestStoredTables:
         assert [Path(folder).name for folder in reader.superseded_folders()] == ["part=9", "part=2"]
         assert_rows(reader.read().select("part", "amount"), [(1, 1), (2, 3), (2, 4)])
 
+    def test_buckets_are_hidden_and_their_number_cannot_change(self, spark, tmp_path):
+        def merge(buckets: int, *rows: tuple) -> StoredTable:
+            stored = StoredTable(spark, str(tmp_path), COLUMNS, Buckets("part", buckets))
+            stored.merge(frame(spark, COLUMNS, rows), sum_by("part"))
+            return stored
+
+        merge(4, *((key, 1) for key in range(30)))
+        assert len(merge(4, (0, 1)).superseded_folders()) == 1
+        with pytest.raises(ValueError, match="bucket_of_4"):
+            merge(5, (0, 1))
+        expected = [(0, 2)] + [(key, 1) for key in range(1, 30)]
+        assert_rows(StoredTable(spark, str(tmp_path)).read(), expected)
+
     def test_a_summary_catches_up_with_missed_loads(self, spark, tmp_path):
         log = StoredTable(spark, f"{tmp_path}/log", COLUMNS, ["part"])
         totals = StoredTable(spark, f"{tmp_path}/totals", COLUMNS, ["part"])
