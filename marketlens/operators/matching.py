@@ -115,13 +115,12 @@ def find_phrases(rows: DataFrame, tokens: str, phrases: DataFrame) -> DataFrame:
     a phrase of that length starts with that token, so the work is linear in the length of a text.
     """
     dictionary = Dictionary(phrases.where(F.col("phrase") != ""))
-    openings = Dictionary(
-        dictionary.entries.select(
-            F.substring_index("phrase", " ", 1).alias("_first"),
-            F.array_size(pieces("phrase")).alias("_length"),
-        ).distinct()
+    shapes = dictionary.entries.select(
+        F.substring_index("phrase", " ", 1).alias("_first"),
+        F.array_size(pieces("phrase")).alias("_length"),
     )
-    longest = openings.entries.select(F.max("_length")).first()[0] or 1
+    openings = Dictionary(shapes.distinct(), expands=False)
+    longest = shapes.select(F.max("_length")).first()[0] or 1
     kept = [name for name in rows.columns if name != tokens]
     places = (
         rows.select(*kept, pieces(tokens).alias("_tokens"))

@@ -203,10 +203,11 @@ def _product(dice: _Dice) -> dict:
 
 def _order(dice: _Dice) -> dict:
     order = dice.key(150)
+    day = dice.day(dice.choice(["2024-01-31", "2024-03-31", "2024-10-22", "2025-04-22"]), 2)
     return {
         "order_id": dice.any(order),
         "customer_id": dice.mostly(order // 2, dice.key(70)),
-        "order_date": dice.date_text(dice.day("2024-01-01", 6, 30)),
+        "order_date": dice.date_text(day),
         "status": dice.mostly("completed", "refunded", "cancelled", "Completed", "completed ", ""),
     }
 

@@ -219,9 +219,11 @@ class TestRepeatPurchase:
         others = held_out.repeat_probability[~held_out.bought_again].to_numpy()
         assert (np.sign(buyers[:, None] - others).mean() + 1) / 2 >= 0.65
 
-    def test_histories(self, spark, sample_dir):
+    @pytest.mark.parametrize("folder", ["sample_dir", "odd_dir"])
+    def test_histories(self, spark, request, folder):
+        data_dir = request.getfixturevalue(folder)
         expected = exact(
-            sample_dir,
+            data_dir,
             """SELECT customer_id, count(DISTINCT order_id) FILTER (days < 0) AS past,
                       -max(days) FILTER (days < 0), bool_or(days BETWEEN 0 AND 181),
                       customer_id % 5 = 0
@@ -229,7 +231,7 @@ class TestRepeatPurchase:
                WHERE status = 'completed' AND order_id + customer_id + days IS NOT NULL
                GROUP BY customer_id HAVING past > 0""",
         )
-        customers = retail.repeat_purchase_model(spark, sample_dir)
+        customers = retail.repeat_purchase_model(spark, data_dir)
         assert_rows(customers.drop("repeat_probability"), expected)
 
     @pytest.mark.parametrize("buyers_from", [4, 99])
