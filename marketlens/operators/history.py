@@ -2,21 +2,25 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.dates import day_number
 from marketlens.operators.joins import skew_join
 
 
-def newest_rows(log: DataFrame, key: Sequence[str], time: str) -> DataFrame:
+def newest_rows(
+    log: DataFrame, key: Sequence[str], time: str, wanted: Column | None = None
+) -> DataFrame:
     """All rows that carry the greatest ``time`` of their non-null key; ties stay.
 
     These are the rows of rank 1. Joining on the key and its greatest time finds them without
-    sorting, and without sending all of a busy key's rows to one task.
+    sorting, and without sending all of a busy key's rows to one task. Rows that aren't ``wanted``
+    still displace older ones, but are dropped before the join.
     """
     newest = log.groupBy(*key).agg(F.max(time).alias(time))
-    return skew_join(log, newest, [*key, time], "left_semi").select(*log.columns)
+    rows = log if wanted is None else log.where(wanted)
+    return skew_join(rows, newest, [*key, time], "left_semi").select(*log.columns)
 
 
 def value_in_force(

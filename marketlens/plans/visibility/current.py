@@ -38,16 +38,17 @@ def latest_updates(updates: DataFrame, scope: VisibilityScope) -> DataFrame:
     return newest_rows(kept, ["job_id"], "epoch")
 
 
-def _causes(newest: DataFrame) -> DataFrame:
-    """The hiding rows among ``newest``, once per valid rule id that they name."""
-    named = newest.where(is_hidden()).select("job_id", "epoch", F.explode("rule_ids").alias("text"))
+def _causes(updates: DataFrame) -> DataFrame:
+    """Each job's newest rows that hide it, once per valid rule id that they name."""
+    hiding = newest_rows(updates, ["job_id"], "epoch", wanted=is_hidden())
+    named = hiding.select("job_id", "epoch", F.explode("rule_ids").alias("text"))
     return named.select("job_id", "epoch", parse_id("text").alias("rule_id")).dropna()
 
 
 def hidden_by_rules(updates: DataFrame, config: DataFrame, scope: VisibilityScope) -> DataFrame:
     """The jobs now hidden by at least one live non-risk rule, with those rules."""
     rule_ids = non_risk_rules(config, scope).select("rule_id").distinct()
-    causes = skew_join(_causes(latest_updates(updates, scope)), rule_ids, ["rule_id"], "left_semi")
+    causes = skew_join(_causes(updates_in_scope(updates, scope)), rule_ids, ["rule_id"])
     return causes.groupBy("job_id").agg(
         F.max("epoch").alias("hidden_epoch"),
         F.sort_array(F.collect_set("rule_id")).alias("hiding_rule_ids"),
@@ -56,8 +57,8 @@ def hidden_by_rules(updates: DataFrame, config: DataFrame, scope: VisibilityScop
 
 def rule_reach(updates: DataFrame, config: DataFrame, day: Period) -> DataFrame:
     """How many jobs each rule hides at the end of ``day``, and how many it alone hides."""
-    newest = newest_rows(updates.where(day.reaches_epoch(F.col("epoch"))), ["job_id"], "epoch")
-    causes = _causes(newest).select("job_id", "rule_id").distinct()
+    so_far = updates.where(day.reaches_epoch(F.col("epoch")))
+    causes = _causes(so_far).select("job_id", "rule_id").distinct()
     hidden = causes.groupBy("rule_id").agg(F.count("*").alias("hidden_jobs"))
     alone = (
         causes.groupBy("job_id")

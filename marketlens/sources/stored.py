@@ -85,9 +85,11 @@ class StoredTable:
             folders = [folder for folder in folders if _folder_value(folder) in partitions]
         return self._scan(folders)
 
-    def read_loads(self, loads: Collection[str]) -> DataFrame:
-        """The rows that the named loads wrote."""
-        return self._scan(self._folders_of(loads))
+    def split_at(self, load: str) -> tuple[DataFrame, DataFrame]:
+        """The current rows in two parts: those from other writes, and those that ``load`` wrote."""
+        own = self._folders_of(load)
+        current = self._current_folders(self._data_folders())
+        return self._scan([folder for folder in current if folder not in own]), self._scan(own)
 
     def loads(self) -> list[str]:
         """The names of the loads written so far, oldest first."""
@@ -95,7 +97,7 @@ class StoredTable:
 
     def partitions_of(self, load: str) -> set[str]:
         """The partitions that a load wrote to."""
-        return {_folder_value(folder) for folder in self._folders_of([load])}
+        return {_folder_value(folder) for folder in self._folders_of(load)}
 
     def superseded_folders(self) -> list[str]:
         """The folders that no new reader needs, for a retention job to clear."""
@@ -184,9 +186,9 @@ class StoredTable:
             partitions[dirname(folder)].append(folder)
         return {version: partitions[version.folder] or [version.folder] for version in versions}
 
-    def _folders_of(self, loads: Collection[str]) -> list[str]:
+    def _folders_of(self, load: str) -> list[str]:
         written = self._data_folders()
-        return [path for version in written if version.load in loads for path in written[version]]
+        return [path for version in written if version.load == load for path in written[version]]
 
     @staticmethod
     def _current_folders(written: dict[_Version, list[str]]) -> list[str]:

@@ -59,14 +59,15 @@ class OrderRevenue(StreamJob):
 
     def apply(self, batch: DataFrame, load: str) -> None:
         is_header = F.col("copies").isNotNull()
-        new_headers = batch.where(is_header).select(*self._headers.schema.names)
-        new_lines = batch.where(~is_header).select(*self._lines.schema.names)
-        self._headers.append(sum_by(*_HEADER)(new_headers), load)
-        self._lines.append(sum_by("order_id")(new_lines), load)
-
-        earlier_headers = self._headers.read_loads(set(self._headers.loads()) - {load})
-        additions = _paired(self._headers.read_loads([load]), self._lines.read()).unionByName(
-            _paired(earlier_headers, self._lines.read_loads([load]))
+        headers = batch.where(is_header).select(*self._headers.schema.names)
+        lines = batch.where(~is_header).select(*self._lines.schema.names)
+        self._headers.append(headers.transform(sum_by(*_HEADER)), load)
+        self._lines.append(lines.transform(sum_by("order_id")), load)
+
+        earlier_headers, new_headers = self._headers.split_at(load)
+        earlier_lines, new_lines = self._lines.split_at(load)
+        additions = _paired(new_headers, earlier_lines.union(new_lines)).union(
+            _paired(earlier_headers, new_lines)
         )
         self._days.merge(additions, sum_by("order_date", "status"), load)
 

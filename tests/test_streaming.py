@@ -9,8 +9,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from marketlens.catalog import all_jobs, sql_statements
+from marketlens.sources.stored import StoredTable
 from marketlens.sources.tables import stream_table
 from marketlens.streaming.job_site import HiddenJobsPerFeed
+from marketlens.streaming.jobs import stream_order_revenue
 from tests.support import arrow_table, assert_rows, assert_same_table, query, stop_before_write
 
 # Each job's streamed tables, and the number of table writes in one of its batches.
@@ -55,6 +57,22 @@ def test_resumes_without_losing_or_doubling_rows(spark, odd_dir, tmp_path, name)
     assert_same_table(run(), query(odd_dir, sql_statements()[name]))
 
 
+def test_order_logs_can_be_compacted_between_runs(spark, tmp_path):
+    def deliver(number: int, order: dict, item: dict):
+        for table, row in (("raw_orders", order), ("raw_order_items", item)):
+            folder = tmp_path / f"{table}.parquet"
+            folder.mkdir(exist_ok=True)
+            pq.write_table(arrow_table(table, [row], order_id=1), folder / f"{number}.parquet")
+        return stream_order_revenue(spark, str(tmp_path), f"{tmp_path}/output")
+
+    deliver(0, {"status": "completed"}, {"quantity": "1", "unit_price": "10"})
+    for name in ("order_headers", "order_lines"):
+        log = StoredTable(spark, f"{tmp_path}/output/{name}")
+        log.replace(log.read())
+    result = deliver(1, {"status": "refunded"}, {"quantity": "2", "unit_price": "1"})
+    assert_rows(result, [(None, "completed", 2, 3, 12, 12), (None, "refunded", 2, 3, 12, 0)])
+
+
 def test_a_running_job_follows_files_however_old_they_look(spark, tmp_path):
     source = tmp_path / "visibility_updates.parquet"
     source.mkdir()
