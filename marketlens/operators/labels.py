@@ -31,12 +31,20 @@ def totals_by_label(
     """
     sizes = labels.groupBy(item).agg(F.count("*").alias("_labels"))
     large = sizes.where(F.col("_labels") > many_labels)
-    measures = [F.count_distinct(group).alias("groups"), F.sum("amount").alias("amount")]
     if large.isEmpty():
-        return skew_join(lines, labels, [item], "left").groupBy(*by, "label").agg(*measures)
+        return _totals(skew_join(lines, labels, [item], "left"), [*by, "label"], group)
+    stored = materialize(lines.select(*by, group, item, "amount"), "lines")
+    return _totals_with_leads(stored, labels, Dictionary(large, expands=False), group, item, by)
 
-    lines = materialize(lines.select(*by, group, item, "amount"), "lines")
-    wide = Dictionary(large, expands=False)
+
+def _totals(lines: DataFrame, keys: Sequence[str], group: str) -> DataFrame:
+    measures = F.count_distinct(group).alias("groups"), F.sum("amount").alias("amount")
+    return lines.groupBy(*keys).agg(*measures)
+
+
+def _totals_with_leads(
+    lines: DataFrame, labels: DataFrame, wide: Dictionary, group: str, item: str, by: Sequence[str]
+) -> DataFrame:
     leads = (
         wide.join_to(lines, [item])
         .groupBy(*by, group)
@@ -45,17 +53,16 @@ def totals_by_label(
     led = skew_join(lines, leads, [*by, group], "left")
     is_lead = (F.col(item) == F.col("_lead")).eqNullSafe(True)
     wide_labels = wide.join_to(labels, [item], "left_semi")
-    of_leads = skew_join(wide_labels, led.where(is_lead).groupBy(*by, item).agg(*measures), [item])
+    of_leads = skew_join(wide_labels, _totals(led.where(is_lead), [*by, item], group), [item])
 
     # Inside a struct, a null label equals a null label.
     comparable = F.struct("label").alias("_label")
     lead_labels = wide_labels.select(F.col(item).alias("_lead"), comparable, F.lit(1).alias("_led"))
     others = skew_join(led.where(~is_lead), labels, [item], "left", keys_from=lines)
-    of_others = (
+    uncounted = (
         Dictionary(lead_labels, expands=False)
         .join_to(others.select("*", comparable), ["_lead", "_label"], "left")
         .withColumn(group, F.when(F.col("_led").isNull(), F.col(group)))
-        .groupBy(*by, "label")
-        .agg(*measures)
     )
+    of_others = _totals(uncounted, [*by, "label"], group)
     return of_others.unionByName(of_leads.drop(item)).transform(sum_by(*by, "label"))

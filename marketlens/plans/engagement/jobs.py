@@ -6,7 +6,15 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.plans.engagement import affinity, click_model, clicks, monthly, reach, recommender
+from marketlens.plans.engagement import (
+    affinity,
+    click_model,
+    clicks,
+    forecasting,
+    monthly,
+    reach,
+    recommender,
+)
 from marketlens.plans.engagement.cohort import ATTORNEYS, CohortCriteria, select_cohort
 from marketlens.plans.site import REPORT_DAY
 from marketlens.sources.tables import read_table
@@ -125,4 +133,4 @@ def engagement_forecast(
     spark: SparkSession, data_dir: str, first_month: date = date(2025, 2, 1), months: int = 3
 ) -> DataFrame:
     """Forecast engaged job seekers for every sector and country."""
-    return monthly.forecast(_monthly(spark, data_dir), first_month, months)
+    return forecasting.forecast(_monthly(spark, data_dir), first_month, months)

@@ -59,8 +59,8 @@ class StoredTable:
     """The complete writes below one folder.
 
     Reading needs only the path, and a ``schema`` if the table may have no rows. ``partition_by``
-    gives ``Buckets``, or columns of which the first holds dates or whole numbers. Partitions are
-    named by those values as text.
+    gives ``Buckets``, or columns of which the first holds dates, whole numbers or plain words.
+    Partitions are named by those values as text.
     """
 
     def __init__(

@@ -13,10 +13,11 @@ from marketlens.plans.retail import staging
 from marketlens.plans.retail.staging import COMPLETED, STATUSES, has_status
 from marketlens.sources.schemas import SCHEMAS
 from marketlens.sources.stored import StoredTable
-from marketlens.sources.workspace import materialize, temporary_copy
+from marketlens.sources.workspace import materialize
 from marketlens.streaming.base import StreamJob
 
 _HEADER = ("order_id", "order_date", "status")
+_ACCEPTED, _QUARANTINED = "accepted", "quarantined"
 
 
 class OrderRevenue(StreamJob):
@@ -89,16 +90,19 @@ def _paired(headers: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 class OrderValidation(StreamJob):
-    """Arriving orders, passed on unchanged or quarantined with their problems."""
+    """Arriving orders, passed on unchanged or quarantined with their problems.
+
+    The two outputs are the folders ``outcome=accepted`` and ``outcome=quarantined`` of one write.
+    Written apart, they could lose an order whose customer appears between a stop and the replay.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, customers: DataFrame) -> None:
         super().__init__(spark, folder)
         known = customers.select("customer_id", F.lit(True).alias("is_known")).distinct()
         self._customers = materialize(known, "customer-ids")
-        order = SCHEMAS["raw_orders"]
-        with_problems = StructType([*order, *StructType.fromDDL("problems array<string>")])
-        self.accepted = StoredTable(spark, f"{folder}/accepted_orders", order)
-        self.quarantined = StoredTable(spark, f"{folder}/quarantined_orders", with_problems)
+        added = StructType.fromDDL("problems array<string>, outcome string")
+        schema = StructType([*SCHEMAS["raw_orders"], *added])
+        self._orders = StoredTable(spark, f"{folder}/validated_orders", schema, ["outcome"])
 
     def prepare(self, raw_orders: DataFrame) -> DataFrame:
         return raw_orders
@@ -113,13 +117,18 @@ class OrderValidation(StreamJob):
         }
         checked = skew_join(batch, self._customers, ["customer_id"], "left")
         checked = checked.withColumn("problems", names_that_apply(problems))
-        with temporary_copy(self.spark, checked, "checked-orders") as orders:
-            is_sound = F.array_size("problems") == 0
-            self.accepted.append(orders.where(is_sound), load)
-            self.quarantined.append(orders.where(~is_sound), load)
+        outcome = F.when(F.array_size("problems") == 0, _ACCEPTED).otherwise(_QUARANTINED)
+        self._orders.append(checked.withColumn("outcome", outcome), load)
+
+    def accepted_rows(self) -> DataFrame:
+        """The orders that passed, as they arrived."""
+        return self._orders.read().where(F.col("outcome") == _ACCEPTED).drop("problems", "outcome")
+
+    def quarantined_rows(self) -> DataFrame:
+        """The other orders, with their ``problems``."""
+        return self._orders.read().where(F.col("outcome") == _QUARANTINED).drop("outcome")
 
     def result(self) -> DataFrame:
         """Both outputs together, with ``accepted`` telling them apart."""
-        sound = self.accepted.read().withColumn("problems", F.array().cast("array<string>"))
-        orders = sound.unionByName(self.quarantined.read())
-        return orders.withColumn("accepted", F.array_size("problems") == 0)
+        orders = self._orders.read()
+        return orders.withColumn("accepted", F.col("outcome") == _ACCEPTED).drop("outcome")

@@ -1,5 +1,6 @@
 """Tables kept load by load: any split, any order, repeated loads and stops give one result."""
 
+import re
 from datetime import date
 
 import pytest
@@ -16,7 +17,15 @@ from marketlens.plans.visibility.state_table import VisibilityState
 from marketlens.sources.loads import LoadDays, split_days
 from marketlens.sources.tables import read_table
 from tests.odd_tables import epoch_of
-from tests.support import Stopped, assert_rows, assert_same_table, query, stop_before_write, table
+from tests.support import (
+    Stopped,
+    assert_rows,
+    assert_same_table,
+    plan_of,
+    query,
+    stop_before_write,
+    table,
+)
 
 
 class TestRevenuePerJob:
@@ -106,6 +115,7 @@ class TestSnapshotLanding:
         assert_rows(landing.daily_counts(), days)
         first_day = landing.good_rows(Period.of_days(date(2024, 1, 1)))
         assert_rows(first_day.select("snapshot_hour"), [(" 2024-01-01 09:00:00",)])
+        assert re.search("PartitionFilters: .*snapshot_day.*2024-01-01", plan_of(first_day))
 
     def test_refuses_other_columns_or_types(self, spark, tmp_path):
         retyped = self.snapshots(spark).withColumn("age_days", F.lit("0"))

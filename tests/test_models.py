@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from marketlens.plans.engagement import click_model, monthly, recommender
+from marketlens.plans.engagement import click_model, forecasting, recommender
 from marketlens.plans.engagement import jobs as engagement
 from marketlens.plans.retail import customer_models
 from marketlens.plans.retail import jobs as retail
@@ -169,7 +169,7 @@ class TestForecast:
             for n in range(28)
         ]
         series = table(spark, "occupation_monthly", rows, top_label="Office", country="NL")
-        months = monthly.forecast(series, date(2025, 2, 1)).orderBy("month_start").collect()
+        months = forecasting.forecast(series, date(2025, 2, 1)).orderBy("month_start").collect()
         expected = [engaged(n) for n in (25, 26, 27)]
         assert [row.forecast_engaged for row in months] == pytest.approx(expected, rel=0.01)
 

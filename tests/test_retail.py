@@ -13,7 +13,7 @@ from marketlens.plans.retail.staging import stage_all
 from marketlens.plans.retail.warehouse import intermediate_models, mart_models
 from marketlens.sources.schemas import SCHEMAS, without_lists
 from marketlens.sources.stored import StoredTable
-from tests.support import assert_rows, table, tuples
+from tests.support import assert_rows, table, tuples, write_tables
 
 EXPORTS = {
     "raw_customers": [
@@ -152,6 +152,20 @@ def test_both_marts_agree_on_a_clean_shop(spark):
     )
 
 
+def test_untypable_rows_are_stored_whole_under_each_failing_column(spark, tmp_path):
+    rows = [
+        {"product_id": 1, "launch_date": "soon", "is_active": "", "tags": ["a_b"]},
+        {"product_id": 2, "launch_date": None, "is_active": "no"},
+    ]
+    data = write_tables(tmp_path / "data", {"raw_products": rows})
+    jobs.retail_cast_rejects(spark, data, str(tmp_path))
+    whole = (1, None, None, "soon", "", None, ["a_b"])
+    assert_rows(
+        StoredTable(spark, f"{tmp_path}/rejects/raw_products").read(),
+        [(*whole, "launch_date", "soon"), (*whole, "is_active", "")],
+    )
+
+
 def test_tiers_must_be_ordered():
     with pytest.raises(ValueError, match="mid <= high"):
         ValueTiers(high=10, mid=20)

@@ -3,6 +3,7 @@
 import os
 import shutil
 import time
+from datetime import date
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,9 +12,18 @@ from pyspark.errors import StreamingQueryException
 from marketlens.catalog import all_jobs, sql_statements
 from marketlens.sources.stored import StoredTable
 from marketlens.sources.tables import stream_table
-from marketlens.streaming.job_site import HiddenJobsPerFeed
+from marketlens.streaming.job_site import DailyRevenue, HiddenJobsPerFeed
 from marketlens.streaming.jobs import stream_order_revenue
-from tests.support import arrow_table, assert_rows, assert_same_table, query, stop_before_write
+from marketlens.streaming.shop import OrderValidation
+from tests.support import (
+    arrow_table,
+    assert_rows,
+    assert_same_table,
+    frame,
+    query,
+    stop_before_write,
+    write_tables,
+)
 
 # Each job's streamed tables, and the number of table writes in one of its batches.
 STREAMS = {
@@ -23,7 +33,7 @@ STREAMS = {
     "stream_attach_rate": (["job_snapshots"], 2),
     "stream_title_tagging": (["job_snapshots"], 1),
     "stream_order_revenue": (["raw_orders", "raw_order_items"], 3),
-    "stream_order_validation": (["raw_orders"], 2),
+    "stream_order_validation": (["raw_orders"], 1),
 }
 
 
@@ -73,6 +83,32 @@ def test_order_logs_can_be_compacted_between_runs(spark, tmp_path):
     assert_rows(result, [(None, "completed", 2, 3, 12, 12), (None, "refunded", 2, 3, 12, 0)])
 
 
+def test_a_charge_counts_once_across_batches_that_follow_at_once(spark, tmp_path):
+    source = tmp_path / "job_revenue_daily.parquet"
+    source.mkdir()
+    alike = {"revenue_day": "2024-01-01", "country": "US", "occupations": ["a", "a", None]}
+    for number in range(4):
+        rows = 2 * [{"revenue_cents": 10**n} for n in range(number + 1)]
+        arrival = date(2024 + number, 1, 2)
+        charges = arrow_table("job_revenue_daily", rows, load_date=arrival, **alike)
+        pq.write_table(charges, source / f"{number}.parquet")
+    stream = stream_table(spark, str(tmp_path), "job_revenue_daily", files_per_batch=1)
+    result = DailyRevenue(spark, f"{tmp_path}/output").catch_up(stream)
+    assert len(StoredTable(spark, f"{tmp_path}/output/daily_revenue").loads()) == 4
+    assert_rows(result, [(date(2024, 1, 1), "a", "US", 4, 1_111)])
+
+
+def test_each_order_goes_to_one_output(spark, tmp_path):
+    sound = {"order_id": 1, "customer_id": 7, "order_date": " 2024-01-01"}
+    faulty = {"customer_id": 8, "order_date": "soon", "status": "Completed"}
+    data = write_tables(tmp_path / "data", {"raw_orders": [sound, sound, faulty]})
+    job = OrderValidation(spark, str(tmp_path), frame(spark, "customer_id bigint", [(7,), (7,)]))
+    job.catch_up(stream_table(spark, data, "raw_orders"))
+    problems = ["null_order_id", "unknown_customer", "bad_date", "bad_status"]
+    assert_rows(job.accepted_rows(), 2 * [(1, 7, " 2024-01-01", None)])
+    assert_rows(job.quarantined_rows(), [(None, 8, "soon", "Completed", problems)])
+
+
 def test_a_running_job_follows_files_however_old_they_look(spark, tmp_path):
     source = tmp_path / "visibility_updates.parquet"
     source.mkdir()
