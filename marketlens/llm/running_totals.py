@@ -1,0 +1,31 @@
+"""Running totals in a global order, without sending all rows through one task."""
+
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+
+def with_running_totals(
+    rows: DataFrame, values: Mapping[str, Column], band: Column, order: Column
+) -> DataFrame:
+    """Add each value's sum up to and including the row, and its grand total as ``total_<name>``.
+
+    Rows are taken by ascending ``band``, which is never null, and by ``order`` within a band. Only
+    one row per band passes through a single task. ``rows`` is read twice, so pass a stored table.
+    """
+    banded = rows.withColumn("band", band)
+    sums = banded.groupBy("band").agg(*(F.sum(value).alias(name) for name, value in values.items()))
+    bands = Window.orderBy("band")
+    all_bands = bands.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    offsets = sums.select(
+        "band",
+        *((F.sum(name).over(bands) - F.col(name)).alias(f"before_{name}") for name in values),
+        *(F.sum(name).over(all_bands).alias(f"total_{name}") for name in values),
+    )
+    within = Window.partitionBy("band").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    running = {
+        name: F.col(f"before_{name}") + F.sum(value).over(within) for name, value in values.items()
+    }
+    helpers = ["band", *(f"before_{name}" for name in values)]
+    return banded.join(offsets, "band").withColumns(running).drop(*helpers)
