@@ -22,13 +22,22 @@ def connected_components(memberships: DataFrame, node: str, attribute: str) -> D
     shared = members.where(F.col(attribute).isNotNull())
     smallest = shared.groupBy(attribute).agg(F.min(node).alias("low"), F.max(node).alias("high"))
     hubs = smallest.where(F.col("low") < F.col("high")).drop("high")
-    links = skew_join(shared, hubs, [attribute]).select(F.col(node).alias("high"), "low")
+    roots = component_roots(skew_join(shared, hubs, [attribute]).select(node, "low"), node)
+    labelled = members.select(node).distinct().join(roots, node, "left")
+    return labelled.select(node, F.coalesce("component", node).alias("component"))
+
+
+def component_roots(pairs: DataFrame, node: str) -> DataFrame:
+    """Given linked nodes in two columns, the smallest node that each reaches, as ``component``.
+
+    The smallest node of a component gets no row, and a pair with a null links nothing.
+    """
+    ends = pairs.columns
+    links = pairs.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
     links = materialize(links.where(F.col("high") != F.col("low")).distinct(), "links")
     while not _is_settled(links):
         links = materialize(_small_star(_large_star(links), before=links), "links")
-    roots = links.select(F.col("high").alias(node), "low")
-    labelled = members.select(node).distinct().join(roots, node, "left")
-    return labelled.select(node, F.coalesce("low", node).alias("component"))
+    return links.select(F.col("high").alias(node), F.col("low").alias("component"))
 
 
 def _lowest_neighbours(links: DataFrame) -> DataFrame:
