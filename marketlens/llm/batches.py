@@ -59,3 +59,8 @@ def binaries(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """The inverse of ``flat_bytes``. Offsets count items of ``data``, whatever their size."""
     buffers = [None, pa.py_buffer(offsets.astype(np.int64) * data.itemsize), pa.py_buffer(data)]
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).cast(pa.binary())
+
+
+def flags(column: pa.Array) -> np.ndarray:
+    """A column of non-null booleans as an array."""
+    return column.to_numpy(zero_copy_only=False)

@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SPACE = r"[\x20\x09-\x0D]"
+WIDE_HASH = ["hash_high", "hash_low"]
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -71,3 +71,22 @@ def unkeyed(rows: DataFrame, results: dict[str, Column]) -> DataFrame:
     for name, value in results.items():
         document = document.withField(name, value)
     return rows.select(document.alias("document")).select("document.*")
+
+
+def wrapped(docs: DataFrame, *needed: str) -> DataFrame:
+    """The id, the text and the ``needed`` columns, with the whole ``row`` kept safe in a struct."""
+    return docs.select("doc_id", "text", *needed, F.struct("*").alias("row"))
+
+
+def unwrapped(rows: DataFrame) -> DataFrame:
+    """The ``wrapped`` rows with their own columns again, and with ``text`` as it is now."""
+    row = F.col("row").withField("text", F.col("text"))
+    columns = rows.schema["row"].dataType
+    if "n_chars" in columns.names:
+        row = row.withField("n_chars", F.length("text").cast(columns["n_chars"].dataType))
+    return rows.select(row.alias("row")).select("row.*")
+
+
+def wide_hash(value: Column | str) -> list[Column]:
+    """The two ``WIDE_HASH`` columns: 128 bits, so that no two values of a corpus share them."""
+    return [F.xxhash64(F.lit(seed), value).alias(name) for seed, name in enumerate(WIDE_HASH)]

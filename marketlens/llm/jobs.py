@@ -3,6 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlens.llm.embedding_dedup import CosineSearch, near_duplicate_vectors
+from marketlens.llm.html_extraction import BlockLabeller, Training, extract_main_text
+from marketlens.llm.jaccard_join import Similarity, similar_components
+from marketlens.llm.line_dedup import LineMatching, deduplicate_lines
 from marketlens.llm.mixing import Mix, plan_mix
 from marketlens.llm.packing import Packing, pack_documents
 from marketlens.llm.quality_rules import STATISTICS, QualityLimits, apply_quality_rules
@@ -33,6 +37,19 @@ def token_files(
     )
 
 
+def main_texts(spark: SparkSession, data_dir: str, training: Training = Training()) -> DataFrame:
+    """Train a block labeller on a sample of the pages, and extract every page's main text."""
+    pages = read_corpus_table(spark, data_dir, "pages")
+    return extract_main_text(pages, BlockLabeller.from_pages(pages, training))
+
+
+def embedding_duplicates(
+    spark: SparkSession, data_dir: str, search: CosineSearch = CosineSearch()
+) -> DataFrame:
+    """Group the embeddings that point in nearly the same direction, and keep one of each group."""
+    return near_duplicate_vectors(read_corpus_table(spark, data_dir, "embeddings"), search)
+
+
 def secret_spans(
     spark: SparkSession, data_dir: str, ownership: Ownership = Ownership()
 ) -> DataFrame:
@@ -53,6 +70,13 @@ def packed_pieces(
     return pieces.select("doc_id", "start", "length", digest, "doc_tokens", "sequence_id", "offset")
 
 
+def deduplicated_lines(
+    spark: SparkSession, data_dir: str, matching: LineMatching = LineMatching()
+) -> DataFrame:
+    """Return each text without the lines that repeat or nearly repeat an earlier one."""
+    return deduplicate_lines(read_corpus_table(spark, data_dir).select("doc_id", "text"), matching)
+
+
 def quality_verdicts(
     spark: SparkSession, data_dir: str, limits: QualityLimits = QualityLimits()
 ) -> DataFrame:
@@ -74,3 +98,10 @@ def token_length_histogram(
     """Count documents by encoded length, with the tokens that each context limit would keep."""
     vocabulary = vocabulary or vocabulary_path(STORAGE_VOCABULARY)
     return length_histogram(read_corpus_table(spark, data_dir), vocabulary)
+
+
+def similar_documents(
+    spark: SparkSession, data_dir: str, similarity: Similarity = Similarity(4, 0.85)
+) -> DataFrame:
+    """Label each document with the smallest id that a chain of similar documents leads to."""
+    return similar_components(read_corpus_table(spark, data_dir), similarity)
