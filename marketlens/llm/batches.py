@@ -64,3 +64,8 @@ def binaries(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
 def flags(column: pa.Array) -> np.ndarray:
     """A column of non-null booleans as an array."""
     return column.to_numpy(zero_copy_only=False)
+
+
+def distinct_values(coded: pa.DictionaryArray) -> list[bytes]:
+    """The dictionary of encoded binaries, converted many times faster than by ``to_pylist``."""
+    return coded.dictionary.to_numpy(zero_copy_only=False).tolist()

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.llm import bilstm
-from marketlens.llm.batches import Batches, offsets_of, slices
+from marketlens.llm.batches import Batches, distinct_values, offsets_of, slices
 from marketlens.llm.columns import whole_text
 from marketlens.llm.html_blocks import MEASURES, PATH_BITS, Block, page_blocks
 from marketlens.llm.page_labels import LabelledPage, RandomLayout, self_labelled
@@ -47,7 +47,7 @@ def block_vectors(blocks: Sequence[Block]) -> np.ndarray:
 
     words = pc.split_pattern(pc.ascii_lower(pa.array([block.text for block in blocks])), " ")
     coded = words.flatten().cast(pa.binary()).dictionary_encode()
-    buckets = np.fromiter(map(crc32, coded.dictionary.to_pylist()), np.int64) % _WORD_BUCKETS
+    buckets = np.fromiter(map(crc32, distinct_values(coded)), np.int64) % _WORD_BUCKETS
     rows = pc.list_parent_indices(words).to_numpy()
     cells = rows * _WORD_BUCKETS + buckets[coded.indices.to_numpy()]
     counts = np.bincount(cells, minlength=len(blocks) * _WORD_BUCKETS).reshape(len(blocks), -1)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from marketlens.llm.batches import Batches, offsets_of, run_starts, slices
+from marketlens.llm.batches import Batches, distinct_values, offsets_of, run_starts, slices
 from marketlens.sources.workspace import temporary_copy
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -28,7 +28,7 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     is_word = pc.binary_length(words).to_numpy() > 0
     owners = pc.list_parent_indices(split).to_numpy()[is_word]
     coded = words.dictionary_encode()
-    known = np.fromiter(map(xxh3_64_intdigest, coded.dictionary.to_pylist()), np.uint64)
+    known = np.fromiter(map(xxh3_64_intdigest, distinct_values(coded)), np.uint64)
 
     # Zeros after each text complete the one shingle of a short text.
     padding = width - 1
