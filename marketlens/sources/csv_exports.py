@@ -1,36 +1,91 @@
 """Headed, comma-separated UTF-8 exports with doubled inner quotes."""
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+from collections import defaultdict
+from functools import reduce
+from urllib.parse import unquote
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+_BYTE_ORDER_MARK_BYTES = 3
+
 
-def _record_separator(spark: SparkSession, path: str) -> str:
-    """The line break that ends the header.
+def _file_forms(spark: SparkSession, path: str, header: str) -> DataFrame:
+    """For each ``file``, whether it ``has_header``, and the ``separators`` that end its records.
+
+    A line ends a record if an even number of quotes precedes its end. Only these facts about each
+    line are shuffled, not the line.
+    """
+    line = F.col("value")
+    lines = spark.read.text(path, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_size").alias("size"),
+        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"),
+        (F.octet_length(line) + 1).alias("bytes"),
+        (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))).alias("quotes"),
+        F.when(line.endswith("\r"), "\r\n").otherwise("\n").alias("separator"),
+        line.rlike(header).alias("is_header"),
+    )
+    so_far = Window.partitionBy("file").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
+    # The last line may lack its line feed. The reader drops a byte order mark without counting it.
+    bytes_left = F.col("size") - F.sum("bytes").over(so_far)
+    is_cut_short = bytes_left.isin(-1, _BYTE_ORDER_MARK_BYTES - 1)
+    ends_record = (F.sum("quotes").over(so_far) % 2 == 0) & ~is_cut_short
+    return (
+        lines.withColumn("separator", F.when(ends_record, F.col("separator")))
+        .groupBy("file")
+        .agg(
+            F.min_by("is_header", "place").alias("has_header"),
+            F.collect_set("separator").alias("separators"),
+        )
+    )
+
+
+def _files_by_separator(spark: SparkSession, path: str, schema: StructType) -> dict[str, list[str]]:
+    """Check every file on the executors, and group the files by the line break they use.
 
     Left to detect it, the CSV reader would also rewrite line breaks inside quoted values.
     """
-    header = spark.read.text(path, lineSep="\n").first()
-    if header is None:
+    header = ",".join(f'(?:{name}|"{name}")' for name in map(re.escape, schema.names))
+    groups = defaultdict(list)
+    for form in _file_forms(spark, path, rf"\A{header}\r?\z").collect():
+        file = unquote(form.file)
+        if not form.has_header:
+            raise ValueError(f"The header of {file} is not {','.join(schema.names)}")
+        if len(form.separators) > 1:
+            raise ValueError(f"The records of {file} end in a mix of LF and CRLF")
+        separator = form.separators[0] if form.separators else "\n"
+        groups[separator].append(re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", file))
+    if not groups:
         raise ValueError(f"The export {path} has no header line")
-    return "\r\n" if header.value.endswith("\r") else "\n"
+    return groups
 
 
 def read_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a CSV file, or a folder of them, without altering any value.
 
-    An empty field is null. A wrong header, a record with the wrong number of fields or an id that
-    isn't a number fails the action that reads it. Values may hold line breaks, so one task reads
-    each file: deliver a large export as many files. Spark's parser can drop NUL characters.
+    Each file may end its records with LF or with CRLF. A file that mixes them, or whose header
+    isn't exactly the declared columns, is refused at once. A record with the wrong number of fields
+    or an id that isn't a number fails the action that reads it. An empty field is null.
+
+    Values may hold line breaks, so one task reads each file: deliver a large export as many files.
+    Spark's parser can drop NUL characters.
     """
-    return spark.read.csv(
-        path,
-        schema=schema,
-        header=True,
-        enforceSchema=False,
-        mode="FAILFAST",
-        multiLine=True,
-        lineSep=_record_separator(spark, path),
-        encoding="UTF-8",
-        escape='"',
-        unescapedQuoteHandling="RAISE_ERROR",
+    groups = _files_by_separator(spark, path, schema)
+    parts = (
+        spark.read.csv(
+            files if len(groups) > 1 else path,
+            schema=schema,
+            header=True,
+            mode="FAILFAST",
+            multiLine=True,
+            lineSep=separator,
+            encoding="UTF-8",
+            escape='"',
+            unescapedQuoteHandling="RAISE_ERROR",
+        )
+        for separator, files in groups.items()
     )
+    return reduce(lambda some, more: some.union(more), parts)
