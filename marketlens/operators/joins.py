@@ -35,7 +35,7 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _input_bytes(rows: DataFrame) -> int:
+def input_bytes(rows: DataFrame) -> int:
     """The size of the tables that ``rows`` reads, known without running a job."""
     tables = rows._jdf.queryExecution().analyzed().collectLeaves()
     return sum(int(tables.apply(i).stats().sizeInBytes()) for i in range(tables.size()))
@@ -53,7 +53,7 @@ def hot_keys(rows: DataFrame, on: Sequence[str]) -> list[int]:
     They come from a sample of the key columns, which only decides where rows are sent and never
     which rows are joined. An input too small to overload one task isn't sampled.
     """
-    if rows.isStreaming or (size := _input_bytes(rows)) <= _setting(rows, SALTING_SETTING):
+    if rows.isStreaming or (size := input_bytes(rows)) <= _setting(rows, SALTING_SETTING):
         return []
     # Spark reports the largest 64-bit number for a table whose size it doesn't know.
     fraction = min(1.0, _SAMPLE_BYTES / size) if size < 2**63 - 1 else 1.0
@@ -108,7 +108,7 @@ def skew_join(
 def _measures_small(stored: DataFrame) -> bool:
     limit = _setting(stored, BROADCAST_SETTING)
     as_text = total(F.octet_length(F.to_json(F.struct("*"))))
-    return _input_bytes(stored) <= limit and stored.select(as_text).first()[0] <= limit
+    return input_bytes(stored) <= limit and stored.select(as_text).first()[0] <= limit
 
 
 class Dictionary:

@@ -18,7 +18,6 @@ from marketlens.plans.retail import (
 from marketlens.plans.retail.marts import ValueTiers
 from marketlens.plans.retail.value_ledger import CustomerValueLedger
 from marketlens.sources.loads import split_days
-from marketlens.sources.stored import DEFAULT_BUCKETS
 from marketlens.sources.tables import publish_view, read_table
 from marketlens.sources.workspace import materialize, output_folder
 
@@ -203,11 +202,10 @@ def customer_value_merge(
     output_dir: str | None = None,
     loads: int = 3,
     tiers: ValueTiers = ValueTiers(),
-    buckets: int = DEFAULT_BUCKETS,
 ) -> DataFrame:
     """Merge the orders into the stored customer value in successive loads, undated ones last."""
     folder = output_folder(spark, output_dir, "customer-value")
-    ledger = CustomerValueLedger(spark, folder, tiers, buckets)
+    ledger = CustomerValueLedger(spark, folder, tiers)
     totals = materialize(marts.item_totals(_items(spark, data_dir)), "item-totals")
     load_day = F.coalesce("order_date", F.lit(date.max))
     orders = _orders(spark, data_dir).withColumn("load_day", load_day)

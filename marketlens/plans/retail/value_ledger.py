@@ -3,42 +3,38 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.functions.numbers import MONEY, money_total
+from marketlens.functions.numbers import MONEY, money_total, or_zero
 from marketlens.operators.joins import skew_join
 from marketlens.plans.retail.marts import ValueTiers, customer_value
 from marketlens.plans.retail.staging import CANCELLED, COMPLETED, REFUNDED
-from marketlens.sources.stored import DEFAULT_BUCKETS, Buckets, StoredTable
+from marketlens.sources.keyed import KeyedTable
 
 
 class CustomerValueLedger:
     """A stored table of customer value, and the per-order facts that let it take revenue back.
 
     An order stands once it was seen completed, until it is seen refunded or cancelled. Those two
-    facts only ever turn true, so loads can be repeated and come in any order. Both tables are
-    spread over ``buckets`` folders by customer, and a load rewrites only those it touches.
+    facts only ever turn true, so loads can be repeated and come in any order. A load writes its
+    own orders and their customers, however many others are stored.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        tiers: ValueTiers = ValueTiers(),
-        buckets: int = DEFAULT_BUCKETS,
-    ) -> None:
+    def __init__(self, spark: SparkSession, folder: str, tiers: ValueTiers = ValueTiers()) -> None:
         self._tiers = tiers
-        self._orders = StoredTable(
+        self._orders = KeyedTable(
             spark,
             f"{folder}/customer_orders",
             "customer_id bigint, order_id bigint, was_completed boolean, was_revoked boolean, "
             f"amount {MONEY}, load_number int",
-            Buckets("customer_id", buckets),
+            ["customer_id", "order_id"],
+            _one_row_per_order,
         )
-        self._customers = StoredTable(
+        self._customers = KeyedTable(
             spark,
             f"{folder}/customer_value",
             "customer_id bigint, total_orders bigint, standing_orders bigint, "
-            f"lifetime_revenue {MONEY}, customer_segment string",
-            Buckets("customer_id", buckets),
+            f"lifetime_revenue {MONEY}, customer_segment string, load_number int",
+            ["customer_id"],
+            _latest_of_each_customer,
         )
 
     def apply(self, orders: DataFrame, totals: DataFrame) -> None:
@@ -48,20 +44,22 @@ class CustomerValueLedger:
         """
         known = orders.dropna(subset=["order_id", "customer_id"])
         status = F.coalesce("status", F.lit(""))
+        customers = known.select("customer_id").distinct()
+        last_load = self._orders.read(customers).select(or_zero(F.max("load_number"))).first()[0]
         facts = skew_join(known, totals, ["order_id"], "left").select(
             "customer_id",
             "order_id",
             (status == COMPLETED).alias("was_completed"),
             status.isin(REFUNDED, CANCELLED).alias("was_revoked"),
             F.col("amount").cast(MONEY),
-            F.lit(len(self._orders.loads())).alias("load_number"),
+            F.lit(last_load + 1).alias("load_number"),
         )
-        self._orders.merge(facts, _one_row_per_order)
-        self._customers.follow(self._orders, self._summarize)
+        self._orders.upsert(facts)
+        self._customers.upsert(self._summarize(self._orders.read(customers)))
 
     def result(self) -> DataFrame:
         """The stored value and tier of every customer with an order."""
-        return self._customers.read()
+        return self._customers.read().drop("load_number")
 
     def _summarize(self, orders: DataFrame) -> DataFrame:
         stands = F.col("was_completed") & ~F.col("was_revoked")
@@ -69,6 +67,7 @@ class CustomerValueLedger:
             F.count("*").alias("total_orders"),
             F.count_if(stands).alias("standing_orders"),
             money_total(F.when(stands, F.col("amount"))).alias("lifetime_revenue"),
+            F.max("load_number").alias("load_number"),
         )
         return customer_value(totals, self._tiers)
 
@@ -78,3 +77,8 @@ def _one_row_per_order(facts: DataFrame) -> DataFrame:
         *(F.max(fact).alias(fact) for fact in ("was_completed", "was_revoked", "load_number")),
         F.max_by("amount", "load_number").alias("amount"),
     )
+
+
+def _latest_of_each_customer(values: DataFrame) -> DataFrame:
+    latest = F.max_by(F.struct("*"), "load_number").alias("latest")
+    return values.groupBy("customer_id").agg(latest).select("latest.*")

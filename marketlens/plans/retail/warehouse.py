@@ -80,26 +80,31 @@ def store(relations: Relations, folder: str) -> Relations:
     return {name: write.result() for name, write in writes.items()}
 
 
+def publish_tables(relations: Relations, folder: str) -> Relations:
+    """``store`` the relations, and let the session's SQL query each stored table by its name."""
+    return {name: publish_view(rows, name) for name, rows in store(relations, folder).items()}
+
+
 def load_csv_exports(spark: SparkSession, export_dir: str, folder: str) -> Relations:
     """Replace the four stored raw tables with the contents of the CSV exports."""
-    return store(read_csv_exports(spark, export_dir), folder)
+    return publish_tables(read_csv_exports(spark, export_dir), folder)
 
 
 def store_and_test(mart: DataFrame, name: str, folder: str) -> DataFrame:
     """Store one mart, and beside it the outcome of its own data tests."""
-    stored = store({name: mart}, folder)
+    stored = publish_tables({name: mart}, folder)
     data_tests.run_and_record(stored, f"{folder}/{name}_tests")
     return stored[name]
 
 
 def build(exports: Relations, folder: str, tiers: ValueTiers = ValueTiers()) -> Warehouse:
     """Load, model and test the shop's exports. Each layer reads what the one before published."""
-    raw = store(exports, folder)
+    raw = publish_tables(exports, folder)
     staged = staging.stage_all(raw)
     intermediate = intermediate_models(staged)
     for name, rows in {**staged, **intermediate}.items():
         publish_view(rows, name)
-    stored_marts = store(mart_models(staged, intermediate, tiers), folder)
+    stored_marts = publish_tables(mart_models(staged, intermediate, tiers), folder)
     report = data_tests.run_and_record({**staged, **stored_marts}, f"{folder}/data_tests")
     layers = {"raw": raw, "staging": staged, "intermediate": intermediate, "mart": stored_marts}
     return Warehouse(layers, report)

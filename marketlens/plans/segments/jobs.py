@@ -11,9 +11,9 @@ from marketlens.plans.segments.attach_rate import DAILY_SEGMENT, NewJobScope
 from marketlens.plans.segments.landing import SnapshotLanding
 from marketlens.plans.segments.revenue_table import RevenuePerJobTable
 from marketlens.plans.site import HOSTED_FEED
-from marketlens.sources.loads import split_days
+from marketlens.sources.loads import apply_new_files
 from marketlens.sources.stored import replace_table
-from marketlens.sources.tables import read_as_written, read_table
+from marketlens.sources.tables import read_as_written, read_table, stream_table
 from marketlens.sources.workspace import output_folder
 
 # The week and the day that the dashboard's standard reports show.
@@ -61,11 +61,11 @@ def approx_job_volume(
 def revenue_per_job_refresh(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, loads: int = 3
 ) -> DataFrame:
-    """Apply the charges, in successive loads, to the stored weekly revenue-per-job table."""
-    table = RevenuePerJobTable(spark, output_folder(spark, output_dir, "revenue-per-job"))
-    charges = _charges(spark, data_dir)
-    for days in split_days(charges, "load_date", loads):
-        table.apply(charges, days)
+    """Apply new files of charges, in successive loads, to the weekly revenue-per-job table."""
+    folder = output_folder(spark, output_dir, "revenue-per-job")
+    table = RevenuePerJobTable(spark, folder)
+    charges = stream_table(spark, data_dir, "job_revenue_daily")
+    apply_new_files(charges, f"{folder}/checkpoints/RevenuePerJobTable", table.apply, loads)
     return table.result()
 
 

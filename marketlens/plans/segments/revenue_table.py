@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.typed_text import parse_date
 from marketlens.plans.segments.revenue import dated_charges, weekly_per_job
-from marketlens.sources.loads import LoadDays
 from marketlens.sources.schemas import SCHEMAS
 from marketlens.sources.stored import StoredTable
 
@@ -36,24 +35,18 @@ class RevenuePerJobTable:
             ["week_start"],
         )
 
-    def apply(self, charges: DataFrame, days: LoadDays) -> None:
-        """Apply the charges that arrived on ``days``, except on days that were applied before.
-
-        A load date is applied once, so wait until all of its rows have arrived.
-        """
-        undated = _unseen(charges, days, self._quarantine).where(parse_date("revenue_day").isNull())
-        self._quarantine.append(undated, days.name)
+    def apply(self, charges: DataFrame, load: str) -> None:
+        """Apply one load of charges. Under a name that was applied before, nothing changes."""
+        self._quarantine.append(charges.where(parse_date("revenue_day").isNull()), load)
         totals = (
-            dated_charges(_unseen(charges, days, self._job_totals))
+            dated_charges(charges)
             .groupBy("week_start", "country", "job_key", "occupations")
             .agg(
                 F.sum("revenue_cents").alias("revenue_cents"), F.max("load_date").alias("load_date")
             )
         )
-        self._job_totals.append(totals, days.name)
-        self._weeks.follow(
-            self._job_totals, lambda rows: weekly_per_job(rows, last_load_date=F.max("load_date"))
-        )
+        self._job_totals.append(totals, load)
+        self._weeks.follow(self._job_totals, _weekly_figures, load)
 
     def result(self) -> DataFrame:
         """The stored figures of all weeks."""
@@ -64,9 +57,5 @@ class RevenuePerJobTable:
         return self._quarantine.read()
 
 
-def _unseen(charges: DataFrame, days: LoadDays, log: StoredTable) -> DataFrame:
-    rows = charges.where(days.holds("load_date"))
-    for earlier in map(LoadDays.from_name, log.loads()):
-        if earlier.overlaps(days):
-            rows = rows.where(~earlier.holds("load_date"))
-    return rows
+def _weekly_figures(job_totals: DataFrame) -> DataFrame:
+    return weekly_per_job(job_totals, last_load_date=F.max("load_date"))

@@ -9,9 +9,9 @@ from marketlens.plans.site import HOSTED_FEED, REPORT_DAY
 from marketlens.plans.visibility import current, partners, rules, timeline
 from marketlens.plans.visibility.scope import STANDARD_SCOPE, VisibilityScope
 from marketlens.plans.visibility.state_table import VisibilityState
-from marketlens.sources.loads import split_days
-from marketlens.sources.stored import DEFAULT_BUCKETS, replace_table
-from marketlens.sources.tables import read_table
+from marketlens.sources.loads import apply_new_files
+from marketlens.sources.stored import replace_table
+from marketlens.sources.tables import read_table, stream_table
 from marketlens.sources.workspace import output_folder
 
 
@@ -117,15 +117,11 @@ def revenue_while_hidden(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def visibility_state_upsert(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    loads: int = 3,
-    buckets: int = DEFAULT_BUCKETS,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, loads: int = 3
 ) -> DataFrame:
-    """Merge the change log, in successive loads, into a stored table with one row per job."""
-    state = VisibilityState(spark, output_folder(spark, output_dir, "visibility-state"), buckets)
-    updates = _updates(spark, data_dir)
-    for days in split_days(updates, "load_date", loads):
-        state.apply(updates.where(days.holds("load_date")), days.name)
+    """Merge the change log's new files, in successive loads, into a table with one row per job."""
+    folder = output_folder(spark, output_dir, "visibility-state")
+    state = VisibilityState(spark, folder)
+    updates = stream_table(spark, data_dir, "visibility_updates")
+    apply_new_files(updates, f"{folder}/checkpoints/VisibilityState", state.apply, loads)
     return state.result()

@@ -5,22 +5,23 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.typed_text import parse_ids
 from marketlens.operators.history import newest_rows
-from marketlens.sources.stored import DEFAULT_BUCKETS, Buckets, StoredTable
+from marketlens.sources.keyed import KeyedTable
 
 
 class VisibilityState:
     """One row per job: its greatest epoch, the lowest state then, and all rules named then.
 
     Merging is associative, commutative and idempotent, so loads can be late, repeated and in any
-    order. Jobs are spread over ``buckets`` folders, and a load rewrites only those it touches.
+    order. A load writes one row for each job in it, however many jobs are stored.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, buckets: int = DEFAULT_BUCKETS) -> None:
-        self._jobs = StoredTable(
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self._jobs = KeyedTable(
             spark,
             f"{folder}/job_visibility",
             "job_id bigint, last_epoch bigint, state int, rule_ids array<bigint>",
-            Buckets("job_id", buckets),
+            ["job_id"],
+            _one_row_per_job,
         )
 
     def apply(self, updates: DataFrame, load: str | None = None) -> None:
@@ -31,7 +32,7 @@ class VisibilityState:
             "state",
             parse_ids("rule_ids").alias("rule_ids"),
         )
-        self._jobs.merge(rows, _one_row_per_job, load)
+        self._jobs.upsert(rows, load)
 
     def result(self) -> DataFrame:
         """The stored row of every job."""

@@ -7,22 +7,48 @@ from pyspark.sql import SparkSession
 
 
 def _open(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def glob(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a pattern, sorted."""
-    storage, location = _open(spark, pattern)
-    return sorted(status.getPath().toString() for status in storage.globStatus(location) or ())
-
-
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether a path names a single file rather than a folder."""
     storage, location = _open(spark, path)
     return storage.getFileStatus(location).isFile()
 
 
+class Folder:
+    """A folder that can be listed, made and moved, but never removed."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._spark = spark
+        self._storage, location = _open(spark, path)
+        self._location = self._storage.makeQualified(location)
+        self.path = self._location.toString()
+
+    def __truediv__(self, name: str) -> "Folder":
+        return Folder(self._spark, f"{self.path}/{name}")
+
+    def exists(self) -> bool:
+        """Whether anything is at the path."""
+        return self._storage.exists(self._location)
+
+    def names(self) -> list[str]:
+        """What the folder holds; nothing if it doesn't exist."""
+        found = self._storage.listStatus(self._location) if self.exists() else ()
+        return [status.getPath().getName() for status in found]
+
+    def make(self) -> None:
+        """Make the folder and its parents, unless they exist."""
+        self._storage.mkdirs(self._location)
+
+    def move_to(self, target: "Folder") -> None:
+        """Give the folder a path at which nothing is yet."""
+        self._storage.mkdirs(target._location.getParent())
+        if target.exists() or not self._storage.rename(self._location, target._location):
+            raise OSError(f"Could not move {self.path} to {target.path}")
+
+
 class OwnFolder:
     """A folder with a random name that this application has just made, and so may remove."""
 

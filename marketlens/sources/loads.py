@@ -1,10 +1,13 @@
-"""Cutting a table into successive loads, to backfill a result that is kept load by load."""
+"""Cutting a table into successive loads, for a result that is kept load by load."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketlens.sources.filesystem import Folder
+
 
 @dataclass(frozen=True)
 class LoadDays:
@@ -13,11 +16,6 @@ class LoadDays:
     first: str
     last: str
 
-    @classmethod
-    def from_name(cls, name: str) -> "LoadDays":
-        """The inverse of ``name``."""
-        return cls(*name.split("_"))
-
     @property
     def name(self) -> str:
         """The name under which stored tables record the load."""
@@ -27,16 +25,43 @@ class LoadDays:
         """Whether a row's date column lies within the load."""
         return F.col(day).between(self.first, self.last)
 
-    def overlaps(self, other: "LoadDays") -> bool:
-        """Whether two loads have a day in common."""
-        return self.first <= other.last and other.first <= self.last
+
+def _require_a_load(loads: int) -> None:
+    if loads < 1:
+        raise ValueError("A table is applied as at least one load")
 
 
 def split_days(rows: DataFrame, day: str, loads: int) -> list[LoadDays]:
     """Cut the days that occur in a date column into ``loads`` runs, or as many as they allow."""
-    if loads < 1:
-        raise ValueError("A table is applied as at least one load")
+    _require_a_load(loads)
     distinct = rows.where(F.col(day).isNotNull()).select(day).distinct()
     days = sorted(row[0].isoformat() for row in distinct.collect())
     runs = (days[len(days) * i // loads : len(days) * (i + 1) // loads] for i in range(loads))
     return [LoadDays(run[0], run[-1]) for run in runs if run]
+
+
+def apply_new_files(
+    stream: DataFrame, checkpoint: str, apply: Callable[[DataFrame, str], None], loads: int
+) -> None:
+    """Hand the files that no earlier call has seen to ``apply``, as loads split by ``load_date``.
+
+    A load is known by the files that delivered it, so a row counts even if its load date was
+    applied long ago, and older files aren't read again. Rows must arrive as new files: a file that
+    is changed in place goes unnoticed. After a stop, the same loads come under the same names.
+    """
+    _require_a_load(loads)
+
+    def apply_delivery(rows: DataFrame, number: int) -> None:
+        # A stopped delivery must be cut as before, even if another number of loads is asked now.
+        cut = Folder(stream.sparkSession, f"{checkpoint}/cuts/{number}")
+        if not cut.names():
+            (cut / str(loads)).make()
+        for days in split_days(rows, "load_date", int(cut.names()[0])):
+            apply(rows.where(days.holds("load_date")), f"delivery{number}_{days.name}")
+
+    writer = stream.writeStream.foreachBatch(apply_delivery).trigger(availableNow=True)
+    query = writer.start(checkpointLocation=checkpoint)
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()

@@ -1,108 +1,69 @@
-"""Parquet outputs that a stopped or repeated job can neither damage nor double.
+"""Plain Parquet tables that a stopped or repeated job can neither damage nor double.
 
-Spark's overwrite mode deletes the old rows before the new ones exist, and its append mode repeats
-rows on a retry. So every write goes to a new folder, ``<table>/version=<number>_<mode>_<load>``,
-and counts once Spark has put its ``_SUCCESS`` marker there. Readers see all of a write or none of
-it, a job can read the table that it is updating, and a load whose name is already present is not
-written again. Nothing is ever removed. A table has one writer at a time.
+A table's folder holds its current rows and nothing else, so any Parquet reader can use it. Spark's
+overwrite mode would delete the old rows before the new ones exist, and its append mode repeats rows
+on a retry. So rows are first written in full beside the table, under ``_history``, and then renamed
+into place. What they replace is kept there under the name of the load, which also records that the
+load was applied. Nothing is ever deleted. A table has one writer at a time.
 """
 
 import re
-from collections import defaultdict
+import uuid
 from collections.abc import Callable, Collection, Sequence
-from posixpath import basename, dirname
-from typing import NamedTuple
+from datetime import UTC, datetime
+from posixpath import split
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from marketlens.sources.filesystem import glob
+from marketlens.sources.filesystem import Folder
 
 Reduction = Callable[[DataFrame], DataFrame]
 
-DEFAULT_BUCKETS = 8
-
 _FULL, _PARTITIONS, _APPEND = "full", "partitions", "append"
-_BUCKET = "bucket_of_"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
-def _folder_column(folder: str) -> str:
-    return basename(folder).partition("=")[0]
-
-
-def _folder_value(folder: str) -> str:
-    return folder.rpartition("=")[2]
-
-
-class _Version(NamedTuple):
-    folder: str
-    number: int
-    mode: str
-    load: str
-
-    @classmethod
-    def at(cls, folder: str) -> "_Version":
-        number, mode, load = _folder_value(folder).split("_", 2)
-        return cls(folder, int(number), mode, load)
-
-
-class Buckets(NamedTuple):
-    """Spreads a table over ``number`` folders by a hash of its ``key`` column."""
-
-    key: str
-    number: int
-
-
 class StoredTable:
-    """The complete writes below one folder.
+    """The table in one folder, as its writer sees it. Other readers just read the folder.
 
-    Reading needs only the path, and a ``schema`` if the table may have no rows. ``partition_by``
-    gives ``Buckets``, or columns of which the first holds dates, whole numbers or plain words.
-    Partitions are named by those values as text.
+    A write can be given the name of its ``load``, and is skipped if that load was written before.
+    Partitions are named by their values in the first column of ``partition_by``, as text; these
+    must be dates, whole numbers or plain words.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         path: str,
-        schema: StructType | str | None = None,
-        partition_by: Sequence[str] | Buckets = (),
+        schema: StructType | str,
+        partition_by: Sequence[str] = (),
     ) -> None:
         self.spark = spark
-        self.path = path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self._buckets = partition_by if isinstance(partition_by, Buckets) else None
-        self._partition_columns = (
-            [f"{_BUCKET}{self._buckets.number}"] if self._buckets else list(partition_by)
-        )
+        self._partition_by = list(partition_by)
+        self._folder = Folder(spark, path)
+        parent, name = split(self._folder.path)
+        self._history = Folder(spark, f"{parent}/_history/{name}")
+        self._publishing = Lock()
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The current rows, of all partitions or of the named ones."""
-        folders = self._current_folders(self._data_folders())
+        """The current rows, of all partitions or of the named ones. Only those are listed."""
+        self._publish_pending()
+        folders = [self._folder]
         if partitions is not None:
-            folders = [folder for folder in folders if _folder_value(folder) in partitions]
-        return self._scan(folders)
-
-    def split_at(self, load: str) -> tuple[DataFrame, DataFrame]:
-        """The current rows in two parts: those from other writes, and those that ``load`` wrote."""
-        own = self._folders_of(load)
-        current = self._current_folders(self._data_folders())
-        return self._scan([folder for folder in current if folder not in own]), self._scan(own)
-
-    def loads(self) -> list[str]:
-        """The names of the loads written so far, oldest first."""
-        return [version.load for version in self._versions()]
-
-    def partitions_of(self, load: str) -> set[str]:
-        """The partitions that a load wrote to."""
-        return {_folder_value(folder) for folder in self._folders_of(load)}
+            folders = [self._folder / f"{self._partition_by[0]}={value}" for value in partitions]
+        paths = [folder.path for folder in folders if folder.exists()]
+        options = {"basePath": self._folder.path} if paths else {}
+        rows = self.spark.read.options(**options).schema(self.schema).parquet(*paths)
+        return rows.select(*self.schema.names)
 
-    def superseded_folders(self) -> list[str]:
-        """The folders that no new reader needs, for a retention job to clear."""
-        written = self._data_folders()
-        return sorted(set().union(*written.values()).difference(self._current_folders(written)))
+    def holds(self, load: str | None) -> bool:
+        """Whether a load was written."""
+        self._publish_pending()
+        return load is not None and (self._history / f"loads/{_checked(load)}").exists()
 
     def replace(self, rows: DataFrame, load: str | None = None) -> None:
         """Store the rows in place of everything that the table held."""
@@ -110,7 +71,7 @@ class StoredTable:
 
     def replace_partitions(self, rows: DataFrame, load: str | None = None) -> None:
         """Replace the partitions that the rows fall in, and leave the others alone."""
-        self._write(rows, _PARTITIONS if self._partition_columns else _FULL, load)
+        self._write(rows, _PARTITIONS if self._partition_by else _FULL, load)
 
     def append(self, rows: DataFrame, load: str | None = None) -> None:
         """Add the rows to those that the table holds."""
@@ -122,93 +83,85 @@ class StoredTable:
         ``changes`` has the table's columns, and ``combine`` reduces stored and new rows to one row
         per key.
         """
-        applied = self.loads()
-        if load in applied:
+        if self.holds(load):
             return
-        if applied:
-            stored = self.read(self._touched_by(changes) if self._partition_columns else None)
+        if self._folder.exists():
+            stored = self.read(self._touched_by(changes) if self._partition_by else None)
             changes = stored.unionByName(changes)
         self.replace_partitions(combine(changes), load)
 
-    def follow(self, source: "StoredTable", summarize: Reduction) -> None:
-        """Restate the partitions that changed in ``source`` since this summary last followed it.
+    def follow(self, source: "StoredTable", summarize: Reduction, load: str) -> None:
+        """Restate the partitions that a load wrote in ``source``, which is partitioned alike."""
+        written = (source._history / f"loads/{load}/partitions").names()
+        self.replace_partitions(summarize(source.read(written)), load)
 
-        Both tables share their first partition column. If a job stops between writing the source
-        and the summary, the next call catches up.
-        """
-        followed = set(self.loads())
-        for load in source.loads():
-            if load not in followed:
-                self.replace_partitions(summarize(source.read(source.partitions_of(load))), load)
+    def _touched_by(self, rows: DataFrame) -> set[str]:
+        value = F.coalesce(F.col(self._partition_by[0]).cast("string"), F.lit(_NULL_PARTITION))
+        return {row[0] for row in rows.select(value).distinct().collect()}
 
     def _write(self, rows: DataFrame, mode: str, load: str | None) -> None:
-        if load is not None and not re.fullmatch(r"[\w.-]+", load, re.ASCII):
-            raise ValueError(f"A load's name may hold letters, digits, '_', '.' and '-': {load!r}")
-        if load in self.loads():
+        if self.holds(load):
             return
-        if mode != _FULL:
-            self._require_same_layout()
-        begun = glob(self.spark, f"{self.path}/version=*")
-        number = 1 + max((_Version.at(folder).number for folder in begun), default=0)
-        if self.schema:
-            rows = rows.select(*self.schema.names)
-        if self._partition_columns:
+        if not self._history.exists() and self._folder.names():
+            raise FileExistsError(f"{self._folder.path} holds files that aren't a stored table's")
+        rows = rows.select(*self.schema.names)
+        if self._partition_by:
             # Gives each folder few files, yet spreads a large one over several tasks.
-            rows = self._with_bucket(rows).hint("rebalance", *self._partition_columns)
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        folder = f"{self.path}/version={number:09d}_{mode}_{load or f'write{number}'}"
-        writer.parquet(folder, partitionBy=self._partition_columns)
-
-    def _require_same_layout(self) -> None:
-        """A load in other folders than the rows it should replace would silently double them."""
-        found = {_folder_column(folder) for folder in self._current_folders(self._data_folders())}
-        if others := found - {"version", *self._partition_columns[:1]}:
-            raise ValueError(f"{self.path} is already partitioned by {others.pop()}")
-
-    def _with_bucket(self, rows: DataFrame) -> DataFrame:
-        if not self._buckets:
-            return rows
-        bucket = F.pmod(F.xxhash64(self._buckets.key), self._buckets.number)
-        return rows.withColumn(self._partition_columns[0], bucket)
-
-    def _touched_by(self, rows: DataFrame) -> set[str]:
-        value = F.coalesce(F.col(self._partition_columns[0]).cast("string"), F.lit(_NULL_PARTITION))
-        return {row[0] for row in self._with_bucket(rows).select(value).distinct().collect()}
-
-    def _versions(self) -> list[_Version]:
-        markers = glob(self.spark, f"{self.path}/version=*/_SUCCESS")
-        return [_Version.at(dirname(marker)) for marker in markers]
-
-    def _data_folders(self) -> dict[_Version, list[str]]:
-        """The complete writes, oldest first, each with its partition folders or else its own."""
-        versions, partitions = self._versions(), defaultdict(list)
-        for folder in glob(self.spark, f"{self.path}/version=*/*=*"):
-            partitions[dirname(folder)].append(folder)
-        return {version: partitions[version.folder] or [version.folder] for version in versions}
-
-    def _folders_of(self, load: str) -> list[str]:
-        written = self._data_folders()
-        return [path for version in written if version.load == load for path in written[version]]
-
-    @staticmethod
-    def _current_folders(written: dict[_Version, list[str]]) -> list[str]:
-        current, replaced = [], set()
-        for version, folders in reversed(written.items()):
-            current += [folder for folder in folders if _folder_value(folder) not in replaced]
-            if version.mode == _FULL:
-                break
-            if version.mode == _PARTITIONS:
-                replaced.update(map(_folder_value, folders))
-        return current
-
-    def _scan(self, folders: Sequence[str]) -> DataFrame:
-        reader = self.spark.read.option("basePath", self.path) if folders else self.spark.read
-        if self.schema:
-            return reader.schema(self.schema).parquet(*folders).select(*self.schema.names)
-        if not folders:
-            raise FileNotFoundError(f"No rows are stored in {self.path}")
-        rows = reader.parquet(*folders)
-        return rows.drop("version", *(name for name in rows.columns if name.startswith(_BUCKET)))
+            rows = rows.hint("rebalance", *self._partition_by)
+        stamp = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
+        attempt = self._history / f"attempts/{stamp}"
+        rows.write.parquet(f"{attempt.path}/rows", partitionBy=self._partition_by)
+        for name in (attempt / "rows").names() if self._partition_by else ():
+            if value := name.partition("=")[2]:
+                (attempt / f"partitions/{value}").make()
+        # From this rename on the load counts, whatever stops the job.
+        attempt.move_to(self._history / f"pending/{mode}.{load or stamp}")
+        self._publish_pending()
+
+    def _publish_pending(self) -> None:
+        """Move a written load into place, or finish doing so after a stop."""
+        with self._publishing:
+            for name in (self._history / "pending").names():
+                self._publish(self._history / f"pending/{name}", *name.split(".", 1))
+
+    def _publish(self, pending: Folder, mode: str, load: str) -> None:
+        rows, replaced = pending / "rows", pending / "replaced"
+        if mode == _FULL:
+            _swap_in(rows, self._folder, replaced)
+        elif mode == _PARTITIONS:
+            self._folder.make()
+            for partition in _data_names(rows):
+                _swap_in(rows / partition, self._folder / partition, replaced / partition)
+        else:
+            _add_files(rows, self._folder)
+        pending.move_to(self._history / f"loads/{load}")
+
+
+def _checked(load: str) -> str:
+    if not re.fullmatch(r"\w[\w.-]*", load, re.ASCII):
+        raise ValueError(f"A load's name may hold letters, digits, '_', '.' and '-': {load!r}")
+    return load
+
+
+def _data_names(folder: Folder) -> list[str]:
+    return [name for name in folder.names() if not name.startswith(("_", "."))]
+
+
+def _swap_in(new: Folder, current: Folder, replaced: Folder) -> None:
+    """Two renames, either of which may have been done before a stop."""
+    if new.exists():
+        if current.exists():
+            current.move_to(replaced)
+        new.move_to(current)
+
+
+def _add_files(new: Folder, current: Folder) -> None:
+    current.make()
+    for name in _data_names(new):
+        if "=" in name and (current / name).exists():
+            _add_files(new / name, current / name)
+        else:
+            (new / name).move_to(current / name)
 
 
 def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:

@@ -62,35 +62,15 @@ class StreamJob(ABC):
         return self.result()
 
 
-class DistinctRowsJob(StreamJob):
-    """A job that is given each distinct row once, however far apart its repeats arrive.
+class StatefulJob(StreamJob):
+    """A job that remembers earlier batches in Spark's state store, and stores only what is new.
 
-    The rows seen are kept for good in Spark's state store, which is put on disk unless the session
-    has chosen a store itself.
+    The state is kept for good. It is put on disk unless the session has chosen a store itself.
     """
 
-    @abstractmethod
-    def rows(self, *streams: DataFrame) -> DataFrame:
-        """The stream of rows, with repeats."""
-
     @abstractmethod
     def apply_new(self, rows: DataFrame, load: str) -> None:
-        """Write the rows that a batch is the first to hold."""
-
-    def prepare(self, *streams: DataFrame) -> DataFrame:
-        """Keep the rows that only the present batch has held.
-
-        ``dropDuplicates`` would shuffle all copies of a row to one task, whereas an aggregation
-        merges them first. The timestamp is the batch's own, and is the same on a replay.
-        """
-        rows = self.rows(*streams)
-        return (
-            rows.withColumn("_batch_time", F.current_timestamp())
-            .groupBy(*rows.columns)
-            .agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"))
-            .where("_is_new")
-            .drop("_is_new")
-        )
+        """Write what a batch adds to the earlier ones."""
 
     def apply(self, batch: DataFrame, load: str) -> None:
         """Read the batch exactly once, as its state must advance even if the tables skip it."""
@@ -107,3 +87,26 @@ class DistinctRowsJob(StreamJob):
         finally:
             for name in unchosen:
                 self.spark.conf.unset(name)
+
+
+class DistinctRowsJob(StatefulJob):
+    """A job that is given each distinct row once, however far apart its repeats arrive."""
+
+    @abstractmethod
+    def rows(self, *streams: DataFrame) -> DataFrame:
+        """The stream of rows, with repeats."""
+
+    def prepare(self, *streams: DataFrame) -> DataFrame:
+        """Keep the rows that only the present batch has held.
+
+        ``dropDuplicates`` would shuffle all copies of a row to one task, whereas an aggregation
+        merges them first. The timestamp is the batch's own, and is the same on a replay.
+        """
+        rows = self.rows(*streams)
+        return (
+            rows.withColumn("_batch_time", F.current_timestamp())
+            .groupBy(*rows.columns)
+            .agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"))
+            .where("_is_new")
+            .drop("_is_new")
+        )

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.dates import week_start
 from marketlens.functions.numbers import or_zero
-from marketlens.functions.text import token_text
+from marketlens.functions.text import is_filled, token_text
+from marketlens.functions.typed_text import parse_date
 from marketlens.operators.matching import match_in_any_order
 from marketlens.operators.reports import sum_by
 from marketlens.plans.engagement.clicks import seeker_traffic
@@ -13,29 +14,22 @@ from marketlens.plans.engagement.cohort import flag_members
 from marketlens.plans.segments import attach_rate, revenue
 from marketlens.plans.segments.attach_rate import DAILY_SEGMENT, NewJobScope
 from marketlens.plans.visibility.current import is_hidden
-from marketlens.sources.stored import DEFAULT_BUCKETS, Buckets, StoredTable
+from marketlens.sources.stored import StoredTable
 from marketlens.sources.workspace import materialize
-from marketlens.streaming.base import DistinctRowsJob, StreamJob
+from marketlens.streaming.base import DistinctRowsJob, StatefulJob, StreamJob
+from marketlens.streaming.differences import JobFeeds, differences
 
 
-class HiddenJobsPerFeed(StreamJob):
+class HiddenJobsPerFeed(StatefulJob):
     """Each feed's jobs and currently hidden jobs, from the visibility change log.
 
     A job belongs to the lowest feed among its newest rows, and is hidden if any of them hides it.
-    Jobs are spread over ``buckets`` folders, and a batch rewrites only those it touches.
+    A batch looks up only its own jobs, and moves them between the feeds' counts.
     """
 
-    def __init__(
-        self, spark: SparkSession, folder: str, excluded_feed: int, buckets: int = DEFAULT_BUCKETS
-    ) -> None:
+    def __init__(self, spark: SparkSession, folder: str, excluded_feed: int) -> None:
         super().__init__(spark, folder)
         self._excluded_feed = excluded_feed
-        self._jobs = StoredTable(
-            spark,
-            f"{folder}/job_feeds",
-            "job_id bigint, epoch bigint, feed_id bigint, is_hidden boolean",
-            Buckets("job_id", buckets),
-        )
         self._feeds = StoredTable(
             spark,
             f"{folder}/hidden_jobs_per_feed",
@@ -43,26 +37,20 @@ class HiddenJobsPerFeed(StreamJob):
         )
 
     def prepare(self, updates: DataFrame) -> DataFrame:
-        return updates.where(F.col("feed_id") != self._excluded_feed).select(
+        rows = updates.where(F.col("feed_id") != self._excluded_feed).select(
             "job_id", "epoch", "feed_id", is_hidden().alias("is_hidden")
         )
+        return differences(rows.dropna(), JobFeeds(), self._feeds.schema)
 
-    def apply(self, batch: DataFrame, load: str) -> None:
-        self._jobs.merge(batch, self._one_row_per_job, load)
-        counts = F.count("*").alias("job_count"), F.count_if("is_hidden").alias("hidden_jobs")
-        self._feeds.replace(self._jobs.read().groupBy("feed_id").agg(*counts), load)
+    def apply_new(self, rows: DataFrame, load: str) -> None:
+        def counts(parts: DataFrame) -> DataFrame:
+            return parts.transform(sum_by("feed_id")).where(F.col("job_count") > 0)
+
+        self._feeds.merge(rows, counts, load)
 
     def result(self) -> DataFrame:
         return self._feeds.read()
 
-    @staticmethod
-    def _one_row_per_job(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("job_id").agg(
-            F.max("epoch").alias("epoch"),
-            F.min(F.struct(-F.col("epoch"), "feed_id"))["feed_id"].alias("feed_id"),
-            F.max(F.struct("epoch", "is_hidden"))["is_hidden"].alias("is_hidden"),
-        )
-
 
 class CohortClicks(StreamJob):
     """Weekly impressions and clicks per title, of everyone and of a fixed cohort."""
@@ -128,7 +116,7 @@ class AttachRate(StreamJob):
     def apply(self, batch: DataFrame, load: str) -> None:
         self._jobs.merge(batch, sum_by(*DAILY_SEGMENT, "job_id"), load)
         self._days.follow(
-            self._jobs, lambda sums: attach_rate.segment_means(attach_rate.job_rates(sums))
+            self._jobs, lambda sums: attach_rate.segment_means(attach_rate.job_rates(sums)), load
         )
 
     def result(self) -> DataFrame:
@@ -149,7 +137,9 @@ class DailyRevenue(DistinctRowsJob):
         )
 
     def rows(self, charges: DataFrame) -> DataFrame:
-        return charges.drop("load_date")
+        # Charges that can never count take no state; the others are told apart by their raw values.
+        counts = parse_date("revenue_day").isNotNull() & F.exists("occupations", is_filled)
+        return charges.where(is_filled("country") & counts).drop("load_date")
 
     def apply_new(self, rows: DataFrame, load: str) -> None:
         charges = rows.withColumn("occupations", F.array_distinct("occupations"))

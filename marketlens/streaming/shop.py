@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from marketlens.functions.numbers import MONEY, or_zero
+from marketlens.functions.numbers import MONEY
 from marketlens.functions.typed_text import parse_date
 from marketlens.operators.joins import skew_join
 from marketlens.operators.quality import names_that_apply
@@ -14,32 +14,22 @@ from marketlens.plans.retail.staging import COMPLETED, STATUSES, has_status
 from marketlens.sources.schemas import SCHEMAS
 from marketlens.sources.stored import StoredTable
 from marketlens.sources.workspace import materialize
-from marketlens.streaming.base import StreamJob
+from marketlens.streaming.base import StatefulJob, StreamJob
+from marketlens.streaming.differences import OrderLines, differences
 
-_HEADER = ("order_id", "order_date", "status")
 _ACCEPTED, _QUARANTINED = "accepted", "quarantined"
 
 
-class OrderRevenue(StreamJob):
+class OrderRevenue(StatefulJob):
     """Daily gross and net revenue from the order and order line streams, however far apart.
 
     Spark's stream-stream join would keep every raw row as state, and list all pairs of a repeated
-    order id in one task. Here each batch logs its rows summed per order, and adds to the result
-    only the new pairs: new headers with all lines, and earlier headers with new lines.
+    order id in one task. Here the state holds each order's header counts and line totals, and a
+    batch adds to the result what its own orders now amount to beyond what they did before.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self._headers = StoredTable(
-            spark,
-            f"{folder}/order_headers",
-            "order_id bigint, order_date date, status string, copies bigint",
-        )
-        self._lines = StoredTable(
-            spark,
-            f"{folder}/order_lines",
-            f"order_id bigint, lines bigint, units bigint, amount {MONEY}",
-        )
         self._days = StoredTable(
             spark,
             f"{folder}/daily_order_revenue",
@@ -48,47 +38,27 @@ class OrderRevenue(StreamJob):
         )
 
     def prepare(self, raw_orders: DataFrame, raw_items: DataFrame) -> DataFrame:
-        headers = staging.orders(raw_orders).select(*_HEADER, F.lit(1).alias("copies"))
+        headers = staging.orders(raw_orders).select(
+            "order_id", "order_date", "status", F.lit(1).alias("copies")
+        )
         lines = staging.order_items(raw_items).select(
             "order_id",
             F.lit(1).alias("lines"),
-            or_zero("quantity").alias("units"),
-            or_zero("gross_item_revenue").cast(MONEY).alias("amount"),
+            F.col("quantity").alias("units"),
+            F.col("gross_item_revenue").cast(MONEY).alias("amount"),
         )
-        both = headers.unionByName(lines, allowMissingColumns=True)
-        return both.where(F.col("order_id").isNotNull())
+        both = headers.unionByName(lines, allowMissingColumns=True).dropna(subset=["order_id"])
+        gross = StructType(self._days.schema.fields[:-1])
+        return differences(both.fillna(0), OrderLines(), gross)
 
-    def apply(self, batch: DataFrame, load: str) -> None:
-        is_header = F.col("copies").isNotNull()
-        headers = batch.where(is_header).select(*self._headers.schema.names)
-        lines = batch.where(~is_header).select(*self._lines.schema.names)
-        self._headers.append(headers.transform(sum_by(*_HEADER)), load)
-        self._lines.append(lines.transform(sum_by("order_id")), load)
-
-        earlier_headers, new_headers = self._headers.split_at(load)
-        earlier_lines, new_lines = self._lines.split_at(load)
-        additions = _paired(new_headers, earlier_lines.union(new_lines)).union(
-            _paired(earlier_headers, new_lines)
-        )
-        self._days.merge(additions, sum_by("order_date", "status"), load)
+    def apply_new(self, rows: DataFrame, load: str) -> None:
+        net = F.when(has_status(COMPLETED), F.col("gross_revenue")).otherwise(0)
+        self._days.merge(rows.withColumn("net_revenue", net), sum_by("order_date", "status"), load)
 
     def result(self) -> DataFrame:
         return self._days.read()
 
 
-def _paired(headers: DataFrame, lines: DataFrame) -> DataFrame:
-    copies = F.col("copies")
-    gross = (F.col("amount") * copies).cast(MONEY)
-    return skew_join(headers, lines, ["order_id"]).select(
-        "order_date",
-        "status",
-        (F.col("lines") * copies).alias("line_count"),
-        (F.col("units") * copies).alias("total_units"),
-        gross.alias("gross_revenue"),
-        F.when(has_status(COMPLETED), gross).otherwise(0).alias("net_revenue"),
-    )
-
-
 class OrderValidation(StreamJob):
     """Arriving orders, passed on unchanged or quarantined with their problems.
 

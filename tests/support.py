@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from itertools import count
 from pathlib import Path
 from unittest.mock import patch
@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from marketlens.catalog import with_shared_sql
 from marketlens.operators.joins import BROADCAST_SETTING, SALTING_SETTING
+from marketlens.sources.filesystem import Folder
 from marketlens.sources.schemas import SCHEMAS
 from marketlens.sources.stored import StoredTable
 
@@ -47,18 +48,37 @@ class Stopped(Exception):
     """Stands for whatever ends a job in the middle of its work."""
 
 
-@contextmanager
-def stop_before_write(number: int) -> Iterator[None]:
-    """Raise ``Stopped`` in place of the block's n-th write to a stored table."""
-    writes, write = count(1), StoredTable._write
+def _stop_before(owner: type, method: str, number: int) -> AbstractContextManager:
+    calls, original = count(1), getattr(owner, method)
 
-    def write_or_stop(*arguments) -> None:
-        if next(writes) == number:
+    def call_or_stop(*arguments) -> None:
+        if next(calls) == number:
             raise Stopped
-        write(*arguments)
+        original(*arguments)
 
-    with patch.object(StoredTable, "_write", write_or_stop):
-        yield
+    return patch.object(owner, method, call_or_stop)
+
+
+def stop_before_write(number: int) -> AbstractContextManager:
+    """Raise ``Stopped`` in place of the block's n-th write to a stored table."""
+    return _stop_before(StoredTable, "_write", number)
+
+
+def stop_before_move(number: int) -> AbstractContextManager:
+    """Raise ``Stopped`` in place of the block's n-th rename, in the middle of publishing a write."""
+    return _stop_before(Folder, "move_to", number)
+
+
+def deliver(data_dir: Path, name: str, rows: pa.Table) -> None:
+    """Add rows to an input table as a new file."""
+    folder = data_dir / f"{name}.parquet"
+    folder.mkdir(parents=True, exist_ok=True)
+    pq.write_table(rows, folder / f"{len(list(folder.iterdir()))}.parquet")
+
+
+def rows_ever_written(folder: Path) -> int:
+    """The rows of all Parquet files below a folder, replaced ones included."""
+    return sum(pq.read_metadata(file).num_rows for file in folder.rglob("part-*.parquet"))
 
 
 def plan_of(result: DataFrame) -> str:
@@ -100,7 +120,8 @@ def query(data_dir: str, statement: str) -> pa.Table:
         for name in SCHEMAS:
             path = Path(data_dir, f"{name}.parquet")
             files = path / "*.parquet" if path.is_dir() else path
-            database.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
+            if path.exists():
+                database.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
         return pa.table(database.sql(statement))
 
 

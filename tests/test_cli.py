@@ -6,7 +6,6 @@ import pytest
 
 from marketlens.catalog import all_jobs
 from marketlens.cli import main
-from marketlens.sources.stored import StoredTable
 
 
 def test_help_lists_every_job(capsys):
@@ -19,16 +18,16 @@ def test_help_lists_every_job(capsys):
 def test_stores_a_report_for_the_chosen_period(spark, sample_dir, tmp_path):
     options = ["--output-dir", str(tmp_path), "--period", "2025-04-14..2025-04-27"]
     main(["weekly_revenue_per_job", sample_dir, *options])
-    stored = StoredTable(spark, f"{tmp_path}/weekly_revenue_per_job").read()
+    stored = spark.read.parquet(f"{tmp_path}/weekly_revenue_per_job")
     assert {row.week_start for row in stored.collect()} == {date(2025, 4, 14), date(2025, 4, 21)}
 
 
 def test_passes_the_folder_to_a_job_that_stores_itself(spark, sample_dir, tmp_path):
     options = ["--output-dir", str(tmp_path), "--high", "0.01", "--mid", "0.01"]
     main(["customer_value_mart", sample_dir, *options])
-    mart = StoredTable(spark, f"{tmp_path}/customer_value_mart")
-    assert len(mart.loads()) == 1
-    assert {row.customer_segment for row in mart.read().collect()} == {"high_value", "no_purchase"}
+    mart = spark.read.parquet(f"{tmp_path}/customer_value_mart")
+    assert len(list(tmp_path.glob("_history/customer_value_mart/loads/*"))) == 1
+    assert {row.customer_segment for row in mart.collect()} == {"high_value", "no_purchase"}
 
 
 def test_refuses_a_reversed_period(sample_dir):

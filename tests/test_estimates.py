@@ -6,7 +6,6 @@ import pytest
 
 from marketlens.plans.engagement import jobs as engagement
 from marketlens.plans.segments import jobs as segments
-from marketlens.sources.stored import StoredTable
 from tests.support import exact, tuples
 
 
@@ -31,7 +30,7 @@ def test_job_volume_comes_from_small_stored_sketches(spark, data_dir, tmp_path):
     volume = segments.approx_job_volume(spark, data_dir, str(tmp_path))
     assert_close_counts({r[:3]: r[3] for r in tuples(volume)}, {r[:3]: r[3] for r in counts})
     assert all("daily_job_sketches" in path for path in volume.inputFiles())
-    sketches = StoredTable(spark, f"{tmp_path}/daily_job_sketches").read()
+    sketches = spark.read.parquet(f"{tmp_path}/daily_job_sketches")
     assert sketches.selectExpr("max(length(jobs))").first()[0] < 10_000
 
 

@@ -3,10 +3,13 @@
 import re
 from datetime import date
 
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from marketlens.catalog import sql_statements
+from marketlens.catalog import all_jobs, sql_statements
 from marketlens.functions.dates import Period
 from marketlens.plans.retail import staging
 from marketlens.plans.retail.marts import item_totals
@@ -14,29 +17,146 @@ from marketlens.plans.retail.value_ledger import CustomerValueLedger
 from marketlens.plans.segments.landing import SnapshotLanding
 from marketlens.plans.segments.revenue_table import RevenuePerJobTable
 from marketlens.plans.visibility.state_table import VisibilityState
-from marketlens.sources.loads import LoadDays, split_days
-from marketlens.sources.tables import read_table
+from marketlens.sources.loads import split_days
+from marketlens.sources.tables import read_table, stream_table
+from marketlens.streaming.job_site import HiddenJobsPerFeed
+from marketlens.streaming.shop import OrderRevenue
 from tests.odd_tables import epoch_of
 from tests.support import (
     Stopped,
+    arrow_table,
     assert_rows,
     assert_same_table,
+    deliver,
     plan_of,
     query,
+    rows_ever_written,
+    stop_before_move,
     stop_before_write,
     table,
 )
 
 
+@pytest.mark.parametrize(
+    "name, source",
+    [
+        ("visibility_state_upsert", "visibility_updates"),
+        ("revenue_per_job_refresh", "job_revenue_daily"),
+    ],
+)
+def test_new_days_and_late_rows_count_and_old_files_stay_unread(
+    spark, odd_dir, tmp_path, name, source
+):
+    rows = pq.read_table(f"{odd_dir}/{source}.parquet")
+    on_time, late = rows[::2], rows[1::2]
+    is_last_day = pc.field("load_date") == pc.max(rows["load_date"])
+    arrivals, everything = tmp_path / "arrivals", tmp_path / "everything"
+
+    def run(loads: int):
+        return all_jobs()[name](spark, str(arrivals), f"{tmp_path}/output", loads)
+
+    for delivery in (on_time.filter(~is_last_day), on_time.filter(is_last_day), late):
+        deliver(arrivals, source, delivery)
+        deliver(everything, source, delivery)
+        if delivery is late:
+            with pytest.raises(StreamingQueryException), stop_before_write(3):
+                run(loads=2)
+        assert_same_table(run(loads=3), query(str(everything), sql_statements()[name]))
+        # Spoilt on purpose: reading one of these files again would fail the next run.
+        for file in arrivals.glob("*/*.parquet"):
+            file.write_bytes(b"already applied")
+
+
+@pytest.mark.parametrize(
+    "name, stored",
+    [
+        ("customer_value_mart", "customer_value_mart"),
+        ("product_performance_mart", "product_performance_mart"),
+        ("retail_warehouse_build", "raw_orders"),
+        ("segment_dashboard_table", "segment_dashboard"),
+        ("visibility_spells", "visibility_spells"),
+        ("snapshot_daily_landing", "job_snapshots"),
+    ],
+)
+def test_a_plain_reader_sees_one_copy_after_a_stop_and_a_rerun(
+    spark, small_sample_dir, tmp_path, name, stored
+):
+    def rows_after_a_run() -> int:
+        all_jobs()[name](spark, small_sample_dir, str(tmp_path))
+        return spark.read.parquet(f"{tmp_path}/{stored}").count()
+
+    first = rows_after_a_run()
+    with pytest.raises(Stopped), stop_before_move(3):
+        rows_after_a_run()
+    assert rows_after_a_run() == first > 0
+
+
+class TestCostOfASmallLoad:
+    """A hundred keys, spread over a hundred thousand that are stored."""
+
+    MANY, FEW = range(100_000), range(0, 100_000, 1_000)
+
+    def test_visibility_state(self, spark, tmp_path):
+        def updates(jobs: range, epoch: int):
+            return table(spark, "visibility_updates", [{"job_id": j} for j in jobs], epoch=epoch)
+
+        state = VisibilityState(spark, str(tmp_path))
+        state.apply(updates(self.MANY, epoch=1))
+        before = rows_ever_written(tmp_path)
+        state.apply(updates(self.FEW, epoch=2))
+        assert rows_ever_written(tmp_path) - before == 100
+        assert_rows(state.result().groupBy("last_epoch").count(), [(1, 99_900), (2, 100)])
+
+    def test_customer_value(self, spark, tmp_path):
+        def orders(ids: range, status: str):
+            rows = [{"order_id": n, "customer_id": n} for n in ids]
+            return staging.orders(table(spark, "raw_orders", rows, status=status))
+
+        items = item_totals(staging.order_items(table(spark, "raw_order_items", [])))
+        ledger = CustomerValueLedger(spark, str(tmp_path))
+        ledger.apply(orders(self.MANY, "completed"), items)
+        before = rows_ever_written(tmp_path)
+        ledger.apply(orders(self.FEW, "refunded"), items)
+        assert rows_ever_written(tmp_path) - before == 200
+        assert_rows(ledger.result().groupBy("standing_orders").count(), [(1, 99_900), (0, 100)])
+
+    @staticmethod
+    def state_rows_updated(job, data, *tables: str) -> int:
+        running = job.start(*(stream_table(job.spark, str(data), name) for name in tables))
+        running.awaitTermination()
+        return running.lastProgress.stateOperators[0].numRowsUpdated
+
+    def test_hidden_jobs_stream(self, spark, tmp_path):
+        job = HiddenJobsPerFeed(spark, f"{tmp_path}/output", excluded_feed=0)
+        for jobs, alike in [(self.MANY, {"state": 1}), (self.FEW, {"state": 0})]:
+            rows = [{"job_id": n, "epoch": 1, "feed_id": 7} for n in jobs]
+            deliver(tmp_path, "visibility_updates", arrow_table("visibility_updates", rows, **alike))
+            updated = self.state_rows_updated(job, tmp_path, "visibility_updates")
+        assert updated == 100 and rows_ever_written(tmp_path / "output") == 2
+        assert_rows(job.result(), [(7, 100_000, 100)])
+
+    def test_order_revenue_stream(self, spark, tmp_path):
+        job = OrderRevenue(spark, f"{tmp_path}/output")
+        headers = [{"order_id": n, "status": "completed"} for n in self.MANY]
+        deliver(tmp_path, "raw_orders", arrow_table("raw_orders", headers))
+        for orders in (self.MANY, self.FEW):
+            lines = [{"order_id": n, "quantity": "1", "unit_price": "2"} for n in orders]
+            deliver(tmp_path, "raw_order_items", arrow_table("raw_order_items", lines))
+            updated = self.state_rows_updated(job, tmp_path, "raw_orders", "raw_order_items")
+        assert updated == 100 and rows_ever_written(tmp_path / "output") == 2
+        assert_rows(job.result(), [(None, "completed", 100_100, 100_100, 200_200, 200_200)])
+
+
 class TestRevenuePerJob:
-    def test_overlapping_loads_and_stops(self, spark, odd_dir, tmp_path):
+    def test_repeated_loads_and_stops(self, spark, odd_dir, tmp_path):
         charges = read_table(spark, odd_dir, "job_revenue_daily")
         weeks = RevenuePerJobTable(spark, str(tmp_path))
-        for writes, day in enumerate(["2025-04-26", "2025-04-28"], start=2):
+        for writes, days in enumerate(split_days(charges, "load_date", 2), start=2):
+            load = charges.where(days.holds("load_date"))
             with pytest.raises(Stopped), stop_before_write(writes):
-                weeks.apply(charges, LoadDays(day, day))
-        for _ in range(2):
-            weeks.apply(charges, LoadDays("2025-04-01", "2025-05-31"))
+                weeks.apply(load, days.name)
+            for _ in range(2):
+                weeks.apply(load, days.name)
         expected = query(odd_dir, sql_statements()["revenue_per_job_refresh"])
         assert_same_table(weeks.result(), expected)
         valid = F.col("revenue_day").rlike(r"\A *202[35]-\d\d-\d\d *\z")
@@ -52,7 +172,7 @@ class TestRevenuePerJob:
         charges = table(spark, "job_revenue_daily", rows, **alike)
         weeks = RevenuePerJobTable(spark, str(tmp_path))
         for days in split_days(charges, "load_date", 2):
-            weeks.apply(charges, days)
+            weeks.apply(charges.where(days.holds("load_date")), days.name)
         assert_rows(
             weeks.result().drop("occupation", "country"),
             [
@@ -60,7 +180,8 @@ class TestRevenuePerJob:
                 (date(2024, 1, 8), 100, 1, 1.0, date(2024, 1, 9)),
             ],
         )
-        assert len(list(tmp_path.glob("revenue_per_job/*/week_start=2024-01-08"))) == 1
+        replaced = tmp_path.glob("_history/revenue_per_job/loads/*/replaced/*")
+        assert [week.name for week in replaced] == ["week_start=2024-01-01"]
 
 
 def test_visibility_loads_in_reverse_and_twice(spark, odd_dir, tmp_path):

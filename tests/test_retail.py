@@ -12,7 +12,6 @@ from marketlens.plans.retail.marts import ValueTiers
 from marketlens.plans.retail.staging import stage_all
 from marketlens.plans.retail.warehouse import intermediate_models, mart_models
 from marketlens.sources.schemas import SCHEMAS, without_lists
-from marketlens.sources.stored import StoredTable
 from tests.support import assert_rows, table, tuples, write_tables
 
 EXPORTS = {
@@ -59,7 +58,7 @@ def warehouse(spark, exports, tmp_path_factory) -> str:
 
 
 def test_customer_mart(spark, warehouse):
-    mart = StoredTable(spark, f"{warehouse}/customer_value_mart").read()
+    mart = spark.read.parquet(f"{warehouse}/customer_value_mart")
     assert_rows(
         mart.drop("customer_name", "email", "signup_date", "state", "marketing_channel"),
         [
@@ -74,7 +73,7 @@ def test_customer_mart(spark, warehouse):
 
 def test_product_mart(spark, warehouse):
     assert_rows(
-        StoredTable(spark, f"{warehouse}/product_performance_mart").read().drop("category"),
+        spark.read.parquet(f"{warehouse}/product_performance_mart").drop("category"),
         [
             (11, "Pan, size 11", True, 2, 5, 250, 1, 0),
             (12, "Pan, size 12", True, 2, 3, Decimal("74.70"), 0, 1),
@@ -93,6 +92,7 @@ def test_a_rebuild_publishes_views_passes_all_tests_and_doubles_nothing(
     assert counts["raw_orders"] == 7
     assert counts["order_revenue"] == spark.table("order_revenue").count() == 7
     assert counts["customer_value_mart"] == spark.table("customer_order_history").count() == 5
+    assert {name: spark.sql(f"SELECT * FROM {name}").count() for name in counts} == counts
 
 
 def test_both_marts_agree_on_a_clean_shop(spark):
@@ -161,7 +161,7 @@ def test_untypable_rows_are_stored_whole_under_each_failing_column(spark, tmp_pa
     jobs.retail_cast_rejects(spark, data, str(tmp_path))
     whole = (1, None, None, "soon", "", None, ["a_b"])
     assert_rows(
-        StoredTable(spark, f"{tmp_path}/rejects/raw_products").read(),
+        spark.read.parquet(f"{tmp_path}/rejects/raw_products"),
         [(*whole, "launch_date", "soon"), (*whole, "is_active", "")],
     )
 

@@ -1,6 +1,7 @@
 """CSV exports, stored tables and working folders."""
 
 import csv
+from contextlib import suppress
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -11,12 +12,13 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from marketlens.operators.reports import sum_by
-from marketlens.sources import workspace
+from marketlens.sources import keyed, workspace
 from marketlens.sources.csv_exports import read_export
+from marketlens.sources.filesystem import Folder
 from marketlens.sources.loads import split_days
 from marketlens.sources.schemas import SCHEMAS
-from marketlens.sources.stored import Buckets, StoredTable, replace_table
-from tests.support import assert_rows, frame
+from marketlens.sources.stored import StoredTable, replace_table
+from tests.support import Stopped, assert_rows, frame, stop_before_move
 
 SPARK_ERRORS = (Py4JJavaError, PySparkException)
 COLUMNS = "part int, amount bigint"
@@ -38,16 +40,39 @@ class TestCsvExports:
                 writer.writerows([SCHEMAS["raw_orders"].names, *part])
         assert_rows(read_export(spark, str(tmp_path), SCHEMAS["raw_orders"]), rows)
 
+    def test_files_with_different_line_breaks_load_together(self, spark, tmp_path):
+        windows_header = HEADER.replace("\n", "\r\n")
+        files = {
+            "unix.csv": HEADER + '1,2,"a\r\nb",completed\n',
+            "windows [2].csv": windows_header + '3,4,"a\nb",completed\r\n5,6,,unended',
+            "marked.csv": "\ufeff" + windows_header + "7,8,,unended",
+        }
+        for name, content in files.items():
+            (tmp_path / name).write_bytes(content.encode())
+        rows = [(1, 2, "a\r\nb", "completed"), (3, 4, "a\nb", "completed")]
+        rows += [(5, 6, None, "unended"), (7, 8, None, "unended")]
+        assert_rows(read_export(spark, str(tmp_path), SCHEMAS["raw_orders"]), rows)
+
     @pytest.mark.parametrize(
-        "content",
+        "content, problem",
         [
-            "customer_id,order_id,order_date,status\n1,2,x,y\n",
-            "order_id,customer_id,order_date\n1,2,x\n",
-            HEADER + "1,2,x\n",
-            HEADER + "1,2,x,y,z\n",
-            HEADER + "one,2,x,y\n",
+            ("customer_id,order_id,order_date,status\n1,2,x,y\n", "header"),
+            ("order_id,customer_id,order_date\n1,2,x\n", "header"),
+            (HEADER.upper() + HEADER, "header"),
+            (HEADER + "1,2,x,completed\r\n", "mix"),
+            (HEADER.replace("\n", "\r\n") + "1,2,x,completed\n", "mix"),
         ],
     )
+    def test_one_ill_formed_file_is_refused_by_name(self, spark, tmp_path, content, problem):
+        (tmp_path / "a.csv").write_text(HEADER)
+        (tmp_path / "faulty.csv").write_bytes(content.encode())
+        with pytest.raises(ValueError, match=problem) as refusal:
+            read_export(spark, str(tmp_path), SCHEMAS["raw_orders"])
+        assert "faulty.csv" in str(refusal.value)
+
+    @pytest.mark.parametrize(
+        "content", [HEADER + "1,2,x\n", HEADER + "1,2,x,y,z\n", HEADER + "one,2,x,y\n"]
+    )
     def test_a_damaged_file_fails(self, spark, tmp_path, content):
         (tmp_path / "orders.csv").write_text(content)
         with pytest.raises(SPARK_ERRORS):
@@ -60,71 +85,92 @@ class TestCsvExports:
 
 
 class TestStoredTables:
-    def test_a_failed_write_leaves_the_old_rows(self, spark, tmp_path):
-        replace_table(spark.range(3), str(tmp_path))
-        with pytest.raises(SPARK_ERRORS):
-            replace_table(spark.range(99).select(F.expr("1 div (98 - id) AS id")), str(tmp_path))
-        assert StoredTable(spark, str(tmp_path)).read().count() == 3
-        assert replace_table(spark.range(5), str(tmp_path)).count() == 5
-
-    def test_files_without_a_marker_are_not_read(self, spark, tmp_path):
-        log = StoredTable(spark, str(tmp_path), COLUMNS, ["part"])
-        log.append(frame(spark, COLUMNS, [(1, 10)]), "first")
-        next(tmp_path.glob("*/_SUCCESS")).unlink()
-        assert log.read().count() == log.read({"1"}).count() == 0
-        for _ in range(2):
-            log.append(frame(spark, COLUMNS, [(1, 10)]), "first")
-        assert_rows(log.read(), [(1, 10)])
+    @pytest.fixture
+    def path(self, tmp_path) -> str:
+        return str(tmp_path / "a table")
+
+    @staticmethod
+    def plainly(spark, path: str):
+        return spark.read.parquet(path).select("part", "amount")
 
-    def test_replacing_in_full_drops_partitions_that_are_gone(self, spark, tmp_path):
-        replace_table(frame(spark, COLUMNS, [(1, 10), (2, 20)]), str(tmp_path), ["part"])
-        fewer = frame(spark, COLUMNS, [(2, 5)])
-        assert_rows(replace_table(fewer, str(tmp_path), ["part"]), [(2, 5)])
-        assert_rows(replace_table(frame(spark, COLUMNS, []), str(tmp_path), ["part"]), [])
+    def test_a_failed_write_leaves_the_old_rows(self, spark, path):
+        replace_table(spark.range(3), path)
+        with pytest.raises(SPARK_ERRORS):
+            replace_table(spark.range(99).select(F.expr("1 div (98 - id) AS id")), path)
+        assert spark.read.parquet(path).count() == 3
+        assert replace_table(spark.range(5), path).count() == spark.read.parquet(path).count() == 5
 
-    def test_merging_rewrites_only_touched_partitions_and_only_once(self, spark, tmp_path):
-        stored = StoredTable(spark, str(tmp_path / "a table"), COLUMNS, ["part"])
+    @pytest.mark.parametrize(
+        "write, staying",
+        [("replace", []), ("replace_partitions", [(1, 1)]), ("append", [(1, 1), (2, 2)])],
+    )
+    def test_a_stop_at_any_rename_is_made_good_by_the_rerun(self, spark, path, write, staying):
+        load = frame(spark, COLUMNS, [(2, 5), (3, 5)])
+        for move in range(1, 6):
+            stored = StoredTable(spark, f"{path}{move}", COLUMNS, ["part"])
+            stored.append(frame(spark, COLUMNS, [(1, 1), (2, 2)]))
+            with suppress(Stopped), stop_before_move(move):
+                getattr(stored, write)(load, "second")
+            getattr(stored, write)(load, "second")
+            assert_rows(self.plainly(spark, f"{path}{move}"), [*staying, (2, 5), (3, 5)])
+
+    def test_replacing_in_full_drops_partitions_that_are_gone(self, spark, path):
+        replace_table(frame(spark, COLUMNS, [(1, 10), (2, 20)]), path, ["part"])
+        assert_rows(replace_table(frame(spark, COLUMNS, [(2, 5)]), path, ["part"]), [(2, 5)])
+        assert_rows(replace_table(frame(spark, COLUMNS, []), path, ["part"]), [])
+
+    def test_merging_rewrites_only_touched_partitions_and_only_once(self, spark, tmp_path, path):
+        stored = StoredTable(spark, path, COLUMNS, ["part"])
         stored.merge(frame(spark, COLUMNS, [(1, 1), (2, 2), (None, 3)]), sum_by("part"), "a")
         for _ in range(2):
             stored.merge(frame(spark, COLUMNS, [(2, 5), (None, 5)]), sum_by("part"), "b")
-        assert_rows(stored.read(), [(1, 1), (2, 7), (None, 8)])
-        assert "1" not in stored.partitions_of("b")
-
-    def test_the_path_alone_tells_what_is_current_and_what_can_go(self, spark, tmp_path):
-        writer = StoredTable(spark, str(tmp_path), COLUMNS, ["part"])
-        writer.append(frame(spark, COLUMNS, [(9, 9)]))
-        writer.replace(frame(spark, COLUMNS, [(1, 1), (2, 2)]))
-        writer.replace_partitions(frame(spark, COLUMNS, [(2, 3)]))
-        writer.replace_partitions(frame(spark, COLUMNS, []))
-        writer.append(frame(spark, COLUMNS, [(2, 4)]))
-        reader = StoredTable(spark, str(tmp_path))
-        assert [Path(folder).name for folder in reader.superseded_folders()] == ["part=9", "part=2"]
-        assert_rows(reader.read().select("part", "amount"), [(1, 1), (2, 3), (2, 4)])
-
-    def test_buckets_are_hidden_and_their_number_cannot_change(self, spark, tmp_path):
-        def merge(buckets: int, *rows: tuple) -> StoredTable:
-            stored = StoredTable(spark, str(tmp_path), COLUMNS, Buckets("part", buckets))
-            stored.merge(frame(spark, COLUMNS, rows), sum_by("part"))
-            return stored
-
-        merge(4, *((key, 1) for key in range(30)))
-        assert len(merge(4, (0, 1)).superseded_folders()) == 1
-        with pytest.raises(ValueError, match="bucket_of_4"):
-            merge(5, (0, 1))
-        expected = [(0, 2)] + [(key, 1) for key in range(1, 30)]
-        assert_rows(StoredTable(spark, str(tmp_path)).read(), expected)
-
-    def test_a_summary_catches_up_with_missed_loads(self, spark, tmp_path):
-        log = StoredTable(spark, f"{tmp_path}/log", COLUMNS, ["part"])
-        totals = StoredTable(spark, f"{tmp_path}/totals", COLUMNS, ["part"])
-        for rows in ([(1, 1), (2, 2)], [], [(2, 3)]):
-            log.append(frame(spark, COLUMNS, rows))
-        totals.follow(log, sum_by("part"))
-        assert_rows(totals.read(), [(1, 1), (2, 5)])
-
-    def test_a_load_name_cannot_leave_the_table(self, spark, tmp_path):
+        assert_rows(self.plainly(spark, path), [(1, 1), (2, 7), (None, 8)])
+        replaced = f"{tmp_path}/_history/a table/loads/b/replaced"
+        assert_rows(self.plainly(spark, replaced), [(2, 2), (None, 3)])
+
+    def test_a_summary_follows_its_log_without_listing_its_past(self, spark, path, monkeypatch):
+        log = StoredTable(spark, f"{path} log", COLUMNS, ["part"])
+        totals = StoredTable(spark, path, COLUMNS, ["part"])
+        listings, names = [], Folder.names
+
+        def recorded(folder: Folder) -> list[str]:
+            listings.append(names(folder))
+            return listings[-1]
+
+        monkeypatch.setattr(Folder, "names", recorded)
+        for number, rows in enumerate([[(1, 1)], [(2, 2)], [], [(3, 3)], [(2, 3)]]):
+            log.append(frame(spark, COLUMNS, rows), f"load{number}")
+            totals.follow(log, sum_by("part"), f"load{number}")
+        assert_rows(totals.read(), [(1, 1), (2, 5), (3, 3)])
+        assert max(map(len, listings)) <= 2
+
+    def test_a_folder_with_other_files_is_left_alone(self, spark, path):
+        Path(path).mkdir()
+        Path(path, "notes.txt").touch()
+        with pytest.raises(FileExistsError):
+            replace_table(spark.range(1), path)
+        assert Path(path, "notes.txt").exists()
+
+    @pytest.mark.parametrize("load", ["../elsewhere", ".."])
+    def test_a_load_name_cannot_leave_the_table(self, spark, path, load):
         with pytest.raises(ValueError, match="name"):
-            StoredTable(spark, str(tmp_path)).append(spark.range(1), "../elsewhere")
+            StoredTable(spark, path, "id bigint").append(spark.range(1), load)
+
+    def test_many_small_loads_leave_few_files_of_changes(self, spark, path, monkeypatch):
+        def greatest(rows):
+            return rows.groupBy("part").agg(F.max("amount").alias("amount"))
+
+        monkeypatch.setattr(keyed, "_MOST_CHANGE_FILES", 3)
+        table = keyed.KeyedTable(spark, path, COLUMNS, ["part"], greatest)
+        table.upsert(spark.range(20_000).selectExpr("int(id) AS part", "-id AS amount"))
+        for number in range(1, 9):
+            table.upsert(frame(spark, COLUMNS, [(number % 4, number)]))
+            assert len(list(Path(f"{path}_changes").glob("part-*"))) <= 3
+        raised = [(1, 5), (2, 6), (3, 7), (0, 8)]
+        assert_rows(table.read().where("amount > 0"), raised)
+        table.compact()
+        assert_rows(self.plainly(spark, path).where("amount > 0"), raised)
+        assert table.read().count() == 20_000
 
 
 def test_loads_cover_every_day_once(spark):

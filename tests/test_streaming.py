@@ -10,10 +10,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from marketlens.catalog import all_jobs, sql_statements
-from marketlens.sources.stored import StoredTable
 from marketlens.sources.tables import stream_table
 from marketlens.streaming.job_site import DailyRevenue, HiddenJobsPerFeed
-from marketlens.streaming.jobs import stream_order_revenue
 from marketlens.streaming.shop import OrderValidation
 from tests.support import (
     arrow_table,
@@ -27,12 +25,12 @@ from tests.support import (
 
 # Each job's streamed tables, and the number of table writes in one of its batches.
 STREAMS = {
-    "stream_hidden_jobs_per_feed": (["visibility_updates"], 2),
+    "stream_hidden_jobs_per_feed": (["visibility_updates"], 1),
     "stream_cohort_clicks": (["impressions"], 1),
     "stream_daily_revenue": (["job_revenue_daily"], 1),
     "stream_attach_rate": (["job_snapshots"], 2),
     "stream_title_tagging": (["job_snapshots"], 1),
-    "stream_order_revenue": (["raw_orders", "raw_order_items"], 3),
+    "stream_order_revenue": (["raw_orders", "raw_order_items"], 1),
     "stream_order_validation": (["raw_orders"], 1),
 }
 
@@ -67,22 +65,6 @@ def test_resumes_without_losing_or_doubling_rows(spark, odd_dir, tmp_path, name)
     assert_same_table(run(), query(odd_dir, sql_statements()[name]))
 
 
-def test_order_logs_can_be_compacted_between_runs(spark, tmp_path):
-    def deliver(number: int, order: dict, item: dict):
-        for table, row in (("raw_orders", order), ("raw_order_items", item)):
-            folder = tmp_path / f"{table}.parquet"
-            folder.mkdir(exist_ok=True)
-            pq.write_table(arrow_table(table, [row], order_id=1), folder / f"{number}.parquet")
-        return stream_order_revenue(spark, str(tmp_path), f"{tmp_path}/output")
-
-    deliver(0, {"status": "completed"}, {"quantity": "1", "unit_price": "10"})
-    for name in ("order_headers", "order_lines"):
-        log = StoredTable(spark, f"{tmp_path}/output/{name}")
-        log.replace(log.read())
-    result = deliver(1, {"status": "refunded"}, {"quantity": "2", "unit_price": "1"})
-    assert_rows(result, [(None, "completed", 2, 3, 12, 12), (None, "refunded", 2, 3, 12, 0)])
-
-
 def test_a_charge_counts_once_across_batches_that_follow_at_once(spark, tmp_path):
     source = tmp_path / "job_revenue_daily.parquet"
     source.mkdir()
@@ -94,7 +76,7 @@ def test_a_charge_counts_once_across_batches_that_follow_at_once(spark, tmp_path
         pq.write_table(charges, source / f"{number}.parquet")
     stream = stream_table(spark, str(tmp_path), "job_revenue_daily", files_per_batch=1)
     result = DailyRevenue(spark, f"{tmp_path}/output").catch_up(stream)
-    assert len(StoredTable(spark, f"{tmp_path}/output/daily_revenue").loads()) == 4
+    assert len(list(tmp_path.glob("output/_history/daily_revenue/loads/*"))) == 4
     assert_rows(result, [(date(2024, 1, 1), "a", "US", 4, 1_111)])
 
 
