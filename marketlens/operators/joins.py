@@ -7,7 +7,8 @@ find the hot keys themselves and salt them.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from py4j.java_gateway import JavaObject
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions.numbers import total
@@ -22,6 +23,12 @@ _SAMPLE_BYTES = 4 << 20
 _MOST_HOT_KEYS = 1_000
 _SALT = "_salt"
 
+_MOST_KNOWN_INPUTS = 1_000
+_known_hot_keys: dict[tuple[int, int, int], list[int]] = {}
+
+# Plan nodes that give their rows in the same order whenever a task runs again.
+_ORDERLY_NODES = {"LogicalRelation", "LocalRelation", "Range", "Project", "Filter", "Generate", "Union"}
+
 # These joins drop rows with a null key before the shuffle, so there null is never a hot key.
 _MATCHING_JOINS = ("inner", "left_semi")
 
@@ -41,6 +48,11 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(int(tables.apply(i).stats().sizeInBytes()) for i in range(tables.size()))
 
 
+def is_large(rows: DataFrame) -> bool:
+    """Whether ``rows`` reads enough for extra stages to pay off. A stream's size isn't known."""
+    return not rows.isStreaming and input_bytes(rows) > _setting(rows, SALTING_SETTING)
+
+
 def _will_be_broadcast(lookup: DataFrame) -> bool:
     """Whether Spark's own estimate of a table is within its threshold for broadcasting."""
     estimate = lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
@@ -51,27 +63,52 @@ def hot_keys(rows: DataFrame, on: Sequence[str]) -> list[int]:
     """Hashes of the keys that each have more rows than an average shuffle partition.
 
     They come from a sample of the key columns, which only decides where rows are sent and never
-    which rows are joined. An input too small to overload one task isn't sampled.
+    which rows are joined. An input too small to overload one task isn't sampled, and the same keys
+    of the same input are sampled only once.
     """
-    if rows.isStreaming or (size := input_bytes(rows)) <= _setting(rows, SALTING_SETTING):
+    if not is_large(rows):
         return []
+    keys, size = rows.select(*on), input_bytes(rows)
+    identity = keys.semanticHash(), size, shuffle_partitions(rows)
+    if (hot := _known_hot_keys.get(identity)) is None:
+        if len(_known_hot_keys) >= _MOST_KNOWN_INPUTS:
+            _known_hot_keys.clear()
+        hot = _known_hot_keys[identity] = _sample_hot_keys(keys, size)
+    return hot
+
+
+def _sample_hot_keys(keys: DataFrame, size: int) -> list[int]:
     # Spark reports the largest 64-bit number for a table whose size it doesn't know.
     fraction = min(1.0, _SAMPLE_BYTES / size) if size < 2**63 - 1 else 1.0
-    sample = rows.select(*on).sample(fraction, seed=0).select(F.xxhash64(*on).alias("key"))
+    sample = keys.sample(fraction, seed=0).select(F.xxhash64(*keys.columns).alias("key"))
     commonest = sample.rollup("key").count().orderBy(F.desc("count")).take(_MOST_HOT_KEYS + 1)
     counts = {row["key"]: row["count"] for row in commonest}
-    threshold = counts.pop(None, 0) / shuffle_partitions(rows)
+    threshold = counts.pop(None, 0) / shuffle_partitions(keys)
     return [key for key, count in counts.items() if count > threshold]
 
 
+def _is_orderly(plan: JavaObject) -> bool:
+    children = plan.children()
+    below = (children.apply(number) for number in range(children.size()))
+    return plan.nodeName() in _ORDERLY_NODES and all(map(_is_orderly, below))
+
+
+def _row_salt(rows: DataFrame) -> Column:
+    """A number that separates rows, yet is the same when a lost task runs again.
+
+    A scanned row's place in its partition also separates equal rows. After a shuffle that place can
+    change from run to run, so there the salt is a hash of the row and its partition's number.
+    """
+    if _is_orderly(rows._jdf.queryExecution().analyzed()):
+        return F.xxhash64(F.monotonically_increasing_id())
+    hashable = [rows[place] for place, (_, kind) in enumerate(rows.dtypes) if "map<" not in kind]
+    return F.xxhash64(F.spark_partition_id(), *hashable)
+
+
 def salted_join(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str, hot: Sequence[int]
 ) -> DataFrame:
-    """Join, spreading the ``hot_keys`` of ``rows`` and copying their lookup rows to match.
-
-    The salt is the number of the partition that a row comes from. Unlike a random salt it is the
-    same when a lost task runs again, and unlike a hash of the row it also separates equal rows.
-    """
+    """Join, spreading the ``hot_keys`` of ``rows`` and copying their lookup rows to match."""
     if how not in (*_MATCHING_JOINS, "left", "left_anti"):
         raise ValueError(f"A salted {how} join would repeat unmatched lookup rows")
     if not hot:
@@ -81,7 +118,7 @@ def salted_join(
     if how in _MATCHING_JOINS:
         rows = rows.dropna(subset=list(on))
     salts = F.when(F.xxhash64(*on).isin(*hot), shuffle_partitions(rows)).otherwise(1)
-    spread = rows.withColumn(_SALT, F.spark_partition_id() % salts)
+    spread = rows.withColumn(_SALT, F.pmod(_row_salt(rows), salts).cast("int"))
     copied = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
     return spread.join(copied, [*on, _SALT], how).drop(_SALT)
 
@@ -125,8 +162,14 @@ class Dictionary:
         self.entries = entries if is_known_small else materialize(entries, "dictionary")
         self.is_small = is_known_small or _measures_small(self.entries)
 
-    def join_to(self, rows: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-        """Join ``rows`` on the left to the entries on the right."""
+    def join_to(
+        self,
+        rows: DataFrame,
+        on: Sequence[str],
+        how: str = "inner",
+        keys_from: DataFrame | None = None,
+    ) -> DataFrame:
+        """Join ``rows`` on the left to the entries on the right; see ``skew_join``."""
         if self.is_small:
             return rows.join(F.broadcast(self.entries), list(on), how)
-        return skew_join(rows, self.entries.hint("merge"), on, how)
+        return skew_join(rows, self.entries.hint("merge"), on, how, keys_from)

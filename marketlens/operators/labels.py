@@ -19,11 +19,13 @@ def totals_by_label(
     item: str,
     by: Sequence[str] = (),
     many_labels: int = MANY_LABELS,
+    items_from: DataFrame | None = None,
 ) -> DataFrame:
     """For each ``label``, its total ``amount`` and the distinct ``groups`` in which it occurs.
 
     ``lines`` has a non-null group and ``by`` columns, an item and an ``amount``. ``labels`` has
-    distinct rows of an item and a ``label``; an item without any counts under the null label.
+    distinct rows of an item and a ``label``; an item without any counts under the null label. If
+    ``lines`` is costly to compute, ``items_from`` is the plain table in which to look for hot items.
 
     Copying every line to each label of its item explodes when a much sold item has many labels.
     So a group's most labelled item, if it has over ``many_labels``, is the group's lead. Leads are
@@ -32,7 +34,8 @@ def totals_by_label(
     sizes = labels.groupBy(item).agg(F.count("*").alias("_labels"))
     large = sizes.where(F.col("_labels") > many_labels)
     if large.isEmpty():
-        return _totals(skew_join(lines, labels, [item], "left"), [*by, "label"], group)
+        labelled = skew_join(lines, labels, [item], "left", keys_from=items_from)
+        return _totals(labelled, [*by, "label"], group)
     stored = materialize(lines.select(*by, group, item, "amount"), "lines")
     return _totals_with_leads(stored, labels, Dictionary(large, expands=False), group, item, by)
 
@@ -53,16 +56,18 @@ def _totals_with_leads(
     led = skew_join(lines, leads, [*by, group], "left")
     is_lead = (F.col(item) == F.col("_lead")).eqNullSafe(True)
     wide_labels = wide.join_to(labels, [item], "left_semi")
-    of_leads = skew_join(wide_labels, _totals(led.where(is_lead), [*by, item], group), [item])
+    lead_totals = _totals(led.where(is_lead), [*by, item], group)
+    of_leads = skew_join(wide_labels, lead_totals, [item], keys_from=labels)
 
     # Inside a struct, a null label equals a null label.
     comparable = F.struct("label").alias("_label")
     lead_labels = wide_labels.select(F.col(item).alias("_lead"), comparable, F.lit(1).alias("_led"))
     others = skew_join(led.where(~is_lead), labels, [item], "left", keys_from=lines)
-    uncounted = (
-        Dictionary(lead_labels, expands=False)
-        .join_to(others.select("*", comparable), ["_lead", "_label"], "left")
-        .withColumn(group, F.when(F.col("_led").isNull(), F.col(group)))
+    others, covered = others.select("*", comparable), Dictionary(lead_labels, expands=False)
+    # Only the joined rows show which of these keys are hot, so they are stored before sampling.
+    others = others if covered.is_small else materialize(others, "labelled-lines")
+    uncounted = covered.join_to(others, ["_lead", "_label"], "left").withColumn(
+        group, F.when(F.col("_led").isNull(), F.col(group))
     )
     of_others = _totals(uncounted, [*by, "label"], group)
     return of_others.unionByName(of_leads.drop(item)).transform(sum_by(*by, "label"))

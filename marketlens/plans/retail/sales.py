@@ -26,8 +26,9 @@ def category_monthly(products: DataFrame, orders: DataFrame, items: DataFrame) -
     lines = skew_join(item_totals(items, "product_id"), per_month, ["order_id"], keys_from=items)
     lines = lines.withColumn("amount", F.col("amount") * F.col(COMPLETED))
     categories = products.select("product_id", F.col("category").alias("label")).distinct()
+    by = ["month_start", *STATUSES]
     figures = (
-        totals_by_label(lines, categories, "order_id", "product_id", ["month_start", *STATUSES])
+        totals_by_label(lines, categories, "order_id", "product_id", by, items_from=items)
         .groupBy("month_start", F.col("label").alias("category"))
         .agg(*orders_by_status(F.col("groups")), money_total("amount").alias("revenue"))
     )

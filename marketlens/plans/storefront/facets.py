@@ -68,7 +68,7 @@ def facet_sales(catalog: DataFrame, orders: DataFrame, items: DataFrame) -> Data
         "amount", F.col("gross_item_revenue") * F.col("copies")
     )
     offered = tags.groupBy("label").agg(F.count("*").alias("product_count"))
-    sold = totals_by_label(sales, tags, "order_id", "product_id")
+    sold = totals_by_label(sales, tags, "order_id", "product_id", items_from=items)
     return offered.join(sold, "label", "left").select(
         *_facet_and_value("label"),
         "product_count",

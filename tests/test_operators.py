@@ -29,7 +29,12 @@ class TestJoins:
             salted = joins.skew_join(rows, lookup, ["key"], how)
             assert_rows(salted, tuples(rows.join(lookup, "key", how)))
 
-    def test_equal_rows_of_a_hot_key_reach_several_tasks(self, spark, rows):
+    @pytest.mark.parametrize("layout", ["spread", "one partition", "shuffled by the key"])
+    def test_the_rows_of_a_hot_key_reach_several_tasks(self, spark, rows, layout):
+        if layout == "one partition":
+            rows = spark.range(0, 6_000, numPartitions=1).selectExpr("7L AS key")
+        elif layout == "shuffled by the key":
+            rows = spark.range(6_000).selectExpr("7L AS key", "id").repartition("key")
         uncoalesced = {**AS_IF_LARGE, "spark.sql.adaptive.coalescePartitions.enabled": "false"}
         with settings(spark, uncoalesced):
             joined = joins.skew_join(rows, rows.groupBy("key").count(), ["key"])
