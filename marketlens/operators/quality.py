@@ -1,13 +1,13 @@
 """Data tests: the rows or values that violate a rule, and a report over many declared tests."""
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.functions.numbers import or_zero
+from marketlens.functions.numbers import total
 from marketlens.operators.joins import skew_join
 from marketlens.operators.reports import stack
 
@@ -29,7 +29,7 @@ def null_rows(rows: DataFrame, column: str) -> DataFrame:
 
 def unaccepted_values(rows: DataFrame, column: str, accepted: Sequence[str]) -> DataFrame:
     """The non-null values outside the accepted ones, each with its ``row_count``."""
-    return _value_counts(rows.where(_is_unaccepted(column, accepted)), column)
+    return _value_counts(rows.where(_is_unaccepted(F.col(column), accepted)), column)
 
 
 def orphan_rows(
@@ -45,8 +45,8 @@ def names_that_apply(conditions: Mapping[str, Column]) -> Column:
     return F.array_compact(F.array(*(F.when(holds, name) for name, holds in conditions.items())))
 
 
-def _is_unaccepted(column: str, accepted: Sequence[str]) -> Column:
-    return F.col(column).isNotNull() & ~F.col(column).isin(*accepted)
+def _is_unaccepted(value: Column, accepted: Sequence[str]) -> Column:
+    return value.isNotNull() & ~value.isin(*accepted)
 
 
 @dataclass(frozen=True)
@@ -67,6 +67,11 @@ class ColumnChecks:
         if not self.tests:
             raise ValueError(f"No test is declared for {self.model}.{self.column}")
 
+    @property
+    def domain(self) -> tuple[str, str]:
+        """The model and column that this column's values belong to: its parent's, or its own."""
+        return self.parent or self.model, self.column
+
     @property
     def tests(self) -> list[str]:
         """The names of the declared tests."""
@@ -83,52 +88,53 @@ def quality_report(models: Mapping[str, DataFrame], checks: Sequence[ColumnCheck
     """One row per declared test, with its number of ``failures`` and whether it ``passed``.
 
     ``unique`` and ``accepted_values`` count offending values, while ``not_null`` and
-    ``relationships`` count offending rows. All tested columns are stacked with their parents'
-    keys, so that a single count of values answers every test.
+    ``relationships`` count offending rows. Each model is read once. A key's values are counted
+    together with those of the columns that refer to it, and that one count answers every test.
     """
-    cells = [_cells(models, check, number) for number, check in enumerate(checks)]
-    failures = _failures(stack(cells, pad=True))
-    declared = [
-        {"check": number, "model_name": check.model, "column_name": check.column, "test_name": test}
-        for number, check in enumerate(checks)
-        for test in check.tests
-    ]
-    return (
-        failures.sparkSession.createDataFrame(pa.Table.from_pylist(declared))
-        .join(failures, ["check", "test_name"], "left")
-        .select("model_name", "column_name", "test_name", or_zero("failures").alias("failures"))
-        .withColumn("passed", F.col("failures") == 0)
-    )
-
-
-def _cells(models: Mapping[str, DataFrame], check: ColumnChecks, number: int) -> DataFrame:
-    """The values of a tested column and its parent's keys, in a column named after their type."""
-    value, no = F.col(check.column), F.lit(False)
-    cells = models[check.model].select(value, no.alias("is_parent"))
-    if check.parent:
-        cells = cells.union(models[check.parent].select(value, F.lit(True)))
-    is_unaccepted = no if check.accepted is None else _is_unaccepted(check.column, check.accepted)
-    return cells.select(
-        F.lit(number).alias("check"),
-        value.alias(cells.schema[check.column].dataType.typeName()),
-        value.isNotNull().alias("is_present"),
-        is_unaccepted.alias("is_unaccepted"),
-        "is_parent",
+    # For each tested or referenced column: its own model, then the models that refer to it.
+    holders: dict[tuple[str, str], list[str]] = {}
+    for check in checks:
+        listed = holders.setdefault(check.domain, [check.domain[0]])
+        listed += [check.model] * (check.model not in listed)
+    types = [models[model].schema[column].dataType.simpleString() for model, column in holders]
+    values = {kind: f"value_{number}" for number, kind in enumerate(dict.fromkeys(types))}
+
+    cells = defaultdict(list)
+    for domain, ((_, column), listed) in enumerate(holders.items()):
+        typed = [
+            (F.col(column) if kind == types[domain] else F.lit(None)).cast(kind).alias(name)
+            for kind, name in values.items()
+        ]
+        for holder, model in enumerate(listed):
+            place = F.lit(domain).alias("domain"), F.lit(holder).alias("holder")
+            cells[model].append(F.struct(*place, *typed))
+    most_holders = max(map(len, holders.values()))
+    counts = (
+        stack(models[model].select(F.inline(F.array(*own))) for model, own in cells.items())
+        .groupBy("domain", *values.values())
+        .agg(*(F.count_if(F.col("holder") == n).alias(f"rows_{n}") for n in range(most_holders)))
     )
 
-
-def _failures(cells: DataFrame) -> DataFrame:
-    """The failures that each check would have under every kind of test."""
-    is_present, row_count = F.col("is_present"), F.col("row_count")
-    flags = ["is_present", "is_unaccepted", "is_parent"]
-    values = cells.groupBy(*cells.drop(*flags).columns).agg(
-        F.count_if(~F.col("is_parent")).alias("row_count"),
-        *(F.max(flag).alias(flag) for flag in flags),
-    )
-    counts = values.groupBy("check").agg(
-        F.count_if(is_present & (row_count > 1)).alias("unique"),
-        F.sum(F.when(~is_present, row_count)).alias("not_null"),
-        F.count_if(F.col("is_unaccepted") & (row_count > 0)).alias("accepted_values"),
-        F.sum(F.when(is_present & ~F.col("is_parent"), row_count)).alias("relationships"),
-    )
-    return counts.unpivot("check", None, "test_name", "failures")
+    outcomes = []
+    for check in checks:
+        domain = list(holders).index(check.domain)
+        rows = F.col(f"rows_{holders[check.domain].index(check.model)}")
+        own_rows = F.when(F.col("domain") == domain, rows)
+        outcomes += _outcomes(check, F.col(values[types[domain]]), own_rows, F.col("rows_0"))
+    report = counts.agg(F.array(*outcomes).alias("outcomes")).select(F.inline("outcomes"))
+    return report.withColumn("passed", F.col("failures") == 0)
+
+
+def _outcomes(check: ColumnChecks, value: Column, rows: Column, parent_rows: Column) -> list[Column]:
+    """Aggregates over the counts of values that give one row of the report for each test."""
+    failures = {
+        "unique": lambda: F.count_if(value.isNotNull() & (rows > 1)),
+        "not_null": lambda: total(F.when(value.isNull(), rows)),
+        "accepted_values": lambda: F.count_if(_is_unaccepted(value, check.accepted) & (rows > 0)),
+        "relationships": lambda: total(F.when(value.isNotNull() & (parent_rows == 0), rows)),
+    }
+    tested = F.lit(check.model).alias("model_name"), F.lit(check.column).alias("column_name")
+    return [
+        F.struct(*tested, F.lit(test).alias("test_name"), failures[test]().alias("failures"))
+        for test in check.tests
+    ]

@@ -150,10 +150,9 @@ def product_performance(products: DataFrame, orders: DataFrame, items: DataFrame
     order and product, which turns three distinct counts into plain ones.
     """
     completed_rows = F.nullif(F.col(COMPLETED), F.lit(0))
+    lines = item_totals(items, "product_id").select("order_id", "product_id", "units", "amount")
     per_id = (
-        skew_join(items, status_counts(orders), ["order_id"])
-        .groupBy("order_id", "product_id", *STATUSES)
-        .agg(F.sum("quantity").alias("units"), F.sum("gross_item_revenue").alias("amount"))
+        skew_join(lines, status_counts(orders), ["order_id"], keys_from=items)
         .groupBy("product_id")
         .agg(
             *orders_by_status(),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from marketlens.functions.dates import Period
 from marketlens.functions.typed_text import parse_id
 from marketlens.operators.history import newest_rows
-from marketlens.operators.joins import skew_join
+from marketlens.operators.joins import Dictionary
 from marketlens.plans.visibility.rules import live_hiding_rules, non_risk_rules
 from marketlens.plans.visibility.scope import VisibilityScope
 
@@ -39,16 +39,21 @@ def latest_updates(updates: DataFrame, scope: VisibilityScope) -> DataFrame:
 
 
 def _causes(updates: DataFrame) -> DataFrame:
-    """Each job's newest rows that hide it, once per valid rule id that they name."""
-    hiding = newest_rows(updates, ["job_id"], "epoch", wanted=is_hidden())
-    named = hiding.select("job_id", "epoch", F.explode("rule_ids").alias("text"))
-    return named.select("job_id", "epoch", parse_id("text").alias("rule_id")).dropna()
+    """The distinct valid rule ids on each job's newest rows that hide it.
+
+    Once its repeats are merged, no second of a job has more rows than there are rules.
+    """
+    named = updates.where(is_hidden()).select("job_id", "epoch", F.explode("rule_ids").alias("text"))
+    hiding = named.select("job_id", "epoch", parse_id("text").alias("rule_id")).dropna().distinct()
+    newest = updates.groupBy("job_id").agg(F.max("epoch").alias("epoch"))
+    return hiding.join(newest, ["job_id", "epoch"], "left_semi")
 
 
 def hidden_by_rules(updates: DataFrame, config: DataFrame, scope: VisibilityScope) -> DataFrame:
     """The jobs now hidden by at least one live non-risk rule, with those rules."""
     rule_ids = non_risk_rules(config, scope).select("rule_id").distinct()
-    causes = skew_join(_causes(updates_in_scope(updates, scope)), rule_ids, ["rule_id"])
+    causes = _causes(updates_in_scope(updates, scope))
+    causes = Dictionary(rule_ids, expands=False).join_to(causes, ["rule_id"])
     return causes.groupBy("job_id").agg(
         F.max("epoch").alias("hidden_epoch"),
         F.sort_array(F.collect_set("rule_id")).alias("hiding_rule_ids"),
@@ -58,7 +63,7 @@ def hidden_by_rules(updates: DataFrame, config: DataFrame, scope: VisibilityScop
 def rule_reach(updates: DataFrame, config: DataFrame, day: Period) -> DataFrame:
     """How many jobs each rule hides at the end of ``day``, and how many it alone hides."""
     so_far = updates.where(day.reaches_epoch(F.col("epoch")))
-    causes = _causes(so_far).select("job_id", "rule_id").distinct()
+    causes = _causes(so_far).select("job_id", "rule_id")
     hidden = causes.groupBy("rule_id").agg(F.count("*").alias("hidden_jobs"))
     alone = (
         causes.groupBy("job_id")

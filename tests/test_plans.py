@@ -5,9 +5,10 @@ import re
 import pytest
 
 from marketlens.catalog import all_jobs
+from marketlens.operators import joins
 from marketlens.plans.visibility.timeline import visibility_spells
 from marketlens.sources.tables import read_table
-from tests.support import plan_of
+from tests.support import AS_IF_LARGE, plan_of, settings
 
 
 @pytest.fixture
@@ -70,3 +71,22 @@ def test_spells_read_and_shuffle_the_log_once(spark, sample_dir):
 def test_top_lists_are_trimmed_before_the_shuffle(plan):
     assert "TakeOrderedAndProject" in plan("cohort_title_engagement")
     assert re.search(r"row_number\(\), 10, Partial", plan("top_titles_per_degree"))
+
+
+@pytest.mark.parametrize("folder", ["small_sample_dir", "odd_dir"])
+@pytest.mark.parametrize("name", ["category_monthly_sales", "facet_sales"])
+def test_no_join_is_run_just_to_sample_its_keys(spark, request, monkeypatch, name, folder):
+    sampled, hot_keys = [], joins.hot_keys
+
+    def recording(rows, on):
+        sampled.append(plan_of(rows))
+        return hot_keys(rows, on)
+
+    monkeypatch.setattr(joins, "hot_keys", recording)
+    with settings(spark, AS_IF_LARGE):
+        all_jobs()[name](spark, request.getfixturevalue(folder))
+    assert sampled and not any("Join" in plan for plan in sampled)
+
+
+def test_the_quality_report_reads_a_table_once_per_model_on_it(plan):
+    assert plan("retail_quality_report").count("/raw_customers.parquet") == 2
