@@ -1,21 +1,30 @@
 """Repeatable k-means."""
 
 from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
-_POINTS_PER_TASK = 20_000
+from marketlens.functions.numbers import total
 
+# Every task sends all centres, as dense vectors, in every iteration; so tasks should be large.
+_BYTES_PER_TASK = 128 << 20
+_BYTES_PER_VALUE, _BYTES_PER_POINT = 12, 64
+_UNTIL_CONVERGED = 2**31 - 1
 
-def fit_k_means(points: DataFrame, key: str, attempts: int = 1, **parameters) -> KMeansModel:
-    """Fit Spark's k-means to the ``features`` column, and keep the best of several starts.
 
-    Its starting centres are drawn by position. The points are therefore laid out by their unique
-    ``key`` first, so that neither the order of the rows nor the session affects the result.
+def fit_k_means(
+    points: DataFrame, key: str, values: Column, attempts: int = 1, **parameters
+) -> KMeansModel:
+    """Fit Spark's k-means to the ``features`` column until it converges; keep the best start.
+
+    ``values`` is how many numbers a point's vector stores. Starting centres are drawn by position,
+    so the points are laid out by their unique ``key`` first. Neither the order of the rows nor the
+    session then affects the result.
     """
-    tasks = 1 + points.count() // _POINTS_PER_TASK
+    size = points.select(total(values * _BYTES_PER_VALUE + _BYTES_PER_POINT)).first()[0]
+    tasks = 1 + size // _BYTES_PER_TASK
     ordered = points.repartition(tasks, key).sortWithinPartitions(key)
     # The block solver fails when there are fewer distinct points than clusters.
-    parameters = {"solver": "row", "maxIter": 50, **parameters}
+    parameters = {"solver": "row", "maxIter": _UNTIL_CONVERGED, **parameters}
     ordered.persist()
     try:
         models = [KMeans(seed=seed, **parameters).fit(ordered) for seed in range(attempts)]

@@ -6,10 +6,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.dates import months_apart
-from marketlens.functions.numbers import total
+from marketlens.functions.numbers import or_zero, total
 from marketlens.sources.workspace import materialize
 
 _SERIES = ("top_label", "country")
+_MID_QUANTILES = (0.35, 0.65)
+
+# A month's weight in its series' level halves with every six months that follow it.
+_MONTHLY_DECAY = 0.5 ** (1 / 6)
+# Growth over any span levels off smoothly towards this logarithm, so it can never overflow.
+_GROWTH_SCALE = 100.0
 
 
 def forecast(monthly: DataFrame, first_month: date, months: int = 3) -> DataFrame:
@@ -32,7 +38,7 @@ def forecast(monthly: DataFrame, first_month: date, months: int = 3) -> DataFram
     future = _levels(_with_season(past, seasons)).withColumn(
         "offset", F.explode(F.sequence(F.lit(0), F.lit(months - 1)))
     )
-    expected = F.col("level") * F.pow("growth", offset / 12) * F.col("season")
+    expected = F.col("level") * _growth_over(offset) * F.col("season")
     return (
         _with_season(future, seasons)
         .join(values, [*_SERIES, "offset"], "left")
@@ -48,33 +54,38 @@ def forecast(monthly: DataFrame, first_month: date, months: int = 3) -> DataFram
 
 def _typical(value: Column | str) -> Column:
     """An aggregate close to the median that needs bounded memory: the mean of two mid quantiles."""
-    middle = F.percentile_approx(value, [0.35, 0.65])
+    middle = F.percentile_approx(value, list(_MID_QUANTILES))
     return (middle[0] + middle[1]) / 2
 
 
 def _yearly_growth(past: DataFrame) -> DataFrame:
-    """Each sector's typical ratio of a month to the same month a year before, within 1/2 and 2."""
+    """Each sector's typical log ratio of a month to the same month a year before.
+
+    It is shrunk towards no growth by the share of it that the ratios' scatter could explain.
+    """
     a_year_ago = Window.partitionBy(*_SERIES).orderBy("offset").rangeBetween(-12, -12)
-    positive = F.when(F.col("engaged") > 0, F.col("engaged"))
-    ratios = past.withColumn("ratio", positive / F.max(positive).over(a_year_ago))
-    typical = F.coalesce(_typical("ratio"), F.lit(1.0))
-    return ratios.groupBy("top_label").agg(
-        F.least(F.greatest(typical, F.lit(0.5)), F.lit(2.0)).alias("growth")
-    )
+    ratios = past.withColumn("ratio", F.log("engaged") - F.max(F.log("engaged")).over(a_year_ago))
+    typical = _typical("ratio")
+    noise = F.try_divide(F.coalesce(F.variance("ratio"), F.lit(1.0)), F.count("ratio"))
+    shrunk = F.try_divide(typical**3, typical**2 + noise)
+    return ratios.groupBy("top_label").agg(or_zero(shrunk).alias("growth"))
+
+
+def _growth_over(months: Column) -> Column:
+    return F.exp(_GROWTH_SCALE * F.tanh(F.col("growth") * months / 12 / _GROWTH_SCALE))
 
 
 def _without_growth(past: DataFrame) -> DataFrame:
     """Add each sector's ``growth``, and as ``flat`` what each value would be at today's size."""
-    # Growth is undone over ten years at most, so that a mistyped year cannot overflow it.
-    years_ago = F.least(-F.col("offset") / 12, F.lit(10))
-    flat = F.col("engaged") * F.pow("growth", years_ago)
+    flat = F.col("engaged") * _growth_over(-F.col("offset"))
     return past.join(_yearly_growth(past), "top_label").withColumn("flat", flat)
 
 
 def _seasons(past: DataFrame) -> DataFrame:
     """How a sector's month of the year typically compares with the mean of a year or more."""
     series = Window.partitionBy(*_SERIES)
-    ratio = F.when(F.count("*").over(series) >= 12, F.col("flat") / F.avg("flat").over(series))
+    mean = F.exp(F.avg(F.log("flat")).over(series))
+    ratio = F.when(F.count("*").over(series) >= 12, F.col("flat") / mean)
     return (
         past.where(F.col("flat") > 0)
         .withColumn("ratio", ratio)
@@ -93,11 +104,17 @@ def _with_season(rows: DataFrame, seasons: DataFrame) -> DataFrame:
 
 
 def _levels(past: DataFrame) -> DataFrame:
-    """Each series' typical value without growth and season, over its last twelve months."""
-    age = F.row_number().over(Window.partitionBy(*_SERIES).orderBy(F.desc("offset")))
-    recent = F.when(F.col("age") <= 12, F.col("flat") / F.col("season"))
+    """Each series' typical value without growth and season, with later months weighing more."""
+    series = Window.partitionBy(*_SERIES)
+    weight = F.pow(_MONTHLY_DECAY, F.row_number().over(series.orderBy(F.desc("offset"))))
+    share = F.sum("weight").over(series.orderBy("value")) / F.sum("weight").over(series)
+    lower, upper = (F.min(F.when(F.col("share") >= q, F.col("value"))) for q in _MID_QUANTILES)
     return (
-        past.withColumn("age", age)
+        past.withColumns({"weight": weight, "value": F.col("flat") / F.col("season")})
+        .withColumn("share", share)
         .groupBy(*_SERIES, "growth")
-        .agg(_typical(recent).alias("level"), F.max_by("engaged", "offset").alias("last_engaged"))
+        .agg(
+            ((lower + upper) / 2).alias("level"),
+            F.max_by("engaged", "offset").alias("last_engaged"),
+        )
     )

@@ -49,11 +49,12 @@ def cohort_title_engagement(
     run_date: date = REPORT_DAY,
     months: int = 6,
     length: int = 100,
+    logs: Sequence[str] = ("impressions",),
 ) -> DataFrame:
     """Rank the titles that a cohort clicks most, and compare its click rate with everyone's."""
     cohort = qualified_cohort_accounts(spark, data_dir, criteria)
-    logs = [_impressions(spark, data_dir)]
-    return clicks.compare_cohort(logs, cohort, criteria.country, run_date, months, length)
+    tables = [read_table(spark, data_dir, log, like="impressions") for log in logs]
+    return clicks.compare_cohort(tables, cohort, criteria.country, run_date, months, length)
 
 
 def point_in_time_cohort_clicks(
@@ -106,11 +107,16 @@ def click_rate_model(
 
 
 def title_recommendations(
-    spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF, length: int = 10
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: date = TRAINING_CUTOFF,
+    length: int = 10,
+    tastes: int = 32,
+    features: int = 1 << 14,
 ) -> DataFrame:
     """Recommend new titles to each job seeker from the clicks of those with similar tastes."""
     past = _impressions(spark, data_dir).where(F.col("event_date") < cutoff)
-    return recommender.recommend_titles(past, length)
+    return recommender.recommend_titles(past, length, tastes, features)
 
 
 def occupation_engagement_metrics(

@@ -5,7 +5,7 @@ cluster that it hasn't clicked itself. No account is scored against all titles:
 in the number of impressions.
 """
 
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,16 +15,18 @@ from marketlens.operators.reports import rank_by_count, top_per_group
 from marketlens.plans.engagement.clicks import is_click, seeker_traffic
 from marketlens.sources.workspace import materialize
 
-_FEATURES = 1 << 14
 _PAGE = 1_000
 _EVERYONE = -1
 
 
-def recommend_titles(impressions: DataFrame, length: int = 10, tastes: int = 32) -> DataFrame:
+def recommend_titles(
+    impressions: DataFrame, length: int = 10, tastes: int = 32, features: int = 1 << 14
+) -> DataFrame:
     """For every account with a click, ``length`` titles clicked by others only, best first.
 
     Where its cluster's titles run out, the titles most clicked by everyone follow. An account gets
-    fewer only when no more titles exist that it hasn't clicked.
+    fewer only when no more titles exist that it hasn't clicked. There are up to ``tastes`` clusters,
+    at least 2, found with titles hashed to ``features`` dimensions; raise that as titles grow.
     """
     views = materialize(
         seeker_traffic(impressions)
@@ -33,7 +35,7 @@ def recommend_titles(impressions: DataFrame, length: int = 10, tastes: int = 32)
         .agg(F.max(is_click()).alias("is_click")),
         "title-views",
     )
-    accounts = _taste_clusters(views, tastes)
+    accounts = _taste_clusters(views, tastes, features)
     clicks = views.where("is_click").drop("is_click")
     clickers = materialize(
         skew_join(clicks, accounts, ["account_id"])
@@ -73,7 +75,7 @@ def _places_to_offer(accounts: DataFrame, length: int) -> DataFrame:
     )
 
 
-def _taste_clusters(views: DataFrame, tastes: int) -> DataFrame:
+def _taste_clusters(views: DataFrame, tastes: int, features: int) -> DataFrame:
     """Each clicking account's number of ``clicked_titles`` and its ``taste``.
 
     Tastes come from k-means on the sets of titles seen. Titles are hashed before they are
@@ -83,18 +85,18 @@ def _taste_clusters(views: DataFrame, tastes: int) -> DataFrame:
         views.groupBy("account_id")
         .agg(
             F.count_if("is_click").alias("clicked_titles"),
-            F.collect_set(F.pmod(F.xxhash64("title_id"), _FEATURES)).alias("titles"),
+            F.collect_set(F.pmod(F.xxhash64("title_id"), features).cast("string")).alias("titles"),
         )
         .where(F.col("clicked_titles") > 0),
         "account-titles",
     )
-    hashing = HashingTF(numFeatures=_FEATURES, binary=True, inputCol="titles", outputCol="features")
-    if accounts.count() > tastes:
-        points = hashing.transform(accounts)
-        model = fit_k_means(
-            points, "account_id", k=tastes, distanceMeasure="cosine", initMode="random", maxIter=8
-        )
-        clustered = model.transform(points).withColumnRenamed("prediction", "taste")
-    else:
-        clustered = accounts.withColumn("taste", F.lit(0))
+    if accounts.isEmpty():
+        return accounts.select("account_id", "clicked_titles", F.lit(0).alias("taste"))
+    dimensions = list(map(str, range(features)))
+    vectors = CountVectorizerModel.from_vocabulary(dimensions, "titles", "features", binary=True)
+    points = vectors.transform(accounts)
+    # With fewer distinct points than tastes, each of them becomes a cluster.
+    settings = {"k": tastes, "distanceMeasure": "cosine", "initMode": "random", "tol": 1e-3}
+    model = fit_k_means(points, "account_id", F.size("titles"), attempts=2, **settings)
+    clustered = model.transform(points).withColumnRenamed("prediction", "taste")
     return materialize(clustered.select("account_id", "clicked_titles", "taste"), "tastes")

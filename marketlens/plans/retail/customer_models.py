@@ -49,9 +49,8 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 4, attempts: int = 2)
     cells = profiles.groupBy(F.array(*(F.floor(x / _CELL) for x in scores)).alias("cell")).agg(
         array_to_vector(F.array(*map(F.avg, scores))).alias("features"), F.count("*").alias("size")
     )
-    best = fit_k_means(
-        materialize(cells, "cells"), "cell", attempts, k=clusters, weightCol="size", tol=0.01
-    )
+    cells, values = materialize(cells, "cells"), F.lit(len(scores))
+    best = fit_k_means(cells, "cell", values, attempts, k=clusters, weightCol="size", tol=0.01)
     points = profiles.withColumn("features", array_to_vector(F.array(*scores)))
     centres = [tuple(centre[::-1]) for centre in best.clusterCenters()]
     numbers = F.array(*(F.lit(sorted(centres).index(centre)) for centre in centres))

@@ -6,9 +6,11 @@ from marketlens.sources.filesystem import is_file
 from marketlens.sources.schemas import SCHEMAS
 
 
-def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Read a table with its declared schema, which saves a job to infer it."""
-    return spark.read.schema(SCHEMAS[table]).parquet(f"{data_dir}/{table}.parquet")
+def read_table(
+    spark: SparkSession, data_dir: str, table: str, like: str | None = None
+) -> DataFrame:
+    """Read a table with its declared schema, or with that of the table that it is ``like``."""
+    return spark.read.schema(SCHEMAS[like or table]).parquet(f"{data_dir}/{table}.parquet")
 
 
 def read_as_written(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
