@@ -46,6 +46,35 @@ class NewJobScope:
     countries: Sequence[str] | None = DASHBOARD_COUNTRIES
 
 
+@dataclass(frozen=True)
+class RateFormula:
+    """How a snapshot is rated under one of its occupations. The defaults are the dashboard's.
+
+    With ``floor_divisor``, an occupation without classes divides by 1 instead of giving no rate.
+    With ``single_occupation``, only snapshots with exactly one occupation are rated, at any depth
+    of the tree; otherwise all occupations in its top two levels are.
+    """
+
+    floor_divisor: bool = False
+    single_occupation: bool = False
+
+    def rate(self) -> Column:
+        """The attached share of a row's classes under its ``occupation``; null if it isn't rated."""
+        if self.single_occupation:
+            is_rated = (F.array_size("occupations") == 1) & is_filled("occupation")
+        else:
+            is_rated = underscore_count("occupation") <= 1
+        divisor = F.greatest("classes_defined", F.lit(int(self.floor_divisor)))
+        return F.when(is_rated, F.try_divide("classes_attached", divisor))
+
+
+# Classes are defined per occupation, so only this formula's divisor is unambiguous.
+ORIGINAL_FORMULA = RateFormula(floor_divisor=True, single_occupation=True)
+
+# Rates that agree in the four decimals that the dashboard shows.
+_EQUAL_WITHIN = 0.00005
+
+
 def new_jobs(snapshots: DataFrame, scope: NewJobScope) -> DataFrame:
     """The snapshots of visible, original jobs on the day they were posted.
 
@@ -76,11 +105,15 @@ def with_row_rates(jobs: DataFrame) -> DataFrame:
     return rated.withColumn("rate", F.col("classes_attached") / F.col("classes_defined"))
 
 
-def segment_rows(snapshots: DataFrame, scope: NewJobScope) -> DataFrame:
-    """Rated ``new_jobs``, once per occupation in the top two levels of the occupation tree."""
-    rated = with_row_rates(new_jobs(snapshots, scope))
-    listed = rated.withColumn("occupation", F.explode("occupations"))
-    return listed.where(underscore_count("occupation") <= 1)
+def _by_occupation(snapshots: DataFrame, scope: NewJobScope) -> DataFrame:
+    return new_jobs(snapshots, scope).withColumn("occupation", F.explode("occupations"))
+
+
+def segment_rows(
+    snapshots: DataFrame, scope: NewJobScope, formula: RateFormula = RateFormula()
+) -> DataFrame:
+    """The ``new_jobs`` once per occupation under which they have a ``rate``."""
+    return _by_occupation(snapshots, scope).withColumn("rate", formula.rate()).dropna(subset="rate")
 
 
 def _job_rate() -> Column:
@@ -103,15 +136,30 @@ def segment_means(rates: DataFrame, segment: Sequence[str] = DAILY_SEGMENT) -> D
 
 
 def single_occupation_rates(snapshots: DataFrame, scope: NewJobScope) -> DataFrame:
-    """A stricter ``job_rates``: a true mean, over snapshots with exactly one occupation.
-
-    Classes are defined per occupation, so only for these is the denominator unambiguous. It is
-    floored at 1 rather than dropping occupations without classes.
-    """
-    single = new_jobs(snapshots, scope).where(F.array_size("occupations") == 1)
-    single = single.withColumn("occupation", F.get("occupations", 0)).where(is_filled("occupation"))
-    rate = F.col("classes_attached") / F.greatest("classes_defined", F.lit(1))
-    return single.groupBy(*DAILY_SEGMENT, "job_id").agg(F.avg(rate).alias("attach_rate"))
+    """A stricter ``job_rates``: the unrounded mean of a job's rates by the original formula."""
+    rows = segment_rows(snapshots, scope, ORIGINAL_FORMULA)
+    return rows.groupBy(*DAILY_SEGMENT, "job_id").agg(F.avg("rate").alias("attach_rate"))
+
+
+def reconcile(snapshots: DataFrame, scope: NewJobScope) -> DataFrame:
+    """Each job's unrounded rate as the dashboard sums it and as the original formula averages it."""
+    rates = (
+        _by_occupation(snapshots, scope)
+        .groupBy(*DAILY_SEGMENT, "job_id")
+        .agg(
+            F.sum(RateFormula().rate()).alias("ported_rate"),
+            F.avg(ORIGINAL_FORMULA.rate()).alias("original_rate"),
+        )
+        .dropna(how="all", subset=["ported_rate", "original_rate"])
+    )
+    ported, original = F.col("ported_rate"), F.col("original_rate")
+    outcome = (
+        F.when(original.isNull(), "ported_only")
+        .when(ported.isNull(), "original_only")
+        .when(F.abs(ported - original) < _EQUAL_WITHIN, "equal")
+        .otherwise("different")
+    )
+    return rates.withColumn("outcome", outcome)
 
 
 def attribute_counts(rows: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.dates import Period
 from marketlens.plans.segments import attach_rate, dashboard, revenue
-from marketlens.plans.segments.attach_rate import DAILY_SEGMENT, NewJobScope
+from marketlens.plans.segments.attach_rate import DAILY_SEGMENT, NewJobScope, RateFormula
 from marketlens.plans.segments.landing import SnapshotLanding
 from marketlens.plans.segments.revenue_table import RevenuePerJobTable
 from marketlens.plans.site import HOSTED_FEED
@@ -70,19 +70,32 @@ def revenue_per_job_refresh(
 
 
 def job_attach_rate(
-    spark: SparkSession, data_dir: str, scope: NewJobScope = STANDARD_DAY
+    spark: SparkSession,
+    data_dir: str,
+    scope: NewJobScope = STANDARD_DAY,
+    formula: RateFormula = RateFormula(),
 ) -> DataFrame:
     """Report each new, visible, hosted job's attach rate per day, country and occupation."""
-    rates = attach_rate.job_rates(attach_rate.segment_rows(_snapshots(spark, data_dir), scope))
-    return rates.orderBy(*DAILY_SEGMENT, "job_id")
+    rows = attach_rate.segment_rows(_snapshots(spark, data_dir), scope, formula)
+    return attach_rate.job_rates(rows).orderBy(*DAILY_SEGMENT, "job_id")
 
 
 def attach_rate_summary(
-    spark: SparkSession, data_dir: str, scope: NewJobScope = STANDARD_DAY
+    spark: SparkSession,
+    data_dir: str,
+    scope: NewJobScope = STANDARD_DAY,
+    formula: RateFormula = RateFormula(),
 ) -> DataFrame:
     """Report the mean attach rate and the job volume per day, country and occupation."""
-    rates = attach_rate.job_rates(attach_rate.segment_rows(_snapshots(spark, data_dir), scope))
-    return attach_rate.segment_means(rates)
+    rows = attach_rate.segment_rows(_snapshots(spark, data_dir), scope, formula)
+    return attach_rate.segment_means(attach_rate.job_rates(rows))
+
+
+def attach_rate_reconciliation(
+    spark: SparkSession, data_dir: str, scope: NewJobScope = ALL_DAYS
+) -> DataFrame:
+    """Compare, job by job, the dashboard's attach rate with that of the original formula."""
+    return attach_rate.reconcile(_snapshots(spark, data_dir), scope)
 
 
 def single_occupation_attach_rate(

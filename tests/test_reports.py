@@ -1,8 +1,12 @@
 """The order in which reports deliver their rows, and their parameters."""
 
+import shutil
 from dataclasses import replace
 from datetime import date
 
+import pyarrow.parquet as pq
+import pytest
+
 from marketlens.functions.dates import Period
 from marketlens.plans.engagement import clicks
 from marketlens.plans.engagement import jobs as engagement
@@ -13,7 +17,7 @@ from marketlens.plans.visibility import jobs as visibility
 from marketlens.plans.visibility import partners
 from marketlens.plans.visibility.scope import VisibilityScope
 from tests.odd_tables import epoch_of
-from tests.support import assert_rows, table, tuples
+from tests.support import assert_rows, table, tuples, write_tables
 
 
 def test_titles_come_in_rank_order(spark, sample_dir):
@@ -88,3 +92,31 @@ def test_another_attach_rate_scope_sums_a_jobs_hours(spark):
     rows = [{"snapshot_hour": hour, "classes_attached": 2, "classes_defined": 3} for hour in hours]
     rated = attach_rate.segment_rows(table(spark, "job_snapshots", rows, **job), scope)
     assert_rows(attach_rate.job_rates(rated), [(date(2020, 1, 2), "ZA", "a_b", 1, 1.3333)])
+
+
+def test_several_logs_count_as_one(spark, sample_dir, tmp_path):
+    log = pq.read_table(f"{sample_dir}/impressions.parquet")
+    pq.write_table(log[::2], tmp_path / "desktop.parquet")
+    pq.write_table(log[1::2], tmp_path / "mobile.parquet")
+    shutil.copy(f"{sample_dir}/profiles.parquet", tmp_path)
+    from_both = engagement.cohort_title_engagement(spark, str(tmp_path), logs=["desktop", "mobile"])
+    assert tuples(from_both) == tuples(engagement.cohort_title_engagement(spark, sample_dir))
+
+
+@pytest.mark.parametrize(
+    "options, rates",
+    [
+        ({}, {("a", 1): 0.5, ("a", 2): 0.25}),
+        ({"floor_divisor": True}, {("a", 1): 3.5, ("a", 2): 0.25}),
+        ({"single_occupation": True}, {("a", 1): 0.5, ("a_b_c", 3): 0.2}),
+    ],
+)
+def test_the_two_options_of_the_attach_rate(spark, tmp_path, options, rates):
+    columns = ("job_id", "occupations", "classes_attached", "classes_defined")
+    rows = [(1, ["a"], 1, 2), (1, ["a"], 3, 0), (2, ["a", "a_b_c"], 1, 4), (3, ["a_b_c"], 1, 5)]
+    alike = {"snapshot_hour": "2023-08-21 09:00:00", "feed_id": 1, "visibility": "organic"}
+    alike |= {"age_days": 0, "duplicate_status": 0, "country": "US"}
+    data = write_tables(tmp_path, {"job_snapshots": [dict(zip(columns, r)) | alike for r in rows]})
+    scope, formula = attach_rate.NewJobScope(feed_id=1), attach_rate.RateFormula(**options)
+    found = segments.job_attach_rate(spark, data, scope, formula).collect()
+    assert {(row.occupation, row.job_id): row.attach_rate for row in found} == rates
