@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from marketlens.operators.quality import unaccepted_values
 from marketlens.plans.retail import (
+    concentration,
     customer_models,
     customers,
     data_tests,
@@ -158,6 +159,14 @@ def mart_revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame
     )
 
 
+def mart_revenue_concentration(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Rebuild the warehouse, and rank customers and products by their share of all revenue."""
+    warehouse.build(_raw(spark, data_dir), output_folder(spark, output_dir, "retail-warehouse"))
+    return concentration.of_published_marts(spark)
+
+
 def category_monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report revenue, orders by status and the refund rate for each category and month."""
     return sales.category_monthly(
