@@ -36,6 +36,15 @@ def token_text(text: Column | str) -> Column:
     return F.lower(F.array_join(F.regexp_extract_all(text, F.lit(_TOKEN), 0), " "))
 
 
+def open_token_text(beginning: Column) -> Column:
+    """The beginning of a text as its tokens in their own case, ready for more to be appended.
+
+    It ends in a space if its last token has ended, and in an apostrophe if that may yet be inner.
+    """
+    continued = F.regexp_extract_all(F.concat(beginning, F.lit("x")), F.lit(_TOKEN), 0)
+    return F.regexp_replace(F.array_join(continued, " "), r"x\z", "")
+
+
 def pieces(text: Column | str) -> Column:
     """A text split at every single space, empty pieces included."""
     return F.split(text, " ")

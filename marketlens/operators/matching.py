@@ -108,11 +108,12 @@ def _hit_every_group(
     return candidates.where(F.forall("_searched", lambda group: F.exists(group, _is_in_text)))
 
 
-def find_phrases(rows: DataFrame, tokens: str, phrases: DataFrame) -> DataFrame:
+def find_phrases(rows: DataFrame, tokens: str, phrases: DataFrame, context: int = 0) -> DataFrame:
     """One row per place in a text at which a ``phrase``, also given as token text, occurs.
 
     The text column is replaced by the columns of ``phrases``. A run of tokens is only cut out where
     a phrase of that length starts with that token, so the work is linear in the length of a text.
+    With a ``context``, up to that many tokens on each side are added as ``before`` and ``after``.
     """
     dictionary = Dictionary(phrases.where(F.col("phrase") != ""))
     shapes = dictionary.entries.select(
@@ -122,15 +123,21 @@ def find_phrases(rows: DataFrame, tokens: str, phrases: DataFrame) -> DataFrame:
     openings = Dictionary(shapes.distinct(), expands=False)
     longest = shapes.select(F.max("_length")).first()[0] or 1
     kept = [name for name in rows.columns if name != tokens]
+    place, sides = F.col("_place"), {}
+    cut = [F.slice("_tokens", place + 1, longest + context).alias("_ahead")]
+    if context:
+        reach = F.least(place, F.lit(context))
+        cut.append(F.slice("_tokens", place - reach + 1, reach).alias("_behind"))
+        sides = {"before": F.col("_behind"), "after": F.slice("_ahead", F.col("_length") + 1, context)}
     places = (
         rows.select(*kept, pieces(tokens).alias("_tokens"))
         .select(*kept, "_tokens", F.posexplode_outer("_tokens").alias("_place", "_first"))
-        .select(*kept, "_first", F.slice("_tokens", F.col("_place") + 1, longest).alias("_ahead"))
+        .select(*kept, "_first", *cut)
     )
     runs = (
         openings.join_to(places, ["_first"])
-        .select(*kept, "_length", F.slice("_ahead", 1, "_length").alias("_run"))
+        .withColumns({**sides, "_run": F.slice("_ahead", 1, "_length")})
         .where(F.array_size("_run") == F.col("_length"))
     )
-    runs = runs.select(*kept, F.array_join("_run", " ").alias("phrase"))
+    runs = runs.select(*kept, *sides, F.array_join("_run", " ").alias("phrase"))
     return dictionary.join_to(runs, ["phrase"])

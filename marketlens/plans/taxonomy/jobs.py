@@ -7,6 +7,7 @@ from marketlens.operators.matching import match_as_phrase, match_in_any_order
 from marketlens.operators.respelling import Spellings, changed_words, replace_words
 from marketlens.plans.taxonomy import (
     classifier,
+    reclassification,
     rule_audit,
     rule_text,
     spelling,
@@ -16,7 +17,9 @@ from marketlens.plans.taxonomy import (
 )
 from marketlens.plans.taxonomy.spelling import AMERICAN_SPELLINGS
 from marketlens.plans.taxonomy.templates import FRENCH_MACROS, Macros
+from marketlens.sources.stored import replace_table
 from marketlens.sources.tables import read_table
+from marketlens.sources.workspace import output_folder
 
 
 def _rules(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,6 +86,21 @@ def description_template_matches(
     return tagging.description_matches(_snapshots(spark, data_dir), _rules(spark, data_dir), macros)
 
 
+def occupation_reclassification(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    macros: Macros = FRENCH_MACROS,
+) -> DataFrame:
+    """Store each job's occupations by all rules, and report the jobs and revenue that move."""
+    current = reclassification.current_snapshots(_snapshots(spark, data_dir))
+    jobs = reclassification.new_occupations(current, _rules(spark, data_dir), macros)
+    folder = output_folder(spark, output_dir, "reclassification")
+    stored = replace_table(jobs, f"{folder}/reclassified_jobs")
+    charges = read_table(spark, data_dir, "job_revenue_daily")
+    return reclassification.occupation_moves(current, stored, charges)
+
+
 def rule_precision_recall(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every keyword rule against the occupations that jobs already carry."""
     return rule_audit.precision_and_recall(_snapshots(spark, data_dir), _rules(spark, data_dir))

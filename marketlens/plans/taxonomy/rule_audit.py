@@ -101,8 +101,9 @@ def conflicts(snapshots: DataFrame, rules: DataFrame) -> DataFrame:
 def unused_terms(snapshots: DataFrame, rules: DataFrame) -> DataFrame:
     """The keyword terms that occur in no title, each with its rule and the number of its group.
 
-    Such a term is mistyped or obsolete. If its whole group is unused the rule can never match,
-    and ``blocks_rule`` is true.
+    Such a term is mistyped or obsolete. If its whole group is unused, the rule can never match in
+    its group form, and ``blocks_group_rule`` is true. The same goes for its phrase form and
+    ``blocks_phrase_rule``, unless a term without words makes the group optional there.
     """
     groups = rules.select("rule_id", F.posexplode("word_groups").alias("group_index", "terms"))
     terms = groups.select("rule_id", "group_index", F.explode("terms").alias("term"))
@@ -110,11 +111,14 @@ def unused_terms(snapshots: DataFrame, rules: DataFrame) -> DataFrame:
     titles = snapshots.select("title").distinct().select(token_text("title").alias("title_text"))
     found = find_phrases(titles, "title_text", terms.select("phrase").distinct()).distinct()
     checked = terms.join(found.withColumn("is_used", F.lit(True)), "phrase", "left")
-    used_in_group = F.count("is_used").over(Window.partitionBy("rule_id", "group_index"))
+    group = Window.partitionBy("rule_id", "group_index")
+    is_unused = F.count("is_used").over(group) == 0
+    is_optional = F.max(F.col("phrase") == "").over(group)
+    blocks = {"blocks_group_rule": is_unused, "blocks_phrase_rule": is_unused & ~is_optional}
     return (
-        checked.withColumn("blocks_rule", used_in_group == 0)
+        checked.withColumns(blocks)
         .where(F.col("is_used").isNull())
-        .select("rule_id", "group_index", "term", "blocks_rule")
+        .select("rule_id", "group_index", "term", *blocks)
     )
 
 

@@ -32,7 +32,10 @@ def _keyword_sets(rules: DataFrame) -> DataFrame:
 
 def phrase_rules(rules: DataFrame, field: str = "title") -> DataFrame:
     """Rules that list every combination of terms as a phrase, the last group varying fastest."""
-    listed = _keyword_sets(rules).withColumn("phrases", combinations(F.col("groups"), " "))
+    # Keyword sets are tiny until expanded, so their file size would put them all in one task.
+    tasks = rules.sparkSession.sparkContext.defaultParallelism
+    spread = _keyword_sets(rules).repartition(tasks, "rule_id")
+    listed = spread.withColumn("phrases", combinations(F.col("groups"), " "))
     return listed.select(
         "rule_id",
         F.array_size("phrases").cast("bigint").alias("phrase_count"),

@@ -64,6 +64,25 @@ template_runs AS (
     ] AS run
     FROM (SELECT rule_id, unnest(phrases) AS phrase FROM template_phrases)
 ),
+-- Templates too large to write out are grown against each title for as long as they occur in it.
+template_titles AS (
+    WITH RECURSIVE growing (rule_id, title_text, slots, literals, phrase) AS (
+        SELECT DISTINCT rule_id, title_text, slots, literals[2:], literals[1]
+        FROM checked_templates, (SELECT DISTINCT title_text FROM titled_snapshots)
+        WHERE status = 'too_large'
+        UNION
+        SELECT rule_id, title_text, slots[2:], literals[2:], phrase || unnest(slots[1]) || literals[1]
+        FROM growing
+        WHERE contains(title_text, lower(array_to_string(
+            regexp_extract_all(phrase, '[\pL\pM\pN]+(?:[''‘’][\pL\pM\pN]+)*'), ' ')))
+    )
+    SELECT rule_id, title_text FROM title_runs JOIN template_runs USING (run)
+    UNION
+    SELECT rule_id, title_text FROM growing JOIN title_runs USING (title_text)
+    WHERE len(slots) = 0 AND run = [
+        lower(t) FOR t IN regexp_extract_all(phrase, '[\pL\pM\pN]+(?:[''‘’][\pL\pM\pN]+)*')
+    ]
+),
 rule_terms AS (
     SELECT rule_id, place, group_count,
            lower(array_to_string(

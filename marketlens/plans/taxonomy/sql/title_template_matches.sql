@@ -1,3 +1,3 @@
 SELECT job_id, rule_id, min(epoch) AS first_epoch
-FROM title_runs JOIN template_runs USING (run) JOIN titled_snapshots USING (title_text)
+FROM template_titles JOIN titled_snapshots USING (title_text)
 GROUP BY ALL

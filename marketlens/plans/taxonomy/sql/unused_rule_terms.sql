@@ -13,6 +13,9 @@ uses AS (
     WHERE term IS NOT NULL
 )
 SELECT rule_id, group_index, term,
-       NOT bool_or(is_used) OVER (PARTITION BY rule_id, group_index) AS blocks_rule
+       NOT bool_or(is_used) OVER own_group AS blocks_group_rule,
+       NOT bool_or(is_used OR NOT regexp_matches(term, '[\pL\pM\pN]')) OVER own_group
+           AS blocks_phrase_rule
 FROM uses
+WINDOW own_group AS (PARTITION BY rule_id, group_index)
 QUALIFY NOT is_used

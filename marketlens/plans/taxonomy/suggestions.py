@@ -3,7 +3,12 @@
 A job that carries a rule's occupation, and whose title hits all of the rule's groups but one, is a
 near miss: some word of its title probably belongs in that group. Words that are common in a group's
 near misses but rare in the rule's full matches stand in for the group, while words like "senior"
-turn up in both. Each such word is then tried out on all jobs as if it had been added to the rule.
+turn up in both.
+
+Descriptions give further candidates: in the jobs of the rule's occupation, the words that stand
+where the group would, beside a term of the next group, and that are seldom used anywhere else.
+Two words that hardly occur apart are one candidate. Each candidate is then tried out on all jobs as
+if it had been added to the rule.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -20,7 +25,6 @@ from marketlens.operators.matching import (
     padded_terms,
 )
 from marketlens.plans.taxonomy.rule_text import are_complete
-from marketlens.plans.taxonomy.tagging import description_tokens
 from marketlens.sources.workspace import materialize
 
 _SUGGESTION = ("rule_id", "group_index", "suggested_term")
@@ -28,6 +32,11 @@ _FULL_MATCH = -1
 
 # A synonym is at least this many times commoner among near misses than among full matches.
 _MIN_CONTRAST = 8.0
+# Of the descriptions that use a synonym at all, at least this share use it in the group's place.
+_MIN_ATTACHMENT = 0.5
+# Two words are one term if at least this share of the jobs with either have them together. One job
+# more is counted as having them apart, so that a pair seen only twice or three times isn't a term.
+_MIN_COHESION = 0.8
 
 
 def suggest_keywords(
@@ -36,21 +45,30 @@ def suggest_keywords(
     """The words worth adding to each group of each keyword rule, with the evidence for them.
 
     ``kind`` is ``variant`` for another accent, elision or plural of a listed term, ``misspelling``
-    for a word one or two letters from one, and otherwise ``synonym``, which includes translations.
-    ``gained_jobs`` would newly match through the word, a job counting once per title, and
-    ``precision_rate`` of those carry the rule's occupation. ``description_jobs`` use it beside
-    a term of a neighbouring group. A synonym needs ``min_jobs`` of the two kinds together.
+    for a word one or two edits from one, a swap being one edit, and otherwise ``synonym``, which
+    includes translations. ``gained_jobs`` would newly match through the term, a job counting once
+    per title. ``description_jobs`` use it beside a term of a neighbouring group. A synonym needs
+    ``min_jobs`` of the two kinds together. ``precision_rate`` is the share of the gained jobs, or
+    without any of the description jobs, that carry the rule's occupation.
     """
     titles = materialize(_title_counts(snapshots), "title-counts")
+    descriptions = materialize(_descriptions(snapshots), "descriptions")
     usable = rules.select("rule_id", "occupation", findable_terms("word_groups").alias("groups"))
     usable = usable.dropna().where(are_complete("groups"))
     keyword_rules = Dictionary(usable.withColumn("padded", padded_terms("groups")))
-    words = _with_kind(_near_miss_words(titles, keyword_rules), keyword_rules.entries)
+    proposed = (
+        _near_miss_words(titles, keyword_rules)
+        .unionByName(_description_words(descriptions, keyword_rules.entries, min_jobs))
+        .groupBy(*_SUGGESTION)
+        .agg(F.max("stands_out").alias("stands_out"))
+    )
+    words = _with_kind(proposed, keyword_rules.entries)
     candidates = materialize(keyword_rules.join_to(words, ["rule_id"]), "candidates")
     evidence = (
-        candidates.join(_trial(candidates, titles), list(_SUGGESTION))
-        .join(_description_jobs(candidates, snapshots), list(_SUGGESTION), "left")
-        .fillna({"description_jobs": 0})
+        candidates.join(_trial(candidates, titles), list(_SUGGESTION), "left")
+        .join(_description_jobs(candidates, descriptions), list(_SUGGESTION), "left")
+        .fillna({"gained_jobs": 0, "description_jobs": 0})
+        .withColumn("precision_rate", F.coalesce("precision_rate", "description_precision"))
     )
     is_attested = F.col("gained_jobs") + F.col("description_jobs") >= min_jobs
     return evidence.where(
@@ -58,6 +76,43 @@ def suggest_keywords(
     ).select(*_SUGGESTION, "kind", "gained_jobs", "precision_rate", "description_jobs")
 
 
+def _descriptions(snapshots: DataFrame) -> DataFrame:
+    described = snapshots.where(has_tokens(F.col("description")))
+    return described.select("job_id", "occupations", token_text("description").alias("text"))
+
+
+def _terms(tokens: Column) -> Column:
+    """The distinct words and pairs of neighbouring words among tokens; null tokens give none."""
+    following = F.slice(tokens, 2, F.array_size(tokens))
+    pairs = F.zip_with(tokens, following, lambda word, after: F.concat(word, F.lit(" "), after))
+    return F.array_compact(F.array_union(tokens, pairs))
+
+
+def _unlisted(tokens: Column) -> Column:
+    """Tokens with null in place of those that are terms of the rule's ``groups``."""
+    return F.transform(tokens, lambda word: F.when(~F.array_contains(F.flatten("groups"), word), word))
+
+
+def _whole_terms(counts: DataFrame) -> DataFrame:
+    """Of counted words and pairs, the pairs that cohere and the words that are in no such pair."""
+    term = F.col("suggested_term")
+    words = counts.where(~term.contains(" "))
+    halves = counts.where(term.contains(" ")).withColumnsRenamed(
+        {"suggested_term": "pair", "jobs": "together"}
+    )
+    cohering = (
+        halves.withColumn("suggested_term", F.explode(pieces("pair")))
+        .join(words, list(_SUGGESTION))
+        .groupBy("rule_id", "group_index", "pair", "together")
+        .agg(F.max("jobs").alias("apart"))
+        .where(F.col("together") >= _MIN_COHESION * (F.col("apart") + 1))
+        .drop("apart")
+        .toDF(*_SUGGESTION, "jobs")
+    )
+    absorbed = cohering.withColumn("suggested_term", F.explode(pieces(term)))
+    return words.join(absorbed, list(_SUGGESTION), "left_anti").unionByName(cohering)
+
+
 def _title_counts(snapshots: DataFrame) -> DataFrame:
     """Each title's jobs under each occupation, and all of its jobs under the null occupation."""
     titled = snapshots.where(has_tokens(F.col("title"))).select("job_id", "title", "occupations")
@@ -81,12 +136,12 @@ def _all_jobs(titles: DataFrame) -> DataFrame:
 
 
 def _word_counts(titles: DataFrame, rules: Dictionary) -> DataFrame:
-    """The jobs with each unlisted word, among each group's near misses and a rule's full matches.
+    """The jobs with each unlisted term, among each group's near misses and a rule's full matches.
 
-    The empty word stands for any title, so that the totals are counted in the same pass.
+    The empty term stands for any title, so that the totals are counted in the same pass.
     """
     missed = F.array_compact(F.transform("padded", lambda group, i: F.when(~_hits(group), i)))
-    words = F.array_union(F.array_except(pieces("title_text"), F.flatten("groups")), F.lit([""]))
+    words = F.array_union(_terms(_unlisted(pieces("title_text"))), F.lit([""]))
     return (
         rules.join_to(titles, ["occupation"])
         .withColumn("missed", missed)
@@ -108,7 +163,7 @@ def _near_miss_words(titles: DataFrame, rules: Dictionary) -> DataFrame:
     beside = counts.where(is_full).select("rule_id", "suggested_term", jobs.alias("beside"))
     overall = (
         _all_jobs(titles)
-        .withColumn("suggested_term", F.explode(F.array_distinct(pieces("title_text"))))
+        .withColumn("suggested_term", F.explode(_terms(pieces("title_text"))))
         .groupBy("suggested_term")
         .agg((F.sum(jobs) / _all_jobs(titles).select(F.sum(jobs)).scalar()).alias("in_all"))
     )
@@ -117,27 +172,79 @@ def _near_miss_words(titles: DataFrame, rules: Dictionary) -> DataFrame:
     # Wrongly labelled jobs are near misses too, but their words are rarer here than elsewhere.
     is_at_home = jobs / (F.col("near") + or_zero("full")) >= F.col("in_all")
     stands_out = is_at_home & (in_near_misses >= _MIN_CONTRAST * in_full_matches)
+    terms = counts.where(~is_total & ~is_full)
+    whole = _whole_terms(terms).select(*_SUGGESTION, F.lit(True).alias("is_whole"))
     return (
-        counts.where(~is_total & ~is_full)
+        terms.join(whole, list(_SUGGESTION), "left")
         .join(missing, ["rule_id", "group_index"])
         .join(matching, "rule_id", "left")
         .join(beside, ["rule_id", "suggested_term"], "left")
         .join(overall, "suggested_term")
-        .select(*_SUGGESTION, stands_out.alias("stands_out"))
+        .select(*_SUGGESTION, (stands_out & F.col("is_whole")).alias("stands_out"))
     )
 
 
+def _description_words(descriptions: DataFrame, rules: DataFrame, min_texts: int) -> DataFrame:
+    """The terms in a group's place in descriptions, and whether each ``stands_out`` there.
+
+    Different texts are counted, as one description that is posted many times is no more evidence.
+    """
+    texts = descriptions.select("occupations", "text", F.xxhash64("text").alias("text_hash"))
+    terms = rules.select("*", F.posexplode("groups").alias("place", "terms")).select(
+        "rule_id", "occupation", "groups", "place", F.explode("terms").alias("phrase")
+    )
+    mentions = find_phrases(texts, "text", terms.select("phrase").distinct(), context=2)
+    own = mentions.withColumn("occupation", F.explode("occupations"))
+    sides = [
+        F.struct((F.col("place") + step).alias("group_index"), _unlisted(words).alias("words"))
+        for step, side in ((-1, F.col("before")), (1, F.col("after")))
+        for words in (F.slice(side, step, 1), side)
+    ]
+    is_usable = F.col("group_index").between(0, F.array_size("groups") - 1) & (
+        (F.array_size("words") > 0) & F.forall("words", F.isnotnull)
+    )
+    counts = materialize(
+        Dictionary(terms)
+        .join_to(own, ["occupation", "phrase"])
+        .select("rule_id", "groups", "text_hash", F.inline(F.array(*sides)))
+        .where(is_usable)
+        .groupBy("rule_id", "group_index", F.array_join("words", " ").alias("suggested_term"))
+        .agg(F.count_distinct("text_hash").alias("jobs"))
+        .where(F.col("jobs") >= min_texts),
+        "description-words",
+    )
+    wanted = counts.select(F.col("suggested_term").alias("phrase")).distinct()
+    anywhere = (
+        find_phrases(texts.drop("occupations"), "text", wanted)
+        .groupBy(F.col("phrase").alias("suggested_term"))
+        .agg(F.count_distinct("text_hash").alias("anywhere"))
+    )
+    stands_out = (F.col("jobs") >= _MIN_ATTACHMENT * F.col("anywhere")).alias("stands_out")
+    return _whole_terms(counts).join(anywhere, "suggested_term").select(*_SUGGESTION, stands_out)
+
+
+def _is_misspelling(stem: Column, listed: Column) -> Column:
+    """Whether a stem is one edit from a listed one, or two if it is long. A swap is one edit."""
+    tolerance = F.when(F.length(stem) >= 8, 2).when(F.length(stem) >= 4, 1)
+
+    def is_closer_if_swapped(at: Column) -> Column:
+        swapped = F.overlay(stem, F.reverse(F.substring(stem, at, 2)), at)
+        return F.levenshtein(swapped, listed) < tolerance
+
+    distance = F.levenshtein(stem, listed)
+    has_swap = F.exists(F.sequence(F.lit(1), F.length(stem) - 1), is_closer_if_swapped)
+    return F.when(distance == tolerance + 1, has_swap).otherwise(distance <= tolerance)
+
+
 def _with_kind(words: DataFrame, rules: DataFrame) -> DataFrame:
     """Classify the words. One that resembles a listed term stays even if it doesn't stand out."""
     groups = rules.select("rule_id", F.posexplode("groups").alias("group_index", "terms"))
     single_words = F.array_join(F.filter("terms", lambda term: ~term.contains(" ")), " ")
     stems = F.array_distinct(pieces(stem_text(single_words))).alias("stems")
     listed = Dictionary(groups.select("rule_id", "group_index", stems))
-    distance = F.array_min(F.transform("stems", lambda stem: F.levenshtein(stem, "stem")))
-    tolerance = F.when(F.length("stem") >= 8, 2).when(F.length("stem") >= 4, 1)
     kind = (
         F.when(F.array_contains("stems", F.col("stem")), "variant")
-        .when(distance <= tolerance, "misspelling")
+        .when(F.exists("stems", lambda stem: _is_misspelling(F.col("stem"), stem)), "misspelling")
         .when(F.col("stands_out"), "synonym")
     )
     stemmed = words.withColumn("stem", stem_text("suggested_term"))
@@ -169,17 +276,20 @@ def _trial(candidates: DataFrame, titles: DataFrame) -> DataFrame:
     )
 
 
-def _description_jobs(candidates: DataFrame, snapshots: DataFrame) -> DataFrame:
+def _description_jobs(candidates: DataFrame, descriptions: DataFrame) -> DataFrame:
     """Count the jobs whose description has the word where the rule's phrases have its group."""
     word, place = F.col("suggested_term"), F.col("group_index")
-    terms = candidates.select(*_SUGGESTION, F.posexplode("groups").alias("other", "terms"))
+    terms = candidates.select("*", F.posexplode("groups").alias("other", "terms"))
     terms = terms.where(F.abs(F.col("other") - place) == 1).withColumn("term", F.explode("terms"))
     phrase = F.when(F.col("other") < place, F.concat_ws(" ", "term", word)).otherwise(
         F.concat_ws(" ", word, "term")
     )
-    phrases = terms.select(*_SUGGESTION, phrase.alias("phrase"))
+    phrases = terms.select(*_SUGGESTION, "occupation", phrase.alias("phrase"))
+    agrees = F.array_contains("occupations", F.col("occupation")).eqNullSafe(True)
     return (
-        find_phrases(description_tokens(snapshots), "description_text", phrases)
+        find_phrases(descriptions, "text", phrases)
+        .groupBy(*_SUGGESTION, "job_id")
+        .agg(F.max(agrees).cast("int").alias("agrees"))
         .groupBy(*_SUGGESTION)
-        .agg(F.count_distinct("job_id").alias("description_jobs"))
+        .agg(F.count("*").alias("description_jobs"), F.avg("agrees").alias("description_precision"))
     )

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions.text import has_tokens, token_text
+from marketlens.operators.joins import is_large, skew_join
 from marketlens.operators.matching import find_phrases
-from marketlens.plans.taxonomy.templates import Macros, expand
+from marketlens.plans.taxonomy.templates import Macros, match_templates, template_phrases
+from marketlens.sources.workspace import materialize
 
 Matcher = Callable[[DataFrame, str, DataFrame], DataFrame]
 
@@ -31,30 +33,32 @@ def description_tokens(snapshots: DataFrame) -> DataFrame:
     return described.select("job_id", token_text("description").alias("description_text"))
 
 
-def _earliest(matches: DataFrame) -> DataFrame:
+def _tagged_jobs(snapshots: DataFrame, match: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Match the jobs' titles. In a large input many jobs share one, so each is matched once."""
+    titles = job_titles(snapshots)
+    if is_large(snapshots):
+        titles = materialize(titles, "job-titles")
+        found = match(titles.select("title_text").distinct()).distinct()
+        matches = skew_join(titles, found, ["title_text"])
+    else:
+        matches = match(titles)
     return matches.groupBy("job_id", "rule_id").agg(F.min("first_epoch").alias("first_epoch"))
 
 
 def title_matches(snapshots: DataFrame, rules: DataFrame, match: Matcher) -> DataFrame:
     """The jobs and the keyword rules that one of their titles matches, and since when."""
     keyword_rules = rules.select("rule_id", "word_groups")
-    return _earliest(match(job_titles(snapshots), "title_text", keyword_rules))
-
-
-def _template_phrases(rules: DataFrame, macros: Macros) -> DataFrame:
-    variants = expand(rules, macros).select("rule_id", F.explode_outer("phrases").alias("phrase"))
-    return variants.withColumn("phrase", token_text("phrase")).distinct()
+    return _tagged_jobs(snapshots, lambda titles: match(titles, "title_text", keyword_rules))
 
 
 def title_template_matches(snapshots: DataFrame, rules: DataFrame, macros: Macros) -> DataFrame:
-    """The jobs and the template rules with a phrase in one of their titles, and since when."""
-    phrases = _template_phrases(rules, macros)
-    return _earliest(find_phrases(job_titles(snapshots), "title_text", phrases))
+    """The jobs and the templates, of any size, with a phrase in one of their titles; since when."""
+    return _tagged_jobs(snapshots, lambda rows: match_templates(rows, "title_text", rules, macros))
 
 
 def description_matches(snapshots: DataFrame, rules: DataFrame, macros: Macros) -> DataFrame:
     """The jobs and the template rules found in their descriptions, with the phrases found."""
-    phrases = _template_phrases(rules, macros)
+    phrases = template_phrases(rules, macros)
     return (
         find_phrases(description_tokens(snapshots), "description_text", phrases)
         .groupBy("job_id", "rule_id")

@@ -6,17 +6,20 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.functions.text import append_each
+from marketlens.functions.text import append_each, open_token_text, pieces, token_text
+from marketlens.operators.joins import Dictionary
+from marketlens.operators.matching import find_phrases, padded
 from marketlens.plans.taxonomy.rule_text import quoted_alternatives
 
 OK, UNKNOWN_MACRO, TOO_LARGE = "ok", "unknown_macro", "too_large"
 
+_ANCHOR_CHARS = 4
 _SLOT = r"\{\{([^{}]*)\}\}"
 
 
 @dataclass(frozen=True)
 class Macros:
-    """The ordered options of each macro, and the most phrases that a template may stand for."""
+    """The ordered options of each macro, and the most phrases that a template is expanded to."""
 
     options: Mapping[str, Sequence[str]]
     phrase_limit: int = 10_000
@@ -44,13 +47,17 @@ class Macros:
 
     def phrases(self, template: Column) -> Column:
         """All phrases of an ``ok`` template. Slots vary independently, the rightmost fastest."""
+        return F.aggregate(self.choices(template), _no_text(), append_each)
+
+    def choices(self, template: Column) -> Column:
+        """A template as lists of texts, so that a phrase is one text from each list in turn."""
         literals = F.split(template, _SLOT)
         endings = F.zip_with(
             self._slot_options(template),
             F.slice(literals, 2, F.array_size(literals)),
             lambda options, literal: append_each(options, F.array(literal)),
         )
-        return F.aggregate(endings, F.slice(literals, 1, 1).cast("array<string>"), append_each)
+        return F.concat(F.array(F.slice(literals, 1, 1)), endings)
 
     def _slot_options(self, template: Column) -> Column:
         entries = [(F.lit(name), F.lit(list(options))) for name, options in self.options.items()]
@@ -71,6 +78,10 @@ FRENCH_MACROS = Macros(
 )
 
 
+def _no_text() -> Column:
+    return F.lit([""]).cast("array<string>")
+
+
 def has_stray_brace(template: Column) -> Column:
     """Whether a template has a brace outside its slots, which is likely a mistyped slot."""
     return F.regexp_replace(template, _SLOT, "").rlike("[{}]")
@@ -96,3 +107,58 @@ def template_rules(rules: DataFrame, macros: Macros, field: str = "title") -> Da
         F.array_size("phrases").cast("bigint").alias("phrase_count"),
         quoted_alternatives("phrases", field).alias("rule_text"),
     )
+
+
+def template_phrases(rules: DataFrame, macros: Macros) -> DataFrame:
+    """The distinct token texts of each ``ok`` template's phrases."""
+    variants = expand(rules, macros).select("rule_id", F.explode_outer("phrases").alias("phrase"))
+    return variants.withColumn("phrase", token_text("phrase")).distinct()
+
+
+def match_templates(rows: DataFrame, tokens: str, rules: DataFrame, macros: Macros) -> DataFrame:
+    """Pair each row with the ``rule_id`` of the templates that have a phrase in its token text.
+
+    No template is too large: those beyond the phrase limit are tested slot by slot instead of being
+    expanded. A template with an unknown macro has no phrases. A pair can appear more than once.
+    """
+    copied = rows.withColumn("_searched", F.col(tokens))
+    matches = find_phrases(copied, "_searched", template_phrases(rules, macros)).drop("phrase")
+    large = rules.where(macros.status(F.col("stem_template")) == TOO_LARGE)
+    large = large.select("rule_id", macros.choices(F.col("stem_template")).alias("_choices"))
+    return matches.unionByName(_match_slot_by_slot(rows, tokens, large))
+
+
+def _match_slot_by_slot(rows: DataFrame, tokens: str, templates: DataFrame) -> DataFrame:
+    """Join on how a phrase can begin, then extend only the beginnings that the text contains."""
+
+    def grown(beginnings: Column, choice: Column) -> Column:
+        return F.transform(append_each(beginnings, choice), open_token_text)
+
+    def opening(beginnings: Column, choice: Column) -> Column:
+        # One more character tells whether an apostrophe at the anchor's end is an inner one.
+        cut = F.transform(grown(beginnings, choice), lambda text: text.substr(1, _ANCHOR_CHARS + 1))
+        return F.array_distinct(cut)
+
+    def anchor(text: Column) -> Column:
+        return _without_final_sigma(F.substring_index(text, " ", 1).substr(1, _ANCHOR_CHARS))
+
+    def is_in_text(beginning: Column) -> Column:
+        start = _without_final_sigma(F.concat(F.lit(" "), token_text(beginning)))
+        return _without_final_sigma(padded(tokens)).contains(start)
+
+    def extend(beginnings: Column, choice: Column) -> Column:
+        return F.array_distinct(F.filter(grown(beginnings, choice), is_in_text))
+
+    openings = F.transform(F.aggregate("_choices", _no_text(), opening), token_text)
+    anchors = F.array_remove(F.array_distinct(F.transform(openings, anchor)), "")
+    index = Dictionary(templates.withColumn("_anchor", F.explode(anchors)))
+    token_starts = F.explode(F.array_distinct(F.transform(pieces(tokens), anchor)))
+    candidates = index.join_to(rows.withColumn("_anchor", token_starts), ["_anchor"])
+    phrases = F.aggregate("_choices", _no_text(), extend)
+    is_match = F.exists(phrases, lambda phrase: padded(tokens).contains(padded(token_text(phrase))))
+    return candidates.where(is_match).drop("_anchor", "_choices")
+
+
+def _without_final_sigma(text: Column) -> Column:
+    """Lower case spells the end of a cut-off Greek word differently from its middle."""
+    return F.replace(text, F.lit("ς"), F.lit("σ"))

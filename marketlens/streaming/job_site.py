@@ -1,5 +1,8 @@
 """The job site's streams: hidden jobs, clicks, revenue, attach rate and title tagging."""
 
+from collections.abc import Iterable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -165,8 +168,17 @@ class TitleTagging(DistinctRowsJob):
         )
 
     def rows(self, snapshots: DataFrame) -> DataFrame:
-        titles = snapshots.select("job_id", token_text("title").alias("title_text"))
-        return match_in_any_order(titles, "title_text", self._rules).select("job_id", "occupation")
+        # A stream can't be grouped without state, so equal titles are merged within record batches.
+        def by_title(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                merged = pa.table(batch).group_by("title").aggregate([("job_id", "distinct")])
+                yield from merged.rename_columns(["title", "job_ids"]).to_batches()
+
+        titled = snapshots.select("title", "job_id").dropna()
+        titles = titled.mapInArrow(by_title, "title string, job_ids array<bigint>")
+        titles = titles.select("job_ids", token_text("title").alias("title_text"))
+        matches = match_in_any_order(titles, "title_text", self._rules)
+        return matches.select(F.explode("job_ids").alias("job_id"), "occupation")
 
     def apply_new(self, rows: DataFrame, load: str) -> None:
         self._assignments.append(rows, load)

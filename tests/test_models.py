@@ -8,6 +8,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from marketlens.functions.text import token_text
+from marketlens.operators.matching import match_in_any_order
 from marketlens.plans.engagement import click_model, forecasting, recommender
 from marketlens.plans.engagement import jobs as engagement
 from marketlens.plans.retail import customer_models
@@ -15,6 +17,7 @@ from marketlens.plans.retail import jobs as retail
 from marketlens.plans.taxonomy import classifier, suggestions
 from marketlens.plans.taxonomy import jobs as taxonomy
 from marketlens.sources.tables import read_table
+from marketlens.sources.workspace import materialize
 from tests.support import assert_rows, exact, frame, table, tuples
 
 
@@ -173,6 +176,18 @@ class TestForecast:
         expected = [engaged(n) for n in (25, 26, 27)]
         assert [row.forecast_engaged for row in months] == pytest.approx(expected, rel=0.01)
 
+    def test_old_months_count_and_a_mistyped_year_stays_finite(self, spark):
+        # Tenfold growth each year in one country, and a single month of the year 24 in another.
+        rows = [
+            {"month_start": date(2021 + n // 12, n % 12 + 1, 1), "engaged": int(10 ** (4 + n / 12))}
+            for n in range(48)
+        ]
+        rows += [{"month_start": date(24, 1, 1), "engaged": 5, "country": "BE"}]
+        series = table(spark, "occupation_monthly", rows, top_label="Office", country="NL")
+        months = forecasting.forecast(series, date(2025, 1, 1), months=1).collect()
+        found = {row.country: row.forecast_engaged for row in months}
+        assert found["NL"] == pytest.approx(10**8, rel=0.05) and 0 <= found["BE"] < np.inf
+
 
 class TestCustomerClusters:
     PROFILES = """
@@ -284,11 +299,17 @@ class TestKeywordSuggestions:
     def test_tells_missing_words_from_filler(self, spark):
         # Made-up titles, one of them misspelt on purpose.
         titles = 20 * ["Pastry chef", "Senior pastry chef"] + 6 * ["Senior pastry cook"]
-        titles += ["Pastry chefs", "Pastyr chef", "Pastri chef"]
+        titles += ["Pastry chefs", "Pastyr chef", "Pastri chef"] + 7 * ["Pastry kitchen lead"]
         rows = [{"title": title, "occupations": ["baker"]} for title in titles]
         rows += 3 * [{"title": "Pastry seller", "occupations": ["shop"]}]
         rows += [{"title": "Pastry seller", "occupations": ["baker"]}]
         rows += [{"title": None, "description": "We need a PASTRY\ncook.", "occupations": None}]
+        # Beside the listed terms stand a true synonym, common words, and a name in one copied text.
+        descriptions = ["Our viennoiserie chef bakes", "A viennoiserie chef.", "Viennoiserie chef"]
+        descriptions += ["Help the chef with pastry and bread", "The chef makes pastry and tea"]
+        descriptions += 4 * ["Join Acme chef school"]
+        rows += [{"description": text, "occupations": ["baker"]} for text in descriptions]
+        rows += [{"description": f"Sell the bread and cake no {n}"} for n in range(5)]
         snapshots = table(spark, "job_snapshots", [{"job_id": n} | r for n, r in enumerate(rows)])
         rules = table(
             spark,
@@ -303,6 +324,9 @@ class TestKeywordSuggestions:
             suggestions.suggest_keywords(snapshots, rules),
             [
                 (1, 0, "pastri", "misspelling", 1, 1.0, 0),
+                (1, 0, "pastyr", "misspelling", 1, 1.0, 0),
+                (1, 0, "viennoiserie", "synonym", 0, 1.0, 3),
+                (1, 1, "kitchen lead", "synonym", 7, 1.0, 0),
                 (1, 1, "chefs", "variant", 1, 1.0, 0),
                 (1, 1, "cook", "synonym", 6, 1.0, 1),
             ],
@@ -331,3 +355,22 @@ class TestKeywordSuggestions:
         found = {row[:3] for row in tuples(suggested)}
         assert len(taken_out) > 100
         assert len(found.intersection(taken_out)) >= 0.9 * len(taken_out)
+
+    def test_synonyms_are_precise_on_held_out_jobs(self, spark, large_sample_dir):
+        rules = read_table(spark, large_sample_dir, "title_rules")
+        snapshots = read_table(spark, large_sample_dir, "job_snapshots")
+        suggested = suggestions.suggest_keywords(snapshots.where("job_id % 3 > 0"), rules)
+
+        def with_synonym(group, place):
+            return F.when(place == F.col("group_index"), F.array("suggested_term")).otherwise(group)
+
+        amended = suggested.where("kind = 'synonym'").join(rules, "rule_id").select(
+            F.struct("rule_id", "group_index", "suggested_term").alias("rule_id"),
+            "occupation",
+            F.transform("word_groups", with_synonym).alias("word_groups"),
+        )
+        held_out = snapshots.where("job_id % 3 = 0").withColumn("title", token_text("title"))
+        found = match_in_any_order(held_out, "title", materialize(amended, "amended"))
+        agrees = F.array_contains("occupations", F.col("occupation")).cast("int")
+        precisions = [row[1] or 0 for row in found.groupBy("rule_id").agg(F.avg(agrees)).collect()]
+        assert len(precisions) > 100 and np.mean(precisions) >= 0.8

@@ -1,12 +1,14 @@
 """The exact text of generated search rules."""
 
 from hashlib import sha256
+from random import Random
 
 import pytest
 
+from marketlens.functions.text import token_text
 from marketlens.plans.taxonomy import rule_text, templates
 from marketlens.plans.taxonomy.templates import FRENCH_MACROS, Macros
-from tests.support import assert_rows, table
+from tests.support import assert_rows, frame, table, tuples
 
 
 @pytest.fixture
@@ -58,3 +60,20 @@ def test_refused_templates_do_not_stop_the_others(spark):
             (4, "unknown_macro", None, None),
         ],
     )
+
+
+def test_matching_slot_by_slot_finds_what_expanding_finds(spark, either_size):
+    random = Random(0)
+    parts = ["{{fr_'}}", "{{fr_e}}", "{{fr_s}}", " ", "-", "'", "d", "É", "ΑΣ", "{{none}}"]
+    words = ["d", "l'", "d‘", "e", "é", "s", "ΑΣ", " ", " ", "'"]
+    texts = ["".join(random.choices(parts, k=random.randint(1, 5))) for _ in range(150)]
+    rules = table(spark, "title_rules", [{"rule_id": n, "stem_template": t} for n, t in enumerate(texts)])
+    titles = frame(spark, "title string", [("".join(random.choices(words, k=12)),) for _ in range(150)])
+    titles = titles.select(token_text("title").alias("tokens"))
+
+    def matches(limit: int) -> set:
+        macros = Macros(FRENCH_MACROS.options, limit)
+        return set(tuples(templates.match_templates(titles, "tokens", rules, macros)))
+
+    expanded = matches(limit=10_000)
+    assert matches(limit=0) == expanded and len(expanded) > 500
