@@ -5,6 +5,7 @@ from collections.abc import Callable
 from functools import cache
 from importlib import import_module
 from pathlib import Path
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -20,9 +21,8 @@ _JOB_PACKAGES = (
 )
 
 
-def all_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every entry point by name. Each takes a session and the folder of the input tables."""
-    modules = [import_module(f"marketlens.{package}.jobs") for package in _JOB_PACKAGES]
+def jobs_in(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """The public functions that some modules define, by name."""
     return {
         name: job
         for module in modules
@@ -31,6 +31,11 @@ def all_jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
+def all_jobs() -> dict[str, Callable[..., DataFrame]]:
+    """Every entry point by name. Each takes a session and the folder of the input tables."""
+    return jobs_in(*(import_module(f"marketlens.{package}.jobs") for package in _JOB_PACKAGES))
+
+
 @cache
 def _sql_files() -> dict[str, str]:
     folders = [_ROOT.joinpath(*name.split("."), "sql") for name in ("sources", *_JOB_PACKAGES)]

@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import fields, is_dataclass, replace
 from datetime import date
 from decimal import Decimal
@@ -22,6 +22,10 @@ def _texts(text: str) -> tuple[str, ...]:
     return tuple(text.split(","))
 
 
+def _numbers(text: str) -> tuple[float, ...]:
+    return tuple(map(float, _texts(text)))
+
+
 # How a value is read from the command line, by its type. Other types are for Python callers.
 _FORMS = {
     str: (str, "TEXT"),
@@ -31,6 +35,7 @@ _FORMS = {
     date: (date.fromisoformat, "YYYY-MM-DD"),
     Period: (_period, "FIRST..LAST"),
     Sequence[str]: (_texts, "A,B"),
+    Sequence[float]: (_numbers, "X,Y"),
 }
 _FORMS |= {kind | None: form for kind, form in _FORMS.items()}
 
@@ -73,9 +78,11 @@ def _job_arguments(job: Callable, options: dict) -> dict:
     return arguments
 
 
-def main(command_line: Sequence[str] | None = None) -> None:
+def main(
+    command_line: Sequence[str] | None = None, jobs: Mapping[str, Callable] | None = None
+) -> None:
     """Run one job and show its first rows. With ``--output-dir``, its result is stored there."""
-    jobs = all_jobs()
+    jobs = jobs or all_jobs()
     parser = argparse.ArgumentParser(prog="marketlens", description=main.__doc__)
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in jobs.items():

@@ -27,7 +27,7 @@ _MOST_KNOWN_INPUTS = 1_000
 _known_hot_keys: dict[tuple[int, int, int], list[int]] = {}
 
 # Plan nodes that give their rows in the same order whenever a task runs again.
-_ORDERLY_NODES = {"LogicalRelation", "LocalRelation", "Range", "Project", "Filter", "Generate", "Union"}
+_ORDERLY_NODES = set("LogicalRelation LocalRelation Range Project Filter Generate Union".split())
 
 # These joins drop rows with a null key before the shuffle, so there null is never a hot key.
 _MATCHING_JOINS = ("inner", "left_semi")

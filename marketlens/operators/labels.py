@@ -25,7 +25,7 @@ def totals_by_label(
 
     ``lines`` has a non-null group and ``by`` columns, an item and an ``amount``. ``labels`` has
     distinct rows of an item and a ``label``; an item without any counts under the null label. If
-    ``lines`` is costly to compute, ``items_from`` is the plain table in which to look for hot items.
+    ``lines`` is costly to compute, ``items_from`` is the plain table to search for hot items.
 
     Copying every line to each label of its item explodes when a much sold item has many labels.
     So a group's most labelled item, if it has over ``many_labels``, is the group's lead. Leads are

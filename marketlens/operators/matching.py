@@ -128,7 +128,8 @@ def find_phrases(rows: DataFrame, tokens: str, phrases: DataFrame, context: int
     if context:
         reach = F.least(place, F.lit(context))
         cut.append(F.slice("_tokens", place - reach + 1, reach).alias("_behind"))
-        sides = {"before": F.col("_behind"), "after": F.slice("_ahead", F.col("_length") + 1, context)}
+        after = F.slice("_ahead", F.col("_length") + 1, context)
+        sides = {"before": F.col("_behind"), "after": after}
     places = (
         rows.select(*kept, pieces(tokens).alias("_tokens"))
         .select(*kept, "_tokens", F.posexplode_outer("_tokens").alias("_place", "_first"))

@@ -125,7 +125,9 @@ def quality_report(models: Mapping[str, DataFrame], checks: Sequence[ColumnCheck
     return report.withColumn("passed", F.col("failures") == 0)
 
 
-def _outcomes(check: ColumnChecks, value: Column, rows: Column, parent_rows: Column) -> list[Column]:
+def _outcomes(
+    check: ColumnChecks, value: Column, rows: Column, parent_rows: Column
+) -> list[Column]:
     """Aggregates over the counts of values that give one row of the report for each test."""
     failures = {
         "unique": lambda: F.count_if(value.isNotNull() & (rows > 1)),

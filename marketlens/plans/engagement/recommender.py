@@ -25,8 +25,10 @@ def recommend_titles(
     """For every account with a click, ``length`` titles clicked by others only, best first.
 
     Where its cluster's titles run out, the titles most clicked by everyone follow. An account gets
-    fewer only when no more titles exist that it hasn't clicked. There are up to ``tastes`` clusters,
-    at least 2, found with titles hashed to ``features`` dimensions; raise that as titles grow.
+    fewer only when no more titles exist that it hasn't clicked.
+
+    ``tastes``, at least 2, bounds the clusters. They are found with the titles hashed to
+    ``features`` dimensions, which should grow with the number of titles.
     """
     views = materialize(
         seeker_traffic(impressions)

@@ -45,6 +45,8 @@ def revenue_concentration(mart: DataFrame, key: str, amount: str) -> DataFrame:
 def of_published_marts(spark: SparkSession) -> DataFrame:
     """The ``revenue_concentration`` of both marts, which the session must know by name."""
     return stack(
-        revenue_concentration(spark.table(name), *columns).select(F.lit(name).alias("mart_name"), "*")
+        revenue_concentration(spark.table(name), *columns).select(
+            F.lit(name).alias("mart_name"), "*"
+        )
         for name, columns in _MARTS.items()
     )

@@ -59,7 +59,7 @@ class RateFormula:
     single_occupation: bool = False
 
     def rate(self) -> Column:
-        """The attached share of a row's classes under its ``occupation``; null if it isn't rated."""
+        """The attached share of a row's classes under its ``occupation``; null if not rated."""
         if self.single_occupation:
             is_rated = (F.array_size("occupations") == 1) & is_filled("occupation")
         else:
@@ -142,7 +142,7 @@ def single_occupation_rates(snapshots: DataFrame, scope: NewJobScope) -> DataFra
 
 
 def reconcile(snapshots: DataFrame, scope: NewJobScope) -> DataFrame:
-    """Each job's unrounded rate as the dashboard sums it and as the original formula averages it."""
+    """Each job's unrounded rate as the dashboard sums it and as the original averages it."""
     rates = (
         _by_occupation(snapshots, scope)
         .groupBy(*DAILY_SEGMENT, "job_id")

@@ -90,7 +90,8 @@ def _terms(tokens: Column) -> Column:
 
 def _unlisted(tokens: Column) -> Column:
     """Tokens with null in place of those that are terms of the rule's ``groups``."""
-    return F.transform(tokens, lambda word: F.when(~F.array_contains(F.flatten("groups"), word), word))
+    listed = F.flatten("groups")
+    return F.transform(tokens, lambda word: F.when(~F.array_contains(listed, word), word))
 
 
 def _whole_terms(counts: DataFrame) -> DataFrame:

@@ -43,7 +43,7 @@ def _causes(updates: DataFrame) -> DataFrame:
 
     Once its repeats are merged, no second of a job has more rows than there are rules.
     """
-    named = updates.where(is_hidden()).select("job_id", "epoch", F.explode("rule_ids").alias("text"))
+    named = updates.where(is_hidden()).withColumn("text", F.explode("rule_ids"))
     hiding = named.select("job_id", "epoch", parse_id("text").alias("rule_id")).dropna().distinct()
     newest = updates.groupBy("job_id").agg(F.max("epoch").alias("epoch"))
     return hiding.join(newest, ["job_id", "epoch"], "left_semi")

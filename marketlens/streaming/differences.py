@@ -91,7 +91,9 @@ def differences(rows: DataFrame, keys: KeyState, summary: StructType) -> DataFra
             fewer = keys.condense(pa.Table.from_batches([batch]))
             yield from fewer.rename_columns(batch.column_names).to_batches()
 
-    def update(_: tuple, parts: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    def update(
+        block: tuple, parts: Iterable[pd.DataFrame], state: GroupState
+    ) -> Iterator[pd.DataFrame]:
         values = pickle.loads(state.get[0]) if state.exists else {}
         touched, changes = set(), {}
 

@@ -65,7 +65,7 @@ def stop_before_write(number: int) -> AbstractContextManager:
 
 
 def stop_before_move(number: int) -> AbstractContextManager:
-    """Raise ``Stopped`` in place of the block's n-th rename, in the middle of publishing a write."""
+    """Raise ``Stopped`` in place of the block's n-th rename, while a write is being published."""
     return _stop_before(Folder, "move_to", number)
 
 

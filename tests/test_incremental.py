@@ -128,9 +128,9 @@ class TestCostOfASmallLoad:
 
     def test_hidden_jobs_stream(self, spark, tmp_path):
         job = HiddenJobsPerFeed(spark, f"{tmp_path}/output", excluded_feed=0)
-        for jobs, alike in [(self.MANY, {"state": 1}), (self.FEW, {"state": 0})]:
-            rows = [{"job_id": n, "epoch": 1, "feed_id": 7} for n in jobs]
-            deliver(tmp_path, "visibility_updates", arrow_table("visibility_updates", rows, **alike))
+        for jobs, state in [(self.MANY, 1), (self.FEW, 0)]:
+            rows = [{"job_id": n, "epoch": 1, "feed_id": 7, "state": state} for n in jobs]
+            deliver(tmp_path, "visibility_updates", arrow_table("visibility_updates", rows))
             updated = self.state_rows_updated(job, tmp_path, "visibility_updates")
         assert updated == 100 and rows_ever_written(tmp_path / "output") == 2
         assert_rows(job.result(), [(7, 100_000, 100)])

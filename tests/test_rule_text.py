@@ -67,9 +67,10 @@ def test_matching_slot_by_slot_finds_what_expanding_finds(spark, either_size):
     parts = ["{{fr_'}}", "{{fr_e}}", "{{fr_s}}", " ", "-", "'", "d", "É", "ΑΣ", "{{none}}"]
     words = ["d", "l'", "d‘", "e", "é", "s", "ΑΣ", " ", " ", "'"]
     texts = ["".join(random.choices(parts, k=random.randint(1, 5))) for _ in range(150)]
-    rules = table(spark, "title_rules", [{"rule_id": n, "stem_template": t} for n, t in enumerate(texts)])
-    titles = frame(spark, "title string", [("".join(random.choices(words, k=12)),) for _ in range(150)])
-    titles = titles.select(token_text("title").alias("tokens"))
+    rows = [{"rule_id": number, "stem_template": text} for number, text in enumerate(texts)]
+    rules = table(spark, "title_rules", rows)
+    made_up = [("".join(random.choices(words, k=12)),) for _ in range(150)]
+    titles = frame(spark, "title string", made_up).select(token_text("title").alias("tokens"))
 
     def matches(limit: int) -> set:
         macros = Macros(FRENCH_MACROS.options, limit)

@@ -71,7 +71,7 @@ SITE = {
         (1, "food", [["chef", None]], None),
         (2, "food_pastry", [["pastry", "tart"], ["chef"]], None),
         (3, "food", [["", "senior"], ["chef"]], None),
-        (4, "hotel", None, "d{{fr_e}}l{{fr_e}}gu{{fr_e}} g{{fr_e}}n{{fr_e}}ral h{{fr_e}}b{{fr_e}}rg"),
+        (4, "hotel", None, "delegue general heberg".replace("e", "{{fr_e}}")),
         (5, "echo", None, "{{fr_e}}" * 40),
         (6, "", [["pilot"]], "{{unknown}}"),
     ),
@@ -216,7 +216,8 @@ def outcomes(spark, tmp_path_factory):
         running = {}
         for tables, results in ((SHOP, ON_THE_SHOP), (SITE, ON_THE_SITE)):
             data_dir = write_tables(tmp_path_factory.mktemp("worked"), tables)
-            running |= {name: pool.submit(compare, name, data_dir, results[name]) for name in results}
+            for name, expected in results.items():
+                running[name] = pool.submit(compare, name, data_dir, expected)
         yield running
 
 
