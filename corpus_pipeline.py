@@ -9,6 +9,7 @@ turns an empty table into an empty table.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlens.cli import main
 from marketlens.llm.columns import unwrapped, wrapped
 from marketlens.llm.jaccard_join import drop_near_duplicates
 from marketlens.llm.line_dedup import deduplicate_lines
@@ -83,3 +84,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+if __name__ == "__main__":
+    main(jobs={"run": run})

@@ -7,7 +7,7 @@ array operations, along a leading axis of two.
 
 from collections.abc import Sequence
 from itertools import pairwise
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 import numpy as np
 
@@ -27,7 +27,7 @@ class Weights(NamedTuple):
     output_bias: np.ndarray
 
     @classmethod
-    def initial(cls, inputs: int, width: int, hidden: int, random: np.random.Generator) -> "Weights":
+    def initial(cls, inputs: int, width: int, hidden: int, random: np.random.Generator) -> Self:
         """Small random weights, and biases of zero."""
 
         def drawn(*shape: int, fan_in: int) -> np.ndarray:

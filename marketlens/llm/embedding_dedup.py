@@ -112,7 +112,7 @@ def _verify(tile: pa.RecordBatch, table: int, threshold: float) -> pa.RecordBatc
 
     copies = tile["copies"].to_numpy()
     links = np.bincount(one, copies[other], len(tile)) + np.bincount(other, copies[one], len(tile))
-    found = tile.select(["point", "vec_id"]).append_column("links", pa.array(links.astype(np.int64)))
+    found = tile.select(["point", "vec_id"]).append_column("links", pa.array(links, pa.int64()))
     roots = tile["vec_id"].take(_forest(len(tile), one, other))
     return found.append_column("root", roots).filter(links > 0)
 

@@ -45,9 +45,11 @@ ROLE_BITS = {role: 1 << number for number, role in enumerate(ROLE_WORDS)}
 _ROLE_OF = {word: ROLE_BITS[role] for role, words in ROLE_WORDS.items() for word in words.split()}
 _TAG_BITS = {tag: 1 << number for number, tag in enumerate(BLOCK_TAGS)}
 # Classes such as "has-sidebar" and "tag-social" tell about an element, not what it is.
-_MODIFIER = re.compile(r"\S*\b(?:has|with|without|no|tag|category)[-_]\S*")
+_MODIFIER = re.compile(r"\b(?:has|with|without|no|tag|category)[-_]\S*")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _TAG_START = re.compile("</?[A-Za-z][^<>]*$")
+# Role words that are also run together with others, as in "sitefooter" and "cookiebar".
+_COMPOUND = re.compile("^nav|nav$|menu|header|footer|sidebar|cookie|advert|sponsor|comment(?!ary)")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 PATH_BITS = 2 * len(BLOCK_TAGS) + 2 * len(ROLE_WORDS)
@@ -106,8 +108,9 @@ def _roles_of(tag: str, attributes: list[tuple[str, str | None]]) -> int:
         if name == "hidden" or (name == "style" and _INVISIBLE.search(value or "")):
             roles |= ROLE_BITS["hidden"]
         elif value and name in ("class", "id", "role", "itemprop"):
-            for word in _NAME_WORD.findall(_MODIFIER.sub("", value)):
-                roles |= _ROLE_OF.get(word.lower(), 0)
+            for word in map(str.lower, _NAME_WORD.findall(_MODIFIER.sub("", value))):
+                for part in _COMPOUND.findall(word) or [word]:
+                    roles |= _ROLE_OF.get(part, 0)
     return roles
 
 

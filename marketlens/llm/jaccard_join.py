@@ -127,7 +127,9 @@ def _anchor_pairs(postings: DataFrame, members: DataFrame, similarity: Similarit
     return _passing_pairs(matches, similarity).union(members.select("member", "group"))
 
 
-def _unconnected_pairs(postings: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
+def _unconnected_pairs(
+    postings: DataFrame, members: DataFrame, similarity: Similarity
+) -> DataFrame:
     """All pairs of members whose groups pass the filters and whose ``component`` differs."""
     parts = postings.join(members.select("group", "component").distinct(), "group")
     contested = (
@@ -140,12 +142,14 @@ def _unconnected_pairs(postings: DataFrame, members: DataFrame, similarity: Simi
     part = F.struct("group", "component")
     entries = skew_join(parts, materialize(contested, "contested"), ["shingle"], keys_from=postings)
     in_largest = (F.col("component") == F.col("largest")).alias("in_largest")
-    entries = materialize(entries.select("shingle", in_largest, _posting(part).alias("one")), "parts")
+    entries = entries.select("shingle", in_largest, _posting(part).alias("one"))
+    entries = materialize(entries, "contested-postings")
 
     # The smaller set of a pair is indexed, and needs a shorter prefix. The largest component's
     # postings probe only the rest of the index, so its own pairs are never even looked at.
     one, other = F.col("one"), F.col("other")
-    index = entries.where(_may_overlap_enough(one, one, similarity)).withColumnRenamed("one", "other")
+    is_indexed = _may_overlap_enough(one, one, similarity)
+    index = entries.where(is_indexed).withColumnRenamed("one", "other")
     probed = F.when(F.col("in_largest"), F.lit([False])).otherwise(F.lit([False, True]))
     probes = entries.withColumn("in_largest", F.explode(probed))
     components = other["id"]["component"], one["id"]["component"]
@@ -175,8 +179,8 @@ def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> Dat
 
     def verify(batches: Batches) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "one_text"):
-            similar = list(map(is_similar, sets_of(batch["one_text"]), sets_of(batch["other_text"])))
-            yield batch.select(["one", "other"]).filter(similar)
+            similar = map(is_similar, sets_of(batch["one_text"]), sets_of(batch["other_text"]))
+            yield batch.select(["one", "other"]).filter(list(similar))
 
     pairs = materialize(pairs.where(F.col("one") != F.col("other")).distinct(), "candidates")
     if pairs.isEmpty():
@@ -211,7 +215,9 @@ def similar_components(docs: DataFrame, similarity: Similarity = Similarity()) -
     # Documents with equal sets are one member, named by their smallest id, as is a group.
     sets = linkable.groupBy("signature", "content").agg(F.min("doc_id").alias("member"))
     sets = materialize(sets, "sets")
-    groups = sets.groupBy("signature").agg(F.min("member").alias("group"), F.count("*").alias("sets"))
+    groups = sets.groupBy("signature").agg(
+        F.min("member").alias("group"), F.count("*").alias("sets")
+    )
     groups = materialize(groups, "groups")
     members = skew_join(sets, groups, ["signature"]).select("group", "member")
     copies = skew_join(linkable.select("doc_id", "content"), sets, ["content"])

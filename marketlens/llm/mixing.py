@@ -58,7 +58,7 @@ def _weighted_sources(histogram: DataFrame, weights: Sequence[float]) -> DataFra
 
 
 def _with_targets(sources: DataFrame, mix: Mix) -> DataFrame:
-    """Raise the words per unit of weight until the sources that aren't exhausted absorb the rest."""
+    """Raise the words per unit of weight until the sources with words to spare absorb the rest."""
     supply, level = mix.max_copies * F.col("source_size"), 0.0
     while True:
         is_exhausted = supply <= level * F.col("weight")
@@ -161,7 +161,7 @@ def _cutoffs(sized: DataFrame, tilts: DataFrame, mix: Mix) -> DataFrame:
 def plan_mix(docs: DataFrame, mix: Mix, source: str = "source") -> DataFrame:
     """Return every row with these columns.
 
-    - ``size``: its words; ``source_size`` and ``target``: those that its source has and should give.
+    - ``size``: its words; ``source_size`` and ``target``: those its source has and should give.
     - ``rate``: its tilted rate; ``copies``: that rate rounded up or down; ``taken``: their words.
 
     A source's taken words miss its target by at most half a document, beyond the solver's

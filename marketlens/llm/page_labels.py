@@ -21,7 +21,7 @@ _PHRASES = {
     "header": "Welcome to our site|Sign in|Register|Your daily news",
     "footer": "© All rights reserved.|Privacy policy|Terms of use|Copyright|Powered by",
     "sidebar": "Categories|Archives|Recent posts|About the author|Follow us",
-    "notice": "We use cookies to improve your experience.|Accept all cookies|By continuing you agree",
+    "notice": "We use cookies to improve your experience.|Accept all|By continuing you agree",
     "advert": "Advertisement|Sponsored|Buy now and save!|Limited offer, click here",
     "form": "Subscribe to our newsletter|Email address|Password|Search|Your name",
     "comments": "Comments|Reply|Leave a comment|wrote:|Thanks, great post!|2 days ago",
@@ -55,10 +55,12 @@ class RandomLayout:
     def labelled(self) -> LabelledPage:
         """The page's blocks, and which of them are its article."""
         page = self._article()
+        # Unnamed clutter in a named wrapper can only be told from an article with its own tag.
+        may_name = page.startswith("<article") or (self._article_named and self._clutter_named == 1)
         for _ in range(self._random.randint(0, 2)):
             page = self._clutter(_BEFORE, 0.08) + page + self._clutter(_AFTER, 0.15)
-            is_named = self._article_named and self._clutter_named == 1 and self._chance(0.5)
-            page = self._wrap("content", page, is_named)
+            main = self._random.choice([_element("main", page), _element("div", page, " id=main")])
+            page = main if may_name and self._chance(0.5) else self._wrap("content", page, False)
         page = self._clutter(_BEFORE, 0.4) + page + self._clutter(_AFTER, 0.35)
         if self._chance(0.05):
             page = self._wrap(self._random.choice(["form", "form", "sidebar"]), page, True)
@@ -116,13 +118,17 @@ class RandomLayout:
             teasers = "".join(f"<h4>{link}</h4><p>{self._text(4, 20)}</p>" for link in links)
             forms = [heading + link_list, heading + teasers, heading + _element("p", line)]
         if is_named or role not in ("comments", "menu"):
-            forms += [line, _element("p", line + links[0])][: len(forms)]
-        return self._wrap(role, self._random.choice(forms), is_named)
+            forms += [line, _element("p", line + links[0])]
+        inner = self._random.choice(forms + forms[:1])
+        if is_named and self._chance(0.2):
+            inner = self._wrap(self._random.choice(["content", "content", *_PHRASES]), inner, True)
+        return self._wrap(role, inner, is_named)
 
     def _comment(self, is_named: bool) -> str:
         author = _element("div", f"<a>{self._text(1, 2)}</a> {self._phrase('comments')}")
         comment = author * self._chance(0.6 if is_named else 1)
-        comment += _element("p", self._sentences(4, 300 if is_named else 50))
+        body = _element("p", self._sentences(4, 300 if is_named else 50))
+        comment += self._wrap("content", body, is_named) if self._chance(0.3) else body
         tag = self._random.choice(["div", "li", "article", "blockquote"] if is_named else ["div"])
         return _element(tag, comment, ' class="comment"' * (is_named and self._chance(0.5)))
 
@@ -153,7 +159,8 @@ class RandomLayout:
         paths = "h2 h3 h4 h5 h6 pre blockquote blockquote/p ul/li ol/li dl/dt dl/dd table/tr/td"
         paths += " table/tr/th table/caption figure/figcaption section/p div/p details/summary"
         *outer, tag = self._random.choice(paths.split()).split("/")
-        texts = [_MARK + self._text(1, 30) for _ in range(self._random.randint(1, 1 + 3 * len(outer)))]
+        count = self._random.randint(1, 1 + 3 * len(outer))
+        texts = [_MARK + self._text(1, 30) for _ in range(count)]
         if self._article_named and self._chance(0.1):
             texts[0] = _element("a", texts[0])
         inner = "".join(_element(tag, text) for text in texts)

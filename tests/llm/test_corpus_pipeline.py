@@ -70,7 +70,8 @@ def test_packing_places_every_token_of_the_mix(outputs):
 
 def test_texts_without_lines_survive_line_dedup(spark):
     docs = documents(spark, ODD_ROWS[:3])
-    assert set(corpus_pipeline.remove_repeated_lines(spark, docs, "").collect()) == set(docs.collect())
+    cleaned = corpus_pipeline.remove_repeated_lines(spark, docs, "unused")
+    assert set(cleaned.collect()) == set(docs.collect())
 
 
 def test_an_empty_corpus_runs_through_all_stages(spark, tmp_path):

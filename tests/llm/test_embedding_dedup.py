@@ -56,7 +56,8 @@ def test_clusters_chains_and_copies_get_the_links_of_a_full_comparison(spark, ei
     vectors = np.concatenate([*parts, at_cosine(loners[60:120], 0.8999, random), 3 * loners[:9]])
     ids = random.permutation(len(vectors)).tolist()
     table = embeddings(spark, zip(ids, vectors.tolist()))
-    assert_rows(near_duplicate_vectors(table, CosineSearch(block_size=32)), plain_result(ids, vectors))
+    found = near_duplicate_vectors(table, CosineSearch(block_size=32))
+    assert_rows(found, plain_result(ids, vectors))
 
 
 def test_odd_vectors(spark):

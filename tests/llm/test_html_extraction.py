@@ -1,4 +1,4 @@
-"""Blocks, the recurrent model, and extraction on pages that it hasn't seen. All pages are made up."""
+"""Blocks, the recurrent model, and extraction on made-up pages that it hasn't seen."""
 
 import re
 from html import unescape
@@ -15,7 +15,8 @@ from marketlens.llm.tables import read_corpus_table
 from tests.llm.corpus import prose, with_clashing_columns
 from tests.support import assert_rows, frame
 
-TITLE, FIRST, SECOND, OTHER = prose(6, 1), prose(70, 2) + ".", prose(45, 3) + ".", prose(30, 4) + "."
+TITLE = prose(6, 1)
+FIRST, SECOND, OTHER = f"{prose(70, 2)}.", f"{prose(45, 3)}.", f"{prose(30, 4)}."
 STORY = f"<h1>{TITLE}</h1><p>{FIRST}</p><p>{SECOND}</p>"
 LINKS = "<ul><li><a href=/>Home</a><li><a href=/a>World</a><li><a href=/b>Sport</a></ul>"
 SITES = {
@@ -29,6 +30,9 @@ SITES = {
         <div class=ad-slot>{OTHER}</div><script>var p = "<p>x</p>";</script><p hidden>{OTHER}</p>
         <p>{SECOND}</p><form><label>Email</label><input><button>Send</button></form>
         <div class=share><a>Mail</a></div><div class=comments><p>{OTHER}</p></div></article>""",
+    "run-together names": f"""<div class=cookiebar>{OTHER}</div><div id=main-content>{STORY}
+        <ol class=commentlist><li><div class=content><p>{OTHER}</p></div></ol></div>
+        <div id=sitefooter><p>{OTHER}</p></div>""",
     "no hints": f"""<div class=x1>{LINKS}</div><div class=x2><div class=x3>{STORY}</div>
         <div class=x4><h3>Recent posts</h3>{LINKS}</div></div>
         <div class=x5>© All rights reserved. <a>Privacy policy</a></div>""",

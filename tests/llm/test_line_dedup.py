@@ -33,9 +33,9 @@ def edited(text: str, edits: int, random: Random, letters: str = "ab😀é") ->
 
 def plain_result(rows: list[tuple], matching: LineMatching) -> list[tuple]:
     def is_near(one: str, other: str) -> bool:
-        long_enough = min(len(one), len(other)) >= matching.min_chars
-        similar_length = abs(len(one) - len(other)) <= matching.max_distance
-        return long_enough and similar_length and plain_distance(one, other) <= matching.max_distance
+        shorter, longer = sorted([len(one), len(other)])
+        is_comparable = shorter >= max(matching.min_chars, longer - matching.max_distance)
+        return is_comparable and plain_distance(one, other) <= matching.max_distance
 
     seen, result = set(), []
     for doc_id, text, _ in sorted(rows):
@@ -59,9 +59,9 @@ def test_banded_distance_agrees_with_the_full_table():
     for _ in range(3_000):
         one = "".join(random.choices("ab😀", k=random.randint(0, 14)))
         other = edited(one, random.randint(0, 6), random)
-        distance = plain_distance(one, other)
+        distance, points = plain_distance(one, other), (code_points(one), code_points(other))
         for limit in range(5):
-            assert within_distance(code_points(one), code_points(other), limit) == (distance <= limit)
+            assert within_distance(*points, limit) == (distance <= limit)
 
 
 @pytest.mark.parametrize("matching", [LineMatching(block_size=4), LineMatching(3, 7, 16)])
@@ -70,7 +70,7 @@ def test_families_of_near_copies_lose_what_a_full_comparison_finds(spark, either
     lengths = [matching.min_chars + more for more in (-1, 0, 1, 2, 5, 13)]
     stems = ["a" * lengths[-1], *("".join(random.choices("ab é", k=n)) for n in lengths)]
     lines = [edited(random.choice(stems), random.randint(0, 6), random) for _ in range(240)]
-    rows = [(n, "\n".join(random.choices([*lines, *[""] * 20], k=6)), "a") for n in range(50, 0, -1)]
+    rows = [(n, "\n".join(random.choices(lines + [""] * 20, k=6)), "a") for n in range(50, 0, -1)]
     expected = plain_result(rows, matching)
     assert sum(row[-1] for row in expected) > 20
     assert_rows(deduplicate_lines(documents(spark, rows), matching).select(*RESULT), expected)

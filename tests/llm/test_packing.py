@@ -72,7 +72,8 @@ def test_leftovers_are_poured_into_the_fullest():
 
 def test_job_places_every_token_of_the_sample_once(spark, small_sample_dir):
     pieces = jobs.packed_pieces(spark, small_sample_dir).collect()
-    ids = {row[0]: [*plain_ids(row[1], PACKING_VOCABULARY), 1] for row in sample_rows(small_sample_dir)}
+    rows = sample_rows(small_sample_dir)
+    ids = {doc_id: [*plain_ids(text, PACKING_VOCABULARY), 1] for doc_id, text, _ in rows}
     reached = Counter()
     for piece in sorted(pieces, key=lambda piece: piece.start):
         part = np.array(ids[piece.doc_id][piece.start :][: piece.length], TOKEN)

@@ -32,8 +32,9 @@ def test_statistics_of_odd_and_repetitive_texts(spark):
     rows = [(n, "".join(Random(n).choices(parts, k=4 * n)), f"host{n}") for n in range(120)]
     # Enough different windows for some of their short hashes to be equal by chance.
     rows += [*ODD_ROWS, (999, " ".join(map(str, range(300_000))), "numbers")]
-    judged = apply_quality_rules(documents(spark, rows)).select("doc_id", *STATISTICS, "base_failed")
-    assert_rows(judged, [(doc_id, *plain_statistics(text)) for doc_id, text, _ in rows])
+    judged = apply_quality_rules(documents(spark, rows))
+    expected = [(doc_id, *plain_statistics(text)) for doc_id, text, _ in rows]
+    assert_rows(judged.select("doc_id", *STATISTICS, "base_failed"), expected)
 
 
 def test_lines_above_the_limits_of_their_host_go(spark, either_size):

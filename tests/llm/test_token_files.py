@@ -52,7 +52,8 @@ def test_encoding_word_by_word_gives_the_tokenizers_own_ids(name, texts):
 
 def test_a_tokenizer_whose_tokens_span_words_gets_whole_texts():
     spanning = Tokenizer(models.BPE({"y": 0, " ": 1, "y ": 2}, [("y", " ")]))
-    assert CachingEncoder(spanning.to_str()).encode(pa.array(["y y"]))[0].as_py() == as_bytes([2, 0])
+    encoded = CachingEncoder(spanning.to_str()).encode(pa.array(["y y"]))
+    assert encoded.to_pylist() == [as_bytes([2, 0])]
 
 
 @pytest.mark.parametrize("percentile", [0.1, 50, 90, 100])
