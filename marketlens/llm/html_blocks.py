@@ -53,7 +53,7 @@ _COMPOUND = re.compile("^nav|nav$|menu|header|footer|sidebar|cookie|advert|spons
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 PATH_BITS = 2 * len(BLOCK_TAGS) + 2 * len(ROLE_WORDS)
-MEASURES = 10
+MEASURES = 13
 
 
 class Block(NamedTuple):
@@ -91,6 +91,7 @@ class _Element:
     block: int = 0
     container: int = 0
     furniture: int = 0
+    content: int = 0
     first_leaf: int = 0
     stop_leaf: int = 0
 
@@ -114,6 +115,10 @@ def _roles_of(tag: str, attributes: list[tuple[str, str | None]]) -> int:
     return roles
 
 
+def _opens_content(roles: int, parent: _Element) -> bool:
+    return roles == ROLE_BITS["content"] and not parent.roles & ROLE_BITS["content"]
+
+
 class _LeafCollector(HTMLParser):
     """Follows the open elements as a browser would, forgiving missing and stray end tags."""
 
@@ -181,6 +186,7 @@ class _LeafCollector(HTMLParser):
             number if is_block else parent.block,
             parent.block if is_block else parent.container,
             number if roles > ROLE_BITS["content"] else parent.furniture,
+            number if tag == "article" or _opens_content(roles, parent) else parent.content,
             len(self.leaves),
         )
         self.elements.append(element)
@@ -216,6 +222,9 @@ def page_blocks(html: str) -> list[Block]:
     def share(element: _Element) -> float:
         return (prose_before[element.stop_leaf] - prose_before[element.first_leaf]) / all_prose
 
+    named = {leaf.element.content for leaf in leaves if leaf.element.roles == ROLE_BITS["content"]}
+    best_content = max(named, key=lambda number: share(elements[number]), default=None)
+
     blocks, depth_before = [], 0
     for number, (text, element, link_chars, shared_depth) in enumerate(leaves):
         furniture = elements[element.furniture]
@@ -226,6 +235,9 @@ def page_blocks(html: str) -> list[Block]:
             own_prose[element.container] / all_prose,
             share(elements[element.container]),
             richest.first_leaf <= number < richest.stop_leaf,
+            bool(named),
+            element.content == best_content,
+            element.content and share(elements[element.content]),
             share(furniture),
             (furniture.stop_leaf - furniture.first_leaf) / len(leaves),
             min(1, (depth_before - shared_depth) / 4),

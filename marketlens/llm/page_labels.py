@@ -19,7 +19,7 @@ _MARK = ""
 _PHRASES = {
     "menu": "Home|About us|Contact|News|Products|Blog|Skip to content|Next page",
     "header": "Welcome to our site|Sign in|Register|Your daily news",
-    "footer": "© All rights reserved.|Privacy policy|Terms of use|Copyright|Powered by",
+    "footer": "©|© All rights reserved.|Privacy policy|Terms of use|Copyright|Powered by",
     "sidebar": "Categories|Archives|Recent posts|About the author|Follow us",
     "notice": "We use cookies to improve your experience.|Accept all|By continuing you agree",
     "advert": "Advertisement|Sponsored|Buy now and save!|Limited offer, click here",
@@ -47,8 +47,9 @@ class RandomLayout:
     def __init__(self, words: Sequence[str], random: Random) -> None:
         self._words = words or " ".join(_PHRASES.values()).replace("|", " ").split()
         self._random = random
-        self._clutter_named = random.choice([1, 1, 1, 0.7, 0])
-        self._article_named = self._chance(0.8 if self._clutter_named else 0.4)
+        self._clutter_named = random.choice([1, 1, 0.6, 0])
+        self._article_named = self._chance(0.8 if self._clutter_named else 0.3)
+        self._prefers_tables = 0.9 if self._chance(0.15) else 0.02
         self._prefers_tags = random.random()
         self._paragraph_tag = "p" if self._chance(0.85) else "div"
 
@@ -64,6 +65,9 @@ class RandomLayout:
         page = self._clutter(_BEFORE, 0.4) + page + self._clutter(_AFTER, 0.35)
         if self._chance(0.05):
             page = self._wrap(self._random.choice(["form", "form", "sidebar"]), page, True)
+        # Neighbouring tables become the rows or cells of one.
+        seam = self._random.choice(["</table><table>", "</tr></table><table><tr>"])
+        page = page.replace(seam, "")
         blocks = page_blocks(f"<body>{page}</body>" if self._chance(0.9) else page)
         unmarked = [block._replace(text=block.text.removeprefix(_MARK)) for block in blocks]
         return unmarked, [block.text.startswith(_MARK) for block in blocks]
@@ -91,7 +95,7 @@ class RandomLayout:
         named = f' class="{self._random.choice(names)}"' if is_named else ""
         if is_named and self._chance(0.15):
             named += ' id="post"'
-        if self._chance(0.08):
+        if self._chance(self._prefers_tables):
             return f"<table><tr><td{named}>{inner}</td></tr></table>"
         return _element(self._random.choice(["div", "div", "div", "section"]), inner, named)
 
@@ -104,7 +108,8 @@ class RandomLayout:
         heading = _element(self._random.choice(["h2", "h3", "h4"]), self._phrase(role))
         links = [f"<a>{self._phrase(role)}</a> " for _ in several]
         link_list = _element("ul", "".join(_element("li", link) for link in links))
-        line = f"{self._phrase(role)} {self._sentences(2, 60 if is_named else 16)}"
+        is_obvious = is_named or self._article_named
+        line = f"{self._phrase(role)} {self._sentences(2, 150 if is_obvious else 16)}"
         if is_named and self._chance(0.12):
             tag, inner = self._random.choice([("p", line), ("ul", link_list), ("h3", line)])
             return _element(tag, inner, f' class="{ROLE_WORDS[role].split()[0]}"')
@@ -115,10 +120,16 @@ class RandomLayout:
         elif role == "header":
             forms = [_element("h1", self._phrase(role)) + rest for rest in ("", line, link_list)]
         else:
-            teasers = "".join(f"<h4>{link}</h4><p>{self._text(4, 20)}</p>" for link in links)
+            tag, title = self._random.choice(["div", "article"]), self._random.choice(["h2", "h3"])
+            teasers = "".join(
+                _element(tag, _element(title, link) + _element("p", self._sentences(4, 25)))
+                for link in links
+            )
             forms = [heading + link_list, heading + teasers, heading + _element("p", line)]
         if is_named or role not in ("comments", "menu"):
             forms += [line, _element("p", line + links[0])]
+        if is_obvious and role != "menu":
+            forms += ["".join(_element("p", self._sentences(5, 150)) for _ in several)]
         inner = self._random.choice(forms + forms[:1])
         if is_named and self._chance(0.2):
             inner = self._wrap(self._random.choice(["content", "content", *_PHRASES]), inner, True)
@@ -134,17 +145,26 @@ class RandomLayout:
 
     def _article(self) -> str:
         headline = _element(self._random.choice(["h1", "h1", "h2"]), _MARK + self._text(1, 14))
-        if self._article_named and self._chance(0.2):
+        has_header = self._article_named and self._chance(0.2)
+        if has_header:
             byline = _element("p", self._text(2, 8)) * self._chance(0.5)
             headline = self._wrap("header", headline + byline, True)
-        parts = [headline * self._chance(0.85), self._paragraph()]
+        headline *= self._chance(0.85)
+        parts = [self._paragraph()]
         for _ in range(self._random.choice([0, 1, 2, 3, 5, 8, 12])):
             is_interrupted = self._clutter_named and self._chance(0.12)
             parts += [self._piece(self._random.choice(_WITHIN), True)] if is_interrupted else []
             parts += [self._paragraph() if self._chance(0.6) else self._inset()]
         if self._clutter_named and self._chance(0.25):
             parts += [self._piece(self._random.choice(["footer", "comments", "teasers"]), True)]
-        return self._wrap("content", "".join(parts), self._article_named)
+        body = "".join(parts)
+        if self._chance(0.25):
+            is_outer_named = has_header or (self._article_named and self._chance(0.6))
+            body = self._wrap("content", body, self._article_named)
+            return self._wrap("content", headline + body, is_outer_named)
+        if self._clutter_named == 1 and not self._article_named and self._chance(0.3):
+            return headline + body
+        return self._wrap("content", headline + body, self._article_named)
 
     def _paragraph(self) -> str:
         is_obvious = self._article_named or self._clutter_named == 1

@@ -33,6 +33,8 @@ SITES = {
     "run-together names": f"""<div class=cookiebar>{OTHER}</div><div id=main-content>{STORY}
         <ol class=commentlist><li><div class=content><p>{OTHER}</p></div></ol></div>
         <div id=sitefooter><p>{OTHER}</p></div>""",
+    "unnamed boxes and teasers": f"""<div class=box><p>{OTHER}</p></div><article>{STORY}</article>
+        <section><article><h3><a>{TITLE}</a></h3><p>{prose(15, 5)}</p></article></section>""",
     "no hints": f"""<div class=x1>{LINKS}</div><div class=x2><div class=x3>{STORY}</div>
         <div class=x4><h3>Recent posts</h3>{LINKS}</div></div>
         <div class=x5>© All rights reserved. <a>Privacy policy</a></div>""",
