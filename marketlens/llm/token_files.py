@@ -24,6 +24,7 @@ from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from marketlens.llm.batches import Batches, binaries, flat_bytes, offsets_of, run_starts, slices
 from marketlens.llm.pfor import BLOCK, decode_blocks, encode_blocks
@@ -99,6 +100,12 @@ def _shard_bounds(docs: DataFrame, shards: int) -> np.ndarray:
     return np.array(docs.select(quantiles).first()[0] or [], np.int64)[1:]
 
 
+def _retyped(batch: pa.RecordBatch, old: np.dtype, new: np.dtype) -> pa.RecordBatch:
+    data, offsets = flat_bytes(batch["ids"])
+    ids = binaries(data.view(old).astype(new), offsets // old.itemsize)
+    return pa.record_batch({"doc_id": batch["doc_id"], "ids": ids})
+
+
 def write_token_files(
     docs: DataFrame,
     folder: str,
@@ -120,12 +127,15 @@ def write_token_files(
         raise ValueError("The percentile must be above 0 and at most 100")
     shards = shards or shuffle_partitions(docs)
     bounds = _shard_bounds(docs, shards)
+    # Ids cross the shuffle in the fewest bytes that hold them all.
+    largest = max(*Tokenizer.from_file(vocabulary).get_vocab().values(), end_id or 0)
+    narrow = np.min_scalar_type(largest)
 
-    def with_shard(batches: Batches) -> Iterator[pa.RecordBatch]:
+    def addressed(batches: Batches) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             doc_ids = batch["doc_id"].fill_null(np.iinfo(np.int64).min).to_numpy()
-            numbers = np.searchsorted(bounds, doc_ids, "right")
-            yield batch.append_column("shard", pa.array(numbers, pa.int32()))
+            numbers = pa.array(np.searchsorted(bounds, doc_ids, "right"), pa.int32())
+            yield _retyped(batch, TOKEN, narrow).append_column("shard", numbers)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if (first := next(batches, None)) is None:
@@ -134,13 +144,14 @@ def write_token_files(
         name = f"shards/{shard:07d}-{uuid.uuid4().hex}.pfor"
         storage, root = FileSystem.from_uri(folder)
         storage.create_dir(f"{root}/shards")
+        rows = (_retyped(batch, narrow, TOKEN) for batch in chain([first], batches))
         with storage.open_output_stream(f"{root}/{name}") as file:
-            n_documents, n_tokens = write_shard(chain([first], batches), file, percentile)
+            n_documents, n_tokens = write_shard(rows, file, percentile)
             sizes = {"n_documents": n_documents, "n_tokens": n_tokens, "n_bytes": file.tell()}
         yield pa.RecordBatch.from_pylist([{"shard": shard, "file": name, **sizes}])
 
     # Spark's range partitioning would sample its input, and so encode every text twice.
-    tokens = map_tokens(docs, vocabulary, end_id, with_shard, "doc_id long, ids binary, shard int")
+    tokens = map_tokens(docs, vocabulary, end_id, addressed, "doc_id long, ids binary, shard int")
     ordered = tokens.repartitionById(shards, "shard").sortWithinPartitions("doc_id", "ids")
     ordered.mapInArrow(write, _MANIFEST).write.parquet(f"{folder}/manifest")
 
