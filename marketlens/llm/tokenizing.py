@@ -5,6 +5,7 @@ less than arrays do and which ``numpy.frombuffer(ids, TOKEN)`` reads without cop
 """
 
 import os
+import re
 from array import array
 from collections.abc import Callable, Iterator
 from itertools import pairwise
@@ -17,15 +18,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
-from marketlens.llm.batches import Batches, binaries, flat_bytes, slices
+from marketlens.llm.batches import Batches, binaries, distinct_values, flat_bytes, slices
 from marketlens.llm.columns import whole_text
 
 TOKEN = np.dtype("<u4")
 
 _MOST_CACHED_PIECES = 750_000
 _LONGEST_CACHED_PIECE = 64
-_PIECES_PER_CALL = 1_000
-_PROBE = "It's 1,250.5 km,  they said.\nÉté, déjà vu...\n\n Next\tline, (end). \n"
+_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x80), *range(0xC0, 0x100)])))
+_PLAIN_WORD = re.compile(f" ?[{_LETTERS}]+")
+_PROBE = f"It's 1,250.5 km,  they said.\nÉté, déjà vu...\n\n Next\tline, (end) {_LETTERS}. \n"
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
@@ -62,18 +64,25 @@ def _piece_starts(data: np.ndarray) -> np.ndarray:
 class CachingEncoder:
     """Gives the tokenizer's own ids, but asks it only once about each distinct word.
 
-    A tokenizer whose tokens span words fails a probe at the start, and is given whole texts.
+    Words of Latin letters go straight to its model, since normalising and splitting would take
+    twice as long as the merges. A tokenizer for which either shortcut changes the ids of a probe
+    text is given whole texts instead.
     """
 
     def __init__(self, definition: str) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._model = self._tokenizer.model
         self._cache: dict[bytes, bytes] = {}
+        self._spellings = {ord(letter): self._as_model_sees(letter) for letter in _LETTERS}
+        self._spellings[ord(" ")] = self._as_model_sees(" a").removesuffix(self._as_model_sees("a"))
+
         probe = _PROBE.encode()
         cuts = [0, *np.flatnonzero(_piece_starts(np.frombuffer(probe, np.uint8))), len(probe)]
-        whole, *pieces = self._ask([probe, *(probe[start:stop] for start, stop in pairwise(cuts))])
-        self.splits_words = whole == b"".join(pieces)
+        self.splits_words = True
+        pieces = b"".join(self._ask(probe[start:stop]) for start, stop in pairwise(cuts))
+        self.splits_words = pieces == self._ask(probe)
 
     def encode(self, texts: pa.Array, end_id: int | None = None) -> pa.Array:
         """The ids of each non-null text, followed by ``end_id`` if one is given."""
@@ -85,7 +94,7 @@ class CachingEncoder:
         pieces = binaries(data, piece_offsets).dictionary_encode()
 
         ending = np.array([] if end_id is None else [end_id], TOKEN).tobytes()
-        known = pa.array([*self._look_up(pieces.dictionary.to_pylist()), ending], pa.large_binary())
+        known = pa.array([*self._look_up(distinct_values(pieces)), ending], pa.large_binary())
         order = np.insert(pieces.indices.to_numpy(), first_pieces[1:], len(known) - 1)
         ids, id_offsets = flat_bytes(known.take(order))
         return binaries(ids, id_offsets[first_pieces + np.arange(len(first_pieces))])
@@ -95,18 +104,27 @@ class CachingEncoder:
         if len(self._cache) > _MOST_CACHED_PIECES:
             self._cache.clear()
         found = list(map(self._cache.get, pieces))
-        missing = [at for at, ids in enumerate(found) if ids is None]
-        for at, ids in zip(missing, self._ask([pieces[at] for at in missing])):
-            found[at] = ids
+        for at in [at for at, ids in enumerate(found) if ids is None]:
+            found[at] = self._ask(pieces[at])
             if len(pieces[at]) <= _LONGEST_CACHED_PIECE:
-                self._cache[pieces[at]] = ids
+                self._cache[pieces[at]] = found[at]
         return found
 
-    def _ask(self, pieces: list[bytes]) -> Iterator[bytes]:
-        for start in range(0, len(pieces), _PIECES_PER_CALL):
-            texts = [p.decode(errors="replace") for p in pieces[start : start + _PIECES_PER_CALL]]
-            for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False):
-                yield array("I", encoding.ids).tobytes()
+    def _ask(self, piece: bytes) -> bytes:
+        text = piece.decode(errors="replace")
+        if self.splits_words and _PLAIN_WORD.fullmatch(text):
+            ids = [token.id for token in self._model.tokenize(text.translate(self._spellings))]
+        else:
+            ids = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+        return array("I", ids).tobytes()
+
+    def _as_model_sees(self, text: str) -> str:
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        if normalizer is not None:
+            text = normalizer.normalize_str(text)
+        if splitter is not None:
+            text = "".join(part for part, _ in splitter.pre_tokenize_str(text))
+        return text
 
 
 def map_tokens(
