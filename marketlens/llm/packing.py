@@ -39,7 +39,7 @@ class Packing:
     length: int = 2048
     open_windows: int = 64
     max_padding: int = 8
-    partitions_per_merge: int = 32
+    partitions_per_merge: int = 8
 
     def __post_init__(self) -> None:
         if min(self.length, self.open_windows, self.partitions_per_merge, self.max_padding + 1) < 1:
