@@ -92,13 +92,17 @@ def _taste_clusters(views: DataFrame, tastes: int, features: int) -> DataFrame:
         .where(F.col("clicked_titles") > 0),
         "account-titles",
     )
+    clustered = _with_taste(accounts, tastes, features)
+    return materialize(clustered.select("account_id", "clicked_titles", "taste"), "tastes")
+
+
+def _with_taste(accounts: DataFrame, tastes: int, features: int) -> DataFrame:
     if accounts.isEmpty():
-        return accounts.select("account_id", "clicked_titles", F.lit(0).alias("taste"))
+        return accounts.withColumn("taste", F.lit(0))
     dimensions = list(map(str, range(features)))
     vectors = CountVectorizerModel.from_vocabulary(dimensions, "titles", "features", binary=True)
     points = vectors.transform(accounts)
     # With fewer distinct points than tastes, each of them becomes a cluster.
     settings = {"k": tastes, "distanceMeasure": "cosine", "initMode": "random", "tol": 1e-3}
     model = fit_k_means(points, "account_id", F.size("titles"), attempts=2, **settings)
-    clustered = model.transform(points).withColumnRenamed("prediction", "taste")
-    return materialize(clustered.select("account_id", "clicked_titles", "taste"), "tastes")
+    return model.transform(points).withColumnRenamed("prediction", "taste")

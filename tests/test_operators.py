@@ -11,6 +11,7 @@ from marketlens.operators import history, joins, matching, quality, reports, res
 from marketlens.operators.components import connected_components
 from marketlens.operators.cooccurrence import co_occurrences
 from marketlens.operators.labels import totals_by_label
+from marketlens.sources.workspace import materialize
 from tests.support import AS_IF_LARGE, assert_rows, frame, plan_of, settings, tuples
 
 
@@ -32,9 +33,10 @@ class TestJoins:
     @pytest.mark.parametrize("layout", ["spread", "one partition", "shuffled by the key"])
     def test_the_rows_of_a_hot_key_reach_several_tasks(self, spark, rows, layout):
         if layout == "one partition":
-            rows = spark.range(0, 6_000, numPartitions=1).selectExpr("7L AS key")
+            rows = materialize(rows.coalesce(1), "one-file")
         elif layout == "shuffled by the key":
-            rows = spark.range(6_000).selectExpr("7L AS key", "id").repartition("key")
+            rows = spark.range(6_000).selectExpr("greatest(id % 9, 7) AS key", "id")
+            rows = rows.repartition("key")
         uncoalesced = {**AS_IF_LARGE, "spark.sql.adaptive.coalescePartitions.enabled": "false"}
         with settings(spark, uncoalesced):
             joined = joins.skew_join(rows, rows.groupBy("key").count(), ["key"])
