@@ -2,7 +2,8 @@
 
 After Bouros, Ge and Mamoulis, "Spatio-textual Similarity Joins" (2012). Similar sets share some of
 their rarest shingles, their prefix. Documents with the same prefix and size form one group and are
-filtered as one. Only the group pairs that pass are expanded into members and verified.
+filtered as one. Only the group pairs that pass are expanded into members and verified, first by
+small bitmaps of their sets and then, for those that remain, by their texts.
 
 A large family of near copies would still pass as all of its pairs. So each group is first tried
 against one anchor per prefix shingle, which connects most of a family in linear work. The full join
@@ -21,13 +22,11 @@ from xxhash import xxh3_128_digest
 
 from marketlens.llm.batches import Batches, offsets_of, slices
 from marketlens.llm.columns import whole_text, wrapped
-from marketlens.llm.shingles import RareFirst, shingle_sets
+from marketlens.llm.shingles import RareFirst, fewest_differences, parity_bitmap, shingle_sets
 from marketlens.operators.components import component_roots
 from marketlens.operators.joins import Dictionary, skew_join
 from marketlens.sources.workspace import materialize
 
-_SHINGLES_PER_EXTRA_MATCH = 32
-
 
 @dataclass(frozen=True)
 class Similarity:
@@ -47,10 +46,9 @@ class Similarity:
 
 
 def _describe(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each document's set ``size``, ``prefix``, and digests of its set and of prefix and size.
+    """Each document's set ``size``, ``prefix`` and ``bitmap``, and two digests.
 
-    The prefix is ``extra`` shingles longer than it need be. Similar sets then share that many more
-    of their prefixes, which a phrase or passage that they have in common by chance does not reach.
+    Equal sets have the same ``content``, and those with equal prefix and size one ``signature``.
     """
     width, (shared, whole) = similarity.shingle_words, similarity.ratio
     order = texts.sparkSession.sparkContext.broadcast(RareFirst.of_corpus(texts, width))
@@ -60,21 +58,20 @@ def _describe(texts: DataFrame, similarity: Similarity) -> DataFrame:
             sets = shingle_sets(batch["text"], width)
             sizes = np.array([len(shingles) for shingles in sets])
             least_overlaps = -(-sizes * shared // whole)
-            extras = least_overlaps // _SHINGLES_PER_EXTRA_MATCH
-            prefixes = list(map(order.value.first, sets, sizes - least_overlaps + 1 + extras))
+            prefixes = list(map(order.value.first, sets, sizes - least_overlaps + 1))
             offsets = offsets_of([len(prefix) for prefix in prefixes]).astype(np.int32)
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"],
                     "size": sizes,
-                    "extra": extras,
+                    "bitmap": list(map(parity_bitmap, sets)),
                     "content": list(map(xxh3_128_digest, sets)),
                     "signature": list(map(xxh3_128_digest, prefixes, sizes.tolist())),
                     "prefix": pa.ListArray.from_arrays(offsets, np.concatenate(prefixes)),
                 }
             )
 
-    columns = "size long, extra long, content binary, signature binary, prefix array<long>"
+    columns = "size long, bitmap binary, content binary, signature binary, prefix array<long>"
     return materialize(texts.mapInArrow(describe, f"doc_id long, {columns}"), "prefixes")
 
 
@@ -82,9 +79,8 @@ def _postings(linkable: DataFrame, groups: DataFrame) -> DataFrame:
     """The prefix shingles of each group that more than one distinct set has in its prefix."""
     leaders = linkable.withColumnRenamed("doc_id", "group").join(groups, ["signature", "group"])
     prefixes = leaders.dropDuplicates(["signature", "group"])
-    entries = prefixes.select(
-        "group", "size", "extra", "sets", F.posexplode("prefix").alias("position", "shingle")
-    )
+    entry = F.posexplode("prefix").alias("position", "shingle")
+    entries = prefixes.select("group", "size", "sets", entry)
     counted = entries.groupBy("shingle").agg(F.sum("sets").alias("sets"))
     shared = materialize(counted.where(F.col("sets") > 1).select("shingle"), "shared-shingles")
     scanned = linkable.select(F.explode("prefix").alias("shingle"))
@@ -93,30 +89,23 @@ def _postings(linkable: DataFrame, groups: DataFrame) -> DataFrame:
 
 
 def _may_overlap_enough(one: Column, other: Column, similarity: Similarity) -> Column:
-    """The size and position filters, for two structs of ``postings`` of one shingle."""
+    """The size and position filters, for two postings of the first shingle that sets share."""
     shared, whole = similarity.ratio
     sizes = one["size"], other["size"]
-    from_here = F.least(one["size"] - one["position"], other["size"] - other["position"])
-    best_overlap = from_here + F.least(one["extra"], other["extra"])
+    best_overlap = F.least(one["size"] - one["position"], other["size"] - other["position"])
     return (whole * F.least(*sizes) >= shared * F.greatest(*sizes)) & (
         (whole + shared) * best_overlap >= shared * (sizes[0] + sizes[1])
     )
 
 
 def _passing_pairs(matches: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs of ``id`` whose postings, ``one`` and ``other``, pass the filters often enough."""
-    one, other = F.col("one"), F.col("other")
-    passed = matches.where(_may_overlap_enough(one, other, similarity)).select(
-        one["id"].alias("one"),
-        other["id"].alias("other"),
-        F.least(one["extra"], other["extra"]).alias("extra"),
-    )
-    counted = passed.groupBy("one", "other", "extra").count()
-    return counted.where(F.col("count") > F.col("extra")).select("one", "other")
+    """The pairs of ``id`` with postings, ``one`` and ``other``, that pass the filters."""
+    passed = matches.where(_may_overlap_enough(F.col("one"), F.col("other"), similarity))
+    return passed.select(F.col("one.id").alias("one"), F.col("other.id").alias("other"))
 
 
 def _posting(identity: Column) -> Column:
-    return F.struct("position", identity.alias("id"), "size", "extra")
+    return F.struct("position", identity.alias("id"), "size")
 
 
 def _anchor_pairs(postings: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
@@ -156,7 +145,7 @@ def _unconnected_pairs(
     is_smaller = (other["size"] < one["size"]) & (components[0] != components[1])
     wins_tie = (other["size"] == one["size"]) & (components[0] < components[1])
     matches = skew_join(probes, index, ["shingle", "in_largest"]).where(is_smaller | wins_tie)
-    pairs = materialize(_passing_pairs(matches, similarity), "group-pairs")
+    pairs = materialize(_passing_pairs(matches, similarity).distinct(), "group-pairs")
 
     for side in ("one", "other"):
         expanded = skew_join(members.select(part.alias(side), "member"), pairs, [side])
@@ -164,6 +153,32 @@ def _unconnected_pairs(
     return pairs
 
 
+def _with_both(pairs: DataFrame, values: DataFrame) -> DataFrame:
+    """Join a table of ids and values to both sides of stored pairs."""
+    joined = pairs
+    for side in ("one", "other"):
+        joined = skew_join(joined, values.toDF(side, f"{side}_value"), [side], keys_from=pairs)
+    return joined
+
+
+def _plausible(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """The distinct pairs whose bitmaps don't already show too many differences."""
+    shared, whole = similarity.ratio
+
+    @F.arrow_udf("long")
+    def differences(ones: pa.Array, others: pa.Array) -> pa.Array:
+        return pa.array(map(fewest_differences, ones.to_pylist(), others.to_pylist()), pa.int64())
+
+    pairs = materialize(pairs.where(F.col("one") != F.col("other")).distinct(), "member-pairs")
+    one, other = F.col("one_value"), F.col("other_value")
+    allowed = (whole - shared) * (one["size"] + other["size"])
+    return (
+        _with_both(pairs, sets.select("member", "sketch"))
+        .where((whole + shared) * differences(one["bitmap"], other["bitmap"]) <= allowed)
+        .select("one", "other")
+    )
+
+
 def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The pairs of ids, ``one`` and ``other``, whose whole sets reach the threshold."""
     width, (shared, whole) = similarity.shingle_words, similarity.ratio
@@ -178,19 +193,16 @@ def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> Dat
         return [sets[number] for number in coded.indices.to_pylist()]
 
     def verify(batches: Batches) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "one_text"):
-            similar = map(is_similar, sets_of(batch["one_text"]), sets_of(batch["other_text"]))
+        for batch in slices(batches, "one_value"):
+            similar = map(is_similar, sets_of(batch["one_value"]), sets_of(batch["other_value"]))
             yield batch.select(["one", "other"]).filter(list(similar))
 
-    pairs = materialize(pairs.where(F.col("one") != F.col("other")).distinct(), "candidates")
+    pairs = materialize(pairs, "candidates")
     if pairs.isEmpty():
         return pairs
     ids = Dictionary(pairs.select(F.explode(F.array("one", "other")).alias("doc_id")).distinct())
     wanted = materialize(ids.join_to(texts, ["doc_id"], "left_semi").distinct(), "candidate-texts")
-    loaded = pairs
-    for side in ("one", "other"):
-        loaded = skew_join(loaded, wanted.toDF(side, f"{side}_text"), [side], keys_from=pairs)
-    return loaded.mapInArrow(verify, "one long, other long")
+    return _with_both(pairs, wanted).mapInArrow(verify, "one long, other long")
 
 
 def _with_component(rows: DataFrame, node: str, roots: DataFrame) -> DataFrame:
@@ -213,7 +225,9 @@ def similar_components(docs: DataFrame, similarity: Similarity = Similarity()) -
     linkable = described.where(F.col("doc_id").isNotNull() & (F.col("size") > 0))
 
     # Documents with equal sets are one member, named by their smallest id, as is a group.
-    sets = linkable.groupBy("signature", "content").agg(F.min("doc_id").alias("member"))
+    sets = linkable.groupBy("signature", "content").agg(
+        F.min("doc_id").alias("member"), F.first(F.struct("size", "bitmap")).alias("sketch")
+    )
     sets = materialize(sets, "sets")
     groups = sets.groupBy("signature").agg(
         F.min("member").alias("group"), F.count("*").alias("sets")
@@ -223,10 +237,13 @@ def similar_components(docs: DataFrame, similarity: Similarity = Similarity()) -
     copies = skew_join(linkable.select("doc_id", "content"), sets, ["content"])
     postings = _postings(linkable, groups)
 
-    anchored = _verified(_anchor_pairs(postings, members, similarity), texts, similarity)
+    def links_among(pairs: DataFrame) -> DataFrame:
+        return _verified(_plausible(pairs, sets, similarity), texts, similarity)
+
+    anchored = links_among(_anchor_pairs(postings, members, similarity))
     roots = component_roots(anchored.union(copies.select("doc_id", "member")), "node")
     members = materialize(_with_component(members, "member", roots), "members")
-    remaining = _verified(_unconnected_pairs(postings, members, similarity), texts, similarity)
+    remaining = links_among(_unconnected_pairs(postings, members, similarity))
     roots = component_roots(roots.union(remaining), "node")
     return _with_component(described, "doc_id", roots).select(
         "doc_id", F.col("size").alias("n_shingles"), F.col("component").alias("component_id")

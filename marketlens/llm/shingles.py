@@ -47,6 +47,23 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     return [shingles[run_starts(shingles)] for shingles in ordered]
 
 
+def parity_bitmap(shingles: np.ndarray) -> bytes:
+    """One or two bits per shingle, each of which flips the bit that it hashes to.
+
+    After Sandes et al., "Bitmap Filter: Speeding up Exact Set Similarity Joins" (2017).
+    """
+    bits = max(64, 1 << len(shingles).bit_length())
+    return np.packbits(np.bincount(shingles & (bits - 1), minlength=bits) & 1).tobytes()
+
+
+def fewest_differences(one: bytes, other: bytes) -> int:
+    """A lower bound, from two sets' bitmaps, on the shingles that only one of them has."""
+    size, both, folded = min(len(one), len(other)), one + other, 0
+    for start in range(0, len(both), size):
+        folded ^= int.from_bytes(both[start : start + size])
+    return folded.bit_count()
+
+
 class RareFirst:
     """A total order of shingles, by a rough level of commonness and then by hash.
 

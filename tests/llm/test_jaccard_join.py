@@ -68,13 +68,13 @@ def test_the_full_join_alone_finds_every_link(spark, monkeypatch):
 
 
 def test_a_large_family_is_connected_without_verifying_its_pairs(spark, monkeypatch):
-    verified, counts = jaccard_join._verified, []
+    plausible, counts = jaccard_join._plausible, []
 
     def counting(pairs, *given):
-        counts.append(pairs.count())
-        return verified(pairs, *given)
+        counts.append(pairs.distinct().count())
+        return plausible(pairs, *given)
 
-    monkeypatch.setattr(jaccard_join, "_verified", counting)
+    monkeypatch.setattr(jaccard_join, "_plausible", counting)
     rows = [(n, f"{prose(200, 1)} copy{n}", "a") for n in range(1_000)]
     assert_rows(similar_components(documents(spark, rows)), [(n, 197, 0) for n in range(1_000)])
     assert sum(counts) < 5 * len(rows)
