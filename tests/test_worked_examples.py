@@ -1,16 +1,19 @@
 """Jobs on a few made-up rows with nulls, ties and repeats, against results worked out by hand."""
 
 from concurrent.futures import ThreadPoolExecutor
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 
 from marketlens.catalog import all_jobs
-from marketlens.plans.site import HOSTED_FEED
+from marketlens.plans.site import HOSTED_FEED, REPORT_DAY
+from tests.odd_tables import epoch_of
 from tests.support import assert_rows, write_tables
 
 JANUARY, FEBRUARY, MARCH = (date(2024, month, 1) for month in (1, 2, 3))
 MONDAY = date(2023, 8, 21)
+EVE, WEEK = date(2025, 4, 22), date(2025, 4, 21)
+BEFORE, TODAY, AFTER = (epoch_of(f"2025-04-{day} 00:00:00") for day in (22, 23, 24))
 ASSISTANTS = "Executive & Personal Assistants"
 
 
@@ -90,6 +93,47 @@ SITE = {
     ),
     "job_revenue_daily": rows("job_id revenue_cents", (1, 50), (1, 50), (2, None), (4, -7), (9, 1)),
 }
+VISIBILITY = {
+    "config_snapshots": rows(
+        "rule_id epoch deleted_at tag_ids tags",
+        (1, BEFORE, None, ["5"], ["a"]),
+        (1, TODAY, None, ["5", "x"], ["b"]),
+        (2, TODAY, None, ["997"], []),
+        (3, BEFORE - 1, None, ["5"], []),
+        (3, TODAY, TODAY, ["5"], []),
+        kind="rule",
+        state="nowhere",
+    )
+    + rows(
+        "partner_id epoch feed_ids partner_labels",
+        (7, TODAY, [10, 11, None], ["jobs_platform_partner", None]),
+        (8, TODAY + 1, [11, 12, HOSTED_FEED], ["jobs_platform_partner"]),
+        (9, TODAY, [HOSTED_FEED], []),
+        kind="partner",
+    ),
+    "visibility_updates": rows(
+        "job_id epoch feed_id state rule_ids",
+        *2 * [(1, BEFORE, 10, 0, ["01", "2", "x"])],
+        (1, BEFORE, 10, 1, ["3"]),
+        (2, BEFORE, 11, 0, ["1"]),
+        (2, TODAY, 11, None, []),
+        (3, TODAY, 12, 0, ["2"]),
+        (4, TODAY, HOSTED_FEED, 0, ["3"]),
+        (4, AFTER, HOSTED_FEED, 1, []),
+    ),
+    "job_snapshots": rows(
+        "job_id feed_id country",
+        *[(1, 10, "US"), (1, 11, "US"), (2, 11, None), (3, 12, "US")],
+        epoch=TODAY,
+    ),
+    "job_revenue_daily": rows(
+        "job_id job_key revenue_day country occupations revenue_cents",
+        (1, "one", "2025-04-23", "US", ["a_b", "a_c"], 100),
+        (1, "one", "2025-04-22", "US", ["a_b"], 10),
+        (2, None, "2025-04-23", None, ["z"], -5),
+        (5, "five", "2025-04-23", "US", ["a"], None),
+    ),
+}
 
 ON_THE_SHOP = {
     "duplicate_key_violations": [
@@ -145,6 +189,19 @@ ON_THE_SHOP = {
         ("single", "repeated", 1, 60, 60, 120),
         ("single", "single", 1, 60, 60, 60),
     ],
+    "channel_tier_subtotals": [
+        ("ads", "low_value", 1, 60),
+        ("ads", "mid_value", 1, 120),
+        ("ads", "SUBTOTAL", 2, 180),
+        ("mail", "no_purchase", 1, 0),
+        ("mail", "SUBTOTAL", 1, 0),
+    ],
+    "customer_tier_changes": [
+        (1, JANUARY, "no_purchase", "low_value", 60),
+        (2, MARCH, "no_purchase", "mid_value", 120),
+    ],
+    "signup_cohort_retention": [(JANUARY, 0, 2, 1, 0.5), (JANUARY, 2, 2, 1, 0.5)],
+    "customer_identity_groups": [(1, 1, 2), (2, 1, 2), (3, 3, 1)],
     "mart_revenue_concentration": [
         ("customer_value_mart", 1, 120, 1, 240, 1.0),
         ("customer_value_mart", 2, 120, 1, 240, 1.0),
@@ -160,6 +217,10 @@ ON_THE_SITE = {
         for month, values in [(JANUARY, (8.0, 2.0, 0.25)), (FEBRUARY, (0.0, 3.0, None))]
         for metric, value in zip(("engaged", "engaged_connected", "connected_rate"), values)
     ],
+    "occupation_engagement_trend": [
+        (JANUARY, "Office", ASSISTANTS, "NL", 8, 2, 0.25, None, None),
+        (FEBRUARY, "Office", ASSISTANTS, "NL", 0, 3, None, None, None),
+    ],
     "title_group_matches": [(1, 6, 1), (1, 1, 2), (1, 2, 2), (2, 1, 5)],
     "title_phrase_matches": [(1, 6, 1), (1, 1, 2), (1, 3, 2), (2, 1, 5), (2, 3, 5)],
     "title_template_matches": [(2, 4, 5), (3, 5, 7)],
@@ -203,6 +264,36 @@ ON_THE_SITE = {
         (MONDAY, "FR", "food", 4, None, 2.0, "original_only"),
     ],
 }
+ON_VISIBILITY = {
+    "active_hiding_rules": [(1, 5), (1, None)],
+    "jobs_hidden_by_rules": [(1, BEFORE, [1])],
+    "hidden_jobs_per_rule": [(1, 1, 0, True), (2, 2, 1, True), (3, 1, 1, False)],
+    "rule_snapshot_changes": [
+        (1, REPORT_DAY, True, True, ["b"], ["a"]),
+        (3, REPORT_DAY, True, False, [], []),
+    ],
+    "partner_feed_members": [(10, 1), (11, 1)],
+    "partner_hidden_share": [(7, 2, 2, 1, 0.5), (8, 2, 3, 2, 2 / 3), (9, 0, 0, 0, None)],
+    "partner_feed_networks": [(7, [7, 8], 3, 3), (9, [9], 0, 0)],
+    "daily_hidden_job_trend": [
+        *((EVE - timedelta(days), 0, 0, 0, 0) for days in range(1, 31)),
+        (EVE, 2, 2, 2, 0),
+        (REPORT_DAY, 4, 3, 2, 1),
+    ],
+    "revenue_while_hidden": [
+        (EVE, "US", 10, 0, 0),
+        (REPORT_DAY, "US", 100, 100, 1),
+        (REPORT_DAY, None, -5, -5, 1),
+    ],
+    "occupation_tree_revenue": [
+        (WEEK, "a", 1, 110, 2, 0.55),
+        (WEEK, "a_b", 2, 110, 1, 1.1),
+        (WEEK, "a_c", 2, 100, 1, 1.0),
+        (WEEK, "z", 1, -5, 0, None),
+    ],
+    "job_volume_parity": [(WEEK, "US", 2, 2, 1, 1 / 3), (WEEK, None, 1, 1, 1, 1.0)],
+}
+EXAMPLES = [(SHOP, ON_THE_SHOP), (SITE, ON_THE_SITE), (VISIBILITY, ON_VISIBILITY)]
 
 
 @pytest.fixture(scope="module")
@@ -214,13 +305,13 @@ def outcomes(spark, tmp_path_factory):
 
     with ThreadPoolExecutor(4) as pool:
         running = {}
-        for tables, results in ((SHOP, ON_THE_SHOP), (SITE, ON_THE_SITE)):
+        for tables, results in EXAMPLES:
             data_dir = write_tables(tmp_path_factory.mktemp("worked"), tables)
             for name, expected in results.items():
                 running[name] = pool.submit(compare, name, data_dir, expected)
         yield running
 
 
-@pytest.mark.parametrize("name", [*ON_THE_SHOP, *ON_THE_SITE])
+@pytest.mark.parametrize("name", [name for _, results in EXAMPLES for name in results])
 def test_job_gives_the_rows_worked_out_by_hand(outcomes, name):
     outcomes[name].result()
