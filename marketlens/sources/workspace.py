@@ -5,8 +5,9 @@ loses none of them, and Spark plans the next step with their true size.
 """
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,8 @@ from marketlens.sources.filesystem import OwnFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_folders_of_step: ContextVar[list[OwnFolder]] = ContextVar("folders_of_step")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's checkpoint folder. Only a local session falls back to a temporary one."""
@@ -44,9 +47,24 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     spark = rows.sparkSession
     folder = OwnFolder(spark, shared_folder(spark), purpose)
     folder.remove_on_exit()
+    _folders_of_step.get([]).append(folder)
     return _write_and_read(spark, rows, folder)
 
 
+def materialize_step(step: Callable[[], DataFrame], purpose: str) -> DataFrame:
+    """``materialize`` what a step returns, then free the copies that it made along the way."""
+    folders: list[OwnFolder] = []
+    outer = _folders_of_step.set(folders)
+    try:
+        rows = step()
+    finally:
+        _folders_of_step.reset(outer)
+    result = materialize(rows, purpose)
+    for folder in folders:
+        folder.remove()
+    return result
+
+
 @contextmanager
 def temporary_copy(spark: SparkSession, rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
     """Like ``materialize``, but the copy is read through ``spark`` and ends with the block."""

@@ -189,6 +189,12 @@ class TestWorkspace:
             assert copy.count() == 3
         assert not list(Path(shared).glob("short-lived*"))
 
+    def test_a_step_leaves_only_its_result(self, spark):
+        shared = Path(spark.conf.get(workspace.CHECKPOINT_SETTING))
+        given = workspace.materialize(spark.range(3), "step-input")
+        result = workspace.materialize_step(lambda: workspace.materialize(given, "halfway"), "step")
+        assert given.count() == result.count() == 3 and not list(shared.glob("halfway*"))
+
     def test_a_cluster_must_name_a_shared_folder(self):
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
         with pytest.raises(RuntimeError, match=workspace.CHECKPOINT_SETTING):
