@@ -6,6 +6,8 @@ last return the columns that they were given, with ``n_chars`` following the tex
 turns an empty table into an empty table.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +21,7 @@ from marketlens.llm.quality_rules import apply_quality_rules
 from marketlens.llm.recipe import PACKING_END_ID, PACKING_VOCABULARY, TRAINING_MIX
 from marketlens.llm.tables import read_corpus_table
 from marketlens.llm.tokenizing import vocabulary_path
-from marketlens.sources.workspace import materialize
+from marketlens.sources.workspace import materialize_step
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -82,7 +84,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's ``documents`` table, and return the packed pieces."""
     docs = read_corpus_table(spark, sf_dir)
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        docs = materialize_step(partial(stage, spark, docs, sf_dir), name)
     return docs
 
 
