@@ -57,7 +57,7 @@ def secret_spans(
     found = summarize_secrets(read_corpus_table(spark, data_dir), "doc_id", "source", ownership)
     digest = F.sha2("base_spans", 256).alias("base_sha256")
     counts = ("n_assign", "n_access", "n_hex")
-    return found.select("doc_id", *counts, digest, "spans", "n_owned", "n_live", "n_example")
+    return found.select("doc_id", *counts, digest, "spans", "n_owned", "n_example")
 
 
 def packed_pieces(

@@ -1,8 +1,9 @@
 """Finding secrets, and telling widely copied examples from credentials that belong to one owner.
 
-Three base patterns always give a span. Wider patterns propose more candidates, which become spans
-only if the corpus shows them to be one owner's and they look machine-made. Everything here is a
-built-in Spark expression, and candidates leave the scanning task only as hashes.
+Three base patterns always give a span. A wider one proposes every run of key characters, which
+becomes an ``owned`` span if the corpus shows it to be one owner's and it looks machine-made. Spans
+of different kinds may overlap. Everything here is a built-in Spark expression, and candidates leave
+the scanning task only as hashes.
 """
 
 from dataclasses import dataclass
@@ -122,13 +123,12 @@ def _candidates(scanned: DataFrame, ownership: Ownership) -> DataFrame:
 
 
 def _spans(scanned: DataFrame, ownership: Ownership) -> DataFrame:
-    """The base matches, and the live candidates that no base match covers already."""
-    is_base = F.col("pattern") < len(_BASE_PATTERNS)
-    from_the_left = Window.partitionBy("row").orderBy("start")
-    base_reach = or_zero(F.max(F.when(is_base, F.col("end"))).over(from_the_left))
-    is_added = (F.col("verdict") == "live") & (F.col("end") > base_reach)
-    candidates = _candidates(scanned, ownership)
-    return candidates.withColumn("is_span", is_base | is_added).where("is_span")
+    """All base matches, and the other candidates that are live."""
+    return _candidates(scanned, ownership).where(_is_base() | (F.col("verdict") == "live"))
+
+
+def _is_base() -> Column:
+    return F.col("pattern") < len(_BASE_PATTERNS)
 
 
 def find_secrets(
@@ -156,7 +156,7 @@ def summarize_secrets(
     owner: str = "source",
     ownership: Ownership = Ownership(),
 ) -> DataFrame:
-    """One row per input row: its spans counted by kind and verdict, and listed as text.
+    """One row per input row: its spans counted by kind, those that are examples, and two lists.
 
     ``base_spans`` and ``spans`` join ``kind:start:end`` with commas, by start and then by kind in
     the order assign, access, hex, owned.
@@ -168,8 +168,8 @@ def summarize_secrets(
     scanned = _scan(docs, repository, owner)
     span = F.struct("start", "pattern", F.concat_ws(":", "kind", "start", "end").alias("text"))
     counted = {f"n_{pattern.kind}": F.col("kind") == pattern.kind for pattern in _PATTERNS}
-    counted |= {f"n_{verdict}": F.col("verdict") == verdict for verdict in ("live", "example")}
-    listed = {"base_spans": F.when(F.col("pattern") < len(_BASE_PATTERNS), span), "spans": span}
+    counted["n_example"] = F.col("verdict") == "example"
+    listed = {"base_spans": F.when(_is_base(), span), "spans": span}
     summaries = (
         _spans(scanned, ownership)
         .groupBy("row")

@@ -4,6 +4,8 @@ import re
 from hashlib import sha256
 from random import Random
 
+from pyspark.sql import functions as F
+
 from marketlens.llm import jobs
 from marketlens.llm.secret_scan import find_secrets, summarize_secrets
 from tests.llm.corpus import ODD_ROWS, documents, sample_rows
@@ -31,9 +33,10 @@ def test_job_finds_the_base_spans_of_the_sample(spark, sample_dir):
     expected = [(doc_id, *plain_spans(text)) for doc_id, text, _ in sample_rows(sample_dir)]
     assert any(row[-1] for row in expected)
     assert_rows(
-        found.select(*found.columns[:6]),
+        found.select(*found.columns[:5], F.regexp_replace("spans", r",owned:\d+:\d+", "")),
         [(*row[:-1], sha256(row[-1].encode()).hexdigest(), row[-1]) for row in expected],
     )
+    assert not found.where("n_owned > 0").isEmpty()
 
 
 def test_base_spans_of_tangled_and_odd_texts(spark):
@@ -66,6 +69,7 @@ def test_owners_separate_examples_from_live_credentials(spark, either_size):
             *((n, "assign", 33, 59, 3, 3, "example") for n in range(3)),
             (3, "owned", 0, 26, 1, 2, "live"),
             (3, "assign", 33, 59, 1, 2, "live"),
+            (3, "owned", 33, 59, 1, 2, "live"),
             (4, "owned", 2, 28, 1, 2, "live"),
             (4, "owned", 2, 28, 1, 2, "live"),
             (5, "assign", 9, 17, 1, 1, "example"),
