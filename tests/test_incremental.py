@@ -1,6 +1,7 @@
 """Tables kept load by load: any split, any order, repeated loads and stops give one result."""
 
 import re
+import shutil
 from datetime import date
 
 import pyarrow.compute as pc
@@ -51,6 +52,7 @@ def test_new_days_and_late_rows_count_and_old_files_stay_unread(
     on_time, late = rows[::2], rows[1::2]
     is_last_day = pc.field("load_date") == pc.max(rows["load_date"])
     arrivals, everything = tmp_path / "arrivals", tmp_path / "everything"
+    shutil.copytree(odd_dir, everything, ignore=lambda *_: [f"{source}.parquet"])
 
     def run(loads: int):
         return all_jobs()[name](spark, str(arrivals), f"{tmp_path}/output", loads)
