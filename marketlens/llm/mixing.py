@@ -19,12 +19,13 @@ from pyspark.sql import functions as F
 from marketlens.functions.numbers import total
 from marketlens.llm.columns import keyed, unkeyed, whole_text, word_count
 from marketlens.operators.joins import Dictionary, skew_join
+from marketlens.operators.reports import sum_by
 from marketlens.operators.running_totals import with_running_totals
 from marketlens.sources.workspace import materialize
 
 _TOLERANCE = 1e-4
 _MOST_NEWTON_STEPS = 200
-_BANDS_PER_LOGIT = 256
+_BANDS_PER_LOGIT, _BANDS_PER_ZONE = 256, 64
 
 
 @dataclass(frozen=True)
@@ -129,11 +130,23 @@ def _priority(mix: Mix) -> Column:
     return logit(F.col("draw")) - logit(_rate(mix) % 1)
 
 
+def _last_reached(steps: DataFrame, step: str) -> DataFrame:
+    """Per source, the last step at whose start words are still ``wanted``, and how many then."""
+    earlier = F.sum("words").over(Window.partitionBy("source").orderBy(step)) - F.col("words")
+    return (
+        steps.withColumn("wanted", F.col("wanted") - earlier)
+        .where(F.col(step).isNotNull() & (F.col("wanted") > 0))
+        .groupBy("source")
+        .agg(F.max(step).alias(step), F.min("wanted").alias("wanted"))
+    )
+
+
 def _cutoffs(sized: DataFrame, tilts: DataFrame, mix: Mix) -> DataFrame:
     """Per source, the last priority that gets an extra copy, so as to end nearest to the target.
 
-    Priorities are summed in narrow bands, and only the band in which a source reaches its target
-    is sorted. No band expects more than a thousandth of a source's documents.
+    Words are summed by narrow bands of priority, and bands by zones. That leads to the one band in
+    which a source reaches its target, and only this is sorted. No band expects more than a
+    thousandth of a source's documents.
     """
     rated = skew_join(sized, tilts, ["source"]).withColumn("priority", _priority(mix))
     rated = rated.withColumn("band", F.floor(F.col("priority") * _BANDS_PER_LOGIT))
@@ -141,15 +154,12 @@ def _cutoffs(sized: DataFrame, tilts: DataFrame, mix: Mix) -> DataFrame:
         F.sum(F.col("size") * F.floor(_rate(mix))).alias("certain"),
         total(F.when(F.col("band").isNotNull(), F.col("size"))).alias("words"),
     )
+    bands = materialize(bands.withColumn("zone", F.floor(F.col("band") / _BANDS_PER_ZONE)), "bands")
     source = Window.partitionBy("source")
-    earlier = F.sum("words").over(source.orderBy("band")) - F.col("words")
-    wanted = F.col("target") - F.sum("certain").over(source) - earlier
-    last_bands = bands.select("source", "band", "words", wanted.alias("wanted")).where(
-        F.col("band").isNotNull() & (F.col("wanted") > 0)
-    )
-    last_bands = last_bands.groupBy("source").agg(
-        F.max("band").alias("band"), F.min("wanted").alias("wanted")
-    )
+    zones = bands.drop("band").transform(sum_by("source", "target", "zone"))
+    zones = zones.withColumn("wanted", F.col("target") - F.sum("certain").over(source))
+    last_bands = _last_reached(bands.join(_last_reached(zones, "zone"), ["source", "zone"]), "band")
+
     inside = rated.join(last_bands, ["source", "band"])
     steps = inside.groupBy("source", "band", "wanted", "priority").agg(F.sum("size").alias("words"))
     midpoint = F.sum("words").over(source.orderBy("priority")) - F.col("words") / 2
