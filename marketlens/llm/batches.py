@@ -1,14 +1,37 @@
-"""Moving between Arrow record batches and flat numpy arrays inside a task."""
+"""Running tasks on Arrow record batches, and moving between those and flat numpy arrays."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 Batches = Iterable[pa.RecordBatch]
 
+_BATCH_BYTES_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
+
+
+def map_batches(
+    rows: DataFrame, step: Callable[[Batches], Batches], schema: StructType | str
+) -> DataFrame:
+    """``mapInArrow`` for rows with long values, within little memory outside the heap.
+
+    Spark's batches of up to 64 MB are copied several times on their way to Python. So unless the
+    session has chosen a size, it is given a small one, and keeps that for when the plan runs.
+    """
+    if rows.sparkSession.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        rows.sparkSession.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+
+    def run(batches: Batches) -> Iterator[pa.RecordBatch]:
+        yield from step(batches)
+        # The worker lives on, and would hold on to this memory while other stages need it.
+        pa.default_memory_pool().release_unused()
+
+    return rows.mapInArrow(run, schema)
+
 
 def slices(batches: Batches, column: str, max_bytes: int = 2 << 20) -> Iterator[pa.RecordBatch]:
     """Cut batches so that a text column holds about ``max_bytes`` in each. Rows stay whole."""

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructType
 
 from marketlens.functions.numbers import or_zero
-from marketlens.llm.batches import Batches, flags
+from marketlens.llm.batches import Batches, flags, map_batches
 from marketlens.llm.columns import WIDE_HASH, wide_hash
 from marketlens.llm.cross_polytope import CrossPolytopeHash, meet
 from marketlens.llm.tiles import map_tiles
@@ -159,7 +159,7 @@ def near_duplicate_vectors(
 
     hashing = search.hash_for(rows.count())
     schema = StructType([*distinct.schema]).add("buckets", ArrayType(LongType()))
-    points = distinct.mapInArrow(partial(_with_buckets, hashing=hashing), schema)
+    points = map_batches(distinct, partial(_with_buckets, hashing=hashing), schema)
     points = materialize(points, "points")
     tables = (_table_links(points, table, search) for table in range(hashing.tables))
     found = reduce(lambda some, more: some.union(more), tables)

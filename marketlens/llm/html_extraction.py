@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.llm import bilstm
-from marketlens.llm.batches import Batches, distinct_values, offsets_of, slices
+from marketlens.llm.batches import Batches, distinct_values, map_batches, offsets_of, slices
 from marketlens.llm.columns import whole_text
 from marketlens.llm.html_blocks import MEASURES, PATH_BITS, Block, page_blocks
 from marketlens.llm.page_labels import LabelledPage, RandomLayout, self_labelled
@@ -124,5 +124,5 @@ def extract_main_text(pages: DataFrame, labeller: BlockLabeller) -> DataFrame:
             yield batch.drop_columns("text").append_column("text", texts)
 
     htmls = pages.select("page_id", "url", whole_text("html").alias("text"))
-    extracted = htmls.mapInArrow(extract, htmls.schema)
+    extracted = map_batches(htmls, extract, htmls.schema)
     return extracted.withColumn("n_chars", F.length("text").cast("long"))

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from marketlens.llm.batches import Batches, offsets_of, slices
+from marketlens.llm.batches import Batches, map_batches, offsets_of, slices
 from marketlens.llm.columns import whole_text, wrapped
 from marketlens.llm.shingles import RareFirst, fewest_differences, parity_bitmap, shingle_sets
 from marketlens.operators.components import component_roots
@@ -72,7 +72,7 @@ def _describe(texts: DataFrame, similarity: Similarity) -> DataFrame:
             )
 
     columns = "size long, bitmap binary, content binary, signature binary, prefix array<long>"
-    return materialize(texts.mapInArrow(describe, f"doc_id long, {columns}"), "prefixes")
+    return materialize(map_batches(texts, describe, f"doc_id long, {columns}"), "prefixes")
 
 
 def _postings(linkable: DataFrame, groups: DataFrame) -> DataFrame:
@@ -202,7 +202,7 @@ def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> Dat
         return pairs
     ids = Dictionary(pairs.select(F.explode(F.array("one", "other")).alias("doc_id")).distinct())
     wanted = materialize(ids.join_to(texts, ["doc_id"], "left_semi").distinct(), "candidate-texts")
-    return _with_both(pairs, wanted).mapInArrow(verify, "one long, other long")
+    return map_batches(_with_both(pairs, wanted), verify, "one long, other long")
 
 
 def _with_component(rows: DataFrame, node: str, roots: DataFrame) -> DataFrame:

@@ -9,7 +9,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from marketlens.llm.batches import Batches, distinct_values, offsets_of, run_starts, slices
+from marketlens.llm.batches import (
+    Batches,
+    distinct_values,
+    map_batches,
+    offsets_of,
+    run_starts,
+    slices,
+)
 from marketlens.sources.workspace import temporary_copy
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -94,7 +101,7 @@ class RareFirst:
                 recurs = counts > 1
                 yield pa.record_batch({"shingle": shingles[starts[recurs]], "n": counts[recurs]})
 
-        counted = texts.select("text").mapInArrow(recurring, "shingle long, n long")
+        counted = map_batches(texts.select("text"), recurring, "shingle long, n long")
         levels = counted.groupBy("shingle").agg(F.floor(F.log2(F.sum("n"))).alias("level"))
         with temporary_copy(texts.sparkSession, levels, "common-shingles") as stored:
             return cls(*(column.to_numpy() for column in _commonest(stored).toArrow().columns))

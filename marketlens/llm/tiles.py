@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.llm.batches import Batches, runs
+from marketlens.llm.batches import Batches, map_batches, runs
 from marketlens.operators.joins import Dictionary, shuffle_partitions
 
 
@@ -45,4 +45,4 @@ def map_tiles(
         return (found for found in map(compare, runs(batches, "tile")) if found is not None)
 
     spread = tiles.repartition(shuffle_partitions(tiles), "tile")
-    return spread.sortWithinPartitions("tile", member).mapInArrow(compare_all, schema)
+    return map_batches(spread.sortWithinPartitions("tile", member), compare_all, schema)

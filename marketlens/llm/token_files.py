@@ -26,7 +26,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from marketlens.llm.batches import Batches, binaries, flat_bytes, offsets_of, run_starts, slices
+from marketlens.llm.batches import (
+    Batches,
+    binaries,
+    flat_bytes,
+    map_batches,
+    offsets_of,
+    run_starts,
+    slices,
+)
 from marketlens.llm.pfor import BLOCK, decode_blocks, encode_blocks
 from marketlens.llm.tokenizing import TOKEN, map_tokens
 from marketlens.operators.joins import shuffle_partitions
@@ -153,7 +161,7 @@ def write_token_files(
     # Spark's range partitioning would sample its input, and so encode every text twice.
     tokens = map_tokens(docs, vocabulary, end_id, addressed, "doc_id long, ids binary, shard int")
     ordered = tokens.repartitionById(shards, "shard").sortWithinPartitions("doc_id", "ids")
-    ordered.mapInArrow(write, _MANIFEST).write.parquet(f"{folder}/manifest")
+    map_batches(ordered, write, _MANIFEST).write.parquet(f"{folder}/manifest")
 
 
 def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
@@ -174,7 +182,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
 
     manifest = read_manifest(spark, folder)
     spread = manifest.repartition(shuffle_partitions(manifest))
-    return spread.mapInArrow(read, "doc_id long, start long, ids binary")
+    return map_batches(spread, read, "doc_id long, start long, ids binary")
 
 
 def _documents(shard: ShardReader, shard_start: int) -> Iterator[pa.RecordBatch]:

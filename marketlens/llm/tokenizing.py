@@ -18,7 +18,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
-from marketlens.llm.batches import Batches, binaries, distinct_values, flat_bytes, slices
+from marketlens.llm.batches import (
+    Batches,
+    binaries,
+    distinct_values,
+    flat_bytes,
+    map_batches,
+    slices,
+)
 from marketlens.llm.columns import whole_text
 
 TOKEN = np.dtype("<u4")
@@ -152,7 +159,7 @@ def map_tokens(
             yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids})
 
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
-    return texts.mapInArrow(lambda batches: step(encode(batches)), schema)
+    return map_batches(texts, lambda batches: step(encode(batches)), schema)
 
 
 def tokenize(docs: DataFrame, vocabulary: str, end_id: int | None = None) -> DataFrame:
