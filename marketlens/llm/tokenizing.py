@@ -13,25 +13,19 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
-from marketlens.llm.batches import (
-    Batches,
-    binaries,
-    distinct_values,
-    flat_bytes,
-    map_batches,
-    slices,
-)
+from marketlens.llm.batches import Batches, binaries, flat_bytes, map_batches, slices
 from marketlens.llm.columns import whole_text
 
 TOKEN = np.dtype("<u4")
 
-_MOST_CACHED_PIECES = 750_000
-_LONGEST_CACHED_PIECE = 64
+_CACHE_BYTES = 24 << 20
+_ENCODED_TOGETHER_BYTES = 1 << 20
 _LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x80), *range(0xC0, 0x100)])))
 _PLAIN_WORD = re.compile(f" ?[{_LETTERS}]+")
 _PROBE = f"It's 1,250.5 km,  they said.\nÉté, déjà vu...\n\n Next\tline, (end) {_LETTERS}. \n"
@@ -81,7 +75,8 @@ class CachingEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._model = self._tokenizer.model
-        self._cache: dict[bytes, bytes] = {}
+        # Two flat arrays take far less memory than a dictionary would.
+        self._pieces = self._ids = pa.array([], pa.binary())
         self._spellings = {ord(letter): self._as_model_sees(letter) for letter in _LETTERS}
         self._spellings[ord(" ")] = self._as_model_sees(" a").removesuffix(self._as_model_sees("a"))
 
@@ -101,21 +96,26 @@ class CachingEncoder:
         pieces = binaries(data, piece_offsets).dictionary_encode()
 
         ending = np.array([] if end_id is None else [end_id], TOKEN).tobytes()
-        known = pa.array([*self._look_up(distinct_values(pieces)), ending], pa.large_binary())
+        known = pa.concat_arrays([self._look_up(pieces.dictionary), pa.array([ending])])
         order = np.insert(pieces.indices.to_numpy(), first_pieces[1:], len(known) - 1)
         ids, id_offsets = flat_bytes(known.take(order))
         return binaries(ids, id_offsets[first_pieces + np.arange(len(first_pieces))])
 
-    def _look_up(self, pieces: list[bytes]) -> list[bytes]:
-        """The ids of distinct pieces. Long ones rarely come again, and aren't remembered."""
-        if len(self._cache) > _MOST_CACHED_PIECES:
-            self._cache.clear()
-        found = list(map(self._cache.get, pieces))
-        for at in [at for at, ids in enumerate(found) if ids is None]:
-            found[at] = self._ask(pieces[at])
-            if len(pieces[at]) <= _LONGEST_CACHED_PIECE:
-                self._cache[pieces[at]] = found[at]
-        return found
+    def _look_up(self, pieces: pa.Array) -> pa.Array:
+        """The ids of distinct pieces. A full cache keeps its older half, the commoner words."""
+        if self._pieces.nbytes + self._ids.nbytes > _CACHE_BYTES:
+            half = len(self._pieces) // 2
+            self._pieces, self._ids = self._pieces[:half], self._ids[:half]
+        asked_as = pc.index_in(self._pieces, value_set=pieces)
+        rows = np.full(len(pieces), -1)
+        rows[asked_as.drop_null().to_numpy()] = pc.indices_nonzero(asked_as.is_valid()).to_numpy()
+        is_new = rows < 0
+        new = pieces.filter(is_new)
+        rows[is_new] = len(self._pieces) + np.arange(len(new))
+        new_ids = pa.array(map(self._ask, new.to_numpy(zero_copy_only=False)), pa.binary())
+        self._pieces = pa.concat_arrays([self._pieces, new])
+        self._ids = pa.concat_arrays([self._ids, new_ids])
+        return self._ids.take(rows)
 
     def _ask(self, piece: bytes) -> bytes:
         text = piece.decode(errors="replace")
@@ -153,7 +153,7 @@ def map_tokens(
         # Spark already runs one task per core.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         encoder = None
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", _ENCODED_TOGETHER_BYTES):
             encoder = encoder or CachingEncoder(definition)
             ids = encoder.encode(batch["text"], end_id)
             yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids})

@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 from pyspark.errors import AnalysisException
 from tokenizers import Tokenizer, models
 
-from marketlens.llm import jobs
+from marketlens.llm import jobs, tokenizing
 from marketlens.llm.batches import offsets_of
 from marketlens.llm.pfor import BLOCK, decode_blocks, encode_blocks
 from marketlens.llm.recipe import PACKING_VOCABULARY, STORAGE_VOCABULARY
@@ -50,6 +50,13 @@ def test_encoding_word_by_word_gives_the_tokenizers_own_ids(name, texts):
     assert encoded == [as_bytes([*plain_ids(text, name), 7]) for text in texts]
 
 
+def test_a_full_cache_changes_no_ids(monkeypatch):
+    monkeypatch.setattr(tokenizing, "_CACHE_BYTES", 500)
+    for text in [prose(40, seed % 4) for seed in range(12)]:
+        encoded = encoder(STORAGE_VOCABULARY).encode(pa.array([text]))
+        assert encoded.to_pylist() == [as_bytes(plain_ids(text, STORAGE_VOCABULARY))]
+
+
 def test_a_tokenizer_whose_tokens_span_words_gets_whole_texts():
     spanning = Tokenizer(models.BPE({"y": 0, " ": 1, "y ": 2}, [("y", " ")]))
     encoded = CachingEncoder(spanning.to_str()).encode(pa.array(["y y"]))
