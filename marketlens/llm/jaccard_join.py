@@ -51,14 +51,14 @@ def _describe(texts: DataFrame, similarity: Similarity) -> DataFrame:
     Equal sets have the same ``content``, and those with equal prefix and size one ``signature``.
     """
     width, (shared, whole) = similarity.shingle_words, similarity.ratio
-    order = texts.sparkSession.sparkContext.broadcast(RareFirst.of_corpus(texts, width))
+    order = RareFirst.of_corpus(texts, width)
 
     def describe(batches: Batches) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             sets = shingle_sets(batch["text"], width)
             sizes = np.array([len(shingles) for shingles in sets])
             least_overlaps = -(-sizes * shared // whole)
-            prefixes = list(map(order.value.first, sets, sizes - least_overlaps + 1))
+            prefixes = list(map(order.first, sets, sizes - least_overlaps + 1))
             offsets = offsets_of([len(prefix) for prefix in prefixes]).astype(np.int32)
             yield pa.record_batch(
                 {

@@ -5,7 +5,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -78,13 +78,16 @@ class RareFirst:
     so saves work. Its size is fixed, whatever the corpus.
     """
 
-    def __init__(self, common: np.ndarray, levels: np.ndarray) -> None:
-        self._levels = np.zeros(_SLOTS, np.uint8)
-        np.maximum.at(self._levels, common & (_SLOTS - 1), levels.astype(np.uint8))
+    def __init__(self, spark: SparkSession, common: np.ndarray, levels: np.ndarray) -> None:
+        table = np.zeros(_SLOTS, np.uint8)
+        np.maximum.at(table, common & (_SLOTS - 1), levels.astype(np.uint8))
+        # Only the array is broadcast: an instance would need this package on the executors.
+        self._levels = spark.sparkContext.broadcast(table)
 
     def first(self, shingles: np.ndarray, count: int) -> np.ndarray:
         """The first ``count`` shingles of a sorted set in this order."""
-        return shingles[np.argsort(self._levels[shingles & (_SLOTS - 1)], kind="stable")[:count]]
+        levels = self._levels.value[shingles & (_SLOTS - 1)]
+        return shingles[np.argsort(levels, kind="stable")[:count]]
 
     @classmethod
     def of_corpus(cls, texts: DataFrame, width: int) -> "RareFirst":
@@ -104,7 +107,8 @@ class RareFirst:
         counted = map_batches(texts.select("text"), recurring, "shingle long, n long")
         levels = counted.groupBy("shingle").agg(F.floor(F.log2(F.sum("n"))).alias("level"))
         with temporary_copy(texts.sparkSession, levels, "common-shingles") as stored:
-            return cls(*(column.to_numpy() for column in _commonest(stored).toArrow().columns))
+            columns = _commonest(stored).toArrow().columns
+        return cls(texts.sparkSession, *(column.to_numpy() for column in columns))
 
 
 def _commonest(levels: DataFrame) -> DataFrame:
