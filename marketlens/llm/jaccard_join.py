@@ -22,7 +22,12 @@ from xxhash import xxh3_128_digest
 
 from marketlens.llm.batches import Batches, map_batches, offsets_of, slices
 from marketlens.llm.columns import whole_text, wrapped
-from marketlens.llm.shingles import RareFirst, fewest_differences, parity_bitmap, shingle_sets
+from marketlens.llm.shingles import (
+    fewest_differences,
+    parity_bitmap,
+    rare_first_order,
+    shingle_sets,
+)
 from marketlens.operators.components import component_roots
 from marketlens.operators.joins import Dictionary, skew_join
 from marketlens.sources.workspace import materialize
@@ -51,7 +56,7 @@ def _describe(texts: DataFrame, similarity: Similarity) -> DataFrame:
     Equal sets have the same ``content``, and those with equal prefix and size one ``signature``.
     """
     width, (shared, whole) = similarity.shingle_words, similarity.ratio
-    order = RareFirst.of_corpus(texts, width)
+    order = rare_first_order(texts, width)
 
     def describe(batches: Batches) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):

@@ -89,26 +89,26 @@ class RareFirst:
         levels = self._levels.value[shingles & (_SLOTS - 1)]
         return shingles[np.argsort(levels, kind="stable")[:count]]
 
-    @classmethod
-    def of_corpus(cls, texts: DataFrame, width: int) -> "RareFirst":
-        """Read all of ``text``, and rank shingles by how often they recur within batches of it.
-
-        Rare shingles, which are nearly all of them, seldom meet in a batch and so aren't shuffled.
-        """
-
-        def recurring(batches: Batches) -> Iterator[pa.RecordBatch]:
-            for batch in slices(batches, "text", _COUNTED_TOGETHER_BYTES):
-                shingles = np.sort(np.concatenate(shingle_sets(batch["text"], width)))
-                starts = run_starts(shingles)
-                counts = np.diff(starts, append=len(shingles))
-                recurs = counts > 1
-                yield pa.record_batch({"shingle": shingles[starts[recurs]], "n": counts[recurs]})
-
-        counted = map_batches(texts.select("text"), recurring, "shingle long, n long")
-        levels = counted.groupBy("shingle").agg(F.floor(F.log2(F.sum("n"))).alias("level"))
-        with temporary_copy(texts.sparkSession, levels, "common-shingles") as stored:
-            columns = _commonest(stored).toArrow().columns
-        return cls(texts.sparkSession, *(column.to_numpy() for column in columns))
+
+def rare_first_order(texts: DataFrame, width: int) -> RareFirst:
+    """Read all of ``text``, and rank shingles by how often they recur within batches of it.
+
+    Rare shingles, which are nearly all of them, seldom meet in a batch and so aren't shuffled.
+    """
+
+    def recurring(batches: Batches) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text", _COUNTED_TOGETHER_BYTES):
+            shingles = np.sort(np.concatenate(shingle_sets(batch["text"], width)))
+            starts = run_starts(shingles)
+            counts = np.diff(starts, append=len(shingles))
+            recurs = counts > 1
+            yield pa.record_batch({"shingle": shingles[starts[recurs]], "n": counts[recurs]})
+
+    counted = map_batches(texts.select("text"), recurring, "shingle long, n long")
+    levels = counted.groupBy("shingle").agg(F.floor(F.log2(F.sum("n"))).alias("level"))
+    with temporary_copy(texts.sparkSession, levels, "common-shingles") as stored:
+        columns = _commonest(stored).toArrow().columns
+    return RareFirst(texts.sparkSession, *(column.to_numpy() for column in columns))
 
 
 def _commonest(levels: DataFrame) -> DataFrame:
