@@ -5,14 +5,16 @@ their rarest shingles, their prefix. Documents with the same prefix and size for
 filtered as one. Only the group pairs that pass are expanded into members and verified, first by
 small bitmaps of their sets and then, for those that remain, by their texts.
 
-A large family of near copies would still pass as all of its pairs. So each group is first tried
-against one anchor per prefix shingle, which connects most of a family in linear work. The full join
-then leaves out the pairs that are connected already, since they can't change any component.
+``similar_pairs`` returns every link between different sets, and so all pairs of a large family of
+near copies. ``similar_components`` needs far fewer. It first tries each group against one anchor
+per prefix shingle, which connects most of a family in linear work. Its full join then leaves out
+the pairs that are connected already, since they can't change any component.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -185,12 +187,13 @@ def _plausible(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> Dat
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs of ids, ``one`` and ``other``, whose whole sets reach the threshold."""
+    """The pairs of ids, ``one`` and ``other``, whose ``jaccard`` reaches the threshold."""
     width, (shared, whole) = similarity.shingle_words, similarity.ratio
 
-    def is_similar(one: np.ndarray, other: np.ndarray) -> bool:
+    def jaccard_if_similar(one: np.ndarray, other: np.ndarray) -> float | None:
         overlap = len(np.intersect1d(one, other, assume_unique=True))
-        return overlap > 0 and whole * overlap >= shared * (len(one) + len(other) - overlap)
+        union = len(one) + len(other) - overlap
+        return overlap / union if overlap and whole * overlap >= shared * union else None
 
     def sets_of(column: pa.Array) -> list[np.ndarray]:
         coded = column.dictionary_encode()
@@ -199,15 +202,96 @@ def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> Dat
 
     def verify(batches: Batches) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "one_value"):
-            similar = map(is_similar, sets_of(batch["one_value"]), sets_of(batch["other_value"]))
-            yield batch.select(["one", "other"]).filter(list(similar))
+            sides = sets_of(batch["one_value"]), sets_of(batch["other_value"])
+            found = pa.array(map(jaccard_if_similar, *sides), pa.float64())
+            yield batch.select(["one", "other"]).append_column("jaccard", found).drop_null()
 
     pairs = materialize(pairs, "candidates")
     if pairs.isEmpty():
-        return pairs
+        return pairs.withColumn("jaccard", F.lit(None).cast("double"))
     ids = Dictionary(pairs.select(F.explode(F.array("one", "other")).alias("doc_id")).distinct())
     wanted = materialize(ids.join_to(texts, ["doc_id"], "left_semi").distinct(), "candidate-texts")
-    return map_batches(_with_both(pairs, wanted), verify, "one long, other long")
+    return map_batches(_with_both(pairs, wanted), verify, "one long, other long, jaccard double")
+
+
+def _is_linkable() -> Column:
+    return F.col("doc_id").isNotNull() & (F.col("size") > 0)
+
+
+class _PrefixIndex:
+    """A corpus collapsed twice: equal sets into members, and members into groups.
+
+    Both are named by their smallest id. ``copies`` gives each document's member, ``members`` each
+    member's group, and ``postings`` each group's prefix.
+    """
+
+    def __init__(self, docs: DataFrame, similarity: Similarity) -> None:
+        self._similarity = similarity
+        self._texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
+        self.described = _describe(self._texts, similarity)
+        linkable = self.described.where(_is_linkable())
+        sets = linkable.groupBy("signature", "content").agg(
+            F.min("doc_id").alias("member"), F.first(F.struct("size", "bitmap")).alias("sketch")
+        )
+        self._sets = materialize(sets, "sets")
+        groups = self._sets.groupBy("signature").agg(
+            F.min("member").alias("group"), F.count("*").alias("sets")
+        )
+        groups = materialize(groups, "groups")
+        copies = skew_join(linkable.select("doc_id", "content"), self._sets, ["content"])
+        self.copies = copies.select("doc_id", "member")
+        self.members = skew_join(self._sets, groups, ["signature"]).select("group", "member")
+        self.postings = _postings(linkable, groups)
+
+    def links_among(self, pairs: DataFrame) -> DataFrame:
+        """The pairs of members that are similar, with their ``jaccard``."""
+        plausible = _plausible(pairs, self._sets, self._similarity)
+        return _verified(plausible, self._texts, self._similarity)
+
+
+class SimilarPairs(NamedTuple):
+    """The whole result of the join, in which documents with equal sets appear as one.
+
+    ``links`` holds each pair of similar representatives once, as ``one`` below ``other``, with
+    their ``jaccard``. ``membership`` gives every row's ``doc_id``, its ``representative``, the
+    smallest id with the same set, and ``n_links``, the other rows that it is similar to.
+    """
+
+    links: DataFrame
+    membership: DataFrame
+
+
+def _with_link_counts(copies: DataFrame, links: DataFrame) -> DataFrame:
+    """Count for each copy the other copies of its member, and all copies of the linked members."""
+    sizes = materialize(copies.groupBy("member").agg(F.count("*").alias("rows")), "copy-counts")
+    reached = sizes.withColumn("rows", F.col("rows") - 1)
+    for side, partner in (("one", "other"), ("other", "one")):
+        partners = skew_join(links, sizes.toDF(partner, "rows"), [partner])
+        reached = reached.union(partners.select(side, "rows"))
+    counts = reached.groupBy("member").agg(F.sum("rows").alias("n_links"))
+    return skew_join(copies, counts, ["member"])
+
+
+def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> SimilarPairs:
+    """Every link between different sets of shingles, and the documents that have each set.
+
+    Shingles and ties are as in ``similar_components``. A row without words or without an id
+    represents itself and has no links. Repeated rows link with each other. Different sets that have
+    the same smallest id count as one, whose links are those of either, at the higher ``jaccard``.
+    An empty table gives no rows. Other columns are ignored.
+    """
+    index = _PrefixIndex(docs, similarity)
+    members = materialize(index.members.withColumn("component", F.col("group")), "members")
+    sides = (members.select("group", F.col("member").alias(side)) for side in ("one", "other"))
+    within = skew_join(*sides, ["group"]).where(F.col("one") < F.col("other")).drop("group")
+    found = index.links_among(_unconnected_pairs(index.postings, members, similarity).union(within))
+    ends = F.least("one", "other").alias("one"), F.greatest("one", "other").alias("other")
+    links = materialize(found.groupBy(*ends).agg(F.max("jaccard").alias("jaccard")), "links")
+
+    counted = _with_link_counts(materialize(index.copies, "copies"), links)
+    linkable = counted.select("doc_id", F.col("member").alias("representative"), "n_links")
+    alone = index.described.where(~_is_linkable()).select("doc_id", "doc_id", F.lit(0))
+    return SimilarPairs(links, linkable.union(alone))
 
 
 def _with_component(rows: DataFrame, node: str, roots: DataFrame) -> DataFrame:
@@ -225,32 +309,13 @@ def similar_components(docs: DataFrame, similarity: Similarity = Similarity()) -
     without an id, whose component is null. Rows that share an id share a component, which the
     links of each of their texts lead to. An empty table gives no rows. Other columns are ignored.
     """
-    texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
-    described = _describe(texts, similarity)
-    linkable = described.where(F.col("doc_id").isNotNull() & (F.col("size") > 0))
-
-    # Documents with equal sets are one member, named by their smallest id, as is a group.
-    sets = linkable.groupBy("signature", "content").agg(
-        F.min("doc_id").alias("member"), F.first(F.struct("size", "bitmap")).alias("sketch")
-    )
-    sets = materialize(sets, "sets")
-    groups = sets.groupBy("signature").agg(
-        F.min("member").alias("group"), F.count("*").alias("sets")
-    )
-    groups = materialize(groups, "groups")
-    members = skew_join(sets, groups, ["signature"]).select("group", "member")
-    copies = skew_join(linkable.select("doc_id", "content"), sets, ["content"])
-    postings = _postings(linkable, groups)
-
-    def links_among(pairs: DataFrame) -> DataFrame:
-        return _verified(_plausible(pairs, sets, similarity), texts, similarity)
-
-    anchored = links_among(_anchor_pairs(postings, members, similarity))
-    roots = component_roots(anchored.union(copies.select("doc_id", "member")), "node")
-    members = materialize(_with_component(members, "member", roots), "members")
-    remaining = links_among(_unconnected_pairs(postings, members, similarity))
-    roots = component_roots(roots.union(remaining), "node")
-    return _with_component(described, "doc_id", roots).select(
+    index = _PrefixIndex(docs, similarity)
+    anchored = index.links_among(_anchor_pairs(index.postings, index.members, similarity))
+    roots = component_roots(anchored.drop("jaccard").union(index.copies), "node")
+    members = materialize(_with_component(index.members, "member", roots), "members")
+    remaining = index.links_among(_unconnected_pairs(index.postings, members, similarity))
+    roots = component_roots(roots.union(remaining.drop("jaccard")), "node")
+    return _with_component(index.described, "doc_id", roots).select(
         "doc_id", F.col("size").alias("n_shingles"), F.col("component").alias("component_id")
     )
 

@@ -1,5 +1,6 @@
 """The grouped prefix join against comparing every pair of shingle sets."""
 
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 from random import Random
@@ -7,25 +8,38 @@ from random import Random
 import pytest
 
 from marketlens.llm import jaccard_join, jobs
-from marketlens.llm.jaccard_join import Similarity, drop_near_duplicates, similar_components
+from marketlens.llm.jaccard_join import (
+    Similarity,
+    drop_near_duplicates,
+    similar_components,
+    similar_pairs,
+)
 from tests.llm.corpus import ODD_ROWS, Components, by_statement, documents, prose
 from tests.support import AS_IF_LARGE, assert_rows, assert_same_table, settings, tuples
 
 
-def plain_result(rows: list[tuple], similarity: Similarity) -> list[tuple]:
+def plain_sets(rows: list[tuple], similarity: Similarity) -> list[tuple]:
     def shingles(text: str | None) -> set:
         words, width = (text or "").encode().lower().split(), similarity.shingle_words
         starts = range(max(len(words) - width + 1, 1)) if words else ()
         return {tuple(words[at : at + width]) for at in starts}
 
-    sets = [(doc_id, shingles(text)) for doc_id, text, _ in rows]
+    return [(doc_id, shingles(text)) for doc_id, text, _ in rows]
+
+
+def plain_links(sets: list[tuple], similarity: Similarity) -> list[tuple]:
     linkable = [(doc_id, found) for doc_id, found in sets if found and doc_id is not None]
-    components = Components(
-        (one_id, other_id)
+    return [
+        (*sorted([one_id, other_id]), shared / len(one | other))
         for (one_id, one), (other_id, other) in combinations(linkable, 2)
         if (shared := len(one & other))
         and Fraction(shared, len(one) + len(other) - shared) >= Fraction(str(similarity.threshold))
-    )
+    ]
+
+
+def plain_result(rows: list[tuple], similarity: Similarity) -> list[tuple]:
+    sets = plain_sets(rows, similarity)
+    components = Components(link[:2] for link in plain_links(sets, similarity))
     return [(doc_id, len(found), components.of(doc_id)) for doc_id, found in sets]
 
 
@@ -80,6 +94,27 @@ def test_a_large_family_is_connected_without_verifying_its_pairs(spark, monkeypa
     assert sum(counts) < 5 * len(rows)
 
 
+def test_pairs_and_link_counts_are_those_of_a_full_comparison(spark):
+    rows = families(seed=3) + [(n, f"{prose(40, 1)} copy{n}", "a") for n in range(1_000, 1_020)]
+    links = plain_links(plain_sets(rows, Similarity()), Similarity())
+    equal = Components((one, other) for one, other, jaccard in links if jaccard == 1)
+    between = [link for link in links if link[:2] == (equal.of(link[0]), equal.of(link[1]))]
+    counts = Counter(doc_id for link in links for doc_id in link[:2])
+    assert 100 < len(between) < len(links)
+    with settings(spark, AS_IF_LARGE):
+        found = similar_pairs(documents(spark, rows))
+        assert_rows(found.links, between)
+        assert_rows(found.membership, [(n, equal.of(n), counts[n]) for n, _, _ in rows])
+
+
+def test_pairs_among_odd_rows(spark):
+    found = similar_pairs(documents(spark, [*ODD_ROWS, (1, f"{prose(70, 903)} more", "a")]))
+    assert_rows(found.links, [(1, 903, 66 / 67)])
+    counts = Counter({1: 2, 903: 2, 904: 1})
+    ids = [1, *(doc_id for doc_id, _, _ in ODD_ROWS)]
+    assert_rows(found.membership, [(doc_id, doc_id, counts[doc_id]) for doc_id in ids])
+
+
 def test_the_smallest_id_of_each_group_stays_unchanged(spark):
     words = prose(14, 1).split()
     staying = [(1, " ".join(words), None), (7, " ".join(words[3:]), "a"), (8, None, "a")]
@@ -92,3 +127,7 @@ def test_the_smallest_id_of_each_group_stays_unchanged(spark):
 
 def test_an_empty_table_has_no_components(spark):
     assert similar_components(documents(spark, [])).collect() == []
+
+
+def test_an_empty_table_has_no_pairs(spark):
+    assert [table.collect() for table in similar_pairs(documents(spark, []))] == [[], []]
