@@ -18,9 +18,9 @@ from marketlens.plans.retail import (
 )
 from marketlens.plans.retail.marts import ValueTiers
 from marketlens.plans.retail.value_ledger import CustomerValueLedger
-from marketlens.sources.loads import split_days
-from marketlens.sources.tables import publish_view, read_table
-from marketlens.sources.workspace import materialize, output_folder
+from marketlens.sources.loads import apply_new_files, for_each_delivery
+from marketlens.sources.tables import publish_view, read_table, stream_table
+from marketlens.sources.workspace import output_folder
 
 
 def _raw(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
@@ -212,14 +212,30 @@ def customer_value_merge(
     loads: int = 3,
     tiers: ValueTiers = ValueTiers(),
 ) -> DataFrame:
-    """Merge the orders into the stored customer value in successive loads, undated ones last."""
+    """Merge newly delivered orders and order lines into the stored customer value.
+
+    A delivery of orders is cut into loads by order date, undated ones last.
+    """
     folder = output_folder(spark, output_dir, "customer-value")
     ledger = CustomerValueLedger(spark, folder, tiers)
-    totals = materialize(marts.item_totals(_items(spark, data_dir)), "item-totals")
-    load_day = F.coalesce("order_date", F.lit(date.max))
-    orders = _orders(spark, data_dir).withColumn("load_day", load_day)
-    for days in split_days(orders, "load_day", loads):
-        ledger.apply(orders.where(days.holds("load_day")), totals)
+
+    def totals_of(rows: DataFrame) -> DataFrame:
+        ids = rows.select("order_id").distinct()
+        return marts.item_totals(_items(spark, data_dir)).join(ids, "order_id", "left_semi")
+
+    # Lines go first, so that an order which arrives with its lines is written only once.
+    for_each_delivery(
+        stream_table(spark, data_dir, "raw_order_items").select("order_id"),
+        f"{folder}/checkpoints/CustomerValueLines",
+        lambda lines, _: ledger.reprice(totals_of(lines)),
+    )
+    orders = staging.orders(stream_table(spark, data_dir, "raw_orders"))
+    apply_new_files(
+        orders.withColumn("load_date", F.coalesce("order_date", F.lit(date.max))),
+        f"{folder}/checkpoints/CustomerValueOrders",
+        lambda load, _: ledger.apply(load, totals_of(load)),
+        loads,
+    )
     return ledger.result()
 
 

@@ -8,6 +8,7 @@ from marketlens.operators.joins import skew_join
 from marketlens.plans.retail.marts import ValueTiers, customer_value
 from marketlens.plans.retail.staging import CANCELLED, COMPLETED, REFUNDED
 from marketlens.sources.keyed import KeyedTable
+from marketlens.sources.workspace import temporary_copy
 
 
 class CustomerValueLedger:
@@ -19,7 +20,7 @@ class CustomerValueLedger:
     """
 
     def __init__(self, spark: SparkSession, folder: str, tiers: ValueTiers = ValueTiers()) -> None:
-        self._tiers = tiers
+        self._spark, self._tiers = spark, tiers
         self._orders = KeyedTable(
             spark,
             f"{folder}/customer_orders",
@@ -57,6 +58,14 @@ class CustomerValueLedger:
         self._orders.upsert(facts)
         self._customers.upsert(self._summarize(self._orders.read(customers)))
 
+    def reprice(self, totals: DataFrame) -> None:
+        """Give the stored orders among these ``item_totals`` their new amounts."""
+        stored = self._orders.read(totals.select("order_id")).select("order_id", "customer_id")
+        # Applying a load may move the stored files, so the orders are read from a copy.
+        with temporary_copy(self._spark, stored, "repriced-orders") as orders:
+            if not orders.isEmpty():
+                self.apply(orders.withColumn("status", F.lit(None).cast("string")), totals)
+
     def result(self) -> DataFrame:
         """The stored value and tier of every customer with an order."""
         return self._customers.read().drop("load_number")

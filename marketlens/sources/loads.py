@@ -40,6 +40,18 @@ def split_days(rows: DataFrame, day: str, loads: int) -> list[LoadDays]:
     return [LoadDays(run[0], run[-1]) for run in runs if run]
 
 
+def for_each_delivery(
+    stream: DataFrame, checkpoint: str, apply: Callable[[DataFrame, int], None]
+) -> None:
+    """Hand the files that no earlier call has seen to ``apply``, as numbered deliveries."""
+    writer = stream.writeStream.foreachBatch(apply).trigger(availableNow=True)
+    query = writer.start(checkpointLocation=checkpoint)
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
+
+
 def apply_new_files(
     stream: DataFrame, checkpoint: str, apply: Callable[[DataFrame, str], None], loads: int
 ) -> None:
@@ -59,9 +71,4 @@ def apply_new_files(
         for days in split_days(rows, "load_date", int(cut.names()[0])):
             apply(rows.where(days.holds("load_date")), f"delivery{number}_{days.name}")
 
-    writer = stream.writeStream.foreachBatch(apply_delivery).trigger(availableNow=True)
-    query = writer.start(checkpointLocation=checkpoint)
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+    for_each_delivery(stream, checkpoint, apply_delivery)

@@ -214,6 +214,34 @@ def test_a_later_refund_takes_revenue_back_for_good(spark, tmp_path):
     assert_rows(ledger.result(), [(7, 2, 1, 50, "low_value")])
 
 
+def test_customer_value_follows_late_orders_and_lines_without_old_order_files(spark, tmp_path):
+    def run():
+        return all_jobs()["customer_value_merge"](spark, str(tmp_path), f"{tmp_path}/output")
+
+    def send_orders(*orders: tuple[int, str]) -> None:
+        rows = [{"order_id": order, "status": status} for order, status in orders]
+        deliver(tmp_path, "raw_orders", arrow_table("raw_orders", rows, customer_id=7))
+
+    def send_lines(*lines: tuple[int, str]) -> None:
+        rows = [{"order_id": order, "unit_price": price} for order, price in lines]
+        deliver(tmp_path, "raw_order_items", arrow_table("raw_order_items", rows, quantity="1"))
+
+    send_orders((1, "completed"), (2, "completed"))
+    send_lines((1, "150"), (2, "60"), (3, "5"))
+    assert_rows(run(), [(7, 2, 2, 210, "high_value")])
+    # Spoilt on purpose: reading this file again would fail the next run.
+    (tmp_path / "raw_orders.parquet/0.parquet").write_bytes(b"already applied")
+
+    send_orders((1, "refunded"), (3, "completed"))
+    send_lines((2, "40"))
+    with pytest.raises(StreamingQueryException), stop_before_write(2):
+        run()
+    assert_rows(run(), [(7, 3, 2, 105, "mid_value")])
+    written = rows_ever_written(tmp_path / "output")
+    assert_rows(run(), [(7, 3, 2, 105, "mid_value")])
+    assert rows_ever_written(tmp_path / "output") == written
+
+
 class TestSnapshotLanding:
     @staticmethod
     def snapshots(spark, *rows: tuple):
