@@ -1,16 +1,21 @@
-"""Removing lines that repeat an earlier line of the corpus, exactly or within a few edits.
+"""Removing lines that repeat an earlier line of the corpus, exactly or nearly.
 
 After Li et al., "Pass-Join: A Partition-based Method for Similarity Joins" (2011). A line is cut
 into one segment more than the edits allowed, so any near copy contains one of them unchanged, close
 to its old place. Segments are indexed by the line's length and their number. Each distinct line
 probes the lengths and places that can match, and only lines that hit something are read again.
+
+Long lines are allowed more edits, and would need too many such probes. They are sent to bands of
+similar length instead, where their segments are indexed in memory. Both searches are exact.
 """
 
+import math
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,28 +33,51 @@ from marketlens.llm.columns import (
     without_lines,
 )
 from marketlens.llm.edit_distance import code_points, within_distance
+from marketlens.llm.segment_search import SegmentSearch, character_counts
 from marketlens.llm.tiles import map_tiles
 from marketlens.operators.joins import Dictionary, skew_join
 from marketlens.sources.workspace import materialize
 
-_CHARACTER_CLASSES = 64
+# The longest length of a band over its shortest. Narrower bands put more lines into two of them.
+_BAND_RATIO = 1.125
 
 
 @dataclass(frozen=True)
 class LineMatching:
-    """Lines match if they are equal, or both have ``min_chars`` and lie within ``max_distance``.
+    """Lines match if they are equal, or both have ``min_chars`` and lie within the edit limit.
 
+    The limit is ``max_distance``, or ``max_edit_percent`` of the longer line if that is more.
     Between shorter lines a few edits make different words, not a copy. ``block_size`` bounds the
-    lines that one comparison holds in memory and has no effect on the result.
+    short lines that one comparison holds in memory, and ``block_chars`` the characters of the long
+    ones. Neither has an effect on the result.
     """
 
     max_distance: int = 2
     min_chars: int = 20
     block_size: int = 512
+    max_edit_percent: int = 5
+    block_chars: int = 64 << 20
 
     def __post_init__(self) -> None:
         if not 0 <= 2 * self.max_distance < self.min_chars:
             raise ValueError(f"Lines must be over twice as long as the distance allowed: {self}")
+        if not 0 <= self.max_edit_percent < 50:
+            raise ValueError(f"The edits allowed must be less than half of a line: {self}")
+
+    @property
+    def long_chars(self) -> float:
+        """The length from which a line is allowed more than ``max_distance`` edits."""
+        percent = self.max_edit_percent
+        return math.ceil(100 * (self.max_distance + 1) / percent) if percent else math.inf
+
+    def limit(self, longer: np.ndarray) -> np.ndarray:
+        """The edits allowed between two lines, given the length of the longer."""
+        return np.maximum(self.max_distance, longer * self.max_edit_percent // 100)
+
+    def reach(self, length: np.ndarray) -> np.ndarray:
+        """The edits allowed between a line and the longest one that it can match."""
+        percent = self.max_edit_percent
+        return np.maximum(self.max_distance, length * percent // (100 - percent))
 
 
 def _segment_keys(line: Column, length: Column, limit: int) -> Column:
@@ -82,11 +110,12 @@ def _occurrences(documents: DataFrame) -> DataFrame:
 
 
 def _distinct_lines(occurrences: DataFrame, matching: LineMatching) -> DataFrame:
-    """One row per distinct line, with a ``number``, its ``first`` place and its probe keys."""
+    """One row per distinct line, with a ``number``, its ``first`` place and, if short, probes."""
     length = F.col("length")
     keys = _segment_keys(F.col("line"), length, matching.max_distance)
+    is_short = (length >= matching.min_chars) & (length < matching.long_chars)
     probing = occurrences.withColumn("length", F.length("line")).select(
-        "place", *WIDE_HASH, F.when(length >= matching.min_chars, keys).alias("buckets")
+        "place", *WIDE_HASH, F.when(is_short, keys).alias("buckets")
     )
     distinct = probing.groupBy(*WIDE_HASH).agg(
         F.min("place").alias("first"),
@@ -128,8 +157,7 @@ def _line_texts(documents: DataFrame, wanted: DataFrame) -> DataFrame:
 def _lines_with_an_earlier_match(tile: pa.RecordBatch, limit: int) -> pa.RecordBatch | None:
     """Verify one tile, whose rows are in corpus order. A line's first match ends its search."""
     texts = [code_points(line) for line in tile["line"].to_pylist()]
-    classes = _CHARACTER_CLASSES
-    counts = np.array([np.bincount(text % classes, minlength=classes) for text in texts], np.int32)
+    counts = np.array([character_counts(text) for text in texts], np.int32)
     is_indexed, is_probing = flags(tile["is_indexed"]), flags(tile["is_probing"])
     matched = []
     for line in range(1, len(texts)):
@@ -143,8 +171,8 @@ def _lines_with_an_earlier_match(tile: pa.RecordBatch, limit: int) -> pa.RecordB
     return tile.select(["number"]).take(matched) if matched else None
 
 
-def _near_copies(documents: DataFrame, distinct: DataFrame, matching: LineMatching) -> DataFrame:
-    """The numbers of the distinct lines that match a different, earlier line."""
+def _short_copies(documents: DataFrame, distinct: DataFrame, matching: LineMatching) -> DataFrame:
+    """The numbers of the distinct short lines that match a different, earlier short line."""
     entries = _bucket_entries(distinct, matching.max_distance)
     texts = _line_texts(documents, distinct.join(entries, "number", "left_semi"))
     candidates = materialize(entries.join(texts, "number"), "line-candidates")
@@ -152,6 +180,41 @@ def _near_copies(documents: DataFrame, distinct: DataFrame, matching: LineMatchi
     return map_tiles(candidates, "first", matching.block_size, verify, "number long").distinct()
 
 
+def _search_band(tile: pa.RecordBatch, matching: LineMatching) -> pa.RecordBatch | None:
+    """The lines of one tile, whose rows are in corpus order, that match an earlier one."""
+    texts = tile["line"]
+    # Equal documents bring the same line at the same place, and it mustn't match itself.
+    is_new = np.append(True, flags(pc.not_equal(texts[1:], texts[:-1])))
+    indexed = np.flatnonzero(is_new & flags(tile["is_indexed"]))
+    if not len(indexed):
+        return None
+    search = SegmentSearch(texts, indexed, matching.limit, matching.reach)
+    matched = list(search.with_an_earlier_match(np.flatnonzero(is_new & flags(tile["is_probing"]))))
+    return tile.select(["line"]).take(matched) if matched else None
+
+
+def _long_copies(occurrences: DataFrame, distinct: DataFrame, matching: LineMatching) -> DataFrame:
+    """The numbers of the distinct lines that match a different, earlier line, either being long.
+
+    A line goes to every band in which the longer line of one of its pairs can lie.
+    """
+    repeated = Dictionary(distinct.where("is_repeated").select(*WIDE_HASH, "first"))
+    is_first = F.col("first").isNull() | (F.col("place") == F.col("first"))
+    firsts = repeated.join_to(occurrences, WIDE_HASH, "left").where(is_first)
+    length = F.col("length")
+    longest = F.floor(length * 100 / (100 - matching.max_edit_percent))
+    ends = F.greatest(length, F.lit(matching.long_chars)), longest
+    bands = F.sequence(*(F.floor(F.log(_BAND_RATIO, end)) for end in ends))
+    is_compared = (length >= matching.min_chars) & (longest >= matching.long_chars)
+    entries = firsts.select("place", "line", F.length("line").cast("long").alias("length")).select(
+        "*", F.explode(F.when(is_compared, bands)).alias("bucket"), F.lit(True).alias("is_resident")
+    )
+    search = partial(_search_band, matching=matching)
+    found = map_tiles(entries, "place", matching.block_chars, search, "line string", length)
+    found = materialize(found.select(*wide_hash("line")), "long-line-copies")
+    return distinct.join(found, WIDE_HASH, "left_semi").select("number")
+
+
 def deduplicate_lines(docs: DataFrame, matching: LineMatching = LineMatching()) -> DataFrame:
     """Return every row without the lines of ``text`` that match any earlier line of the input.
 
@@ -168,7 +231,9 @@ def deduplicate_lines(docs: DataFrame, matching: LineMatching = LineMatching())
     documents = keyed(docs)
     occurrences = _occurrences(documents)
     distinct = _distinct_lines(occurrences, matching)
-    near = _near_copies(documents, distinct, matching).withColumn("is_near", F.lit(True))
+    near = _short_copies(documents, distinct, matching)
+    near = near.union(_long_copies(occurrences, distinct, matching))
+    near = near.distinct().withColumn("is_near", F.lit(True))
     flagged = distinct.join(near, "number", "left").where(F.col("is_repeated") | F.col("is_near"))
     flagged = materialize(flagged.select(*WIDE_HASH, "first", "is_near"), "repeated-lines")
 

@@ -3,7 +3,7 @@
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.llm.batches import Batches, map_batches, runs
@@ -16,15 +16,18 @@ def map_tiles(
     block_size: int,
     compare: Callable[[pa.RecordBatch], pa.RecordBatch | None],
     schema: str,
+    weight: Column | None = None,
 ) -> DataFrame:
     """Call ``compare`` on each tile of each ``bucket``, its rows sorted by ``member``.
 
     An entry with ``is_resident`` is filed under its bucket, and the others only probe it. A bucket
     is cut into blocks of about ``block_size`` entries. A tile holds the residents of one block,
     marked ``is_indexed``, and all entries of one block, marked ``is_probing``. Each resident thus
-    meets each entry of its bucket in exactly one tile, and no pair ever becomes a row.
+    meets each entry of its bucket in exactly one tile, and no pair ever becomes a row. With a
+    ``weight``, an entry counts as that many towards ``block_size``.
     """
-    sizes = entries.groupBy("bucket").agg(F.ceil(F.count("*") / block_size).alias("blocks"))
+    size = F.count("*") if weight is None else F.sum(weight)
+    sizes = entries.groupBy("bucket").agg(F.ceil(size / block_size).alias("blocks"))
     sized = Dictionary(sizes.where(F.col("blocks") > 1)).join_to(entries, ["bucket"], "left")
     blocks = F.coalesce("blocks", F.lit(1))
     own = F.pmod(F.xxhash64(member), blocks)

@@ -19,6 +19,7 @@ PLANTED = {
     103: f"{prose(80, 103)}\n{SHARED}",
     104: f"{SHARED}!\n{prose(80, 104)}",
     105: f"{CLEAN[3]} with a longer ending",
+    106: f"{CLEAN[4]} {prose(12, 106)}",
 }
 
 
@@ -46,7 +47,7 @@ def test_quality_rules_reject_junk_and_strip_the_footer(outputs):
 
 
 def test_line_dedup_drops_the_copy_and_the_nearly_repeated_line(outputs):
-    kept = {103: PLANTED[103], 104: prose(80, 104), 105: PLANTED[105]}
+    kept = {103: PLANTED[103], 104: prose(80, 104), 106: PLANTED[106]}
     assert texts(outputs["line_dedup"]) == CLEAN | kept
 
 
@@ -68,6 +69,18 @@ def test_packing_places_every_token_of_the_mix(outputs):
     assert placed == expected
 
 
+def test_a_copy_with_a_word_changed_in_several_paragraphs_goes_whole(spark):
+    # Made-up paragraphs; in every second one a word is replaced.
+    paragraphs = [prose(60, seed).split() for seed in range(6)]
+    original = "\n".join(map(" ".join, paragraphs))
+    for words in paragraphs[::2]:
+        words[30] = "REPLACED"
+    copy = "\n".join(map(" ".join, paragraphs))
+    docs = documents(spark, [(1, original, "a"), (2, copy, "b")])
+    cleaned = corpus_pipeline.remove_repeated_lines(spark, docs, "unused")
+    assert [(row.doc_id, row.text) for row in cleaned.collect()] == [(1, original)]
+
+
 def test_texts_without_lines_survive_line_dedup(spark):
     docs = documents(spark, ODD_ROWS[:3])
     cleaned = corpus_pipeline.remove_repeated_lines(spark, docs, "unused")

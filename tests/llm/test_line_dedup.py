@@ -1,5 +1,6 @@
 """Line deduplication against comparing every line with every earlier one."""
 
+from itertools import product
 from random import Random
 
 import pytest
@@ -34,8 +35,9 @@ def edited(text: str, edits: int, random: Random, letters: str = "ab😀é") ->
 def plain_result(rows: list[tuple], matching: LineMatching) -> list[tuple]:
     def is_near(one: str, other: str) -> bool:
         shorter, longer = sorted([len(one), len(other)])
-        is_comparable = shorter >= max(matching.min_chars, longer - matching.max_distance)
-        return is_comparable and plain_distance(one, other) <= matching.max_distance
+        limit = max(matching.max_distance, longer * matching.max_edit_percent // 100)
+        is_comparable = shorter >= max(matching.min_chars, longer - limit)
+        return is_comparable and plain_distance(one, other) <= limit
 
     seen, result = set(), []
     for doc_id, text, _ in sorted(rows):
@@ -76,6 +78,38 @@ def test_families_of_near_copies_lose_what_a_full_comparison_finds(spark, either
     assert_rows(deduplicate_lines(documents(spark, rows), matching).select(*RESULT), expected)
 
 
+@pytest.mark.parametrize(
+    ("matching", "lengths"),
+    [
+        (LineMatching(), (57, 60, 79, 100)),
+        (LineMatching(max_edit_percent=20, block_chars=200), (20, 26, 33, 41)),
+        (LineMatching(max_edit_percent=0), (22, 61)),
+    ],
+)
+def test_long_lines_lose_what_a_full_comparison_finds(spark, either_size, matching, lengths):
+    random = Random(1)
+    stems = ["a" * lengths[0], *("".join(random.choices("ab é😀", k=n)) for n in lengths)]
+    lines = [edited(random.choice(stems), random.randint(0, 8), random) for _ in range(100)]
+    rows = [(n, "\n".join(random.choices(lines, k=5)), "a") for n in range(25, 0, -1)]
+    expected = plain_result(rows, matching)
+    assert sum(row[-1] for row in expected) > 5
+    assert_rows(deduplicate_lines(documents(spark, rows), matching).select(*RESULT), expected)
+
+
+def test_the_limit_is_a_twentieth_of_the_longer_line(spark):
+    # Made-up lines, corrupted at even steps so that as few segments as possible stay whole.
+    cases = product((60, 99, 100, 355, 4_000), ("", "#"), (0, 1), (1, -1))
+    rows, expected = [], []
+    for doc_id, (length, replacement, excess, order) in enumerate(cases):
+        line, edits = prose(length, doc_id)[:length], length // 20 + excess
+        places = {(n + 1) * length // (edits + 1) for n in range(edits)}
+        copy = "".join(replacement if at in places else letter for at, letter in enumerate(line))
+        rows.append((doc_id, "\n".join([line, copy][::order]), "a"))
+        expected.append((doc_id, 1 - excess))
+    cleaned = deduplicate_lines(documents(spark, rows))
+    assert_rows(cleaned.select("doc_id", "n_near_lines"), expected)
+
+
 def test_odd_rows(spark):
     long_line, unnamed = prose(30_000, 906), prose(60, -1)
     rows = [*ODD_ROWS, (1, f"#{long_line}#\n\n{unnamed}\nOne\none", "a")]
