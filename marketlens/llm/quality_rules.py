@@ -34,8 +34,9 @@ _WINDOW = 3
 class QualityLimits:
     """When a document fails on its own, when a line is boilerplate, and when too little is left.
 
-    A line is boilerplate on a host if it is in more than ``max_line_documents`` documents there
-    and also in more than ``max_line_share`` of them.
+    A line is boilerplate on a host if it is in more than ``max_line_documents`` documents there.
+    A document that losing all such lines would deplete may be one of a family of near copies, which
+    mustn't go whole. It loses only the lines in over ``max_line_share`` of the host's documents.
     """
 
     min_words: int = 50
@@ -118,14 +119,22 @@ def _hashed_lines(documents: DataFrame, host: str) -> DataFrame:
 
 
 def _boilerplate(hashed: DataFrame, limits: QualityLimits) -> DataFrame:
-    """The lines that exceed both limits on a host. Copies of one text count as one document."""
+    """A host's common lines, and whether each ``is_widespread``. Copies of a text count once."""
     texts = F.count_distinct("key.text_hash")
     hosts = hashed.groupBy("host").agg(texts.alias("host_documents"))
     counts = hashed.groupBy("host", "line").agg(texts.alias("documents"))
     common = counts.where(F.col("documents") > limits.max_line_documents)
     compared = skew_join(common, hosts, ["host"], keys_from=hashed)
     above = F.col("documents") > limits.max_line_share * F.col("host_documents")
-    return compared.where(above).select("host", "line")
+    return compared.select("host", "line", above.alias("is_widespread"))
+
+
+def _removal(is_chosen: Column) -> Column:
+    """An aggregate of a document's chosen lines: their ``positions`` and their ``words``."""
+    return F.struct(
+        F.sort_array(F.collect_list(F.when(is_chosen, F.col("position")))).alias("positions"),
+        F.sum(F.when(is_chosen, F.col("line_words"))).alias("words"),
+    )
 
 
 def apply_quality_rules(
@@ -151,8 +160,8 @@ def apply_quality_rules(
         removed.distinct()
         .groupBy("key", "host")
         .agg(
-            F.sort_array(F.collect_list("position")).alias("positions"),
-            F.sum("line_words").alias("removed_words"),
+            _removal(F.lit(True)).alias("common"),
+            _removal(F.col("is_widespread")).alias("widespread"),
         )
     )
     # As a generator's output, the statistics aren't computed anew for a caller's filter on them.
@@ -161,18 +170,22 @@ def apply_quality_rules(
         F.xxhash64(F.col("document")[host]).alias("host"),
         F.inline(F.array(text_statistics(whole_text("document.text")))),
     )
-    n_words, removed_words = F.col("n_words"), or_zero("removed_words")
+    n_words = F.col("n_words")
+
+    def depletes(removal: Column) -> Column:
+        return 100 * or_zero(removal["words"]) > limits.max_removed_percent * n_words
+
+    removal = F.when(depletes(F.col("common")), F.col("widespread")).otherwise(F.col("common"))
     is_repetitive = 100 * F.col("n_repeat_words") > limits.max_repeat_percent * n_words
     base_failed = (n_words < limits.min_words) | is_repetitive
-    is_depleted = 100 * removed_words > limits.max_removed_percent * n_words
     return unkeyed(
         Dictionary(removals).join_to(measured, ["key", "host"], "left"),
         {
-            "text": without_lines(F.col("document.text"), F.col("positions")),
+            "text": without_lines(F.col("document.text"), removal["positions"]),
             **{name: F.col(name) for name in STATISTICS},
             "base_failed": base_failed,
-            "n_removed_lines": or_zero(F.array_size("positions")).cast("long"),
-            "n_removed_words": removed_words,
-            "kept": ~base_failed & ~is_depleted,
+            "n_removed_lines": or_zero(F.array_size(removal["positions"])).cast("long"),
+            "n_removed_words": or_zero(removal["words"]),
+            "kept": ~base_failed & ~depletes(removal),
         },
     )

@@ -6,22 +6,26 @@ WITH texts AS (
 filled_lines AS (
     SELECT *, regexp_extract_all(regexp_replace(lower(line), '[0-9]+', '0', 'g'),
                                  '[^\x20\x09-\x0D]+') AS normalised
-    FROM (SELECT doc_id, source, md5(body) AS text_hash, unnest(string_split(body, chr(10))) AS line
+    FROM (SELECT doc_id, source, md5(body) AS text_hash, len(words) AS text_words,
+                 unnest(string_split(body, chr(10))) AS line
           FROM texts)
     WHERE len(normalised) > 0
 ),
 boilerplate AS (
-    SELECT source, normalised
+    SELECT source, normalised, count(DISTINCT text_hash) > 0.02 * (
+        SELECT count(DISTINCT text_hash) FROM filled_lines AS host
+        WHERE host.source IS NOT DISTINCT FROM found.source) AS is_widespread
     FROM filled_lines AS found
     GROUP BY source, normalised
-    HAVING count(DISTINCT text_hash) > greatest(10, 0.02 * (
-        SELECT count(DISTINCT text_hash) FROM filled_lines AS host
-        WHERE host.source IS NOT DISTINCT FROM found.source))
+    HAVING count(DISTINCT text_hash) > 10
 ),
 line_counts AS (
     SELECT doc_id, count(*) - count(DISTINCT line) AS duplicates,
-           count(boilerplate.normalised) AS removed_lines,
-           sum(len(boilerplate.normalised)) AS removed_words
+           100 * sum(len(boilerplate.normalised)) > 50 * max(text_words) AS is_mostly_common,
+           CASE WHEN is_mostly_common THEN count(*) FILTER (is_widespread)
+                ELSE count(boilerplate.normalised) END AS removed_lines,
+           CASE WHEN is_mostly_common THEN sum(len(boilerplate.normalised)) FILTER (is_widespread)
+                ELSE sum(len(boilerplate.normalised)) END AS removed_words
     FROM filled_lines
     LEFT JOIN boilerplate ON boilerplate.source IS NOT DISTINCT FROM filled_lines.source
                          AND boilerplate.normalised = filled_lines.normalised

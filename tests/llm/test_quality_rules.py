@@ -63,5 +63,23 @@ def test_lines_above_the_limits_of_their_host_go(spark, either_size):
     )
 
 
+def test_a_large_host_loses_rare_boilerplate_but_keeps_near_copies(spark, tmp_path):
+    # Made-up texts: the footer and the family's body are each in under 2% of the host's.
+    footer, body = "All rights reserved.", prose(80, -2)
+    texts = [prose(60, n) for n in range(1_000)]
+    texts[:11] = [f"{text}\n{footer}" for text in texts[:11]]
+    texts[11:21] = [f"{text}\nIn just ten texts" for text in texts[11:21]]
+    texts[21:36] = [f"{body}\n{prose(3, n)}" for n in range(21, 36)]
+    folder = str(tmp_path)
+    rows = [(n, text, "a") for n, text in enumerate(texts)]
+    documents(spark, rows).write.parquet(f"{folder}/documents.parquet")
+    verdicts = jobs.quality_verdicts(spark, folder)
+    assert_rows(
+        verdicts.select("doc_id", "n_removed_lines", "n_removed_words", "kept"),
+        [(n, int(n < 11), 3 * (n < 11), True) for n in range(1_000)],
+    )
+    assert_same_table(verdicts, by_statement(folder, "quality_verdicts"))
+
+
 def test_an_empty_table_has_no_verdicts(spark):
     assert apply_quality_rules(documents(spark, [])).collect() == []
