@@ -5,13 +5,15 @@ into one segment more than the edits allowed, so any near copy contains one of t
 to its old place. Segments are indexed by the line's length and their number. Each distinct line
 probes the lengths and places that can match, and only lines that hit something are read again.
 
-Long lines are allowed more edits, and would need too many such probes. They are sent to bands of
-similar length instead, where their segments are indexed in memory. Both searches are exact.
+Long lines are allowed more edits, and would need too many such probes. Those that share a segment
+are grouped by hashes first. Only they are read again and sent to their groups, where their segments
+are indexed in memory. Both searches are exact.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -33,13 +35,18 @@ from marketlens.llm.columns import (
     without_lines,
 )
 from marketlens.llm.edit_distance import code_points, within_distance
+from marketlens.llm.segment_groups import MEMBER, Segmenting, segment_groups
 from marketlens.llm.segment_search import SegmentSearch, character_counts
 from marketlens.llm.tiles import map_tiles
 from marketlens.operators.joins import Dictionary, skew_join
-from marketlens.sources.workspace import materialize
+from marketlens.sources.workspace import freeing_shuffles, materialize, materialize_step
 
 # The longest length of a band over its shortest. Narrower bands put more lines into two of them.
 _BAND_RATIO = 1.125
+# Long lines are grouped in up to this many ranges of length, so that only one range's hashes are on
+# disk at a time. Ranges end at steps of this ratio.
+_RANGES, _STEP_RATIO = 3, 1.02
+_CHARS_PER_TASK, _BITMAP_WORDS = 8 << 20, 1 << 20
 
 
 @dataclass(frozen=True)
@@ -79,6 +86,12 @@ class LineMatching:
         percent = self.max_edit_percent
         return np.maximum(self.max_distance, length * percent // (100 - percent))
 
+    def width(self, length: np.ndarray) -> np.ndarray:
+        """A width at which ``reach + 1`` segments fit into a line, and into any longer one."""
+        rest = 100 - self.max_edit_percent
+        edits = np.maximum(self.max_distance * rest, length * self.max_edit_percent)
+        return np.maximum(1, length * rest // (edits + rest))
+
 
 def _segment_keys(line: Column, length: Column, limit: int) -> Column:
     """The index keys that a line probes. The first ``limit + 1`` are those of its own segments.
@@ -115,11 +128,13 @@ def _distinct_lines(occurrences: DataFrame, matching: LineMatching) -> DataFrame
     keys = _segment_keys(F.col("line"), length, matching.max_distance)
     is_short = (length >= matching.min_chars) & (length < matching.long_chars)
     probing = occurrences.withColumn("length", F.length("line")).select(
-        "place", *WIDE_HASH, F.when(is_short, keys).alias("buckets")
+        "place", *WIDE_HASH, "length", F.when(is_short, keys).alias("buckets")
     )
     distinct = probing.groupBy(*WIDE_HASH).agg(
         F.min("place").alias("first"),
         (F.count("*") > 1).alias("is_repeated"),
+        F.min("length").cast("long").alias("length"),
+        F.sum("length").alias("all_chars"),
         F.first("buckets").alias("buckets"),
     )
     return materialize(distinct.withColumn("number", F.monotonically_increasing_id()), "lines")
@@ -141,17 +156,24 @@ def _bucket_entries(distinct: DataFrame, limit: int) -> DataFrame:
 
 
 def _line_texts(documents: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Read the wanted lines again, from the documents in which they first occur."""
-    places = F.collect_list(F.struct("number", "first")).alias("places")
-    by_document = Dictionary(wanted.groupBy(F.col("first.key").alias("key")).agg(places))
-
-    def pick(all_lines: Column) -> Column:
-        return F.transform(
-            "places", lambda place: place.withField("line", all_lines[place["first"]["position"]])
-        )
+    """Read the wanted lines again, from each row of the document in which they first occur.
 
-    picked = F.inline(bind(lines(F.col("document.text")), pick))
-    return by_document.join_to(documents, ["key"]).select(picked).dropDuplicates(["number"])
+    A broadcast bitmap of their places keeps most other lines out of the shuffle.
+    """
+    place_hash = F.col("place_hash")
+    wanted = materialize(wanted.withColumn("place_hash", F.xxhash64("first")), "wanted-lines")
+    word = F.pmod(F.shiftright(place_hash, 6), F.lit(min(wanted.count() // 2 + 1, _BITMAP_WORDS)))
+    bit = F.expr("shiftleft(1L, int(place_hash & 63))")
+    bitmap = wanted.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
+
+    split = F.posexplode(lines(F.col("document.text"))).alias("position", "line")
+    place = F.struct("key", "position")
+    placed = documents.select("key", split).select(
+        place.alias("first"), F.xxhash64(place).alias("place_hash"), "line"
+    )
+    marked = placed.withColumn("word", word).join(F.broadcast(bitmap), "word")
+    likely = marked.where(F.col("bits").bitwiseAND(bit) != 0).drop("word", "bits")
+    return materialize(likely.join(wanted, ["place_hash", "first"]), "line-texts")
 
 
 def _lines_with_an_earlier_match(tile: pa.RecordBatch, limit: int) -> pa.RecordBatch | None:
@@ -171,13 +193,13 @@ def _lines_with_an_earlier_match(tile: pa.RecordBatch, limit: int) -> pa.RecordB
     return tile.select(["number"]).take(matched) if matched else None
 
 
-def _short_copies(documents: DataFrame, distinct: DataFrame, matching: LineMatching) -> DataFrame:
+def _short_copies(entries: DataFrame, texts: DataFrame, matching: LineMatching) -> DataFrame:
     """The numbers of the distinct short lines that match a different, earlier short line."""
-    entries = _bucket_entries(distinct, matching.max_distance)
-    texts = _line_texts(documents, distinct.join(entries, "number", "left_semi"))
-    candidates = materialize(entries.join(texts, "number"), "line-candidates")
+    texts = texts.where(F.col("length") < matching.long_chars).select("number", "first", "line")
+    candidates = materialize(entries.join(texts.distinct(), "number"), "line-candidates")
     verify = partial(_lines_with_an_earlier_match, limit=matching.max_distance)
-    return map_tiles(candidates, "first", matching.block_size, verify, "number long").distinct()
+    found = map_tiles(candidates, "first", matching.block_size, verify, "number long")
+    return materialize(found, "short-line-copies")
 
 
 def _search_band(tile: pa.RecordBatch, matching: LineMatching) -> pa.RecordBatch | None:
@@ -190,29 +212,118 @@ def _search_band(tile: pa.RecordBatch, matching: LineMatching) -> pa.RecordBatch
         return None
     search = SegmentSearch(texts, indexed, matching.limit, matching.reach)
     matched = list(search.with_an_earlier_match(np.flatnonzero(is_new & flags(tile["is_probing"]))))
-    return tile.select(["line"]).take(matched) if matched else None
+    return tile.select(["number"]).take(matched) if matched else None
 
 
-def _long_copies(occurrences: DataFrame, distinct: DataFrame, matching: LineMatching) -> DataFrame:
-    """The numbers of the distinct lines that match a different, earlier line, either being long.
+def _length_ranges(distinct: DataFrame, matching: LineMatching) -> Iterator[tuple[int, int, int]]:
+    """The shortest line, longest line and characters of about equal ranges of long lines."""
+    long_lines = distinct.where(F.col("length") >= max(matching.long_chars, matching.min_chars))
+    by_step = long_lines.groupBy(F.floor(F.log(_STEP_RATIO, "length")))
+    steps = sorted(by_step.agg(F.min("length"), F.max("length"), F.sum("all_chars")).collect())
+    if not steps:
+        return
+    _, shortest, longest, chars = np.array(steps).T
+    count = min(_RANGES, math.ceil(chars.sum() / matching.block_chars))
+    ranges = (np.cumsum(chars) - (chars + 1) // 2) * count // chars.sum()
+    for number in np.unique(ranges):
+        at = np.flatnonzero(ranges == number)
+        yield int(shortest[at[0]]), int(longest[at[-1]]), int(chars[at].sum())
+
+
+def _merged_groups(members: DataFrame) -> DataFrame:
+    """Merge each group into the first group of the line that names it.
 
-    A line goes to every band in which the longer line of one of its pairs can lie.
+    The groups of a family of near copies mostly hold the same lines, which then are sent only once.
     """
-    repeated = Dictionary(distinct.where("is_repeated").select(*WIDE_HASH, "first"))
-    is_first = F.col("first").isNull() | (F.col("place") == F.col("first"))
-    firsts = repeated.join_to(occurrences, WIDE_HASH, "left").where(is_first)
-    length = F.col("length")
+    firsts = members.groupBy("line_hash").agg(F.min("group"), F.min_by("group_length", "group"))
+    targets = firsts.toDF("group", "target", "group_length")
+    moved = skew_join(members.drop("group_length"), targets, ["group"])
+    return moved.select(F.col("target").alias("group"), "group_length", "line_hash").distinct()
+
+
+def _group_entries(documents: DataFrame, distinct: DataFrame, matching: LineMatching) -> DataFrame:
+    """Distinct lines in groups, such that each long line meets all lines that it matches."""
+    spark, cut = documents.sparkSession, Segmenting(matching.limit, matching.reach, matching.width)
+    split = documents.select(F.explode(lines(F.col("document.text"))).alias("line"))
+    hashed = split.select("line", wide_hash("line")[0].alias("line_hash"))
+    no_members = spark.range(0).select(*map(F.col("id").alias, MEMBER))
+    length, found = F.length("line"), [no_members]
+    for shortest, longest, chars in _length_ranges(distinct, matching):
+        shortest_match = max(shortest - int(matching.limit(shortest)), matching.min_chars)
+        # Bytes are counted at once, and spare many lines the count of their characters.
+        may_fit = F.octet_length("line").between(shortest_match, 4 * longest)
+        in_range = hashed.where(may_fit & (length <= longest) & (length >= shortest_match))
+        parts = max(spark.sparkContext.defaultParallelism, math.ceil(chars / _CHARS_PER_TASK))
+        found.append(materialize(segment_groups(in_range, cut, parts), "line-groups"))
+    numbered = distinct.select(F.col(WIDE_HASH[0]).alias("line_hash"), "number", "length")
+    entries = _merged_groups(reduce(DataFrame.union, found)).join(numbered, "line_hash")
+    return materialize(entries.drop("line_hash"), "line-candidates")
+
+
+def _pools(entries: DataFrame, matching: LineMatching) -> DataFrame:
+    """Each grouped line's ``pools``: most groups are tiny, so many of a band are searched at once.
+
+    In a group of any length, a line goes to each band in which the longer of its pairs can lie.
+    """
+
+    def band(length: Column) -> Column:
+        return F.floor(F.log(_BAND_RATIO, F.greatest(length, F.lit(matching.long_chars))))
+
+    length, group_length = F.col("length"), F.col("group_length")
+    per_band = (entries.select(F.sum(length)).first()[0] or 0) // matching.block_chars + 1
     longest = F.floor(length * 100 / (100 - matching.max_edit_percent))
-    ends = F.greatest(length, F.lit(matching.long_chars)), longest
-    bands = F.sequence(*(F.floor(F.log(_BAND_RATIO, end)) for end in ends))
-    is_compared = (length >= matching.min_chars) & (longest >= matching.long_chars)
-    entries = firsts.select("place", "line", F.length("line").cast("long").alias("length")).select(
-        "*", F.explode(F.when(is_compared, bands)).alias("bucket"), F.lit(True).alias("is_resident")
+    own_bands = F.sequence(band(length), band(longest))
+    bands = F.when(group_length > 0, F.array(band(group_length))).otherwise(own_bands)
+    pool = F.xxhash64("band", F.pmod(F.xxhash64("group"), F.lit(per_band)))
+    by_line = entries.withColumn("band", F.explode(bands)).groupBy("number")
+    return by_line.agg(F.collect_set(pool).alias("pools"))
+
+
+def _long_copies(texts: DataFrame, distinct: DataFrame, matching: LineMatching) -> list[DataFrame]:
+    """The numbers of the distinct lines that match a different, earlier line, either being long.
+
+    A line can be in many pools. They take turns if together they hold more text than the corpus.
+    """
+    pooled = texts.select("number", "first", "line", "length", F.explode("pools").alias("bucket"))
+    pooled = pooled.withColumn("is_resident", F.lit(True))
+    length, search = F.col("length"), partial(_search_band, matching=matching)
+    at_once = max(distinct.select(F.sum("all_chars")).first()[0] or 0, matching.block_chars)
+    turns, found = math.ceil((pooled.select(F.sum(length)).first()[0] or 0) / at_once), []
+    for turn in range(turns):
+        entries = pooled.where(F.pmod("bucket", F.lit(turns)) == turn)
+        copies = map_tiles(entries, "first", matching.block_chars, search, "number long", length)
+        found.append(materialize(copies, "long-line-copies"))
+    return found
+
+
+def _near_copies(documents: DataFrame, distinct: DataFrame, matching: LineMatching) -> DataFrame:
+    """The first ``place`` of each line that matches a different, earlier line."""
+    short = _bucket_entries(distinct, matching.max_distance)
+    long = _pools(_group_entries(documents, distinct, matching), matching)
+    wanted = long.join(short.select("number").distinct(), "number", "full")
+    wanted = distinct.select("number", "first", "length").join(wanted, "number")
+    texts = _line_texts(documents, wanted)
+    near = [_short_copies(short, texts, matching), *_long_copies(texts, distinct, matching)]
+    places = texts.select("number", F.col("first").alias("place"))
+    return places.join(reduce(DataFrame.union, near), "number", "left_semi").drop("number")
+
+
+def _removals(documents: DataFrame, matching: LineMatching) -> DataFrame:
+    """For each ``key`` that loses lines, their ``positions`` and how many are exact ``repeats``."""
+    occurrences = _occurrences(documents)
+    distinct = _distinct_lines(occurrences, matching)
+    near = materialize_step(partial(_near_copies, documents, distinct, matching), "near-lines")
+    repeated = distinct.where("is_repeated").select(*WIDE_HASH, "first")
+    places = materialize(occurrences.drop("line"), "line-places")
+    repeats = skew_join(places, repeated, WIDE_HASH).where(F.col("place") != F.col("first"))
+
+    is_repeat = F.col("is_repeat")
+    removed = repeats.select("place", F.lit(True).alias("is_repeat"))
+    removed = removed.union(near.select("place", F.lit(False)))
+    return removed.groupBy(F.col("place.key").alias("key")).agg(
+        F.sort_array(F.collect_set("place.position")).alias("positions"),
+        F.size(F.collect_set(F.when(is_repeat, F.col("place.position")))).alias("repeats"),
     )
-    search = partial(_search_band, matching=matching)
-    found = map_tiles(entries, "place", matching.block_chars, search, "line string", length)
-    found = materialize(found.select(*wide_hash("line")), "long-line-copies")
-    return distinct.join(found, WIDE_HASH, "left_semi").select("number")
 
 
 def deduplicate_lines(docs: DataFrame, matching: LineMatching = LineMatching()) -> DataFrame:
@@ -229,21 +340,8 @@ def deduplicate_lines(docs: DataFrame, matching: LineMatching = LineMatching())
     unless named like a result.
     """
     documents = keyed(docs)
-    occurrences = _occurrences(documents)
-    distinct = _distinct_lines(occurrences, matching)
-    near = _short_copies(documents, distinct, matching)
-    near = near.union(_long_copies(occurrences, distinct, matching))
-    near = near.distinct().withColumn("is_near", F.lit(True))
-    flagged = distinct.join(near, "number", "left").where(F.col("is_repeated") | F.col("is_near"))
-    flagged = materialize(flagged.select(*WIDE_HASH, "first", "is_near"), "repeated-lines")
-
-    is_repeat = F.col("place") != F.col("first")
-    places = materialize(occurrences.drop("line"), "line-places")
-    removed = skew_join(places, flagged, WIDE_HASH).where(is_repeat | F.col("is_near"))
-    removals = removed.groupBy(F.col("place.key").alias("key")).agg(
-        F.sort_array(F.collect_set("place.position")).alias("positions"),
-        F.size(F.collect_set(F.when(is_repeat, F.col("place.position")))).alias("repeats"),
-    )
+    with freeing_shuffles(docs.sparkSession):
+        removals = materialize_step(partial(_removals, documents, matching), "line-removals")
     filled = F.filter(lines(whole_text("document.text")), lambda line: line.rlike(WORD))
     return unkeyed(
         Dictionary(removals).join_to(documents, ["key"], "left"),

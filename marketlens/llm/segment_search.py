@@ -2,9 +2,11 @@
 
 Listing a key for each length, segment and shift would take the cube of the edits allowed. Here all
 segments have one width instead, and a line looks up each of its windows of that width once. Lengths
-and places are compared after the lookup. No filter loses a match.
+and places are compared after the lookup. A line has more segments than it needs and files only its
+rarest, so lines that quote the same passage aren't all compared. No filter loses a match.
 """
 
+import sys
 from collections.abc import Callable, Iterator
 from itertools import pairwise
 
@@ -13,13 +15,15 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from marketlens.llm.batches import flat_bytes, offsets_of, run_starts
-from marketlens.llm.edit_distance import code_points, within_distance
+from marketlens.llm.edit_distance import code_points, pairs_within_distance
 
 CHARACTER_CLASSES = 64
 
-_CHARS_AT_ONCE, _SEGMENTS_AT_ONCE = 1 << 17, 1 << 11
-_RARE_SEGMENT, _PIECE = 32, 8
-_MULTIPLIER = 0x9E3779B97F4A7C15
+_CHARS_AT_ONCE, _HITS_AT_ONCE = 1 << 16, 1 << 17
+_SEGMENTS_AT_ONCE, _PAIRS_AT_ONCE = 1 << 18, 1 << 11
+# Segments are narrowed to have some to spare, but not so far that many are equal by chance.
+_NARROW_WIDTH = 12
+MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 
 def character_counts(text: np.ndarray) -> np.ndarray:
@@ -27,18 +31,33 @@ def character_counts(text: np.ndarray) -> np.ndarray:
     return np.bincount(text % CHARACTER_CLASSES, minlength=CHARACTER_CLASSES)
 
 
-def _window_hashes(text: np.ndarray, width: int) -> np.ndarray:
+def window_hashes(text: np.ndarray, width: int) -> np.ndarray:
     """A hash of each window of a text, built from windows that double in width."""
     hashes, covered = text.astype(np.uint64), 1
     while covered < width:
         step = min(covered, width - covered)
-        wider = hashes[:-step] * np.uint64(pow(_MULTIPLIER, covered, 1 << 64))
+        wider = hashes[:-step] * np.uint64(pow(int(MIXER), covered, 1 << 64))
         wider += hashes[step:]
         hashes, covered = wider, covered + step
-    hashes *= np.uint64(_MULTIPLIER)
+    hashes *= MIXER
     return hashes
 
 
+def _letters(lines: pa.Array, offsets: np.ndarray) -> np.ndarray:
+    """All lines end to end, with their characters numbered in as few bytes as tell them apart."""
+    numbers, known = np.zeros(sys.maxunicode + 1, np.uint32), 0
+    letters = np.empty(offsets[-1], np.uint8)
+    for start, stop in pairwise([*run_starts(offsets[:-1] // _CHARS_AT_ONCE), len(lines)]):
+        text = code_points(flat_bytes(lines[start:stop])[0].tobytes().decode())
+        if not (numbered := numbers.take(text)).all():
+            new = np.unique(text[numbered == 0])
+            numbers[new] = np.arange(known, known + len(new)) + 1
+            numbered, known = numbers.take(text), known + len(new)
+            letters = letters.astype(np.min_scalar_type(known), copy=False)
+        letters[offsets[start] : offsets[stop]] = numbered
+    return letters
+
+
 class SegmentSearch:
     """An index of the ``indexed`` lines, which are ascending numbers into ``lines``, at least one.
 
@@ -53,9 +72,9 @@ class SegmentSearch:
         limit: Callable[[np.ndarray], np.ndarray],
         reach: Callable[[np.ndarray], np.ndarray],
     ) -> None:
-        self._lines = lines
         self._lengths = pc.utf8_length(lines).to_numpy().astype(np.int64)
-        self._limits = limit(self._lengths)
+        self._offsets, self._limits = offsets_of(self._lengths), limit(self._lengths)
+        self._text = _letters(lines, self._offsets)
         self._counts = np.zeros((len(lines), CHARACTER_CLASSES), np.int32)
         for numbers, text in self._parts(np.arange(len(lines))):
             cells = np.repeat(np.arange(len(numbers)) * CHARACTER_CLASSES, self._lengths[numbers])
@@ -64,110 +83,129 @@ class SegmentSearch:
             self._counts[numbers] = counts.reshape(len(numbers), -1)
 
         pieces = reach(self._lengths) + 1
-        self._width = int((self._lengths // pieces).min())
-        parts = (self._cut(*part, pieces) for part in self._windows(indexed))
+        widest = int((self._lengths // pieces).min())
+        self._width = min(widest, max(2 * widest // 3, _NARROW_WIDTH))
+        parts = (self._cut(*part) for part in self._windows(indexed))
         hashes, owners, starts = map(np.concatenate, zip(*parts))
-        order = np.argsort(hashes, kind="stable")
-        self._hashes, self._owners, self._starts = hashes[order], owners[order], starts[order]
+        order = self._rarest(hashes, indexed, pieces)
+        order = order[np.argsort(hashes[order], kind="stable")]
+        hashes = self._hashes = hashes[order]
+        self._owners, self._starts = owners[order], starts[order]
+        # One ascending number per segment, by which a search finds an owner among equal hashes.
+        self._keys = np.searchsorted(hashes, hashes) * len(lines) + self._owners
 
         # A table of the hashes' leading bits spares most windows the binary search.
-        bits = len(hashes).bit_length() + 3
+        bits = len(hashes).bit_length() + 4
         self._dropped_bits = np.uint64(64 - bits)
         self._is_filed = np.zeros(1 << bits, bool)
         self._is_filed[self._slots(self._hashes)] = True
 
     def with_an_earlier_match(self, probing: np.ndarray) -> Iterator[int]:
         """Those of the ``probing`` lines that match an indexed line with a smaller number."""
+        held, count = [], 0
+        for hits in self._hits(probing):
+            held.append(hits)
+            if (count := count + len(hits)) >= _HITS_AT_ONCE:
+                yield from self._verified(np.concatenate(held))
+                held, count = [], 0
+        if held:
+            yield from self._verified(np.concatenate(held))
+
+    def _hits(self, probing: np.ndarray) -> Iterator[np.ndarray]:
+        """For some lines at a time, the ``_merged`` windows that an earlier line has filed."""
         for numbers, offsets, hashes in self._windows(probing):
-            at = np.flatnonzero(self._is_filed[self._slots(hashes)])
+            at = np.flatnonzero(self._is_filed.take(self._slots(hashes)))
             at = at[np.argsort(hashes[at])]
             found = np.searchsorted(self._hashes, hashes[at]).clip(max=len(self._hashes) - 1)
             row = np.repeat(np.arange(len(numbers), dtype=np.int32), self._lengths[numbers])[at]
             is_hit = (self._hashes[found] == hashes[at]) & (self._owners[found] < numbers[row])
             hits = np.flatnonzero(is_hit & (at + self._width <= offsets[row + 1]))
-            hits = hits[np.lexsort((at[hits], found[hits], row[hits]))]
+            by_line = row[hits].astype(np.min_scalar_type(len(numbers)))
+            hits = hits[np.argsort(by_line, kind="stable")]
             row, found, places = row[hits], found[hits], at[hits] - offsets[row[hits]]
-            hits = self._promising(self._merged(numbers[row], found, places))
-            for start, stop in pairwise([*run_starts(hits[:, 0]), len(hits)]):
-                line = int(hits[start, 0])
-                if self._has_match(line, hits[start:stop]):
-                    yield line
+            yield self._merged(numbers[row], found, places)
 
     def _merged(self, lines: np.ndarray, found: np.ndarray, places: np.ndarray) -> np.ndarray:
-        """A row per line and hash: line, first segment, segment count, first and last place."""
+        """A row per line and hash: line, range of earlier segments, first and last place."""
         runs = run_starts(lines * len(self._hashes) + found)
-        begins, last = found[runs], np.maximum.reduceat(places, runs)
-        sizes = np.searchsorted(self._hashes, self._hashes[begins], "right") - begins
-        return np.column_stack([lines[runs], begins, sizes, places[runs], last])
+        lines, begins = lines[runs], found[runs]
+        first, last = np.minimum.reduceat(places, runs), np.maximum.reduceat(places, runs)
+        return np.column_stack([lines, begins, self._seek(begins, lines), first, last])
+
+    def _seek(self, segments: np.ndarray, lines: np.ndarray) -> np.ndarray:
+        """Among the segments equal to each given one, where those of the lines before one end."""
+        return np.searchsorted(self._keys, self._keys[segments] - self._owners[segments] + lines)
 
     def _slots(self, hashes: np.ndarray) -> np.ndarray:
         return (hashes >> self._dropped_bits).view(np.int64)
 
     def _parts(self, chosen: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Some lines at a time: their numbers, and their code points end to end."""
+        """Some lines at a time: their numbers, and their letters end to end."""
         part = offsets_of(self._lengths[chosen])[:-1] // _CHARS_AT_ONCE
         for start, stop in pairwise([*run_starts(part), len(chosen)]):
             numbers = chosen[start:stop]
-            yield numbers, code_points(flat_bytes(self._lines.take(numbers))[0].tobytes().decode())
+            adjacent = np.split(numbers, np.flatnonzero(np.diff(numbers) > 1) + 1)
+            spans = (slice(self._offsets[run[0]], self._offsets[run[-1] + 1]) for run in adjacent)
+            yield numbers, np.concatenate([self._text[span] for span in spans])
 
     def _windows(self, chosen: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
         """The numbers, the offsets and the window hashes of each of the ``_parts``."""
         for numbers, text in self._parts(chosen):
-            yield numbers, offsets_of(self._lengths[numbers]), _window_hashes(text, self._width)
+            yield numbers, offsets_of(self._lengths[numbers]), window_hashes(text, self._width)
 
     def _cut(
-        self, numbers: np.ndarray, offsets: np.ndarray, hashes: np.ndarray, pieces: np.ndarray
+        self, numbers: np.ndarray, offsets: np.ndarray, hashes: np.ndarray
     ) -> tuple[np.ndarray, ...]:
         """The hash, the line and the start of each segment of some lines."""
-        row = np.repeat(np.arange(len(numbers)), pieces[numbers])
-        segment, owners = np.arange(len(row)) - offsets_of(pieces[numbers])[row], numbers[row]
-        starts = segment * self._lengths[owners] // pieces[owners]
-        return hashes[offsets[row] + starts], owners.astype(np.int32), starts.astype(np.int32)
-
-    def _may_match(
-        self, lines: np.ndarray, segments: np.ndarray, first: np.ndarray, last: np.ndarray
-    ) -> np.ndarray:
-        """Which lines may match the owner of a segment that they hold between two places."""
-        others, starts = self._owners[segments], self._starts[segments]
-        limits = np.maximum(self._limits[lines], self._limits[others])
+        fitting = self._lengths[numbers] // self._width
+        row = np.repeat(np.arange(len(numbers)), fitting)
+        starts = (np.arange(len(row)) - offsets_of(fitting)[row]) * self._width
+        return hashes[offsets[row] + starts], numbers[row].astype(np.int32), starts.astype(np.int32)
+
+    def _rarest(self, hashes: np.ndarray, indexed: np.ndarray, pieces: np.ndarray) -> np.ndarray:
+        """Line by line, as many of its least common segments as it has ``pieces``."""
+        _, kinds, counts = np.unique(hashes, return_inverse=True, return_counts=True)
+        fitting = self._lengths[indexed] // self._width
+        begins = np.repeat(offsets_of(fitting)[:-1], fitting)
+        order = np.argsort(begins * (len(hashes) + 1) + counts[kinds], kind="stable")
+        return order[np.arange(len(order)) - begins < np.repeat(pieces[indexed], fitting)]
+
+    def _verified(self, hits: np.ndarray) -> Iterator[int]:
+        """The lines that match one that they hit. All try ever more, until their first match."""
+        step = 4
+        while len(hits):
+            lines, begins, ends = hits.T[:3]
+            # A line's hits all stop after the same owner, so that no pair is tried twice.
+            runs, furthest = run_starts(lines), self._owners[np.minimum(begins + step, ends) - 1]
+            bounds = np.minimum.reduceat(np.where(begins + step < ends, furthest + 1, lines), runs)
+            bounds, stops = np.repeat(bounds, np.diff(runs, append=len(hits))), ends.copy()
+            stopped = np.flatnonzero(bounds < lines)
+            stops[stopped] = self._seek(begins[stopped], bounds[stopped])
+            ones, others, limits = self._candidates(hits, stops - begins)
+            is_match = pairs_within_distance(self._text, self._offsets, ones, others, limits)
+            matched = np.unique(ones[is_match])
+            yield from matched.tolist()
+            begins[:] = stops
+            hits = hits[(stops < ends) & ~np.isin(lines, matched)]
+            step = min(4 * step, _SEGMENTS_AT_ONCE // (len(hits) + 1) + 1)
+
+    def _candidates(self, hits: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The pairs that may match, and their limits, from the next ``sizes`` segments of hits."""
+        lines, first, last = (np.repeat(hits[:, column], sizes) for column in (0, 3, 4))
+        segments = np.repeat(hits[:, 1] - offsets_of(sizes)[:-1], sizes) + np.arange(len(lines))
+        others, starts = self._owners[segments].astype(np.int64), self._starts[segments]
         # A shift takes as many edits before the segment, and the rest of the length after it.
         shift = np.clip(0, first - starts, last - starts)
         edits = np.abs(shift) + np.abs(self._lengths[lines] - self._lengths[others] - shift)
-        at = np.flatnonzero((others < lines) & (edits <= limits))
-        changes = np.abs(self._counts[lines[at]] - self._counts[others[at]]).sum(axis=1)
-        return at[changes <= 2 * limits[at]]
-
-    def _promising(self, hits: np.ndarray) -> np.ndarray:
-        """Filter the hits of many lines at once. Common segments are left to ``_has_match``."""
-        lines, begins, sizes, first, last = hits.T
-        is_promising = sizes > _RARE_SEGMENT
-        sizes = np.where(is_promising, 0, sizes)
-        hit = np.repeat(np.arange(len(hits)), sizes)
-        segments = begins[hit] + np.arange(len(hit)) - offsets_of(sizes)[hit]
-        is_promising[hit[self._may_match(lines[hit], segments, first[hit], last[hit])]] = True
-        return hits[is_promising]
-
-    def _has_match(self, line: int, hits: np.ndarray) -> bool:
-        """Verify the lines that one line hits, some at a time, until the first match."""
-        lines, begins, sizes, first, last = hits.T
-        offsets, compared = offsets_of(sizes), set()
-        for start in range(0, offsets[-1], _SEGMENTS_AT_ONCE):
-            at = np.arange(start, min(start + _SEGMENTS_AT_ONCE, offsets[-1]))
-            hit = np.searchsorted(offsets, at, "right") - 1
-            segments = begins[hit] + at - offsets[hit]
-            segments = segments[self._may_match(lines[hit], segments, first[hit], last[hit])]
-            others = set(self._owners[segments].tolist()) - compared
-            if any(self._matches(line, other) for other in others):
-                return True
-            compared |= others
-        return False
-
-    def _matches(self, line: int, other: int) -> bool:
-        limit = int(max(self._limits[line], self._limits[other]))
-        text, other_text = self._lines[line].as_py(), self._lines[other].as_py()
-        # An edit spoils at most one piece, and moves the others by at most one place.
-        spoiled = sum(
-            text[at : at + _PIECE] not in other_text[max(at - limit, 0) : at + _PIECE + limit]
-            for at in range(0, len(text), _PIECE)
-        )
-        return spoiled <= limit and within_distance(*map(code_points, (text, other_text)), limit)
+        is_placed = edits <= np.maximum(self._limits[lines], self._limits[others])
+        pairs = np.sort((lines << 32 | others)[is_placed])
+        lines, others = np.divmod(pairs[run_starts(pairs)], 1 << 32)
+
+        limits = np.maximum(self._limits[lines], self._limits[others])
+        changes = np.empty_like(limits)
+        for start in range(0, len(lines), _PAIRS_AT_ONCE):
+            some = slice(start, start + _PAIRS_AT_ONCE)
+            differences = self._counts.take(lines[some], 0) - self._counts.take(others[some], 0)
+            changes[some] = np.abs(differences).sum(axis=1, dtype=np.int32)
+        at = np.flatnonzero(changes <= 2 * limits)
+        return lines[at], others[at], limits[at]

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from marketlens.sources.filesystem import OwnFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _folders_of_step: ContextVar[list[OwnFolder]] = ContextVar("folders_of_step")
 
@@ -65,6 +66,20 @@ def materialize_step(step: Callable[[], DataFrame], purpose: str) -> DataFrame:
     return result
 
 
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within the block, Spark frees a query's shuffle files as soon as that query has ended.
+
+    Otherwise they stay until a garbage collection, and those of consecutive steps add up.
+    """
+    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
+
+
 @contextmanager
 def temporary_copy(spark: SparkSession, rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
     """Like ``materialize``, but the copy is read through ``spark`` and ends with the block."""

@@ -3,11 +3,14 @@
 from itertools import product
 from random import Random
 
+import numpy as np
 import pytest
 
-from marketlens.llm import jobs
-from marketlens.llm.edit_distance import code_points, within_distance
+from marketlens.llm import jobs, line_dedup
+from marketlens.llm.batches import offsets_of
+from marketlens.llm.edit_distance import code_points, pairs_within_distance, within_distance
 from marketlens.llm.line_dedup import LineMatching, deduplicate_lines
+from marketlens.llm.tiles import map_tiles
 from tests.llm.corpus import ODD_ROWS, documents, prose, sample_rows, words_of
 from tests.support import assert_rows
 
@@ -110,6 +113,39 @@ def test_the_limit_is_a_twentieth_of_the_longer_line(spark):
     assert_rows(cleaned.select("doc_id", "n_near_lines"), expected)
 
 
+@pytest.mark.parametrize("limit", [0, 3, 8, 63, 64, 130])
+def test_pairs_verified_together_agree_with_single_pairs(limit):
+    random, lines = Random(limit), []
+    for _ in range(60):
+        line = "".join(random.choices("abcdefg😀", k=random.randint(limit + 1, 4 * limit + 9)))
+        moved = limit // 2 + random.randint(0, 1)
+        lines += [line, edited(line, random.randint(0, 2 * limit + 1), random)]
+        lines += [line, "x" * moved + line[: len(line) - moved]]
+    points = list(map(code_points, lines))
+    expected = [within_distance(*pair, limit) for pair in zip(points[::2], points[1::2])]
+    ones, offsets = np.arange(0, len(lines), 2), offsets_of(list(map(len, lines)))
+    limits = np.full(len(ones), limit)
+    found = pairs_within_distance(np.concatenate(points), offsets, ones, ones + 1, limits)
+    assert found.tolist() == expected and len(set(expected)) == 2
+
+
+def test_only_lines_that_share_a_segment_are_sent_to_be_compared(spark, monkeypatch):
+    sent = set()
+
+    def recording(entries, *arguments):
+        sent.update(row.line for row in entries.select("line").collect())
+        return map_tiles(entries, *arguments)
+
+    monkeypatch.setattr(line_dedup, "map_tiles", recording)
+    unrelated = [prose(20 + n % 60, n) for n in range(300)]
+    originals = [prose(15, 1_000), prose(70, 1_001), prose(12_000, 1_002), "ab " * 900]
+    copies = [f"#{line}##" for line in originals]
+    rows = [(n, line, "a") for n, line in enumerate([*copies, *unrelated, *originals])]
+    cleaned = deduplicate_lines(documents(spark, rows), LineMatching(block_chars=5_000))
+    assert {row.text for row in cleaned.collect()} == {*copies, *unrelated, ""}
+    assert sent == {*originals, *copies}
+
+
 def test_odd_rows(spark):
     long_line, unnamed = prose(30_000, 906), prose(60, -1)
     rows = [*ODD_ROWS, (1, f"#{long_line}#\n\n{unnamed}\nOne\none", "a")]
