@@ -21,7 +21,7 @@ from marketlens.llm.quality_rules import apply_quality_rules
 from marketlens.llm.recipe import PACKING_END_ID, PACKING_VOCABULARY, TRAINING_MIX
 from marketlens.llm.tables import read_corpus_table
 from marketlens.llm.tokenizing import vocabulary_path
-from marketlens.sources.workspace import materialize_step
+from marketlens.sources.workspace import freeing_shuffles, materialize_step
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,7 +40,9 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     Null and blank texts have no line to lose and stay. Rows without an id count as the earliest,
     and equal rows are one document.
     """
-    cleaned = deduplicate_lines(wrapped(docs))
+    # Large inputs are shuffled to meet their verdicts, and shouldn't carry each text twice.
+    rows = wrapped(docs).withColumn("row", F.col("row").withField("text", F.lit("")))
+    cleaned = deduplicate_lines(rows)
     removed = F.col("n_exact_lines") + F.col("n_near_lines")
     return unwrapped(cleaned.where((removed == 0) | (removed < F.col("n_lines"))))
 
@@ -83,8 +85,9 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's ``documents`` table, and return the packed pieces."""
     docs = read_corpus_table(spark, sf_dir)
-    for name, stage in STAGES:
-        docs = materialize_step(partial(stage, spark, docs, sf_dir), name)
+    with freeing_shuffles(spark):
+        for name, stage in STAGES:
+            docs = materialize_step(partial(stage, spark, docs, sf_dir), name)
     return docs
 
 

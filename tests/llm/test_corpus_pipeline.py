@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from marketlens.llm.recipe import PACKING_VOCABULARY
-from marketlens.sources.workspace import materialize
+from marketlens.sources.workspace import SHUFFLE_CLEANUP_SETTING, materialize
 from tests.llm.corpus import ODD_ROWS, documents, plain_ids, prose
 
 FOOTER, SHARED = "Sent from the made-up site of the first source", prose(12, 500)
@@ -90,3 +90,28 @@ def test_texts_without_lines_survive_line_dedup(spark):
 def test_an_empty_corpus_runs_through_all_stages(spark, tmp_path):
     documents(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_line_deduplication_is_given_each_text_once(spark, monkeypatch):
+    given, deduplicate = [], corpus_pipeline.deduplicate_lines
+
+    def recording(rows):
+        given.extend(rows.collect())
+        return deduplicate(rows)
+
+    monkeypatch.setattr(corpus_pipeline, "deduplicate_lines", recording)
+    docs = documents(spark, [(1, "the only line", "a")])
+    assert corpus_pipeline.remove_repeated_lines(spark, docs, "").collect() == docs.collect()
+    assert str(given).count("the only line") == 1
+
+
+def test_stages_run_with_shuffle_cleanup_and_the_session_keeps_its_setting(
+    spark, monkeypatch, tmp_path
+):
+    def stage(session, docs, folder):
+        return docs.selectExpr(f"'{session.conf.get(SHUFFLE_CLEANUP_SETTING)}' AS setting")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("stage", stage)])
+    spark.range(1).write.parquet(str(tmp_path / "documents.parquet"))
+    assert corpus_pipeline.run(spark, str(tmp_path)).first().setting == "true"
+    assert spark.conf.get(SHUFFLE_CLEANUP_SETTING) == "false"
