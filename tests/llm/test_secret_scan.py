@@ -18,7 +18,7 @@ KINDS = [("assign", ASSIGN, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "
 def plain_spans(text: str | None) -> tuple:
     """The number of base spans of each kind, and all of them as text."""
     spans = sorted(
-        (match.start(group), rank, kind, match.end(group))
+        (match.start(), rank, kind, match.end())
         for rank, (kind, pattern, group, least) in enumerate(KINDS)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -53,6 +53,14 @@ def test_base_spans_of_tangled_and_odd_texts(spark):
         assert ",".join(re.findall(r"(?:assign|access|hex)[\d:]+", row.spans)) == row.base_spans
 
 
+def test_an_assignment_spans_its_whole_match_if_its_value_is_long_enough(spark):
+    rows = [(1, f'😀 Token = "{"0af3" * 6}"', "a"), (2, "password = abcde, passwd:abcdef", "a")]
+    assert_rows(
+        summarize_secrets(documents(spark, rows)).select("doc_id", "base_spans"),
+        [(1, "assign:2:35,hex:11:35"), (2, "assign:18:31")],
+    )
+
+
 def test_owners_separate_examples_from_live_credentials(spark, either_size):
     copied, owned = "ghx_7Kq2Lm9Zp4Rt8Vw1Yb6Nc3", "ghx_1Fd8Hs5Jk2Mn7Qw4Ty9Ux6"
     rows = [
@@ -66,14 +74,14 @@ def test_owners_separate_examples_from_live_credentials(spark, either_size):
     assert_rows(
         find_secrets(documents(spark, rows)).drop("value_hash"),
         [
-            *((n, "assign", 33, 59, 3, 3, "example") for n in range(3)),
+            *((n, "assign", 27, 59, 3, 3, "example") for n in range(3)),
             (3, "owned", 0, 26, 1, 2, "live"),
-            (3, "assign", 33, 59, 1, 2, "live"),
+            (3, "assign", 27, 59, 1, 2, "live"),
             (3, "owned", 33, 59, 1, 2, "live"),
             (4, "owned", 2, 28, 1, 2, "live"),
             (4, "owned", 2, 28, 1, 2, "live"),
-            (5, "assign", 9, 17, 1, 1, "example"),
-            (5, "assign", 25, 31, 1, 1, "unsure"),
+            (5, "assign", 0, 17, 1, 1, "example"),
+            (5, "assign", 18, 31, 1, 1, "unsure"),
         ],
     )
 
