@@ -92,6 +92,11 @@ class LineMatching:
         edits = np.maximum(self.max_distance * rest, length * self.max_edit_percent)
         return np.maximum(1, length * rest // (edits + rest))
 
+    @property
+    def segmenting(self) -> Segmenting:
+        """How long lines are cut into segments."""
+        return Segmenting(self.limit, self.reach, self.width)
+
 
 def _segment_keys(line: Column, length: Column, limit: int) -> Column:
     """The index keys that a line probes. The first ``limit + 1`` are those of its own segments.
@@ -216,7 +221,7 @@ def _search_band(tile: pa.RecordBatch, matching: LineMatching) -> pa.RecordBatch
 
 
 def _length_ranges(distinct: DataFrame, matching: LineMatching) -> Iterator[tuple[int, int, int]]:
-    """The shortest line, longest line and characters of about equal ranges of long lines."""
+    """The shortest line, longest line and characters of ranges that give about as many hashes."""
     long_lines = distinct.where(F.col("length") >= max(matching.long_chars, matching.min_chars))
     by_step = long_lines.groupBy(F.floor(F.log(_STEP_RATIO, "length")))
     steps = sorted(by_step.agg(F.min("length"), F.max("length"), F.sum("all_chars")).collect())
@@ -224,7 +229,8 @@ def _length_ranges(distinct: DataFrame, matching: LineMatching) -> Iterator[tupl
         return
     _, shortest, longest, chars = np.array(steps).T
     count = min(_RANGES, math.ceil(chars.sum() / matching.block_chars))
-    ranges = (np.cumsum(chars) - (chars + 1) // 2) * count // chars.sum()
+    hashes = chars * list(map(matching.segmenting.density, longest))
+    ranges = (np.cumsum(hashes) - hashes / 2) * count // hashes.sum()
     for number in np.unique(ranges):
         at = np.flatnonzero(ranges == number)
         yield int(shortest[at[0]]), int(longest[at[-1]]), int(chars[at].sum())
@@ -243,7 +249,7 @@ def _merged_groups(members: DataFrame) -> DataFrame:
 
 def _group_entries(documents: DataFrame, distinct: DataFrame, matching: LineMatching) -> DataFrame:
     """Distinct lines in groups, such that each long line meets all lines that it matches."""
-    spark, cut = documents.sparkSession, Segmenting(matching.limit, matching.reach, matching.width)
+    spark, cut = documents.sparkSession, matching.segmenting
     split = documents.select(F.explode(lines(F.col("document.text"))).alias("line"))
     hashed = split.select("line", wide_hash("line")[0].alias("line_hash"))
     no_members = spark.range(0).select(*map(F.col("id").alias, MEMBER))

@@ -3,14 +3,22 @@
 A line's segment can lie at almost any place of a near copy, and a key for every window would be
 many times the text. So each window picks a shorter *core* within itself, by its content alone, and
 neighbouring windows mostly pick the same one (Groot Koerkamp and Pibiri, "The mod-minimizer",
-2024). Only cores are shuffled, with a few bits of the characters beside them to tell their windows
-apart. Equal windows pick equal cores, so no match is lost.
+2024). Only cores are shuffled, with a one-bit *mark* of each character beside them to tell their
+windows apart. Equal windows pick equal cores, so no match is lost.
+
+Unrelated lines share stock phrases, and such pairs grow with the square of the corpus. But read as
+a ring, a line that matches has an unchanged segment after which the next n hold at most n edits,
+for every n (Qin and Xiao, "Pigeonring", 2018). Marks never need more edits than their characters,
+so a hit whose marks don't go on alike is dropped before it becomes a row.
 """
 
+import math
 from collections import defaultdict
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -21,10 +29,10 @@ from pyspark.sql import functions as F
 from marketlens.llm.batches import (
     Batches,
     binaries,
+    flags,
     flat_bytes,
     map_batches,
     offsets_of,
-    run_starts,
     slices,
 )
 from marketlens.llm.edit_distance import code_points
@@ -32,16 +40,20 @@ from marketlens.llm.segment_search import MIXER, window_hashes
 
 MEMBER = ["group", "group_length", "line_hash"]
 
-# From its high bits down, a key holds the core's hash, a mark for each character on the core's left
-# and right, and the core's offset within a segment of its line. Lengths and places stop at
-# ``_LONGEST``, which then stands for any larger number too.
-_ENTRY = np.dtype([("key", "<u8"), ("line", "<i8"), ("length", "<u2"), ("place", "<u2")])
-_FLANK, _MARK_BITS, _OFFSET_BITS = 6, 3, 3
-_BELOW_CORE = 2 * _FLANK * _MARK_BITS + _OFFSET_BITS
+# A key holds the core's hash, and below it the core's offset within a segment of its line. From the
+# lowest bit up, the marks are those of ``_FLANK`` characters before the core and ``_AHEAD`` after
+# it. Lengths and places stop at ``_LONGEST``, which then stands for any larger number too.
+_ENTRY = np.dtype(
+    [("marks", "<u8"), ("line", "<i8"), ("key", "<u4"), ("length", "<u2"), ("place", "<u2")]
+)
+_FLANK, _AHEAD, _OFFSET_BITS = 6, 57, 3
 _NO_SEGMENT = (1 << _OFFSET_BITS) - 1
 _LONGEST = (1 << 16) - 1
 
-_BYTES_AT_ONCE = 1 << 16
+_SEGMENTS_AHEAD = 3
+# A hit with more possible partners than this stays untested, so the tests are linear in the hits.
+_MOST_PARTNERS, _PAIRS_AT_ONCE = 1 << 10, 1 << 16
+_BYTES_AT_ONCE, _PARTS_PER_TASK = 1 << 16, 8
 _CROWD_GROUP, _CROWD_SIZE, _CROWD_SHARE = 0, 64, 1 / 512
 
 
@@ -57,6 +69,11 @@ class Segmenting:
     reach: Callable[[np.ndarray], np.ndarray]
     width: Callable[[np.ndarray], np.ndarray]
 
+    def density(self, length: int) -> float:
+        """About how many cores a line of some length gives for each of its characters."""
+        widths = range(self.width(length - self.limit(length)), self.width(length) + 1)
+        return sum(3 / (2 * _slack(width) + 3) * (1 - (width - 1) / length) for width in widths)
+
 
 def _slack(width: int) -> int:
     """By how much a core is shorter than its window."""
@@ -93,19 +110,27 @@ def _core_hashes(piece_hashes: np.ndarray, starts: np.ndarray, width: int) -> np
     return hashes
 
 
-def _flanks(text: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
-    """The marks of the characters before each start and from each stop on, in the text's order."""
-    marks = np.zeros(len(text) + 2 * _FLANK, np.uint32)
-    marks[_FLANK:-_FLANK] = text * np.uint32(0x9E3779B1) >> 32 - _MARK_BITS
-    before = np.zeros(len(text) + _FLANK + 1, np.uint32)
-    for step in range(_FLANK):
-        before <<= _MARK_BITS
-        before |= marks[step : step + len(before)]
-    return before[starts].astype(np.uint64) << _FLANK * _MARK_BITS | before[stops + _FLANK]
+def _marks(
+    text: np.ndarray, bounds: np.ndarray, counts: np.ndarray, starts: np.ndarray, width: int
+) -> np.ndarray:
+    """The marks around some cores, ``counts`` in each line. After its end a line starts again."""
+    bits = np.zeros(_FLANK + len(text) + 72, bool)
+    bits[_FLANK:][: len(text)] = text * np.uint32(0x9E3779B1) >= 1 << 31
+    packed = np.packbits(bits, bitorder="little")
+    words = np.ndarray(len(packed) - 7, "<u8", packed, strides=1).copy()
+
+    def read(places: np.ndarray, count: np.ndarray) -> np.ndarray:
+        places = places + _FLANK
+        return words.take(places >> 3) >> (places & 7).view(np.uint64) & (1 << count) - 1
+
+    left = np.minimum(np.repeat(bounds[1:] - width, counts) - starts, _AHEAD).view(np.uint64)
+    heads = read(bounds[:-1], np.minimum(np.diff(bounds), _AHEAD).view(np.uint64))
+    ahead = read(starts + width, left) | np.repeat(heads, counts) << left
+    return ahead << _FLANK | read(starts - _FLANK, np.uint64(_FLANK))
 
 
 def _cores(lines: pa.RecordBatch, width: int, cut: Segmenting) -> tuple[np.ndarray, np.ndarray]:
-    """The hash and the entry of each core that the windows of some lines pick."""
+    """The hash and the entry's bytes of each core that the windows of some lines pick."""
     text = code_points(flat_bytes(lines["line"])[0].tobytes().decode())
     lengths, core_width = lines["length"].to_numpy(), width - _slack(width)
     piece_hashes = window_hashes(text, _piece_width(width))
@@ -124,12 +149,12 @@ def _cores(lines: pa.RecordBatch, width: int, cut: Segmenting) -> tuple[np.ndarr
     at = np.flatnonzero(offsets >= 0)
     counts = np.diff(np.searchsorted(at, bounds))
     hashes, entries = _core_hashes(piece_hashes, at, width), np.empty(len(at), _ENTRY)
-    beside = _flanks(text, at, at + core_width) << _OFFSET_BITS | offsets[at].view(np.uint8)
-    entries["key"] = hashes >> _BELOW_CORE << _BELOW_CORE | beside
+    entries["marks"] = _marks(text, bounds, counts, at, core_width)
+    entries["key"] = hashes >> 32 + _OFFSET_BITS << _OFFSET_BITS | offsets.take(at).view(np.uint8)
     entries["line"] = np.repeat(lines["line_hash"].to_numpy(), counts)
     entries["length"] = np.repeat(np.minimum(lengths, _LONGEST), counts)
     entries["place"] = np.minimum(at - np.repeat(bounds[:-1], counts), _LONGEST)
-    return hashes, entries
+    return hashes, entries.view(np.uint8)
 
 
 def _without_crowds(hashes: np.ndarray, entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -138,16 +163,18 @@ def _without_crowds(hashes: np.ndarray, entries: np.ndarray) -> tuple[np.ndarray
     A notice puts its line into ``_CROWD_GROUP``, and so too every line that arrives with its core.
     There is one for each such core, and one for each of its lines under that line's own hash.
     """
-    values, counts = np.unique(hashes, return_counts=True)
-    crowded = values[counts > max(_CROWD_SIZE, _CROWD_SHARE * len(hashes))]
+    most, slots = max(_CROWD_SIZE, _CROWD_SHARE * len(hashes)), (hashes >> 52).view(np.int64)
+    values, counts = np.unique(hashes[(np.bincount(slots) > most).take(slots)], return_counts=True)
+    crowded = values[counts > most]
     if not len(crowded):
         return hashes, entries
     stays = np.isin(hashes, crowded, invert=True)
     lines = np.unique(entries["line"][~stays])
     notices = np.zeros(len(crowded) + len(lines), _ENTRY)
-    notices["key"] = np.concatenate([crowded, lines.view(np.uint64)])
+    noticed = np.concatenate([crowded, lines.view(np.uint64)])
+    notices["key"] = noticed >> 32
     notices["line"] = np.concatenate([np.full(len(crowded), _CROWD_GROUP), lines])
-    return np.append(hashes[stays], notices["key"]), np.append(entries[stays], notices)
+    return np.append(hashes[stays], noticed), np.append(entries[stays], notices)
 
 
 def _deal(batches: Batches, cut: Segmenting, parts: int) -> Iterator[pa.RecordBatch]:
@@ -163,8 +190,9 @@ def _deal(batches: Batches, cut: Segmenting, parts: int) -> Iterator[pa.RecordBa
             if not len(chosen):
                 continue
             found = (_cores(some, width, cut) for some in slices([chosen], "line", _BYTES_AT_ONCE))
-            hashes, entries = _without_crowds(*map(np.concatenate, zip(*found)))
-            spare_bits = hashes << 64 - _BELOW_CORE >> 32
+            hashes, entries = map(np.concatenate, zip(*found))
+            hashes, entries = _without_crowds(hashes, entries.view(_ENTRY))
+            spare_bits = hashes << 32 - _OFFSET_BITS >> 32
             part = (spare_bits * parts >> 32).astype(np.min_scalar_type(parts))
             sizes = np.bincount(part)
             filled = np.flatnonzero(sizes).astype(np.int32)
@@ -178,31 +206,111 @@ def _deal(batches: Batches, cut: Segmenting, parts: int) -> Iterator[pa.RecordBa
             )
 
 
-def _segment_hits(entries: np.ndarray, width: int) -> Iterator[np.ndarray]:
-    """For each offset of a core, the entries whose window around it may be some line's segment.
-
-    Their keys keep only the marks within that window, and end in 1 where it is the line's own.
+def _going_on_alike(ones: np.ndarray, others: np.ndarray, rest: int, width: int) -> np.ndarray:
+    """The pairs of marks that, past the ``rest`` of a window, need at most n edits for n widths."""
+    at, ones, others = np.arange(len(ones)), ones >> _FLANK + rest, others >> _FLANK + rest
+    # For each shift of the other's marks, how far the edits spent so far can lead.
+    reached = np.zeros((1, len(at)), np.int64)
+    for edits in range(_SEGMENTS_AHEAD + 1):
+        shifted = reached + np.arange(-edits, edits + 1)[:, None]
+        differing = ones[at] >> reached.view(np.uint64) ^ others[at] >> shifted.view(np.uint64)
+        reached += np.bitwise_count(~differing & differing - 1)
+        stays = np.flatnonzero(reached.max(axis=0) >= min(edits * width, _AHEAD - rest - edits))
+        at, before = at[stays], np.zeros((len(reached) + 4, len(stays)), np.int64)
+        before[2:-2] = reached.take(stays, axis=1)
+        reached = np.maximum(np.maximum(before[1:-1], before[2:]) + 1, before[:-2])
+    return at
+
+
+def _finds_partner(
+    begins: np.ndarray, ends: np.ndarray, fitting: Callable[[np.ndarray, np.ndarray], np.ndarray]
+) -> np.ndarray:
+    """Which ranges may hold a number ``fitting`` their own. All try ever more, until the first."""
+    found = ends - begins > _MOST_PARTNERS
+    asking, tried, step = np.flatnonzero(~found & (begins < ends)), 0, 4
+    while len(asking):
+        firsts = begins[asking] + tried
+        sizes = np.minimum(ends[asking] - firsts, step)
+        ones = np.repeat(asking, sizes)
+        others = np.repeat(firsts - offsets_of(sizes)[:-1], sizes) + np.arange(len(ones))
+        found[ones[fitting(ones, others)]] = True
+        asking, tried = asking[~found[asking] & (firsts + step < ends[asking])], tried + step
+        step = min(8 * step, _PAIRS_AT_ONCE // (len(asking) + 1) + 4)
+    return found
+
+
+def _with_partners(
+    hits: np.ndarray, ranks: np.ndarray, rest: int, width: int, cut: Segmenting
+) -> np.ndarray:
+    """The segments that a line no shorter holds at a like place and goes on from alike, and those.
+
+    ``ranks`` ascend, and hold each hit's window above its length.
     """
-    keys, slack = np.ascontiguousarray(entries["key"]), _slack(width)
-    offsets, slots = keys.astype(np.uint8) & _NO_SEGMENT, np.empty_like(keys)
+    lengths, places = ranks & _LONGEST, hits["place"].astype(np.int32)
+    after, limits = lengths.astype(np.int32) - places, cut.limit(lengths)
+    leeway = np.where(lengths < _LONGEST, limits, 2 * _LONGEST).astype(np.int32)
+    lines, marks = hits["line"], hits["marks"]
+
+    def fitting(own: np.ndarray, other: np.ndarray) -> np.ndarray:
+        edits = np.abs(places.take(own) - places.take(other))
+        edits += np.abs(after.take(own) - after.take(other))
+        at = np.flatnonzero((edits <= leeway.take(other)) & (own != other))
+        at = at[lines[own[at]] != lines[other[at]]]
+        return at[_going_on_alike(marks[own[at]], marks[other[at]], rest, width)]
+
+    filed = np.flatnonzero(hits["key"] & 1 == 1)
+    begins = np.searchsorted(ranks, ranks[filed])
+    ends = np.searchsorted(ranks, ranks[filed] + cut.reach(lengths[filed]), "right")
+    is_found = _finds_partner(begins, ends, lambda own, other: fitting(filed[own], other))
+    found = filed[is_found]
+    opened, closed = (np.bincount(at[is_found], minlength=len(hits) + 1) for at in (begins, ends))
+    near = np.flatnonzero(np.cumsum(opened - closed))
+    begins = np.searchsorted(ranks[found], ranks[near] - limits[near])
+    ends = np.searchsorted(ranks[found], ranks[near], "right")
+    stays = np.zeros(len(hits), bool)
+    stays[near] = _finds_partner(begins, ends, lambda other, own: fitting(found[own], near[other]))
+    stays[found] = True
+    return hits.take(np.flatnonzero(stays))
+
+
+def _in_company(ranks: np.ndarray, lines: np.ndarray, cut: Segmenting) -> np.ndarray:
+    """The positions within runs of like ``ranks`` that hold more than one line."""
+    is_apart = np.diff(ranks) > cut.limit(ranks[1:] & _LONGEST)
+    run = offsets_of(is_apart)[: len(ranks)]
+    is_mixed = np.zeros(len(ranks), bool)
+    is_mixed[run.take(np.flatnonzero(~is_apart & (lines[1:] != lines[:-1])))] = True
+    return np.flatnonzero(is_mixed.take(run))
+
+
+def _segment_hits(entries: np.ndarray, width: int, cut: Segmenting) -> Iterator[np.ndarray]:
+    """For each offset of a core, the entries whose window around it may be a match's segment.
+
+    Their keys become the hash of that window, and end in 1 where it is the line's own.
+    """
+    slack, flanks, cores = _slack(width), entries["marks"].astype(np.uint32), entries["key"].copy()
+    offsets, lengths = cores.astype(np.uint8) & _NO_SEGMENT, entries["length"].copy()
+    cores |= _NO_SEGMENT
+    windows, slots = np.empty_like(cores), np.empty(len(cores), np.int64)
+    lines, at_bits = entries["line"].copy(), max(len(entries).bit_length(), 17)
     for offset in range(slack + 1):
-        unused = (_FLANK - slack + offset) * _MARK_BITS + _OFFSET_BITS
-        window = np.uint64((1 << 64) - (1 << _BELOW_CORE) | (1 << slack * _MARK_BITS) - 1 << unused)
+        np.bitwise_and(flanks, (1 << slack) - 1 << _FLANK - offset, out=windows)
+        windows *= np.uint32(0x9E3779B1)
+        windows += cores
         segments = np.flatnonzero(offsets == offset)
         bits = min(len(segments).bit_length() + 4, 32)
-        np.bitwise_and(keys, window, out=slots)
-        slots *= MIXER
-        slots >>= 64 - bits
+        np.right_shift(windows, 32 - bits, out=slots)
         is_filed = np.zeros(1 << bits, bool)
         is_filed[slots[segments]] = True
-        at = np.flatnonzero(is_filed.take(slots.view(np.int64)))
-        # Most segments are alone in their slot, and sorting plain numbers shows which are not.
-        ordered = np.sort(slots[at] << 32 | at.view(np.uint64))
-        meets_next = np.append(ordered[1:] >> 32 == ordered[:-1] >> 32, False)[: len(at)]
-        at = ordered[meets_next | np.roll(meets_next, 1)].astype(np.uint32)
+        at = np.flatnonzero(is_filed.take(slots))
+        # Most segments are alone at their length, and sorting plain numbers shows which are not.
+        ranks = (windows.take(at) >> at_bits - 15).astype(np.int64) << 16 | lengths.take(at)
+        ordered = np.sort(ranks << at_bits | at)
+        ranks, at = ordered >> at_bits, ordered & (1 << at_bits) - 1
+        stays = _in_company(ranks, lines.take(at), cut)
+        ranks, at = ranks.take(stays), at.take(stays)
         hits = entries.take(at)
-        hits["key"] = hits["key"] & window | (offsets[at] == offset)
-        yield hits
+        hits["key"] = ranks >> 16 << 1 | (offsets.take(at) == offset)
+        yield _with_partners(hits, ranks, slack - offset, width, cut)
 
 
 def _regrouped(
@@ -238,23 +346,34 @@ def _neighbours(hits: np.ndarray, cut: Segmenting) -> np.ndarray:
     return np.column_stack([groups, np.repeat(lengths, sizes), lines])
 
 
+def _unpacked(batches: Batches) -> Iterator[tuple[int, np.ndarray]]:
+    """Each width and its entries, for one part after the other."""
+
+    def rows() -> Iterator[tuple[int, int, np.ndarray]]:
+        for batch in batches:
+            data, bounds = flat_bytes(batch["entries"])
+            packed = np.split(data, bounds[1:-1])
+            yield from zip(batch["part"].to_pylist(), batch["width"].to_pylist(), packed)
+
+    for _, part in groupby(rows(), itemgetter(0)):
+        received = defaultdict(list)
+        for _, width, packed in part:
+            received[width].append(packed)
+        for width in list(received):
+            yield width, np.concatenate(received.pop(width)).view(_ENTRY)
+
+
 def _gather(batches: Batches, cut: Segmenting) -> Iterator[pa.RecordBatch]:
-    """The groups that one part of the entries gives, each without the line that names it."""
-    received, found = defaultdict(list), []
-    for batch in batches:
-        data, bounds = flat_bytes(batch["entries"])
-        for width, start, stop in zip(batch["width"].to_pylist(), bounds, bounds[1:]):
-            received[width].append(data[start:stop])
-    while received:
-        width, packed = received.popitem()
-        entries = np.concatenate(packed).view(_ENTRY)
+    """The groups that some parts of the entries give, each without the line that names it."""
+    found = []
+    for width, entries in _unpacked(batches):
         is_notice = entries["length"] == 0
         if is_notice.any():
-            cores = entries["key"] >> _BELOW_CORE
-            lines = entries["line"][np.isin(cores, cores[is_notice], kind="table")]
+            cores = entries["key"] >> _OFFSET_BITS
+            lines = entries["line"][flags(pc.is_in(cores, pa.array(cores[is_notice])))]
             found.append(np.column_stack(np.broadcast_arrays(_CROWD_GROUP, 0, lines)))
             entries = entries.take(np.flatnonzero(~is_notice))
-        found.extend(_neighbours(hits, cut) for hits in _segment_hits(entries, width))
+        found.extend(_neighbours(hits, cut) for hits in _segment_hits(entries, width, cut))
     if found:
         members = np.concatenate(found)
         others = pa.table(list(members[members[:, 0] != members[:, 2]].T), MEMBER)
@@ -267,11 +386,14 @@ def segment_groups(lines: DataFrame, cut: Segmenting, parts: int) -> DataFrame:
     ``lines`` holds each ``line`` and its ``line_hash``, and may repeat them. A line that shares no
     segment with another is rarely in a group, and some rows come several times. ``group_length``
     is the length of the line that names a group, or 0 for the one group of lines of any length that
-    hold a very common core. The cores, about four bytes for each character, are shuffled into
-    ``parts`` tasks that each hold theirs in memory.
+    hold a very common core. The cores, about five bytes for each character, are shuffled into
+    ``parts``, of which a task holds one in memory at a time.
     """
     deal, gather = partial(_deal, cut=cut, parts=parts), partial(_gather, cut=cut)
     packed = map_batches(lines, deal, "part int, width int, entries binary")
-    spread = packed.repartitionById(parts, "part")
+    # Near copies meet in every part that has one of their segments, but a task reports them once.
+    slots = lines.sparkSession.sparkContext.defaultParallelism
+    tasks = slots * math.ceil(parts / (slots * _PARTS_PER_TASK))
+    spread = packed.repartitionById(parts, "part").coalesce(tasks)
     members = map_batches(spread, gather, ", ".join(f"{name} long" for name in MEMBER)).distinct()
     return members.withColumn("line_hash", F.explode(F.array("group", "line_hash")))
