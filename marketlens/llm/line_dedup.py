@@ -11,6 +11,7 @@ are indexed in memory. Both searches are exact.
 """
 
 import math
+import string
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -25,7 +26,6 @@ from marketlens.functions.numbers import or_zero
 from marketlens.llm.batches import flags
 from marketlens.llm.columns import (
     WIDE_HASH,
-    WORD,
     bind,
     keyed,
     lines,
@@ -39,7 +39,12 @@ from marketlens.llm.segment_groups import MEMBER, Segmenting, segment_groups
 from marketlens.llm.segment_search import SegmentSearch, character_counts
 from marketlens.llm.tiles import map_tiles
 from marketlens.operators.joins import Dictionary, skew_join
-from marketlens.sources.workspace import freeing_shuffles, materialize, materialize_step
+from marketlens.sources.workspace import (
+    freeing_shuffles,
+    materialize,
+    materialize_step,
+    temporary_copy,
+)
 
 # The longest length of a band over its shortest. Narrower bands put more lines into two of them.
 _BAND_RATIO = 1.125
@@ -120,22 +125,26 @@ def _segment_keys(line: Column, length: Column, limit: int) -> Column:
     return F.array(*(key(*probe) for probe in probes))
 
 
-def _occurrences(documents: DataFrame) -> DataFrame:
-    """Every line with a word, and its ``place`` in the order of the corpus."""
-    split = F.posexplode(lines(whole_text("document.text"))).alias("position", "line")
-    filled = documents.select("key", split).where(F.col("line").rlike(WORD))
-    return filled.select(F.struct("key", "position").alias("place"), *wide_hash("line"), "line")
+def _has_word(line: Column) -> Column:
+    """Whether a line is more than ASCII white space. A pattern would decode all of it to tell."""
+    return F.ltrim(line, F.lit(string.whitespace)) != ""
 
 
-def _distinct_lines(occurrences: DataFrame, matching: LineMatching) -> DataFrame:
-    """One row per distinct line, with a ``number``, its ``first`` place and, if short, probes."""
-    length = F.col("length")
+def _occurrences(documents: DataFrame, matching: LineMatching) -> DataFrame:
+    """Every line with a word: its ``place`` in the corpus, hash, length and, if short, probes."""
+    split = F.posexplode(lines(whole_text("document.text"))).alias("position", "line")
+    filled = documents.select("key", split).where(_has_word(F.col("line")))
+    place, length = F.struct("key", "position").alias("place"), F.col("length")
     keys = _segment_keys(F.col("line"), length, matching.max_distance)
     is_short = (length >= matching.min_chars) & (length < matching.long_chars)
-    probing = occurrences.withColumn("length", F.length("line")).select(
-        "place", *WIDE_HASH, "length", F.when(is_short, keys).alias("buckets")
+    return filled.withColumn("length", F.length("line")).select(
+        place, *wide_hash("line"), "length", F.when(is_short, keys).alias("buckets")
     )
-    distinct = probing.groupBy(*WIDE_HASH).agg(
+
+
+def _distinct_lines(occurrences: DataFrame) -> DataFrame:
+    """One row per distinct line, with a ``number``, its ``first`` place and, if short, probes."""
+    distinct = occurrences.groupBy(*WIDE_HASH).agg(
         F.min("place").alias("first"),
         (F.count("*") > 1).alias("is_repeated"),
         F.min("length").cast("long").alias("length"),
@@ -253,12 +262,13 @@ def _group_entries(documents: DataFrame, distinct: DataFrame, matching: LineMatc
     split = documents.select(F.explode(lines(F.col("document.text"))).alias("line"))
     hashed = split.select("line", wide_hash("line")[0].alias("line_hash"))
     no_members = spark.range(0).select(*map(F.col("id").alias, MEMBER))
-    length, found = F.length("line"), [no_members]
+    size, length, found = F.octet_length("line"), F.length("line"), [no_members]
     for shortest, longest, chars in _length_ranges(distinct, matching):
         shortest_match = max(shortest - int(matching.limit(shortest)), matching.min_chars)
         # Bytes are counted at once, and spare many lines the count of their characters.
-        may_fit = F.octet_length("line").between(shortest_match, 4 * longest)
-        in_range = hashed.where(may_fit & (length <= longest) & (length >= shortest_match))
+        may_fit = size.between(shortest_match, 4 * longest)
+        is_not_longer = (size <= longest) | (length <= longest)
+        in_range = hashed.where(may_fit & is_not_longer & (length >= shortest_match))
         parts = max(spark.sparkContext.defaultParallelism, math.ceil(chars / _CHARS_PER_TASK))
         found.append(materialize(segment_groups(in_range, cut, parts), "line-groups"))
     numbered = distinct.select(F.col(WIDE_HASH[0]).alias("line_hash"), "number", "length")
@@ -316,12 +326,14 @@ def _near_copies(documents: DataFrame, distinct: DataFrame, matching: LineMatchi
 
 def _removals(documents: DataFrame, matching: LineMatching) -> DataFrame:
     """For each ``key`` that loses lines, their ``positions`` and how many are exact ``repeats``."""
-    occurrences = _occurrences(documents)
-    distinct = _distinct_lines(occurrences, matching)
+    spark = documents.sparkSession
+    with temporary_copy(spark, _occurrences(documents, matching), "line-places") as occurrences:
+        distinct = _distinct_lines(occurrences)
+        repeated = distinct.where("is_repeated").select(*WIDE_HASH, "first")
+        places = Dictionary(repeated).join_to(occurrences.select("place", *WIDE_HASH), WIDE_HASH)
+        later = places.where(F.col("place") != F.col("first"))
+        repeats = materialize(later.select("place"), "line-repeats")
     near = materialize_step(partial(_near_copies, documents, distinct, matching), "near-lines")
-    repeated = distinct.where("is_repeated").select(*WIDE_HASH, "first")
-    places = materialize(occurrences.drop("line"), "line-places")
-    repeats = skew_join(places, repeated, WIDE_HASH).where(F.col("place") != F.col("first"))
 
     is_repeat = F.col("is_repeat")
     removed = repeats.select("place", F.lit(True).alias("is_repeat"))
@@ -348,7 +360,7 @@ def deduplicate_lines(docs: DataFrame, matching: LineMatching = LineMatching())
     documents = keyed(docs)
     with freeing_shuffles(docs.sparkSession):
         removals = materialize_step(partial(_removals, documents, matching), "line-removals")
-    filled = F.filter(lines(whole_text("document.text")), lambda line: line.rlike(WORD))
+    filled = F.filter(lines(whole_text("document.text")), _has_word)
     return unkeyed(
         Dictionary(removals).join_to(documents, ["key"], "left"),
         {

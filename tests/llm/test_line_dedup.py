@@ -146,6 +146,22 @@ def test_only_lines_that_share_a_segment_are_sent_to_be_compared(spark, monkeypa
     assert sent == {*originals, *copies}
 
 
+def test_exact_repeats_take_no_pass_of_their_own_over_the_texts(spark):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    line = prose(40, 0)
+    docs = documents(spark, [(1, f"{line}\n{line}\n#{line}", "a")]).select("doc_id", "text")
+    cleaned = deduplicate_lines(docs.mapInArrow(counting, docs.schema))
+    # One pass hashes the lines, one their segments, and one fetches the candidates.
+    assert rows_read.value == 3
+    assert_rows(cleaned.select(*RESULT), [(1, line, 3, 1, 1)])
+
+
 def test_odd_rows(spark):
     long_line, unnamed = prose(30_000, 906), prose(60, -1)
     rows = [*ODD_ROWS, (1, f"#{long_line}#\n\n{unnamed}\nOne\none", "a")]
