@@ -1,12 +1,13 @@
 """Running tasks on Arrow record batches, and moving between those and flat numpy arrays."""
 
+import math
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 Batches = Iterable[pa.RecordBatch]
@@ -33,6 +34,12 @@ def map_batches(
     return rows.mapInArrow(run, schema)
 
 
+def task_count(spark: SparkSession, work: int, per_task: int) -> int:
+    """The fewest tasks for some work that use all cores alike. Each costs a start of Python."""
+    slots = spark.sparkContext.defaultParallelism
+    return slots * max(math.ceil(work / (slots * per_task)), 1)
+
+
 def slices(batches: Batches, column: str, max_bytes: int = 2 << 20) -> Iterator[pa.RecordBatch]:
     """Cut batches so that a text column holds about ``max_bytes`` in each. Rows stay whole."""
     for batch in batches:

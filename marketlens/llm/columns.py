@@ -42,8 +42,11 @@ def indices(count: Column) -> Column:
     return F.when(count > 0, F.sequence(F.lit(0), count - 1)).otherwise(F.array())
 
 
-def without_lines(text: Column, positions: Column) -> Column:
-    """A text without the lines at some ascending, distinct positions; null positions drop none."""
+def without_lines(text: Column, positions: Column, split: Column | None = None) -> Column:
+    """A text without the lines at some ascending, distinct positions; null positions drop none.
+
+    A caller that has the text's ``lines`` already can pass them as ``split``.
+    """
 
     def keep_gaps(all_lines: Column) -> Column:
         def gap(dropped: Column, next_dropped: Column) -> Column:
@@ -52,7 +55,8 @@ def without_lines(text: Column, positions: Column) -> Column:
         ends = F.array_append(positions, F.size(all_lines))
         return F.array_join(F.flatten(F.zip_with(F.array_prepend(positions, -1), ends, gap)), "\n")
 
-    return F.when(positions.isNull(), text).otherwise(bind(lines(text), keep_gaps))
+    kept = bind(lines(text) if split is None else split, keep_gaps)
+    return F.when(positions.isNull(), text).otherwise(kept)
 
 
 def keyed(docs: DataFrame) -> DataFrame:

@@ -1,15 +1,17 @@
 """Deciding whether two texts are within a few edits of each other.
 
-This is the diagonal band form of the bit-parallel algorithm, after Hyyrö, "A Bit-Vector Algorithm
+One pair takes the band form of the bit-parallel algorithm, after Hyyrö, "A Bit-Vector Algorithm
 for Computing Levenshtein and Damerau Edit Distances" (2003). One integer holds the differences
 between neighbouring cells of a column within the band, and the band slides down a row per column.
+
+Many pairs at once are decided by how far each number of edits leads along each diagonal, after
+Ukkonen, "Algorithms for Approximate String Matching" (1985). That takes a step for each edit
+instead of one for each character.
 """
 
 import numpy as np
 
-_COLUMNS_AT_ONCE, _WORDS_AT_ONCE = 48, 1 << 11
-# With fewer pairs than this for each word of the band, one pair at a time is faster.
-_FEWEST_PAIRS = 12
+_DIAGONALS_AT_ONCE, _LETTERS_AT_ONCE = 1 << 17, 1 << 16
 
 
 def code_points(text: str) -> np.ndarray:
@@ -60,75 +62,60 @@ def within_distance(one: np.ndarray, other: np.ndarray, limit: int) -> bool:
     return True
 
 
-def _low_bits(counts: np.ndarray, words: int) -> np.ndarray:
-    """A column of 64-bit words for each count, with that many of its lowest bits set."""
-    filled = (counts - 64 * np.arange(words)[:, None]).clip(0, 64)
-    return np.array([(1 << bits) - 1 for bits in range(65)], np.uint64)[filled]
-
-
-def _equal_bits(rows: np.ndarray, columns: np.ndarray, words: int) -> np.ndarray:
-    """By column, word and pair, the diagonals on which the row has the column's character."""
-    equal = np.zeros((len(columns), words, columns.shape[1], 8), np.uint8)
-    for byte in range((len(rows) - len(columns)) // 8):
-        bits = np.zeros(columns.shape, np.uint8)
-        for diagonal in reversed(range(8 * byte, 8 * byte + 8)):
-            bits += bits
-            bits |= (rows[diagonal : diagonal + len(columns)] == columns).view(np.uint8)
-        equal[:, byte // 8, :, byte % 8] = bits
-    return equal.view("<u8")[..., 0]
-
-
-def _advance(equal: np.ndarray, rises: np.ndarray, falls: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The next column's rises and falls. ``equal`` is turned into its unchanged diagonals."""
-    total, carry = (equal & rises) + rises, False
-    for word in range(len(total) - 1):
-        carry = (total[word] < rises[word]) | carry & (total[word] == rises[word])
-        total[word + 1] += carry
-    equal |= (total ^ rises) | falls
-    grows, lowered = falls | ~(equal | rises), equal >> 1
-    if len(equal) > 1:
-        lowered[:-1] |= equal[1:] << 63
-    return equal & rises | ~(lowered | grows), lowered & grows
-
-
-def _in_lockstep(text: np.ndarray, pairs: np.ndarray, words: int) -> np.ndarray:
-    """Verify pairs side by side. Each is two starts, the shorter length, the excess and a limit."""
-    rows, columns, lengths, excess, limits = pairs.T
-    # A path within the limit strays at most this far from the diagonals between its two ends.
-    above = (limits - excess) // 2
-    falls = _low_bits(above, words)
-    rises, final = ~falls, _low_bits(above + excess + 1, words) ^ _low_bits(above + excess, words)
-    distances, at, done = excess.copy(), np.arange(len(pairs)), 0
+def _equal_runs(
+    text: np.ndarray, ones: np.ndarray, others: np.ndarray, most: np.ndarray
+) -> np.ndarray:
+    """For places of equal letters in a text, how many from there on are equal, up to ``most``."""
+    goes_on = text.take(ones + 1, mode="clip") == text.take(others + 1, mode="clip")
+    runs, at, done = (most > 0).astype(np.int64), np.flatnonzero(goes_on & (most > 1)), 1
+    while len(at):
+        one, other = ones[at] + done, others[at] + done
+        width = min(_LETTERS_AT_ONCE // len(at) + 64, len(text) - max(one.max(), other.max()))
+        windows = np.ndarray((len(text) - width + 1, width), text.dtype, text, 0, text.strides * 2)
+        differs = windows[one] != windows[other]
+        first = differs.argmax(axis=1)
+        is_whole = (first == 0) & ~differs[:, 0]
+        runs[at] = np.minimum(done + np.where(is_whole, width, first), most[at])
+        done += width
+        at = at[is_whole & (most[at] > done)]
+    return runs
+
+
+def _in_lockstep(text: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+    """Verify pairs side by side. Each is a line's start and end, the other's, and a limit."""
+    starts, ends, other_starts, other_ends, limits = pairs.T
+    apart, last_shift = other_starts - starts, (other_ends - other_starts) - (ends - starts)
+    is_within, at = np.zeros(len(pairs), bool), np.arange(len(pairs))
+    # For each shift of the other line, the place in the text to which the edits so far lead.
+    reached, edits = starts[:, None].copy(), 0
     while len(at):
-        diagonals = (limits[at].max() // 8 + 1) * 8
-        down = np.arange(done, done + _COLUMNS_AT_ONCE + diagonals)[:, None]
-        across, done = down[:_COLUMNS_AT_ONCE], done + _COLUMNS_AT_ONCE
-        sides = rows[at] - above[at] + down, columns[at] + across
-        unchanged = _equal_bits(*(text.take(side, mode="clip") for side in sides), words)
-        for equal in unchanged:
-            rises, falls = _advance(equal, rises, falls)
-        distances[at] += (~(unchanged & final).any(axis=1) & (across < lengths[at])).sum(axis=0)
-        goes_on = np.flatnonzero((distances[at] <= limits[at]) & (lengths[at] > done))
-        at, rises, falls, final = (v.take(goes_on, axis=-1) for v in (at, rises, falls, final))
-    return distances <= limits
+        ones = reached.ravel()
+        others = (reached + apart[at, None] + np.arange(-edits, edits + 1)).ravel()
+        cells = np.flatnonzero(text.take(ones, mode="clip") == text.take(others, mode="clip"))
+        pair, one, other = at[cells // (2 * edits + 1)], ones[cells], others[cells]
+        most = np.minimum(ends[pair] - one, other_ends[pair] - other)
+        np.put(reached, cells, one + _equal_runs(text, one, other, most))
+
+        rows = np.flatnonzero(np.abs(last_shift[at]) <= edits)
+        is_within[at[rows]] = reached[rows, last_shift[at[rows]] + edits] >= ends[at[rows]]
+        goes_on = np.flatnonzero(~is_within[at] & (limits[at] > edits))
+        at, edits, before = at[goes_on], edits + 1, reached.take(goes_on, axis=0)
+        padded = np.full(len(at) * (2 * edits + 1) + 2, -1)
+        padded[2:].reshape(len(at), 2 * edits + 1)[:, :-2] = before
+        reached = np.maximum(np.maximum(padded[1:-1], padded[2:]) + 1, padded[:-2])
+        reached = reached.reshape(len(at), 2 * edits + 1)
+    return is_within
 
 
 def pairs_within_distance(
     text: np.ndarray, offsets: np.ndarray, ones: np.ndarray, others: np.ndarray, limits: np.ndarray
 ) -> np.ndarray:
     """``within_distance`` for many pairs of the lines that lie in ``text`` between ``offsets``."""
-    lengths = offsets[ones + 1] - offsets[ones], offsets[others + 1] - offsets[others]
-    starts = offsets[np.where(lengths[0] >= lengths[1], (ones, others), (others, ones))]
-    excess, words = np.abs(lengths[0] - lengths[1]), limits // 64 + 1
-    pairs = np.column_stack([*starts, np.minimum(*lengths), excess, limits])
-    is_within = excess <= limits
-    for count in np.unique(words):
-        chosen = np.flatnonzero(is_within & (words == count))
-        if len(chosen) >= _FEWEST_PAIRS * count:
-            for at in np.array_split(chosen, len(chosen) * count // _WORDS_AT_ONCE + 1):
-                is_within[at] = _in_lockstep(text, pairs[at], count)
-            continue
-        for at in chosen:
-            both = (text[offsets[line] : offsets[line + 1]] for line in (ones[at], others[at]))
-            is_within[at] = within_distance(*both, int(limits[at]))
+    bounds = offsets[[ones, ones + 1, others, others + 1]]
+    pairs = np.column_stack([*bounds, limits])
+    is_within = np.abs((bounds[1] - bounds[0]) - (bounds[3] - bounds[2])) <= limits
+    unsure = np.flatnonzero(is_within)
+    turns = np.cumsum(2 * limits[unsure] + 1) // _DIAGONALS_AT_ONCE
+    for at in np.split(unsure, np.flatnonzero(np.diff(turns)) + 1):
+        is_within[at] = _in_lockstep(text, pairs[at])
     return is_within

@@ -3,7 +3,7 @@
 After Li et al., "Pass-Join: A Partition-based Method for Similarity Joins" (2011). A line is cut
 into one segment more than the edits allowed, so any near copy contains one of them unchanged, close
 to its old place. Segments are indexed by the line's length and their number. Each distinct line
-probes the lengths and places that can match, and only lines that hit something are read again.
+probes the lengths and places that can match, and only lines that hit something are compared.
 
 Long lines are allowed more edits, and would need too many such probes. Those that share a segment
 are grouped by hashes first. Only they are read again and sent to their groups, where their segments
@@ -23,10 +23,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions.numbers import or_zero
-from marketlens.llm.batches import flags
+from marketlens.llm.batches import flags, task_count
 from marketlens.llm.columns import (
     WIDE_HASH,
-    bind,
     keyed,
     lines,
     unkeyed,
@@ -52,6 +51,7 @@ _BAND_RATIO = 1.125
 # disk at a time. Ranges end at steps of this ratio.
 _RANGES, _STEP_RATIO = 3, 1.02
 _CHARS_PER_TASK, _BITMAP_WORDS = 8 << 20, 1 << 20
+_HASHED_CHARS_PER_TASK, _SHORT_LINES_PER_TASK = 32 << 20, 1 << 15
 
 
 @dataclass(frozen=True)
@@ -131,32 +131,39 @@ def _has_word(line: Column) -> Column:
 
 
 def _occurrences(documents: DataFrame, matching: LineMatching) -> DataFrame:
-    """Every line with a word: its ``place`` in the corpus, hash, length and, if short, probes."""
+    """Every line with a word: its ``place`` in the corpus, hash, length and, if short, text."""
     split = F.posexplode(lines(whole_text("document.text"))).alias("position", "line")
     filled = documents.select("key", split).where(_has_word(F.col("line")))
     place, length = F.struct("key", "position").alias("place"), F.col("length")
-    keys = _segment_keys(F.col("line"), length, matching.max_distance)
     is_short = (length >= matching.min_chars) & (length < matching.long_chars)
     return filled.withColumn("length", F.length("line")).select(
-        place, *wide_hash("line"), "length", F.when(is_short, keys).alias("buckets")
+        place, *wide_hash("line"), "length", F.when(is_short, F.col("line")).alias("line")
     )
 
 
 def _distinct_lines(occurrences: DataFrame) -> DataFrame:
-    """One row per distinct line, with a ``number``, its ``first`` place and, if short, probes."""
+    """One row per distinct line, with a ``number``, its ``first`` place and, if short, text."""
     distinct = occurrences.groupBy(*WIDE_HASH).agg(
         F.min("place").alias("first"),
         (F.count("*") > 1).alias("is_repeated"),
         F.min("length").cast("long").alias("length"),
         F.sum("length").alias("all_chars"),
-        F.first("buckets").alias("buckets"),
+        F.first("line").alias("line"),
     )
     return materialize(distinct.withColumn("number", F.monotonically_increasing_id()), "lines")
 
 
-def _bucket_entries(distinct: DataFrame, limit: int) -> DataFrame:
+def _short_lines(distinct: DataFrame, limit: int) -> DataFrame:
+    """The distinct short lines, with the ``buckets`` that they probe."""
+    line = F.col("line")
+    keys = _segment_keys(line, F.col("length"), limit).alias("buckets")
+    short = distinct.where(line.isNotNull()).select("number", "first", line, keys)
+    return materialize(short, "short-lines")
+
+
+def _bucket_entries(short: DataFrame, limit: int) -> DataFrame:
     """The lines that find another line's segment, and the lines that are found."""
-    probes = distinct.select("number", F.posexplode("buckets").alias("probe", "bucket"))
+    probes = short.select("number", F.posexplode("buckets").alias("probe", "bucket"))
     probes = probes.select("bucket", "number", (F.col("probe") <= limit).alias("is_resident"))
     sole = F.when(F.count("*") == 1, F.min("number")).alias("sole_resident")
     index = probes.where("is_resident").groupBy("bucket").agg(sole)
@@ -172,21 +179,27 @@ def _bucket_entries(distinct: DataFrame, limit: int) -> DataFrame:
 def _line_texts(documents: DataFrame, wanted: DataFrame) -> DataFrame:
     """Read the wanted lines again, from each row of the document in which they first occur.
 
-    A broadcast bitmap of their places keeps most other lines out of the shuffle.
+    A broadcast bitmap spares most other documents the splitting, and a second one beside it keeps
+    most other lines out of the shuffle.
     """
-    place_hash = F.col("place_hash")
+
+    def bit(hashed: str) -> Column:
+        return F.expr(f"shiftleft(1L, int({hashed} & 63))")
+
     wanted = materialize(wanted.withColumn("place_hash", F.xxhash64("first")), "wanted-lines")
-    word = F.pmod(F.shiftright(place_hash, 6), F.lit(min(wanted.count() // 2 + 1, _BITMAP_WORDS)))
-    bit = F.expr("shiftleft(1L, int(place_hash & 63))")
-    bitmap = wanted.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
+    word = F.pmod(F.shiftright("key_hash", 6), F.lit(min(wanted.count() // 2 + 1, _BITMAP_WORDS)))
+    by_word = wanted.withColumn("key_hash", F.xxhash64("first.key")).groupBy(word.alias("word"))
+    key_bit, place_bit = bit("key_hash"), bit("place_hash")
+    bitmaps = by_word.agg(F.bit_or(key_bit).alias("keys"), F.bit_or(place_bit).alias("places"))
 
+    marked = documents.withColumn("key_hash", F.xxhash64("key")).withColumn("word", word)
+    marked = marked.join(F.broadcast(bitmaps), "word").where(key_bit.bitwiseAND(F.col("keys")) != 0)
     split = F.posexplode(lines(F.col("document.text"))).alias("position", "line")
     place = F.struct("key", "position")
-    placed = documents.select("key", split).select(
-        place.alias("first"), F.xxhash64(place).alias("place_hash"), "line"
+    placed = marked.select("key", "places", split).select(
+        place.alias("first"), F.xxhash64(place).alias("place_hash"), "line", "places"
     )
-    marked = placed.withColumn("word", word).join(F.broadcast(bitmap), "word")
-    likely = marked.where(F.col("bits").bitwiseAND(bit) != 0).drop("word", "bits")
+    likely = placed.where(place_bit.bitwiseAND(F.col("places")) != 0).drop("places")
     return materialize(likely.join(wanted, ["place_hash", "first"]), "line-texts")
 
 
@@ -207,12 +220,13 @@ def _lines_with_an_earlier_match(tile: pa.RecordBatch, limit: int) -> pa.RecordB
     return tile.select(["number"]).take(matched) if matched else None
 
 
-def _short_copies(entries: DataFrame, texts: DataFrame, matching: LineMatching) -> DataFrame:
+def _short_copies(short: DataFrame, matching: LineMatching) -> DataFrame:
     """The numbers of the distinct short lines that match a different, earlier short line."""
-    texts = texts.where(F.col("length") < matching.long_chars).select("number", "first", "line")
-    candidates = materialize(entries.join(texts.distinct(), "number"), "line-candidates")
+    entries = _bucket_entries(short, matching.max_distance)
+    candidates = materialize(entries.join(short.drop("buckets"), "number"), "line-candidates")
     verify = partial(_lines_with_an_earlier_match, limit=matching.max_distance)
-    found = map_tiles(candidates, "first", matching.block_size, verify, "number long")
+    tasks = task_count(short.sparkSession, candidates.count(), _SHORT_LINES_PER_TASK)
+    found = map_tiles(candidates, "first", matching.block_size, verify, "number long", None, tasks)
     return materialize(found, "short-line-copies")
 
 
@@ -262,15 +276,15 @@ def _group_entries(documents: DataFrame, distinct: DataFrame, matching: LineMatc
     split = documents.select(F.explode(lines(F.col("document.text"))).alias("line"))
     hashed = split.select("line", wide_hash("line")[0].alias("line_hash"))
     no_members = spark.range(0).select(*map(F.col("id").alias, MEMBER))
-    size, length, found = F.octet_length("line"), F.length("line"), [no_members]
+    found = [no_members]
     for shortest, longest, chars in _length_ranges(distinct, matching):
         shortest_match = max(shortest - int(matching.limit(shortest)), matching.min_chars)
-        # Bytes are counted at once, and spare many lines the count of their characters.
-        may_fit = size.between(shortest_match, 4 * longest)
-        is_not_longer = (size <= longest) | (length <= longest)
-        in_range = hashed.where(may_fit & is_not_longer & (length >= shortest_match))
+        # Spark knows a line's bytes at once, but counts characters much more slowly than Arrow.
+        may_fit = hashed.where(F.octet_length("line").between(shortest_match, 4 * longest))
+        may_fit = may_fit.coalesce(task_count(spark, chars, _HASHED_CHARS_PER_TASK))
         parts = max(spark.sparkContext.defaultParallelism, math.ceil(chars / _CHARS_PER_TASK))
-        found.append(materialize(segment_groups(in_range, cut, parts), "line-groups"))
+        groups = segment_groups(may_fit, cut, parts, range(shortest_match, longest + 1))
+        found.append(materialize(groups, "line-groups"))
     numbered = distinct.select(F.col(WIDE_HASH[0]).alias("line_hash"), "number", "length")
     entries = _merged_groups(reduce(DataFrame.union, found)).join(numbered, "line_hash")
     return materialize(entries.drop("line_hash"), "line-candidates")
@@ -304,23 +318,24 @@ def _long_copies(texts: DataFrame, distinct: DataFrame, matching: LineMatching)
     pooled = pooled.withColumn("is_resident", F.lit(True))
     length, search = F.col("length"), partial(_search_band, matching=matching)
     at_once = max(distinct.select(F.sum("all_chars")).first()[0] or 0, matching.block_chars)
-    turns, found = math.ceil((pooled.select(F.sum(length)).first()[0] or 0) / at_once), []
+    chars, block = pooled.select(F.sum(length)).first()[0] or 0, matching.block_chars
+    turns, found = math.ceil(chars / at_once), []
     for turn in range(turns):
         entries = pooled.where(F.pmod("bucket", F.lit(turns)) == turn)
-        copies = map_tiles(entries, "first", matching.block_chars, search, "number long", length)
+        tasks = task_count(texts.sparkSession, chars // turns, _CHARS_PER_TASK)
+        copies = map_tiles(entries, "first", block, search, "number long", length, tasks)
         found.append(materialize(copies, "long-line-copies"))
     return found
 
 
 def _near_copies(documents: DataFrame, distinct: DataFrame, matching: LineMatching) -> DataFrame:
     """The first ``place`` of each line that matches a different, earlier line."""
-    short = _bucket_entries(distinct, matching.max_distance)
     long = _pools(_group_entries(documents, distinct, matching), matching)
-    wanted = long.join(short.select("number").distinct(), "number", "full")
-    wanted = distinct.select("number", "first", "length").join(wanted, "number")
-    texts = _line_texts(documents, wanted)
-    near = [_short_copies(short, texts, matching), *_long_copies(texts, distinct, matching)]
-    places = texts.select("number", F.col("first").alias("place"))
+    wanted = distinct.select("number", "first", "length").join(long, "number")
+    texts, short = _line_texts(documents, wanted), _short_lines(distinct, matching.max_distance)
+    near = [_short_copies(short, matching), *_long_copies(texts, distinct, matching)]
+    place = F.col("first").alias("place")
+    places = texts.select("number", place).union(short.select("number", place))
     return places.join(reduce(DataFrame.union, near), "number", "left_semi").drop("number")
 
 
@@ -360,12 +375,13 @@ def deduplicate_lines(docs: DataFrame, matching: LineMatching = LineMatching())
     documents = keyed(docs)
     with freeing_shuffles(docs.sparkSession):
         removals = materialize_step(partial(_removals, documents, matching), "line-removals")
-    filled = F.filter(lines(whole_text("document.text")), _has_word)
+    judged = Dictionary(removals).join_to(documents, ["key"], "left")
+    text, split = F.col("document.text"), F.col("lines")
     return unkeyed(
-        Dictionary(removals).join_to(documents, ["key"], "left"),
+        judged.withColumn("lines", lines(whole_text("document.text"))),
         {
-            "text": without_lines(F.col("document.text"), F.col("positions")),
-            "n_lines": F.size(filled).cast("long"),
+            "text": without_lines(text, F.col("positions"), split),
+            "n_lines": F.size(F.filter(split, _has_word)).cast("long"),
             "n_exact_lines": or_zero("repeats").cast("long"),
             "n_near_lines": or_zero(F.array_size("positions") - F.col("repeats")).cast("long"),
         },

@@ -12,13 +12,9 @@ for every n (Qin and Xiao, "Pigeonring", 2018). Marks never need more edits than
 so a hit whose marks don't go on alike is dropped before it becomes a row.
 """
 
-import math
-from collections import defaultdict
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import groupby
-from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -29,11 +25,13 @@ from pyspark.sql import functions as F
 from marketlens.llm.batches import (
     Batches,
     binaries,
-    flags,
     flat_bytes,
     map_batches,
     offsets_of,
+    run_starts,
+    runs,
     slices,
+    task_count,
 )
 from marketlens.llm.edit_distance import code_points
 from marketlens.llm.segment_search import MIXER, window_hashes
@@ -49,11 +47,13 @@ _ENTRY = np.dtype(
 _FLANK, _AHEAD, _OFFSET_BITS = 6, 57, 3
 _NO_SEGMENT = (1 << _OFFSET_BITS) - 1
 _LONGEST = (1 << 16) - 1
+_Fields = dict[str, np.ndarray]
 
 _SEGMENTS_AHEAD = 3
 # A hit with more possible partners than this stays untested, so the tests are linear in the hits.
 _MOST_PARTNERS, _PAIRS_AT_ONCE = 1 << 10, 1 << 16
-_BYTES_AT_ONCE, _PARTS_PER_TASK = 1 << 16, 8
+_BYTES_AT_ONCE, _CHARS_PER_DEAL, _PARTS_PER_TASK = 1 << 17, 4 << 20, 8
+_ANY_LENGTH = range(1 << 32)
 _CROWD_GROUP, _CROWD_SIZE, _CROWD_SHARE = 0, 64, 1 / 512
 
 
@@ -85,222 +85,277 @@ def _piece_width(width: int) -> int:
     return max(width - 2 * _slack(width) - 1, 1)
 
 
-def _core_places(piece_hashes: np.ndarray, width: int) -> np.ndarray:
-    """Where the core of each window starts, as chosen by the piece with the smallest hash."""
+def _core_offsets(letters: np.ndarray, width: int) -> np.ndarray:
+    """How far into each window its core starts, as chosen by the piece with the smallest hash.
+
+    A window has two pieces for each offset, so a later window never picks an earlier core.
+    """
     choices, pieces = _slack(width) + 1, width - _piece_width(width) + 1
-    # A piece's hash and place share one number, which is as small as the places allow.
-    kind, bits = (np.uint32, 17) if len(piece_hashes) <= 1 << 17 else (np.int64, 32)
-    places = np.arange(len(piece_hashes), dtype=kind)
-    smallest, covered = (piece_hashes >> 49).astype(kind) << bits | places, 1
+    # A piece's hash and offset share 16 bits, as narrow numbers are compared many at a time.
+    smallest, covered = window_hashes(letters, _piece_width(width), np.uint16) & 0xFFF0, 1
     while covered < pieces:
         step = min(covered, pieces - covered)
-        smallest, covered = np.minimum(smallest[:-step], smallest[step:]), covered + step
-    places = places[: len(smallest)]
-    smallest &= (1 << bits) - 1
-    smallest -= places
-    return places + (np.arange(pieces) % choices).take(smallest)
-
-
-def _core_hashes(piece_hashes: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
-    """The hash of the core at each start, from those of the pieces that cover it."""
-    last = width - _slack(width) - _piece_width(width)
-    hashes = piece_hashes[last:].take(starts)
-    for piece in range(0, last, _piece_width(width)):
-        hashes = (hashes ^ hashes >> 32) * MIXER + piece_hashes[piece:].take(starts)
+        smallest, covered = np.minimum(smallest[:-step], smallest[step:] + step), covered + step
+    offsets = smallest.astype(np.uint8) & 0xF
+    return np.minimum(offsets, offsets - choices)
+
+
+def _words(data: np.ndarray) -> np.ndarray:
+    """The eight bytes from each place on as one number, with zeros for some way past the end."""
+    padded = np.concatenate([data, np.zeros(16, np.uint8)])
+    return np.ndarray(len(padded) - 7, "<u8", padded, strides=1).copy()
+
+
+def _core_hashes(letters: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
+    """The hash of the ``width`` letters from each start."""
+    words, last = _words(letters), max(width - 8, 0)
+    hashes = words[last:].take(starts) & (1 << 8 * min(width, 8)) - 1
+    for word in range(0, last, 8):
+        hashes *= MIXER
+        hashes ^= hashes >> 32
+        hashes += words[word:].take(starts)
+    hashes ^= hashes >> 32
+    hashes *= MIXER
     return hashes
 
 
 def _marks(
-    text: np.ndarray, bounds: np.ndarray, counts: np.ndarray, starts: np.ndarray, width: int
+    letters: np.ndarray, starts: np.ndarray, places: np.ndarray, lengths: np.ndarray, width: int
 ) -> np.ndarray:
-    """The marks around some cores, ``counts`` in each line. After its end a line starts again."""
-    bits = np.zeros(_FLANK + len(text) + 72, bool)
-    bits[_FLANK:][: len(text)] = text * np.uint32(0x9E3779B1) >= 1 << 31
-    packed = np.packbits(bits, bitorder="little")
-    words = np.ndarray(len(packed) - 7, "<u8", packed, strides=1).copy()
+    """The marks around cores at ``places`` of their lines. After its end a line starts again."""
+    bits = np.concatenate([np.zeros(_FLANK, bool), letters >= 128])
+    words = _words(np.packbits(bits, bitorder="little"))
+
+    def read(at: np.ndarray) -> np.ndarray:
+        return words.take(at >> 3) >> (at & 7).view(np.uint64)
+
+    ahead, left = read(starts + (_FLANK + width)), lengths - places - width
+    late = np.flatnonzero(left < _AHEAD)
+    left, known = left[late].view(np.uint64), np.minimum(lengths[late], _AHEAD).view(np.uint64)
+    heads = read(starts[late] - places[late] + _FLANK) & (1 << known) - 1
+    ahead[late] = ahead[late] & (1 << left) - 1 | heads << left
+    return ahead << _FLANK | read(starts) & (1 << _FLANK) - 1
+
 
-    def read(places: np.ndarray, count: np.ndarray) -> np.ndarray:
-        places = places + _FLANK
-        return words.take(places >> 3) >> (places & 7).view(np.uint64) & (1 << count) - 1
+def _entries(part: np.ndarray, **fields: np.ndarray) -> pa.RecordBatch:
+    """A column for each field of ``_ENTRY``, zero unless given, and the ``part`` to go to."""
+    zeros = np.zeros(len(part), np.uint8)
+    columns = (fields.get(name, zeros).astype(_ENTRY[name], copy=False) for name in _ENTRY.names)
+    return pa.record_batch([part, *columns], ["part", *_ENTRY.names])
 
-    left = np.minimum(np.repeat(bounds[1:] - width, counts) - starts, _AHEAD).view(np.uint64)
-    heads = read(bounds[:-1], np.minimum(np.diff(bounds), _AHEAD).view(np.uint64))
-    ahead = read(starts + width, left) | np.repeat(heads, counts) << left
-    return ahead << _FLANK | read(starts - _FLANK, np.uint64(_FLANK))
 
+def _part(hashes: np.ndarray, parts: int) -> np.ndarray:
+    """The part of each hash, chosen by bits that its key leaves out."""
+    return ((hashes << 32 - _OFFSET_BITS >> 32) * parts >> 32).astype(np.min_scalar_type(parts))
 
-def _cores(lines: pa.RecordBatch, width: int, cut: Segmenting) -> tuple[np.ndarray, np.ndarray]:
-    """The hash and the entry's bytes of each core that the windows of some lines pick."""
+
+def _cores(lines: pa.RecordBatch, width: int, cut: Segmenting, parts: int) -> pa.RecordBatch:
+    """The ``_entries`` of the cores that the windows of some lines pick."""
     text = code_points(flat_bytes(lines["line"])[0].tobytes().decode())
+    # A character is hashed to one byte. Those that share it can only add candidates.
+    letters = (text * np.uint32(0x9E3779B1) >> 24).astype(np.uint8)
     lengths, core_width = lines["length"].to_numpy(), width - _slack(width)
-    piece_hashes = window_hashes(text, _piece_width(width))
-    bounds, picked = offsets_of(lengths), _core_places(piece_hashes, width)
-    offsets = np.full(len(text), -1, np.int8)
-    offsets[picked] = _NO_SEGMENT
+    bounds, picked = offsets_of(lengths), _core_offsets(letters, width)
+    offsets = np.full(len(letters), _NO_SEGMENT, np.uint8)
 
     pieces = np.where(cut.width(lengths) == width, cut.reach(lengths) + 1, 0)
     row = np.repeat(np.arange(len(lines)), pieces)
     segment = np.arange(len(row)) - offsets_of(pieces)[row]
     starts = bounds[row] + segment * lengths[row] // pieces[row]
-    offsets[picked[starts]] = picked[starts] - starts
+    offsets[starts + picked[starts]] = picked[starts]
 
+    is_core = np.zeros(len(letters), bool)
+    for offset in range(_slack(width) + 1):
+        is_core[offset : offset + len(picked)] |= picked == offset
     # Cores that would reach into the next line belong to no window.
-    offsets[bounds[1:, None] - np.arange(1, core_width)] = -1
-    at = np.flatnonzero(offsets >= 0)
+    is_core[bounds[1:, None] - np.arange(1, core_width)] = False
+    at = np.flatnonzero(is_core)
     counts = np.diff(np.searchsorted(at, bounds))
-    hashes, entries = _core_hashes(piece_hashes, at, width), np.empty(len(at), _ENTRY)
-    entries["marks"] = _marks(text, bounds, counts, at, core_width)
-    entries["key"] = hashes >> 32 + _OFFSET_BITS << _OFFSET_BITS | offsets.take(at).view(np.uint8)
-    entries["line"] = np.repeat(lines["line_hash"].to_numpy(), counts)
-    entries["length"] = np.repeat(np.minimum(lengths, _LONGEST), counts)
-    entries["place"] = np.minimum(at - np.repeat(bounds[:-1], counts), _LONGEST)
-    return hashes, entries.view(np.uint8)
-
-
-def _without_crowds(hashes: np.ndarray, entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    places, hashes = at - np.repeat(bounds[:-1], counts), _core_hashes(letters, at, core_width)
+    return _entries(
+        _part(hashes, parts),
+        marks=_marks(letters, at, places, np.repeat(lengths, counts), core_width),
+        line=np.repeat(lines["line_hash"].to_numpy(), counts),
+        key=(hashes >> 32).astype(np.uint32) & ~np.uint32(_NO_SEGMENT) | offsets.take(at),
+        length=np.repeat(np.minimum(lengths, _LONGEST).astype(np.uint16), counts),
+        place=np.minimum(places, _LONGEST),
+    )
+
+
+def _without_crowds(entries: pa.RecordBatch, parts: int) -> pa.RecordBatch:
     """Replace the entries of cores that would flood one task by notices, which have no length.
 
     A notice puts its line into ``_CROWD_GROUP``, and so too every line that arrives with its core.
     There is one for each such core, and one for each of its lines under that line's own hash.
     """
-    most, slots = max(_CROWD_SIZE, _CROWD_SHARE * len(hashes)), (hashes >> 52).view(np.int64)
-    values, counts = np.unique(hashes[(np.bincount(slots) > most).take(slots)], return_counts=True)
-    crowded = values[counts > most]
-    if not len(crowded):
-        return hashes, entries
-    stays = np.isin(hashes, crowded, invert=True)
-    lines = np.unique(entries["line"][~stays])
-    notices = np.zeros(len(crowded) + len(lines), _ENTRY)
-    noticed = np.concatenate([crowded, lines.view(np.uint64)])
-    notices["key"] = noticed >> 32
-    notices["line"] = np.concatenate([np.full(len(crowded), _CROWD_GROUP), lines])
-    return np.append(hashes[stays], noticed), np.append(entries[stays], notices)
-
-
-def _deal(batches: Batches, cut: Segmenting, parts: int) -> Iterator[pa.RecordBatch]:
-    """Pack the entries of each batch into one row for each width and part of the hashes."""
+    cores = entries["key"].to_numpy() | _NO_SEGMENT
+    most, slots = max(_CROWD_SIZE, _CROWD_SHARE * len(cores)), cores >> 20
+    is_full = np.bincount(slots) > most
+    if not is_full.any():
+        return entries
+    values, counts = np.unique(cores[is_full.take(slots)], return_counts=True)
+    is_crowded = np.isin(cores, values[counts > most])
+    crowd = entries.filter(is_crowded)
+    noticed = np.unique(crowd["part"].to_numpy().astype(np.uint64) << 32 | cores[is_crowded])
+    lines = np.unique(crowd["line"].to_numpy()).view(np.uint64)
+    part = _part(lines, parts)
+    notices = _entries(
+        np.append((noticed >> 32).astype(part.dtype), part),
+        key=np.append(noticed, lines >> 32) | _NO_SEGMENT,
+        line=np.append(np.full(len(noticed), _CROWD_GROUP, np.uint64), lines),
+    )
+    return pa.concat_batches([entries.filter(~is_crowded), notices])
+
+
+def _measured(batches: Batches, span: range) -> Iterator[pa.RecordBatch]:
+    """The lines whose ``length`` lies in a span, in batches that are full again."""
+    held, chars = [], 0
     for batch in batches:
-        batch = batch.take(np.unique(batch["line_hash"].to_numpy(), return_index=True)[1])
         lengths = pc.utf8_length(batch["line"]).to_numpy().astype(np.int64)
-        batch = batch.append_column("length", pa.array(lengths))
+        fits = (span.start <= lengths) & (lengths < span.stop)
+        if chars and chars + lengths[fits].sum() > _CHARS_PER_DEAL:
+            yield pa.concat_batches(held)
+            held, chars = [], 0
+        held.append(batch.append_column("length", pa.array(lengths)).filter(fits))
+        chars += lengths[fits].sum()
+    if chars:
+        yield pa.concat_batches(held)
+
+
+def _deal(batches: Batches, cut: Segmenting, parts: int, span: range) -> Iterator[pa.RecordBatch]:
+    """Pack the entries of each batch into one row for each width and part of the hashes.
+
+    Fields are packed apart, so that the shuffle's compression passes quickly over the random ones.
+    """
+    for batch in _measured(batches, span):
+        batch = batch.take(np.unique(batch["line_hash"].to_numpy(), return_index=True)[1])
+        lengths = batch["length"].to_numpy()
         # The shorter line of a pair sets the width, so a line also probes with those below its own.
         narrowest, widest = cut.width(lengths - cut.limit(lengths)), cut.width(lengths)
         for width in range(narrowest.min(), widest.max() + 1):
             chosen = batch.filter((narrowest <= width) & (width <= widest))
             if not len(chosen):
                 continue
-            found = (_cores(some, width, cut) for some in slices([chosen], "line", _BYTES_AT_ONCE))
-            hashes, entries = map(np.concatenate, zip(*found))
-            hashes, entries = _without_crowds(hashes, entries.view(_ENTRY))
-            spare_bits = hashes << 32 - _OFFSET_BITS >> 32
-            part = (spare_bits * parts >> 32).astype(np.min_scalar_type(parts))
-            sizes = np.bincount(part)
-            filled = np.flatnonzero(sizes).astype(np.int32)
-            packed = entries.take(np.argsort(part, kind="stable")).view(np.uint8)
-            yield pa.record_batch(
-                {
-                    "part": filled,
-                    "width": np.full_like(filled, width),
-                    "entries": binaries(packed, offsets_of(sizes[filled]) * _ENTRY.itemsize),
-                }
-            )
+            sliced = slices([chosen], "line", _BYTES_AT_ONCE)
+            entries = pa.concat_batches([_cores(some, width, cut, parts) for some in sliced])
+            entries = _without_crowds(entries, parts)
+            part = entries["part"].to_numpy()
+            order = np.argsort(part, kind="stable")
+            bounds = np.append(run_starts(part.take(order)), len(order))
+            filled = part[order[bounds[:-1]]].astype(np.int32)
+            fields = (entries[name].to_numpy().take(order) for name in _ENTRY.names)
+            packed = (binaries(field, bounds) for field in fields)
+            columns = [filled, np.full_like(filled, width), *packed]
+            yield pa.record_batch(columns, ["part", "width", *_ENTRY.names])
 
 
 def _going_on_alike(ones: np.ndarray, others: np.ndarray, rest: int, width: int) -> np.ndarray:
     """The pairs of marks that, past the ``rest`` of a window, need at most n edits for n widths."""
-    at, ones, others = np.arange(len(ones)), ones >> _FLANK + rest, others >> _FLANK + rest
+    ones, others = ones >> _FLANK + rest, others >> _FLANK + rest
+    is_alike = (ones ^ others) & (1 << _AHEAD - rest) - 1 == 0
+    at = np.flatnonzero(~is_alike)
     # For each shift of the other's marks, how far the edits spent so far can lead.
-    reached = np.zeros((1, len(at)), np.int64)
+    reached = np.zeros((1, len(at)), np.uint8)
     for edits in range(_SEGMENTS_AHEAD + 1):
-        shifted = reached + np.arange(-edits, edits + 1)[:, None]
-        differing = ones[at] >> reached.view(np.uint64) ^ others[at] >> shifted.view(np.uint64)
-        reached += np.bitwise_count(~differing & differing - 1)
+        shifted = reached + np.arange(2 * edits + 1, dtype=np.uint8)[:, None] - edits
+        differing = ones.take(at) >> reached ^ others.take(at) >> shifted
+        reached = np.minimum(reached + np.bitwise_count(~differing & differing - 1), 64)
         stays = np.flatnonzero(reached.max(axis=0) >= min(edits * width, _AHEAD - rest - edits))
-        at, before = at[stays], np.zeros((len(reached) + 4, len(stays)), np.int64)
+        at, before = at[stays], np.zeros((len(reached) + 4, len(stays)), np.uint8)
         before[2:-2] = reached.take(stays, axis=1)
         reached = np.maximum(np.maximum(before[1:-1], before[2:]) + 1, before[:-2])
-    return at
+    is_alike[at] = True
+    return np.flatnonzero(is_alike)
 
 
 def _finds_partner(
-    begins: np.ndarray, ends: np.ndarray, fitting: Callable[[np.ndarray, np.ndarray], np.ndarray]
+    hits: np.ndarray,
+    begins: np.ndarray,
+    ends: np.ndarray,
+    fitting: Callable[[np.ndarray, np.ndarray], np.ndarray],
 ) -> np.ndarray:
-    """Which ranges may hold a number ``fitting`` their own. All try ever more, until the first."""
-    found = ends - begins > _MOST_PARTNERS
-    asking, tried, step = np.flatnonzero(~found & (begins < ends)), 0, 4
+    """Which hits may have a number ``fitting`` them in their range. All try until the first."""
+    found, sizes = np.zeros(hits.max(initial=0) + 1, bool), ends - begins
+    asking, tried, step = np.flatnonzero((0 < sizes) & (sizes <= _MOST_PARTNERS)), 0, 4
     while len(asking):
-        firsts = begins[asking] + tried
-        sizes = np.minimum(ends[asking] - firsts, step)
-        ones = np.repeat(asking, sizes)
-        others = np.repeat(firsts - offsets_of(sizes)[:-1], sizes) + np.arange(len(ones))
-        found[ones[fitting(ones, others)]] = True
-        asking, tried = asking[~found[asking] & (firsts + step < ends[asking])], tried + step
+        firsts, askers = begins.take(asking) + tried, hits.take(asking)
+        left = ends.take(asking) - firsts
+        counts = np.minimum(left, step)
+        ones = np.repeat(askers, counts)
+        others = np.repeat(firsts - offsets_of(counts)[:-1], counts) + np.arange(len(ones))
+        found[ones.take(fitting(ones, others))] = True
+        asking, tried = asking.compress(~found.take(askers) & (left > step)), tried + step
         step = min(8 * step, _PAIRS_AT_ONCE // (len(asking) + 1) + 4)
-    return found
+    return found.take(hits) | (sizes > _MOST_PARTNERS)
 
 
 def _with_partners(
-    hits: np.ndarray, ranks: np.ndarray, rest: int, width: int, cut: Segmenting
+    hits: _Fields, ranks: np.ndarray, rest: int, width: int, cut: Segmenting
 ) -> np.ndarray:
     """The segments that a line no shorter holds at a like place and goes on from alike, and those.
 
     ``ranks`` ascend, and hold each hit's window above its length.
     """
-    lengths, places = ranks & _LONGEST, hits["place"].astype(np.int32)
-    after, limits = lengths.astype(np.int32) - places, cut.limit(lengths)
-    leeway = np.where(lengths < _LONGEST, limits, 2 * _LONGEST).astype(np.int32)
-    lines, marks = hits["line"], hits["marks"]
+    lengths = (ranks & _LONGEST).astype(np.int32)
+    limits, lines, marks = cut.limit(lengths), hits["line"], hits["marks"]
+    leeway = np.where(lengths < _LONGEST, limits, 4 * _LONGEST).astype(np.int32)
+    # The characters before a core less those from it on. An edit changes that by one at most.
+    leans = 2 * hits["place"].astype(np.int32) - lengths
 
     def fitting(own: np.ndarray, other: np.ndarray) -> np.ndarray:
-        edits = np.abs(places.take(own) - places.take(other))
-        edits += np.abs(after.take(own) - after.take(other))
-        at = np.flatnonzero((edits <= leeway.take(other)) & (own != other))
-        at = at[lines[own[at]] != lines[other[at]]]
-        return at[_going_on_alike(marks[own[at]], marks[other[at]], rest, width)]
+        at = np.flatnonzero(np.abs(leans.take(own) - leans.take(other)) <= leeway.take(other))
+        at = at.compress(lines.take(own.take(at)) != lines.take(other.take(at)))
+        both = (marks.take(side.take(at)) for side in (own, other))
+        return at.take(_going_on_alike(*both, rest, width))
 
     filed = np.flatnonzero(hits["key"] & 1 == 1)
     begins = np.searchsorted(ranks, ranks[filed])
     ends = np.searchsorted(ranks, ranks[filed] + cut.reach(lengths[filed]), "right")
-    is_found = _finds_partner(begins, ends, lambda own, other: fitting(filed[own], other))
+    is_found = _finds_partner(filed, begins, ends, fitting)
     found = filed[is_found]
-    opened, closed = (np.bincount(at[is_found], minlength=len(hits) + 1) for at in (begins, ends))
-    near = np.flatnonzero(np.cumsum(opened - closed))
+    opened, closed = (np.bincount(at[is_found], minlength=len(ranks) + 1) for at in (begins, ends))
+    stays = np.zeros(len(ranks), bool)
+    stays[found] = True
+    near = np.flatnonzero((np.cumsum(opened - closed)[:-1] > 0) & ~stays)
     begins = np.searchsorted(ranks[found], ranks[near] - limits[near])
     ends = np.searchsorted(ranks[found], ranks[near], "right")
-    stays = np.zeros(len(hits), bool)
-    stays[near] = _finds_partner(begins, ends, lambda other, own: fitting(found[own], near[other]))
-    stays[found] = True
-    return hits.take(np.flatnonzero(stays))
+    stays[near] = _finds_partner(near, begins, ends, lambda hit, own: fitting(found.take(own), hit))
+    at = np.flatnonzero(stays)
+    partners = np.empty(len(at), _ENTRY)
+    for name, field in hits.items():
+        partners[name] = field.take(at)
+    return partners
 
 
 def _in_company(ranks: np.ndarray, lines: np.ndarray, cut: Segmenting) -> np.ndarray:
     """The positions within runs of like ``ranks`` that hold more than one line."""
-    is_apart = np.diff(ranks) > cut.limit(ranks[1:] & _LONGEST)
+    is_apart = np.diff(ranks) > cut.limit(ranks[1:].astype(np.int32) & _LONGEST)
     run = offsets_of(is_apart)[: len(ranks)]
     is_mixed = np.zeros(len(ranks), bool)
     is_mixed[run.take(np.flatnonzero(~is_apart & (lines[1:] != lines[:-1])))] = True
     return np.flatnonzero(is_mixed.take(run))
 
 
-def _segment_hits(entries: np.ndarray, width: int, cut: Segmenting) -> Iterator[np.ndarray]:
+def _segment_hits(entries: _Fields, width: int, cut: Segmenting) -> Iterator[np.ndarray]:
     """For each offset of a core, the entries whose window around it may be a match's segment.
 
     Their keys become the hash of that window, and end in 1 where it is the line's own.
     """
-    slack, flanks, cores = _slack(width), entries["marks"].astype(np.uint32), entries["key"].copy()
-    offsets, lengths = cores.astype(np.uint8) & _NO_SEGMENT, entries["length"].copy()
-    cores |= _NO_SEGMENT
+    slack, lines, lengths = _slack(width), entries["line"], entries["length"]
+    flanks, cores = entries["marks"].astype(np.uint32), entries["key"] | _NO_SEGMENT
+    offsets = entries["key"].astype(np.uint8) & _NO_SEGMENT
+    segments = np.flatnonzero(offsets != _NO_SEGMENT)
+    segment_offsets, at_bits = offsets.take(segments), max(len(cores).bit_length(), 17)
+    bits = min((len(segments) // (slack + 1)).bit_length() + 5, 32)
     windows, slots = np.empty_like(cores), np.empty(len(cores), np.int64)
-    lines, at_bits = entries["line"].copy(), max(len(entries).bit_length(), 17)
+    is_filed = np.empty(1 << bits, bool)
     for offset in range(slack + 1):
         np.bitwise_and(flanks, (1 << slack) - 1 << _FLANK - offset, out=windows)
         windows *= np.uint32(0x9E3779B1)
         windows += cores
-        segments = np.flatnonzero(offsets == offset)
-        bits = min(len(segments).bit_length() + 4, 32)
         np.right_shift(windows, 32 - bits, out=slots)
-        is_filed = np.zeros(1 << bits, bool)
-        is_filed[slots[segments]] = True
+        is_filed[:] = False
+        is_filed[slots.take(segments.compress(segment_offsets == offset))] = True
         at = np.flatnonzero(is_filed.take(slots))
         # Most segments are alone at their length, and sorting plain numbers shows which are not.
         ranks = (windows.take(at) >> at_bits - 15).astype(np.int64) << 16 | lengths.take(at)
@@ -308,8 +363,8 @@ def _segment_hits(entries: np.ndarray, width: int, cut: Segmenting) -> Iterator[
         ranks, at = ordered >> at_bits, ordered & (1 << at_bits) - 1
         stays = _in_company(ranks, lines.take(at), cut)
         ranks, at = ranks.take(stays), at.take(stays)
-        hits = entries.take(at)
-        hits["key"] = ranks >> 16 << 1 | (offsets.take(at) == offset)
+        hits = {name: field.take(at) for name, field in entries.items()}
+        hits["key"] = ranks >> 16 << 1 | (hits["key"] & _NO_SEGMENT == offset)
         yield _with_partners(hits, ranks, slack - offset, width, cut)
 
 
@@ -346,21 +401,13 @@ def _neighbours(hits: np.ndarray, cut: Segmenting) -> np.ndarray:
     return np.column_stack([groups, np.repeat(lengths, sizes), lines])
 
 
-def _unpacked(batches: Batches) -> Iterator[tuple[int, np.ndarray]]:
+def _unpacked(batches: Batches) -> Iterator[tuple[int, _Fields]]:
     """Each width and its entries, for one part after the other."""
-
-    def rows() -> Iterator[tuple[int, int, np.ndarray]]:
-        for batch in batches:
-            data, bounds = flat_bytes(batch["entries"])
-            packed = np.split(data, bounds[1:-1])
-            yield from zip(batch["part"].to_pylist(), batch["width"].to_pylist(), packed)
-
-    for _, part in groupby(rows(), itemgetter(0)):
-        received = defaultdict(list)
-        for _, width, packed in part:
-            received[width].append(packed)
-        for width in list(received):
-            yield width, np.concatenate(received.pop(width)).view(_ENTRY)
+    for part in runs(batches, "part"):
+        widths = part["width"].unique().to_pylist()
+        for width in widths:
+            rows = part.filter(pc.equal(part["width"], width)) if len(widths) > 1 else part
+            yield width, {key: flat_bytes(rows[key])[0].view(_ENTRY[key]) for key in _ENTRY.names}
 
 
 def _gather(batches: Batches, cut: Segmenting) -> Iterator[pa.RecordBatch]:
@@ -370,9 +417,11 @@ def _gather(batches: Batches, cut: Segmenting) -> Iterator[pa.RecordBatch]:
         is_notice = entries["length"] == 0
         if is_notice.any():
             cores = entries["key"] >> _OFFSET_BITS
-            lines = entries["line"][flags(pc.is_in(cores, pa.array(cores[is_notice])))]
+            slots, is_noticed = cores.astype(np.uint16), np.zeros(1 << 16, bool)
+            is_noticed[slots[is_notice]] = True
+            at = np.flatnonzero(is_noticed[slots])
+            lines = entries["line"][at[np.isin(cores[at], cores[is_notice])]]
             found.append(np.column_stack(np.broadcast_arrays(_CROWD_GROUP, 0, lines)))
-            entries = entries.take(np.flatnonzero(~is_notice))
         found.extend(_neighbours(hits, cut) for hits in _segment_hits(entries, width, cut))
     if found:
         members = np.concatenate(found)
@@ -380,20 +429,23 @@ def _gather(batches: Batches, cut: Segmenting) -> Iterator[pa.RecordBatch]:
         yield from others.group_by(MEMBER, use_threads=False).aggregate([]).to_batches()
 
 
-def segment_groups(lines: DataFrame, cut: Segmenting, parts: int) -> DataFrame:
+def segment_groups(
+    lines: DataFrame, cut: Segmenting, parts: int, span: range = _ANY_LENGTH
+) -> DataFrame:
     """Rows of ``group`` and ``line_hash``, such that any two lines that match share a group.
 
     ``lines`` holds each ``line`` and its ``line_hash``, and may repeat them. A line that shares no
     segment with another is rarely in a group, and some rows come several times. ``group_length``
     is the length of the line that names a group, or 0 for the one group of lines of any length that
     hold a very common core. The cores, about five bytes for each character, are shuffled into
-    ``parts``, of which a task holds one in memory at a time.
+    ``parts``, of which a task holds one in memory at a time. Only lines whose length lies in the
+    ``span`` take part.
     """
-    deal, gather = partial(_deal, cut=cut, parts=parts), partial(_gather, cut=cut)
-    packed = map_batches(lines, deal, "part int, width int, entries binary")
+    deal, gather = partial(_deal, cut=cut, parts=parts, span=span), partial(_gather, cut=cut)
+    fields = ", ".join(f"{name} binary" for name in _ENTRY.names)
+    packed = map_batches(lines, deal, f"part int, width int, {fields}")
     # Near copies meet in every part that has one of their segments, but a task reports them once.
-    slots = lines.sparkSession.sparkContext.defaultParallelism
-    tasks = slots * math.ceil(parts / (slots * _PARTS_PER_TASK))
+    tasks = task_count(lines.sparkSession, parts, _PARTS_PER_TASK)
     spread = packed.repartitionById(parts, "part").coalesce(tasks)
     members = map_batches(spread, gather, ", ".join(f"{name} long" for name in MEMBER)).distinct()
     return members.withColumn("line_hash", F.explode(F.array("group", "line_hash")))

@@ -3,7 +3,8 @@
 Listing a key for each length, segment and shift would take the cube of the edits allowed. Here all
 segments have one width instead, and a line looks up each of its windows of that width once. Lengths
 and places are compared after the lookup. A line has more segments than it needs and files only its
-rarest, so lines that quote the same passage aren't all compared. No filter loses a match.
+rarest, so lines that quote the same passage aren't all compared. Nor are lines whose characters or
+*grams*, the runs of a few characters, differ too much. No filter loses a match.
 """
 
 import sys
@@ -20,9 +21,10 @@ from marketlens.llm.edit_distance import code_points, pairs_within_distance
 CHARACTER_CLASSES = 64
 
 _CHARS_AT_ONCE, _HITS_AT_ONCE = 1 << 16, 1 << 17
-_SEGMENTS_AT_ONCE, _PAIRS_AT_ONCE = 1 << 18, 1 << 11
+_SEGMENTS_AT_ONCE, _WORDS_AT_ONCE = 1 << 18, 1 << 16
 # Segments are narrowed to have some to spare, but not so far that many are equal by chance.
 _NARROW_WIDTH = 12
+_GRAM_WIDTH, _BITS_PER_GRAM = 6, 4
 MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -31,18 +33,30 @@ def character_counts(text: np.ndarray) -> np.ndarray:
     return np.bincount(text % CHARACTER_CLASSES, minlength=CHARACTER_CLASSES)
 
 
-def window_hashes(text: np.ndarray, width: int) -> np.ndarray:
-    """A hash of each window of a text, built from windows that double in width."""
-    hashes, covered = text.astype(np.uint64), 1
+def window_hashes(text: np.ndarray, width: int, kind: type = np.uint64) -> np.ndarray:
+    """A hash of each window of a text, of an unsigned ``kind``, built from windows that double."""
+    hashes, covered, modulus = text.astype(kind), 1, 1 << 8 * np.dtype(kind).itemsize
     while covered < width:
         step = min(covered, width - covered)
-        wider = hashes[:-step] * np.uint64(pow(int(MIXER), covered, 1 << 64))
+        wider = hashes[:-step] * kind(pow(int(MIXER), covered, modulus))
         wider += hashes[step:]
         hashes, covered = wider, covered + step
-    hashes *= MIXER
+    hashes *= kind(int(MIXER) % modulus)
     return hashes
 
 
+def _gram_bitmaps(text: np.ndarray, lengths: np.ndarray, words: int) -> np.ndarray:
+    """For each line of a text, a bit for each gram. One edit clears at most ``_GRAM_WIDTH``."""
+    hashes = window_hashes(np.pad(text, (0, _GRAM_WIDTH - 1)), _GRAM_WIDTH, np.uint32)
+    bits = (hashes * np.uint64(64 * words) >> 32).view(np.int64)
+    bits += np.repeat(np.arange(len(lengths)) * 64 * words, lengths)
+    # Grams that reach into the next line set a spare bit.
+    bits[np.maximum(np.cumsum(lengths)[:, None] - np.arange(1, _GRAM_WIDTH), 0)] = -1
+    is_set = np.zeros(len(lengths) * 64 * words + 1, bool)
+    is_set[bits] = True
+    return np.packbits(is_set[:-1]).view(np.uint64).reshape(-1, words)
+
+
 def _letters(lines: pa.Array, offsets: np.ndarray) -> np.ndarray:
     """All lines end to end, with their characters numbered in as few bytes as tell them apart."""
     numbers, known = np.zeros(sys.maxunicode + 1, np.uint32), 0
@@ -76,11 +90,14 @@ class SegmentSearch:
         self._offsets, self._limits = offsets_of(self._lengths), limit(self._lengths)
         self._text = _letters(lines, self._offsets)
         self._counts = np.zeros((len(lines), CHARACTER_CLASSES), np.int32)
+        words = _BITS_PER_GRAM * int(self._lengths.mean()) // 64 + 1
+        self._grams = np.zeros((len(lines), words), np.uint64)
         for numbers, text in self._parts(np.arange(len(lines))):
             cells = np.repeat(np.arange(len(numbers)) * CHARACTER_CLASSES, self._lengths[numbers])
             cells += text % CHARACTER_CLASSES
             counts = np.bincount(cells, minlength=len(numbers) * CHARACTER_CLASSES)
             self._counts[numbers] = counts.reshape(len(numbers), -1)
+            self._grams[numbers] = _gram_bitmaps(text, self._lengths[numbers], words)
 
         pieces = reach(self._lengths) + 1
         widest = int((self._lengths // pieces).min())
@@ -120,17 +137,19 @@ class SegmentSearch:
             row = np.repeat(np.arange(len(numbers), dtype=np.int32), self._lengths[numbers])[at]
             is_hit = (self._hashes[found] == hashes[at]) & (self._owners[found] < numbers[row])
             hits = np.flatnonzero(is_hit & (at + self._width <= offsets[row + 1]))
-            by_line = row[hits].astype(np.min_scalar_type(len(numbers)))
-            hits = hits[np.argsort(by_line, kind="stable")]
             row, found, places = row[hits], found[hits], at[hits] - offsets[row[hits]]
-            yield self._merged(numbers[row], found, places)
-
-    def _merged(self, lines: np.ndarray, found: np.ndarray, places: np.ndarray) -> np.ndarray:
+            # Seeking is fastest while the hits are still in the order of their hashes.
+            ends = self._seek(found, numbers[row])
+            at = np.argsort(row.astype(np.min_scalar_type(len(numbers))), kind="stable")
+            yield self._merged(numbers[row[at]], found[at], ends[at], places[at])
+
+    def _merged(
+        self, lines: np.ndarray, begins: np.ndarray, ends: np.ndarray, places: np.ndarray
+    ) -> np.ndarray:
         """A row per line and hash: line, range of earlier segments, first and last place."""
-        runs = run_starts(lines * len(self._hashes) + found)
-        lines, begins = lines[runs], found[runs]
+        runs = run_starts(lines * len(self._hashes) + begins)
         first, last = np.minimum.reduceat(places, runs), np.maximum.reduceat(places, runs)
-        return np.column_stack([lines, begins, self._seek(begins, lines), first, last])
+        return np.column_stack([lines[runs], begins[runs], ends[runs], first, last])
 
     def _seek(self, segments: np.ndarray, lines: np.ndarray) -> np.ndarray:
         """Among the segments equal to each given one, where those of the lines before one end."""
@@ -181,16 +200,28 @@ class SegmentSearch:
             bounds, stops = np.repeat(bounds, np.diff(runs, append=len(hits))), ends.copy()
             stopped = np.flatnonzero(bounds < lines)
             stops[stopped] = self._seek(begins[stopped], bounds[stopped])
-            ones, others, limits = self._candidates(hits, stops - begins)
-            is_match = pairs_within_distance(self._text, self._offsets, ones, others, limits)
-            matched = np.unique(ones[is_match])
+            matched = self._matched(*self._candidates(hits, stops - begins))
             yield from matched.tolist()
             begins[:] = stops
             hits = hits[(stops < ends) & ~np.isin(lines, matched)]
             step = min(4 * step, _SEGMENTS_AT_ONCE // (len(hits) + 1) + 1)
 
+    def _matched(self, lines: np.ndarray, others: np.ndarray, limits: np.ndarray) -> np.ndarray:
+        """The lines with a matching pair. If a line's first pair matches, the rest are spared."""
+
+        def verified(at: np.ndarray) -> np.ndarray:
+            pairs = lines[at], others[at], limits[at]
+            return lines[at][pairs_within_distance(self._text, self._offsets, *pairs)]
+
+        is_first = np.diff(lines, prepend=-1) > 0
+        matched = verified(is_first)
+        return np.union1d(matched, verified(~is_first & ~np.isin(lines, matched)))
+
     def _candidates(self, hits: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The pairs that may match, and their limits, from the next ``sizes`` segments of hits."""
+        """The pairs that may match, and their limits, from the next ``sizes`` segments of hits.
+
+        They come line by line, each line's likeliest pair first.
+        """
         lines, first, last = (np.repeat(hits[:, column], sizes) for column in (0, 3, 4))
         segments = np.repeat(hits[:, 1] - offsets_of(sizes)[:-1], sizes) + np.arange(len(lines))
         others, starts = self._owners[segments].astype(np.int64), self._starts[segments]
@@ -202,10 +233,15 @@ class SegmentSearch:
         lines, others = np.divmod(pairs[run_starts(pairs)], 1 << 32)
 
         limits = np.maximum(self._limits[lines], self._limits[others])
-        changes = np.empty_like(limits)
-        for start in range(0, len(lines), _PAIRS_AT_ONCE):
-            some = slice(start, start + _PAIRS_AT_ONCE)
-            differences = self._counts.take(lines[some], 0) - self._counts.take(others[some], 0)
-            changes[some] = np.abs(differences).sum(axis=1, dtype=np.int32)
-        at = np.flatnonzero(changes <= 2 * limits)
+        is_close, n_lost = np.zeros(len(lines), bool), np.empty(len(lines), np.int64)
+        at_once = _WORDS_AT_ONCE // max(self._grams.shape[1], CHARACTER_CLASSES // 2) + 1
+        for start in range(0, len(lines), at_once):
+            some = slice(start, start + at_once)
+            lost = self._grams.take(lines[some], 0) & ~self._grams.take(others[some], 0)
+            n_lost[some] = np.bitwise_count(lost).sum(axis=1, dtype=np.int64)
+            at = start + np.flatnonzero(n_lost[some] <= _GRAM_WIDTH * limits[some])
+            differences = self._counts.take(lines[at], 0) - self._counts.take(others[at], 0)
+            is_close[at] = np.abs(differences).sum(axis=1) <= 2 * limits[at]
+        at = np.flatnonzero(is_close)
+        at = at[np.argsort(lines[at] << 32 | n_lost[at])]
         return lines[at], others[at], limits[at]

@@ -17,6 +17,7 @@ def map_tiles(
     compare: Callable[[pa.RecordBatch], pa.RecordBatch | None],
     schema: str,
     weight: Column | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Call ``compare`` on each tile of each ``bucket``, its rows sorted by ``member``.
 
@@ -24,7 +25,8 @@ def map_tiles(
     is cut into blocks of about ``block_size`` entries. A tile holds the residents of one block,
     marked ``is_indexed``, and all entries of one block, marked ``is_probing``. Each resident thus
     meets each entry of its bucket in exactly one tile, and no pair ever becomes a row. With a
-    ``weight``, an entry counts as that many towards ``block_size``.
+    ``weight``, an entry counts as that many towards ``block_size``. The tiles are dealt to
+    ``tasks``, or else to the session's shuffle partitions.
     """
     size = F.count("*") if weight is None else F.sum(weight)
     sizes = entries.groupBy("bucket").agg(F.ceil(size / block_size).alias("blocks"))
@@ -47,5 +49,5 @@ def map_tiles(
     def compare_all(batches: Batches) -> Iterator[pa.RecordBatch]:
         return (found for found in map(compare, runs(batches, "tile")) if found is not None)
 
-    spread = tiles.repartition(shuffle_partitions(tiles), "tile")
+    spread = tiles.repartition(tasks or shuffle_partitions(tiles), "tile")
     return map_batches(spread.sortWithinPartitions("tile", member), compare_all, schema)
